@@ -6,6 +6,7 @@ run a batch again after a stop, but stored tables accept each label only once.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that land in or below ``inbox``, with a table's schema."""
@@ -67,7 +70,7 @@ def start_batches(
         release(batch)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    with _default_settings(stream.sparkSession):
+    with _starting, _default_settings(stream.sparkSession):
         return writer.start(checkpointLocation=progress.path)
 
 

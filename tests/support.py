@@ -15,6 +15,16 @@ from halfstar.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-8
 
+# Many tiny jobs spend their time compiling and starting up, not computing.
+QUICK_START_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.driver.memory": "6g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
