@@ -21,7 +21,7 @@ from halfstar.operators.ranking import TOP_K, top_per_group
 from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
-BLOCK_SIZE = 1_000
+BLOCK_SIZE = 2_000
 
 # Pivots are sent to every task, so their number is bounded. Larger cells just get more blocks.
 MAX_PIVOTS = 16_384
@@ -29,7 +29,9 @@ MAX_PIVOTS = 16_384
 # Distances closer than this are ties, which may fall either way.
 TIE = 1e-7
 
-VISIT_SCHEMA = "cell INT, part INT, guest_ids ARRAY<BIGINT>, guests ARRAY<DOUBLE>, floors ARRAY<DOUBLE>"
+VISIT_SCHEMA = (
+    "cell INT, part INT, guest_ids ARRAY<BIGINT>, guests ARRAY<DOUBLE>, floors ARRAY<DOUBLE>"
+)
 MATCH_SCHEMA = "item_id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
 
 

@@ -13,15 +13,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.operators.factors import Factor, with_levels
 from halfstar.operators.joins import lookup_all, union_all
 
 
-def double(value: float | None) -> str:
-    """A number as a SQL literal that loses no precision."""
-    return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
-
-
 def effect_table(sums: DataFrame, factor: Factor, resid_sum: str, lam: float) -> DataFrame:
     """Turn a factor's row counts and residual sums into its table in an :class:`EffectModel`."""
     return sums.selectExpr(

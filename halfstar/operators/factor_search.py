@@ -8,9 +8,10 @@ from itertools import permutations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.functions.metrics import rmse
 from halfstar.functions.penalties import DEFAULT_PENALTY
-from halfstar.operators.effects import attach_effects, double, effect_or_zero
+from halfstar.operators.effects import attach_effects, effect_or_zero
 from halfstar.operators.factors import Factor, level_sums, with_levels
 from halfstar.operators.fitting import fit_candidates
 from halfstar.operators.joins import Lookup, lookup_all

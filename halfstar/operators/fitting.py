@@ -8,10 +8,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.functions.penalties import DEFAULT_PENALTY
-from halfstar.operators.effects import EffectModel, double, effect_table
+from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, level_sums, with_levels
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.sources.scratch import materialize
 
 
@@ -30,8 +31,10 @@ class GridFit:
 
     def at(self, lam: float) -> EffectModel:
         """The model of one of the penalties."""
-        i = self.penalties.index(lam)
-        tables = {f: effect_table(t, f, self._sum(f, i), lam) for f, t in self.sums.items()}
+        i, tables = self.penalties.index(lam), {}
+        for factor, table in self.sums.items():
+            sums = self._sums(factor)
+            tables[factor] = effect_table(table, factor, sums[i if len(sums) > 1 else 0], lam)
         return EffectModel(self.mu, lam, tables)
 
     def per_penalty(self, rows: DataFrame) -> DataFrame:
@@ -57,15 +60,21 @@ class GridFit:
         self, rows: DataFrame, start: str, factors: Sequence[Factor]
     ) -> tuple[DataFrame, list[str]]:
         """Join stages to fitted rows. Also return, per penalty, SQL for ``start`` less effects."""
-        lookups = [
-            f.lookup(self.sums[f], *(f"{name} AS {f.name}_{name}" for name in ["n", *self._sums(f)]))
-            for f in factors
-        ]
-        remainders = [
-            start
-            + "".join(f" - {f.name}_{self._sum(f, i)} / ({f.name}_n + {double(lam)})" for f in factors)
-            for i, lam in enumerate(self.penalties)
-        ]
+        lookups, remainders = [], [start] * len(self.penalties)
+        for factor in factors:
+            name, sums = factor.name, self._sums(factor)
+            if len(sums) < len(self.penalties):
+                # Two numbers give the effect under every penalty, and keep shuffled rows narrow.
+                columns = [f"n AS {name}_n", f"sum_0 AS {name}_sum"]
+                effects = [f"{name}_sum / ({name}_n + {double(lam)})" for lam in self.penalties]
+            else:
+                effects = [f"{name}_{i}" for i in range(len(sums))]
+                columns = [
+                    f"{total} / (n + {double(lam)}) AS {effect}"
+                    for total, lam, effect in zip(sums, self.penalties, effects)
+                ]
+            lookups.append(factor.lookup(self.sums[factor], *columns))
+            remainders = [f"{left} - {effect}" for left, effect in zip(remainders, effects)]
         return lookup_all(rows, lookups), remainders
 
     def with_stage(self, factor: Factor, sums: DataFrame) -> GridFit:
@@ -74,10 +83,6 @@ class GridFit:
     def _sums(self, factor: Factor) -> list[str]:
         return [name for name in self.sums[factor].columns if name.startswith("sum_")]
 
-    def _sum(self, factor: Factor, i: int) -> str:
-        sums = self._sums(factor)
-        return sums[i] if len(sums) > 1 else sums[0]
-
 
 def fit_effects(
     rows: DataFrame,
@@ -132,11 +137,13 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
     fit = fit.with_stage(factors[0], shared[factors[0]])
     for position, factor in enumerate(factors[1:], start=1):
         joined, taken = fit.subtract(rows, "0D", factors[:position])
-        corrections = joined.selectExpr(
-            factor.column, "0L AS n", *(f"{text} AS sum_{i}" for i, text in enumerate(taken))
+        corrections = joined.groupBy(factor.column).agg(
+            *(F.expr(f"sum({text}) AS taken_{i}") for i, text in enumerate(taken))
+        )
+        own = Lookup(shared[factor], [factor.column], factor.null_is_level)
+        corrected = lookup_all(corrections, [own]).selectExpr(
+            factor.column, "n", *(f"sum_{i} + taken_{i} AS sum_{i}" for i in range(len(taken)))
         )
-        totals = [F.expr(f"sum({name}) AS {name}") for name in corrections.columns[1:]]
-        corrected = shared[factor].unionByName(corrections).groupBy(factor.column).agg(*totals)
         fit = fit.with_stage(factor, materialize(corrected))
     return fit
 

@@ -95,9 +95,10 @@ def _contract(vertices: DataFrame, edges: DataFrame, priority: Column) -> list[D
 
 
 def _store_graph(vertex_parts: DataFrame, links: DataFrame) -> list[DataFrame]:
-    """Store one row of totals per vertex, and the distinct edges ``a < b`` among two-column links."""
+    """Store one row of totals per vertex, and the distinct edges ``a < b`` of two-column links."""
     totals = [F.sum(name).alias(name) for name in ("n_users", "n_items", "n", "rating_sum")]
-    vertices = vertex_parts.groupBy("vertex").agg(F.min("min_item_id").alias("min_item_id"), *totals)
+    lowest = F.min("min_item_id").alias("min_item_id")
+    vertices = vertex_parts.groupBy("vertex").agg(lowest, *totals)
     edges = links.select(F.least(*links.columns).alias("a"), F.greatest(*links.columns).alias("b"))
     return concurrently(
         links.sparkSession,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.sketches import frequent_values
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -17,7 +18,8 @@ MAX_HOT_KEYS = 10_000
 
 # Spark doesn't cut files finer than the first size, though costly work pays from the second.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-MIN_BYTES_PER_TASK = 128 * 1024
+MIN_BYTES_PER_TASK = 256 * 1024
+ROWS_PER_RUN = 256
 
 # The most copies of one row that one task writes out.
 COPIES_PER_TASK = 1_000_000
@@ -40,12 +42,15 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work per row.
+
+    Rows travel in runs, which keeps the locality of the files and needs no sort.
+    """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     wanted = min(cores, size // MIN_BYTES_PER_TASK)
     if size >= cores * SMALLEST_SPLIT_BYTES or wanted < 2 * max(len(rows.inputFiles()), 1):
         return rows
-    return rows.repartition(wanted)
+    return rows.repartition(wanted, F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_RUN}"))
 
 
 def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
@@ -56,8 +61,8 @@ def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column
     """
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     digests = [f"xxhash64({', '.join(f'`{name}`' for name in key)})" for key in keys]
-    sketches = [F.expr(f"approx_top_k({digest}, {most}, {20 * most})") for digest in digests]
-    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+    named = {f"key_{i}": digest for i, digest in enumerate(digests)}
+    total, *frequent = frequent_values(rows, named, most).first()
     tests = []
     for digest, entries in zip(digests, frequent):
         hot = [f"{value}L" for value, count in entries if count > math.ceil(total / most)]

@@ -10,8 +10,8 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.functions.penalties import STAGED_GRID
-from halfstar.operators.effects import double
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_grid
 from halfstar.operators.joins import union_all

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import for_ranking
+from halfstar.functions.ratings import is_liked
 from halfstar.operators.joins import keep_matching, lookup, union_all
 from halfstar.operators.partitioning import sized
 from halfstar.operators.ranking import TOP_K, top_per_group, totals_before
@@ -76,16 +77,24 @@ def _free_bits(masked: DataFrame, k: int) -> DataFrame:
 
 
 def _from_whole_lists(readers: DataFrame, lists: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """A page without ratings has room for all picks, so only a page after a rated one can matter."""
+    """An unrated page has room for all picks, so only rated pages and their successors matter."""
     places = materialize(totals_before(lists, ["list"], ["_order", "item_id"], {"place": F.lit(1)}))
     masks = _masks(keep_matching(rated, sized(readers.select("user_id").distinct())), places)
     following = masks.selectExpr(*READER, "page + 1 AS page", "0L AS mask")
-    pages = masks.unionByName(following).groupBy(*READER, "page").agg(F.bit_or("mask").alias("mask"))
+    both = masks.unionByName(following)
+    pages = both.groupBy(*READER, "page").agg(F.bit_or("mask").alias("mask"))
     free = _free_bits(pages, k).selectExpr(*READER, f"page * {PAGE} + bit AS place")
     picks = materialize(top_per_group(free, READER, ["place"], k).join(readers, READER))
     return lookup(picks, places, "list", "place").where("item_id IS NOT NULL")
 
 
+def newly_liked(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct ``(user_id, item_id)`` that are liked in ``later`` and unrated ``earlier``."""
+    liked = sized(later.where(is_liked()).select("user_id", "item_id").distinct())
+    rated_before = keep_matching(earlier.select(*liked.columns), liked).distinct()
+    return liked.join(rated_before, liked.columns, "left_anti")
+
+
 def list_quality(picks: DataFrame, targets: DataFrame) -> DataFrame:
     """Per ``list``, how well :func:`top_unrated` picks hold the users' distinct target items.
 

@@ -14,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.functions.ratings import HIGHEST_RATING, LOWEST_RATING
 from halfstar.operators.partitioning import repeat_rows
 from halfstar.operators.selection import Span, order_statistics
@@ -33,9 +34,16 @@ class Strata:
     cuts: tuple[float, ...]
     sizes: tuple[int, ...]
 
-    def of(self, rating: Column) -> Column:
-        """The number of a rating's stratum, from 0."""
-        return sum(((rating > cut).cast("int") for cut in self.cuts), F.lit(0))
+    def number(self) -> Column:
+        """The number of the row's stratum, from 0."""
+        return self.choose({stratum: stratum for stratum in range(len(self.cuts) + 1)})
+
+    def choose(self, values: Mapping[int, int]) -> Column:
+        """The value given for the row's stratum, or -1."""
+        chosen = str(values.get(len(self.cuts), -1))
+        for stratum, cut in reversed(list(enumerate(self.cuts))):
+            chosen = f"if(rating <= {double(cut)}, {values.get(stratum, -1)}, {chosen})"
+        return F.expr(chosen)
 
 
 def quartile_strata(rows: DataFrame) -> Strata:
@@ -96,7 +104,7 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
     rows = with_tickets(rows, seed)
     strata = quartile_strata(rows)
-    rows = rows.withColumn("stratum", strata.of(F.col("rating")))
+    rows = rows.withColumn("stratum", strata.number())
     ticket = F.col(_ticket(seed))
 
     guesses = {stratum: _likely_cutoff(n, share) for stratum, n in enumerate(strata.sizes) if n}
@@ -111,10 +119,11 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
             shared_cutoffs[stratum] = run.lo
             places[stratum] = last_rank + 1 - run.start
 
-    drawn = rows.withColumn("held", ticket <= _per_stratum(cutoffs))
+    drawn = rows.withColumn("held", ticket <= strata.choose(cutoffs))
     if places:
-        tied = ticket == _per_stratum(shared_cutoffs)
-        drawn = drawn.where(~tied).unionByName(_settle_ties(rows.where(tied), seed, places))
+        tied = ticket == strata.choose(shared_cutoffs)
+        settled = _settle_ties(rows.where(tied), seed, strata.choose(places))
+        drawn = drawn.where(~tied).unionByName(settled)
     return drawn.drop(_ticket(seed))
 
 
@@ -126,27 +135,21 @@ def _ticket(seed: int) -> str:
     return f"_ticket_{seed}".replace("-", "minus")
 
 
-def _per_stratum(numbers: Mapping[int, int]) -> Column:
-    """The given number for the row's stratum, or -1."""
-    cases = " ".join(f"WHEN {stratum} THEN {number}" for stratum, number in numbers.items())
-    return F.expr(f"CASE stratum {cases} ELSE -1 END" if cases else "-1")
-
-
 def _likely_cutoff(n: int, share: Fraction) -> Span:
     """Tickets are uniform, so the last drawn one lies within a few deviations of the share."""
     margin = 4 * math.sqrt(share * (1 - share) / n) + 4 / n
     return (share - margin) * 16**TICKET_DIGITS, (share + margin) * 16**TICKET_DIGITS
 
 
-def _settle_ties(tied: DataFrame, seed: int, places: Mapping[int, int]) -> DataFrame:
-    """Fill each stratum's last places from the rows that share its last ticket.
+def _settle_ties(tied: DataFrame, seed: int, places: Column) -> DataFrame:
+    """Fill each stratum's last ``places`` from the rows that share its last ticket.
 
     Copies of a row are ranked as one counted row, so any number of them can lie on the cut.
     """
     copies = F.col("_copies")
     in_order = Window.partitionBy("stratum").orderBy(_digest(seed), "rating", *tied.columns)
     before = F.sum(copies).over(in_order) - copies
-    n_held = F.greatest(F.lit(0), F.least(copies, _per_stratum(places) - before))
+    n_held = F.greatest(F.lit(0), F.least(copies, places - before))
     sides = (
         tied.groupBy(*tied.columns)
         .agg(F.count("*").alias("_copies"))

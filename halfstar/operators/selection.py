@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
+
 BUCKETS = 16_384
 
 Span = tuple[float, float]
@@ -68,7 +70,7 @@ def order_statistics(
 def _histograms(values: DataFrame, spans: Mapping[int, Span]) -> dict[int, list[Run]]:
     """Cut each group into runs: many inside its span, one below it and one above."""
     cases = " ".join(
-        f"WHEN {key} THEN width_bucket(value, {float(lo)!r}D, {float(hi)!r}D, {BUCKETS})"
+        f"WHEN {key} THEN width_bucket(value, {double(lo)}, {double(hi)}, {BUCKETS})"
         for key, (lo, hi) in spans.items()
     )
     buckets = (

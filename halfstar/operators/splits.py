@@ -82,6 +82,20 @@ def labelled(**parts: DataFrame) -> DataFrame:
     return union_all(rows.withColumn("split", F.lit(name)) for name, rows in parts.items())
 
 
+def coverage(fit: DataFrame, held: DataFrame) -> tuple[int, int]:
+    """The number of rows on both sides, and of the users and items that only ``held`` has."""
+    entities = (
+        labelled(fit=fit, held=held)
+        .unpivot("split", list(ENTITY_KEYS), "key", "id")
+        .groupBy("key", "id")
+        .agg(F.count("*").alias("n"), F.expr("bool_and(split = 'held') AS unseen"))
+    )
+    n_rows, n_unseen = entities.selectExpr(
+        "sum(n) FILTER (WHERE key = 'user_id')", "count_if(unseen)"
+    ).first()
+    return n_rows or 0, n_unseen
+
+
 def _checked_draw(rows: DataFrame, keys: Sequence[str], seed: int, share: Fraction) -> Split:
     """Only the drawn rows are joined and stored; the others remain a filter on the input."""
     flagged = stratified_draw(rows, seed, share).drop("stratum")

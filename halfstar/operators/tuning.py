@@ -9,9 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import double
 from halfstar.functions.metrics import for_ranking, rmse
 from halfstar.functions.penalties import SINGLE_GRID, STAGED_GRID
-from halfstar.operators.effects import EffectModel, double
+from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import ALL_STAGES, FINAL_STAGES, ITEM, USER, Factor
 from halfstar.operators.fitting import GridFit, fit_effects, fit_grid, fit_separately
 from halfstar.operators.joins import union_all

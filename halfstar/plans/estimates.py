@@ -9,69 +9,49 @@ from halfstar.functions import calendar
 from halfstar.operators.evaluation import prediction_band
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_effects
+from halfstar.operators.sketches import distinct_sketches, estimated_quantiles, frequent_values
 from halfstar.sources.tables import usable_ratings
 
-# 2^14 registers give distinct counts with a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-
-# Quantiles are off by at most 1/2000 of the rows.
-QUANTILE_ACCURACY = 2_000
 RESIDUAL_PERCENTILES = (5, 25, 50, 75, 95)
 
-# With this many counters an item's count is too high by at most 0.04% of the rows, never too low.
-HEAVY_SKETCH_COUNTERS = 8_000
+# A movie is heavy from this share of all ratings on. Its count may be off by the second share.
 HEAVY_SHARE = 0.005
+COUNT_TOLERANCE = 0.001
 
 
 def approx_matrix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of users and items in each year, and in all years up to it."""
-    years = (
-        usable_ratings(spark, data_dir)
-        .groupBy(calendar.year(F.col("ts")).alias("year"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("users"),
-            F.hll_sketch_agg("item_id", DISTINCT_SKETCH_BITS).alias("items"),
-        )
-    )
+    rows = usable_ratings(spark, data_dir).withColumn("year", calendar.year(F.col("ts")))
     to_date = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return years.select(
+    return distinct_sketches(rows, ["year"], ["user_id", "item_id"]).select(
         "year",
-        "n_ratings",
-        F.hll_sketch_estimate("users").alias("n_users"),
-        F.hll_sketch_estimate("items").alias("n_items"),
-        F.hll_sketch_estimate(F.hll_union_agg("users").over(to_date)).alias("users_to_date"),
-        F.hll_sketch_estimate(F.hll_union_agg("items").over(to_date)).alias("items_to_date"),
+        F.col("n").alias("n_ratings"),
+        F.hll_sketch_estimate("user_id").alias("n_users"),
+        F.hll_sketch_estimate("item_id").alias("n_items"),
+        F.hll_sketch_estimate(F.hll_union_agg("user_id").over(to_date)).alias("users_to_date"),
+        F.hll_sketch_estimate(F.hll_union_agg("item_id").over(to_date)).alias("items_to_date"),
     )
 
 
 def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the item and user model's errors per half star of prediction."""
     rows = usable_ratings(spark, data_dir)
+    model = fit_effects(rows, BASELINE_STAGES)
+    errors = model.residuals(rows).select(prediction_band(), "residual")
     shares = [percent / 100 for percent in RESIDUAL_PERCENTILES]
-    bands = (
-        fit_effects(rows, BASELINE_STAGES)
-        .residuals(rows)
-        .groupBy(prediction_band())
-        .agg(
-            F.count("*").alias("n"),
-            F.percentile_approx("residual", shares, QUANTILE_ACCURACY).alias("residual"),
-        )
+    return (
+        estimated_quantiles(errors, ["band"], "residual", shares)
         .withColumn("pct", F.lit(list(RESIDUAL_PERCENTILES)))
+        .select("band", "n", F.inline(F.arrays_zip("pct", "residual")))
+        .select("band", "pct", "n", "residual")
     )
-    points = bands.select("band", "n", F.inline(F.arrays_zip("pct", "residual")))
-    return points.select("band", "pct", "n", "residual")
 
 
 def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that hold at least 0.5% of all ratings, with their estimated counts."""
-    candidates = 2 * math.ceil(1 / HEAVY_SHARE)
+    rows = usable_ratings(spark, data_dir)
     return (
-        usable_ratings(spark, data_dir)
-        .selectExpr(
-            f"approx_top_k(item_id, {candidates}, {HEAVY_SKETCH_COUNTERS}) AS heaviest",
-            "count(*) AS n_total",
-        )
-        .selectExpr("inline(heaviest) AS (item_id, n_estimate)", "n_total")
+        frequent_values(rows, {"heaviest": "item_id"}, math.ceil(1 / COUNT_TOLERANCE))
+        .selectExpr("inline(heaviest) AS (item_id, n_estimate)", "n AS n_total")
         .where(f"n_estimate >= {HEAVY_SHARE} * n_total")
     )

@@ -8,7 +8,8 @@ typed_lines AS (
     SELECT file_name, line, len(f) AS n_fields,
         if(regexp_full_match(f[1], '-?[0-9]+'), try_cast(f[1] AS BIGINT), NULL) AS user_id,
         if(regexp_full_match(f[2], '-?[0-9]+'), try_cast(f[2] AS BIGINT), NULL) AS item_id,
-        if(regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?'), try_cast(f[3] AS DOUBLE), NULL) AS rating,
+        if(regexp_full_match(f[3], '-?[0-9]+(\.[0-9]+)?'), try_cast(f[3] AS DOUBLE), NULL)
+            AS rating,
         if(regexp_full_match(f[4], '-?[0-9]{1,10}'), try_cast(f[4] AS BIGINT), NULL) AS ts
     FROM rating_fields),
 judged AS (

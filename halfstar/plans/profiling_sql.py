@@ -1,13 +1,6 @@
 """DuckDB SQL for what the jobs in :mod:`halfstar.plans.profiling` return."""
 
-from halfstar.plans.common_sql import (
-    GRAINS,
-    RATED,
-    UTC_TIME,
-    calendar_columns,
-    statement,
-    union,
-)
+from halfstar.plans.common_sql import GRAINS, RATED, UTC_TIME, calendar_columns, statement, union
 
 
 def _profile(source: str, grains) -> str:

@@ -72,7 +72,8 @@ SIMILAR_ITEMS = statement(
             corr(a.rating, b.rating) * count(*) / (count(*) + 5) AS similarity
         FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.item_id != b.item_id
         GROUP BY a.item_id, b.item_id
-        HAVING count(*) >= 5 AND min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating))""",
+        HAVING count(*) >= 5
+            AND min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating))""",
     """SELECT item_id, row_number() OVER (
             PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
         neighbour_id, n_common, similarity

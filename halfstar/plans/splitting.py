@@ -15,7 +15,7 @@ from halfstar.sources.tables import read_table, usable_ratings
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile strata of the ratings, and how many rows a draw takes from each."""
     rows = usable_ratings(spark, data_dir)
-    stratum = quartile_strata(rows).of(F.col("rating"))
+    stratum = quartile_strata(rows).number()
     return (
         rows.groupBy(stratum.alias("stratum"))
         .agg(F.min("rating").alias("lo"), F.max("rating").alias("hi"), F.count("*").alias("n"))

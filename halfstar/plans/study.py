@@ -17,7 +17,6 @@ from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import union_all
 from halfstar.operators.profiles import mean_rating
 from halfstar.plans.loading import ingest_archive, unpack_both
-from halfstar.session import concurrently
 from halfstar.sources.files import Location
 from halfstar.sources.models import ModelStore
 from halfstar.sources.scratch import output_folder
@@ -117,8 +116,7 @@ class Study:
         fit = fit_table.read_or_build(lambda: split.fit)
 
         def check(held: DataFrame) -> None:
-            unseen = union_all(held.select(k).subtract(fit.select(k)) for k in splits.ENTITY_KEYS)
-            n_unseen, n_rows = concurrently(self.spark, unseen.count, fit.unionByName(held).count)
+            n_rows, n_unseen = splits.coverage(fit, held)
             if n_unseen:
                 raise DataCheckError(f"{n_unseen} held-out users and items can't be fitted")
             if n_expected not in (None, n_rows):

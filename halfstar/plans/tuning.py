@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.functions.penalties import STAGED_GRID, penalty_grid, penalty_label
 from halfstar.operators import factor_search, penalty_search, tuning
-from halfstar.operators.factors import BASELINE_STAGES, CALENDAR_FACTORS, GENRES, ITEM, USER
-from halfstar.operators.factors import level_sums
+from halfstar.operators.factors import (
+    BASELINE_STAGES,
+    CALENDAR_FACTORS,
+    GENRES,
+    ITEM,
+    USER,
+    level_sums,
+)
 from halfstar.operators.fitting import fit_candidates, fit_effects
 from halfstar.operators.joins import lookup_all
 from halfstar.plans.inputs import ratings_to_split, read_splits

@@ -41,7 +41,8 @@ _PLAIN_PREDICTIONS = {
 }
 _PLAIN_ERRORS = union(
     f"""SELECT '{model}' AS model, count(*) AS n, {rmse(f"rating - ({pred})")} AS rmse
-    FROM plain_test JOIN (SELECT level, effect FROM by_user_user WHERE lam = 0) ON user_id = level"""
+    FROM plain_test
+        JOIN (SELECT level, effect FROM by_user_user WHERE lam = 0) ON user_id = level"""
     for model, pred in _PLAIN_PREDICTIONS.items()
 )
 _SINGLE_CURVES = union(_curve(f"reg_{factor}", f"by_{factor}", [factor]) for factor in TWO_STAGES)
@@ -104,7 +105,8 @@ SEPARATE_LAMBDA_GRID = statement(
     SPLITS,
     _tested("whole", ["item"], "SELECT range AS lam FROM range(11)"),
     """users AS (
-        SELECT lam, user_id, sum(residual) AS resid_sum, count(*) AS n FROM whole_1 GROUP BY ALL)""",
+        SELECT lam, user_id, sum(residual) AS resid_sum, count(*) AS n
+        FROM whole_1 GROUP BY ALL)""",
     "grid AS (SELECT lam, unnest(range(11)) AS lam_user FROM whole)",
     """errors AS (
         SELECT lam::INT AS lam_item, lam_user::INT AS lam_user,

@@ -31,7 +31,7 @@ PAIR = ["user_id", "item_id"]
 def upsert_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the newer catalogue export into the stored catalogue and tell what became of each id."""
+    """Merge the newer catalogue export into the stored one and tell what became of each id."""
     output = output_folder(spark, output_dir)
     catalogue = KeyedTable(output / "movies", ["item_id"])
     before, export = concurrently(
@@ -55,7 +55,7 @@ def merge_ratings(current: KeyedTable, events: DataFrame) -> None:
     events that beat the stored row are written, so order and repetition don't matter.
     """
     newest = _newest_per_pair(events)
-    stored = current.read().select(*PAIR, _precedence().alias("stored"))
+    stored = current.matching(newest).select(*PAIR, _precedence().alias("stored"))
     winners = newest.join(stored, PAIR, "left").where(
         F.isnull("stored") | (_precedence() > F.col("stored"))
     )
@@ -151,7 +151,8 @@ def fold_in_user_effects(
 ) -> DataFrame:
     """Every user's effect after folding in the feed, and what this run changed."""
     store = ModelStore(output_folder(spark, output_dir) / "model")
-    before = store.load_or_fit(lambda: fit_effects(usable_ratings(spark, data_dir), BASELINE_STAGES))
+    history = usable_ratings(spark, data_dir)
+    before = store.load_or_fit(lambda: fit_effects(history, BASELINE_STAGES))
     fold_in_users(store, read_table(spark, data_dir, "rating_feed"))
     after = _with_status(store.table(USER).read(), before.tables[USER], "user_id")
     return after.select("user_id", "n", "effect", "status")

@@ -23,12 +23,14 @@ MERGE_RATING_FEED = statement(
     EVERYTHING,
     """SELECT user_id, item_id, rating, ts, if(event_id IS NULL, 'history', 'feed') AS source
     FROM everything QUALIFY row_number() OVER (
-        PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1""",
+        PARTITION BY user_id, item_id
+        ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1""",
 )
 
 REFRESH_DAILY_PROFILE = statement(
     EVERYTHING,
-    f"""SELECT date, count(*) AS n, avg(rating) AS mean_rating, count(event_id) AS n_added, {_STATUS}
+    f"""SELECT date, count(*) AS n, avg(rating) AS mean_rating, count(event_id) AS n_added,
+        {_STATUS}
     FROM everything GROUP BY date""",
 )
 

@@ -47,7 +47,8 @@ class ModelStore:
         folder = self.current()
         facts = Versions.facts(folder)
         factors = [Factor(**stage) for stage in facts["stages"]]
-        return EffectModel(facts["mu"], facts["lam"], {f: _table(folder, f).read() for f in factors})
+        tables = {factor: _table(folder, factor).read() for factor in factors}
+        return EffectModel(facts["mu"], facts["lam"], tables)
 
     def load_or_fit(self, fit: Callable[[], EffectModel]) -> EffectModel:
         """Load the model in use, first fitting and storing one if there is none."""

@@ -7,7 +7,9 @@ column, and has a true size from which joins choose their strategy.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +20,7 @@ from halfstar.sources.files import Location, TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,8 +34,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    """A new shared folder that lasts until the application ends."""
-    return TemporaryFolder.create(Location(spark, shared_root(spark)), f"halfstar-{purpose}")
+    """A new shared folder. It lasts until the enclosing scope ends, or else the application."""
+    folder = TemporaryFolder.create(Location(spark, shared_root(spark)), f"halfstar-{purpose}")
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch space taken inside the block. Results must be used or stored by its end."""
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def use_shared_checkpoints(spark: SparkSession) -> None:

@@ -15,6 +15,7 @@ from halfstar.sources.files import Location
 from halfstar.sources.scratch import scratch_folder
 
 SEPARATOR = "::"
+PART_LINE_END = "\n"
 
 # The well-formed fields of a line. Spaces around a field are allowed.
 _ID = " *-?[0-9]+ *"
@@ -28,18 +29,22 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or all in and below a folder, as ``(file_name, line)``.
 
-    A large file may come in parts, in a folder named ``file_name=<name>``.
+    A large file may come in parts, in a folder named ``file_name=<name>``. Lines may end in any
+    of the usual ways, but in parts only a line feed ends them.
     """
-    return _lines(spark.read, path)
+    in_parts = Location(spark, path).names("file_name=*")
+    return _lines(spark.read, path, PART_LINE_END if in_parts else None)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Like :func:`read_lines`, but as a stream of the files that land in a folder."""
-    return _lines(spark.readStream, path)
+    return _lines(spark.readStream, path, line_end)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    text = reader.schema("line STRING").text(path, recursiveFileLookup=True)
+def _lines(
+    reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None
+) -> DataFrame:
+    text = reader.schema("line STRING").text(path, lineSep=line_end, recursiveFileLookup=True)
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     is_part = folder.startswith("file_name=")
     # Paths are percent-encoded, and a name inside a folder's name has been encoded once before.

@@ -11,7 +11,7 @@ from halfstar.session import concurrently
 from halfstar.sources.files import Location
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import AppendTable
-from halfstar.sources.text import parse_ratings, stream_lines
+from halfstar.sources.text import PART_LINE_END, parse_ratings, stream_lines
 from halfstar.streaming.replay import replay_rating_files, run_to_end
 from halfstar.streaming.runtime import start_batches
 
@@ -54,5 +54,5 @@ def stream_load_rating_lines(
     """Stream the archived rating files into a typed table and account for each file's lines."""
     output = output_folder(spark, output_dir)
     loader, replay = LineLoader(output), replay_rating_files(data_dir, output)
-    run_to_end(loader.start(stream_lines(spark, replay.inbox.path)), replay)
+    run_to_end(loader.start(stream_lines(spark, replay.inbox.path, PART_LINE_END)), replay)
     return loader.result()

@@ -16,7 +16,7 @@ from halfstar.operators.joins import union_all
 from halfstar.operators.profiles import centred, rating_totals, roll_up, with_mean
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.scratch import materialize, output_folder, release
+from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.stored import AppendTable, KeyedTable
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.replay import run_on_feed
@@ -118,7 +118,6 @@ class CurrentUserMeans:
         # Users go first: their adjustments need the pairs as they were before this batch.
         self.users.upsert(self.users.totals_with(adjustments, last_ts=F.max), label)
         self.pairs.upsert(changed.select(*self.pairs.key, "current"), label)
-        release(changed)
 
     def result(self) -> DataFrame:
         return self.users.read().selectExpr(
@@ -134,8 +133,8 @@ def stream_item_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Start from the history, stream the feed, and return every item's shrunken effect."""
-    output = output_folder(spark, output_dir)
-    return run_on_feed(lambda: ItemEffects(output, usable_ratings(spark, data_dir)), data_dir, output)
+    output, history = output_folder(spark, output_dir), usable_ratings(spark, data_dir)
+    return run_on_feed(lambda: ItemEffects(output, history), data_dir, output)
 
 
 def stream_daily_profile(

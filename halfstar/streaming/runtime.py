@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions.calendar import unix_micros
 from halfstar.functions.ratings import is_usable
 from halfstar.sources.files import Location
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.tables import SCHEMAS
 
 # State that grows with the feed belongs on disk. A session's own choices take precedence.
@@ -33,7 +33,7 @@ _starting = threading.Lock()
 
 def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that land in or below ``inbox``, with a table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def distinct_events(feed: DataFrame, disorder: str | None = None) -> DataFrame:
@@ -65,9 +65,8 @@ def start_batches(
     """
 
     def run(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch) if stateful else batch
-        handle(batch, f"batch-{number}")
-        release(batch)
+        with scratch_scope():
+            handle(materialize(batch) if stateful else batch, f"batch-{number}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     with _starting, _default_settings(stream.sparkSession):

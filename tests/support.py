@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from halfstar.sources.tables import SCHEMAS
+from halfstar.jobs import Job
+from halfstar.sources.tables import SCHEMAS, summary_table
 
 TOLERANCE = 1e-8
 
@@ -26,6 +33,37 @@ QUICK_START_SETTINGS = {
 }
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "ratings") -> DataFrame:
+    """A DataFrame of the given rows. ``schema`` is a table's name or a list of columns."""
+    return summary_table(spark, list(rows), SCHEMAS.get(schema, schema))
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
+    """Write a folder with all the tables; those that aren't given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        write_rows(spark, folder / f"{name}.parquet", tables.get(name, []), name)
+    return str(folder)
+
+
+def write_rows(spark: SparkSession, path: Path, rows: Iterable[Sequence], table: str) -> None:
+    schema = to_arrow_schema(frame(spark, [], table).schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def sql_of(job: Job) -> str | None:
+    """The SQL that stands beside a job's code, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
