@@ -74,7 +74,7 @@ def components(rows: DataFrame) -> DataFrame:
         # Low ids are the hubs of this graph and swallow it quickly. Random priorities in between
         # shrink any graph by a constant factor, so even long chains take only a few more steps.
         priority = F.xxhash64("neighbour", F.lit(step)) if step % 2 else F.col("neighbour")
-        merged = _contract(vertices, edges, priority)
+        merged = _merge_neighbours(vertices, edges, priority)
         release(vertices, edges)
         vertices, edges = merged
     return with_mean(vertices).selectExpr(
@@ -82,7 +82,7 @@ def components(rows: DataFrame) -> DataFrame:
     )
 
 
-def _contract(vertices: DataFrame, edges: DataFrame, priority: Column) -> list[DataFrame]:
+def _merge_neighbours(vertices: DataFrame, edges: DataFrame, priority: Column) -> list[DataFrame]:
     """Rename every vertex after the first by ``priority`` of itself and its neighbours."""
     neighbourhoods = edges.selectExpr("stack(4, a, a, a, b, b, b, b, a) AS (vertex, neighbour)")
     names = neighbourhoods.groupBy("vertex").agg(F.min_by("neighbour", priority).alias("name"))

@@ -62,7 +62,10 @@ def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column
     most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
     digests = [f"xxhash64({', '.join(f'`{name}`' for name in key)})" for key in keys]
     named = {f"key_{i}": digest for i, digest in enumerate(digests)}
-    total, *frequent = frequent_values(rows, named, most).first()
+    summary = frequent_values(rows, named, most).collect()
+    if not summary:
+        return [None] * len(keys)
+    total, *frequent = summary[0]
     tests = []
     for digest, entries in zip(digests, frequent):
         hot = [f"{value}L" for value, count in entries if count > math.ceil(total / most)]

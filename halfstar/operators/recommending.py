@@ -49,7 +49,9 @@ def top_unrated(
     crowded = masked.where(~has_room).drop("mask")
     if not crowded.isEmpty():
         served.append(_from_whole_lists(crowded, lists, rated, k))
-    return union_all(part.select(*readers.columns, "rank", "item_id", "score") for part in served)
+    # A free place without an item lies beyond the end of its list.
+    listed = union_all(served).where("item_id IS NOT NULL")
+    return listed.select(*readers.columns, "rank", "item_id", "score")
 
 
 def _masks(rated: DataFrame, places: DataFrame) -> DataFrame:
@@ -85,7 +87,7 @@ def _from_whole_lists(readers: DataFrame, lists: DataFrame, rated: DataFrame, k:
     pages = both.groupBy(*READER, "page").agg(F.bit_or("mask").alias("mask"))
     free = _free_bits(pages, k).selectExpr(*READER, f"page * {PAGE} + bit AS place")
     picks = materialize(top_per_group(free, READER, ["place"], k).join(readers, READER))
-    return lookup(picks, places, "list", "place").where("item_id IS NOT NULL")
+    return lookup(picks, places, "list", "place")
 
 
 def newly_liked(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ COUNTERS_PER_VALUE = 20
 def frequent_values(rows: DataFrame, expressions: Mapping[str, str], k: int) -> DataFrame:
     """One row: ``n``, and per named SQL expression an array of up to ``k`` ``(item, count)``.
 
-    It holds every value with more than 1/k of the rows. Counts are never too low.
+    It holds every value with more than 1/k of the rows. Counts are never too low. There is no
+    row if ``rows`` is empty.
     """
     size = COUNTERS_PER_VALUE * k
     sketches = {
@@ -61,12 +62,17 @@ def estimated_quantiles(
 def _in_two_levels(
     rows: DataFrame, group: Sequence[str], sketches: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """``sketches`` maps each name to the aggregate that builds it and the one that finishes it."""
-    steps = {"n": ("count(*)", "coalesce(sum(n), 0)"), **sketches}
+    """``sketches`` maps each name to the aggregate that builds it and the one that finishes it.
+
+    The last step always has a grouping key. Without one, an empty partition would have to merge
+    no sketches at all, on which ``approx_top_k_combine`` fails.
+    """
+    steps = {"n": ("count(*)", "sum(n)"), **sketches}
     return (
         rows.withColumn("_merge", F.expr(f"spark_partition_id() DIV {PARTITIONS_PER_MERGE}"))
         .groupBy(*group, "_merge")
         .agg(*(F.expr(f"{build} AS {name}") for name, (build, _) in steps.items()))
-        .groupBy(*group)
+        .groupBy(*group, F.lit(True).alias("_all"))
         .agg(*(F.expr(f"{finish} AS {name}") for name, (_, finish) in steps.items()))
+        .drop("_all")
     )

@@ -6,6 +6,7 @@ All titles, names and damaged lines here are made up for the tests.
 import random
 from datetime import datetime, timedelta
 
+SEED = 5
 DAY = 86_400
 NEW_YEAR = {2021: 1_609_459_200, 2022: 1_640_995_200, 2023: 1_672_531_200, 2025: 1_735_689_600}
 LARGEST_ID = 2**63 - 1
@@ -87,7 +88,7 @@ _ODD_TITLES = {
 
 def build() -> dict[str, list[tuple]]:
     """The rows of all seven tables, the same on every call."""
-    rng = random.Random(5)
+    rng = random.Random(SEED)
     ratings = _ratings(rng)
     movies = [
         (item, _ODD_TITLES.get(item, f"Reel {item} ({1990 + item % 36})"), rng.choice(_GENRES))
@@ -114,6 +115,11 @@ def build() -> dict[str, list[tuple]]:
     }
 
 
+def usable_ratings() -> list[tuple]:
+    """The rows of ``build()["ratings"]`` that an analysis may use."""
+    return _ratings(random.Random(SEED))
+
+
 def _stars(rng: random.Random, user: int, item: int) -> float:
     return min(10, max(1, round(4 + user % 3 + item % 4 + rng.gauss(0, 1.5)))) / 2
 
@@ -129,7 +135,8 @@ def _ratings(rng: random.Random) -> list[tuple]:
     pairs += [(-LARGEST_ID, 1), (2000, 2000), (2001, 2000), (2001, 2001), (2000 + 10, 2002)]
     rows = [(user, item, _stars(rng, user, item), when()) for user, item in pairs]
     rows += [(user, user % 80, 5.0, when()) for user in range(1000, 1025)]
-    rows += [(user, 1, 3.25, ts) for user, ts in enumerate([-3600, -1, 0, *range(9, 10**9, 10**8 // 3)])]
+    wrong_clocks = [-3600, -1, 0, *range(9, 10**9, 10**8 // 3)]
+    rows += [(user, 1, 3.25, ts) for user, ts in enumerate(wrong_clocks)]
     rows += [(user, item, 0.5, ts) for user, item, _, ts in rng.sample(rows, 30)]
     return rows + rng.sample(rows, 60) * 3
 

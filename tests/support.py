@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from importlib.util import find_spec
 from pathlib import Path
@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.jobs import Job
+from halfstar.sources.stored import Versions
 from halfstar.sources.tables import SCHEMAS, summary_table
 
 TOLERANCE = 1e-8
@@ -25,7 +28,8 @@ TOLERANCE = 1e-8
 # Many tiny jobs spend their time compiling and starting up, not computing.
 QUICK_START_SETTINGS = {
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=1g "
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
     ),
     "spark.driver.memory": "6g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -58,6 +62,22 @@ def sql_of(job: Job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
+@contextmanager
+def stop_before_committing(path_part: str) -> Iterator[None]:
+    """Stop the job in the block once it has written, but not committed, a matching table."""
+    commit = Versions.commit
+
+    def commit_or_stop(folder, facts):
+        if path_part in folder.path:
+            raise InterruptedError("stopped by the test")
+        commit(folder, facts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "commit", staticmethod(commit_or_stop))
+        with pytest.raises((InterruptedError, StreamingQueryException), match="by the test"):
+            yield
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
