@@ -78,34 +78,19 @@ def draw_size(n: Column, share: Fraction = HELD_SHARE) -> Column:
     return F.call_function("div", rounded_up, F.lit(share.denominator))
 
 
-def with_tickets(rows: DataFrame, *seeds: int) -> DataFrame:
-    """Store ``rows`` with a ticket per seed, so that nested draws hash and write them once."""
-    missing = {_ticket(seed): seed for seed in seeds if _ticket(seed) not in rows.columns}
-    if not missing:
-        return rows
-    tickets = {
-        name: F.conv(F.substring(_digest(seed), 1, TICKET_DIGITS), 16, 10).cast("int")
-        for name, seed in missing.items()
-    }
-    return materialize(rows.withColumns(tickets))
-
-
-def without_tickets(rows: DataFrame) -> DataFrame:
-    """Drop what :func:`with_tickets` added."""
-    return rows.drop(*(name for name in rows.columns if name.startswith("_ticket_")))
-
-
 def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) -> DataFrame:
     """Add ``stratum`` and ``held``, which is true for exactly ceil(share * n) rows per stratum.
 
-    The draw depends only on the rows' values, not on their order or partitioning.
+    The draw depends only on the rows' values, not on their order or partitioning. ``rows`` is
+    computed and hashed once, and the result is cheap to scan.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    rows = with_tickets(rows, seed)
+    first_digits = F.conv(F.substring(_digest(seed), 1, TICKET_DIGITS), 16, 10)
+    rows = materialize(rows.withColumn("_ticket", first_digits.cast("int")))
     strata = quartile_strata(rows)
     rows = rows.withColumn("stratum", strata.number())
-    ticket = F.col(_ticket(seed))
+    ticket = F.col("_ticket")
 
     guesses = {stratum: _likely_cutoff(n, share) for stratum, n in enumerate(strata.sizes) if n}
     selections = order_statistics(
@@ -124,17 +109,13 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
         tied = ticket == strata.choose(shared_cutoffs)
         settled = _settle_ties(rows.where(tied), seed, strata.choose(places))
         drawn = drawn.where(~tied).unionByName(settled)
-    return drawn.drop(_ticket(seed))
+    return drawn.drop("_ticket")
 
 
 def _digest(seed: int) -> Column:
     return F.md5(F.concat_ws("|", F.lit(str(seed)), "user_id", "item_id", "ts"))
 
 
-def _ticket(seed: int) -> str:
-    return f"_ticket_{seed}".replace("-", "minus")
-
-
 def _likely_cutoff(n: int, share: Fraction) -> Span:
     """Tickets are uniform, so the last drawn one lies within a few deviations of the share."""
     margin = 4 * math.sqrt(share * (1 - share) / n) + 4 / n
