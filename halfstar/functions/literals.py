@@ -6,7 +6,14 @@ call into the JVM and there would be thousands.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 
 def double(value: float | None) -> str:
     """A number as a SQL literal that loses no precision."""
     return "CAST(NULL AS DOUBLE)" if value is None else f"({float(value)!r}D)"
+
+
+def doubles(values: Iterable[float]) -> str:
+    """Numbers as a SQL array."""
+    return f"array({', '.join(map(double, values))})"

@@ -6,8 +6,9 @@ gets the effect ``sum(rating - mu - earlier effects) / (n + lam)``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import double
 from halfstar.operators.factors import Factor, with_levels
 from halfstar.operators.joins import lookup_all, union_all
+from halfstar.operators.partitioning import sized
+from halfstar.session import concurrently
 
 
 def effect_table(sums: DataFrame, factor: Factor, resid_sum: str, lam: float) -> DataFrame:
@@ -71,6 +74,10 @@ class EffectModel:
         """Predict rated rows and add ``residual``, the rating minus the prediction."""
         return self.predict(rows).withColumn("residual", F.expr("rating - pred"))
 
+    def only(self, factors: Sequence[Factor]) -> EffectModel:
+        """The model with just these stages, as they were fitted."""
+        return EffectModel(self.mu, self.lam, {factor: self.tables[factor] for factor in factors})
+
     def n_rows(self) -> int:
         """The number of rows that the model was fitted on."""
         *_, last_stage = self.tables.values()
@@ -82,3 +89,31 @@ class EffectModel:
             table.selectExpr(f"'{f.name}' AS factor", f"string({f.column}) AS level", "n", "effect")
             for f, table in self.tables.items()
         )
+
+
+def predict_each(rows: DataFrame, models: Mapping[str, EffectModel]) -> DataFrame:
+    """Add each model's prediction as a column of its name. An unseen level adds 0.
+
+    The models' tables of a factor are merged first, so the rows are joined once per factor.
+    """
+    tables: dict[Factor, dict[str, DataFrame]] = {}
+    predictions = []
+    for name, model in models.items():
+        terms = [double(model.mu)]
+        for factor, table in model.tables.items():
+            tables.setdefault(factor, {})[f"b_{factor.name}_of_{name}"] = table
+            terms.append(f"coalesce(b_{factor.name}_of_{name}, 0D)")
+        predictions.append(F.expr(" + ".join(terms)).alias(name))
+    merges = [partial(side_by_side, factor, own) for factor, own in tables.items()]
+    merged = zip(tables, concurrently(rows.sparkSession, *merges))
+    lookups = [factor.lookup(table, *tables[factor]) for factor, table in merged]
+    return lookup_all(with_levels(rows, tables), lookups).select(*rows.columns, *predictions)
+
+
+def side_by_side(factor: Factor, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per level of any of a factor's effect tables, with each table's effect by name."""
+    named = [table.selectExpr(factor.column, f"effect AS {name}") for name, table in tables.items()]
+    if len(named) == 1:
+        return named[0]
+    effects = [F.expr(f"max({name}) AS {name}") for name in tables]
+    return sized(union_all(named).groupBy(factor.column).agg(*effects))

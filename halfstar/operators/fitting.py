@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import double
+from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, level_sums, with_levels
@@ -52,7 +52,7 @@ class GridFit:
             lookups.append(factor.lookup(table, f"n AS n_{name}", f"{packed} AS sums_{name}"))
             columns[f"sum_{name}"] = F.expr(own)
             columns[f"b_{name}"] = F.expr(f"{own} / (n_{name} + lam)")
-        grid = f"posexplode(array({', '.join(map(double, self.penalties))})) AS (_penalty, lam)"
+        grid = f"posexplode({doubles(self.penalties)}) AS (_penalty, lam)"
         joined = lookup_all(with_levels(rows, self.sums), lookups)
         return joined.selectExpr("*", grid).withColumns(columns)
 

@@ -76,10 +76,11 @@ def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column
 def salt(rows: DataFrame, is_hot: Column) -> Column:
     """A number that scatters hot rows over all shuffle partitions, and 0 for other rows.
 
-    It comes from the row's input partition. That separates even exact copies and, unlike a
-    random number, is the same when a lost task runs again.
+    It comes from the row's ids and its input partition, which separates even exact copies. Unlike
+    a random number, it is the same when a lost task runs again.
     """
-    scattered = F.pmod(F.spark_partition_id(), shuffle_partitions(rows.sparkSession))
+    ids = [name for name in rows.columns if name.endswith("_id")]
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
     return F.when(is_hot, scattered).otherwise(0)
 
 

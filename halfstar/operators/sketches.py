@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.literals import doubles
+
 PARTITIONS_PER_MERGE = 1_000
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -53,9 +55,8 @@ def estimated_quantiles(
     rows: DataFrame, group: Sequence[str], column: str, shares: Sequence[float]
 ) -> DataFrame:
     """Per group, ``n`` and an array of the quantiles at ``shares`` in place of ``column``."""
-    ranks = f"array({', '.join(f'{share}D' for share in shares)})"
     build = f"kll_sketch_agg_double({column}, {QUANTILE_SKETCH_SIZE})"
-    finish = f"kll_sketch_get_quantile_double(kll_merge_agg_double({column}), {ranks})"
+    finish = f"kll_sketch_get_quantile_double(kll_merge_agg_double({column}), {doubles(shares)})"
     return _in_two_levels(rows, group, {column: (build, finish)})
 
 

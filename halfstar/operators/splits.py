@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions import calendar
+from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import any_unseen, mark_unseen, union_all
 from halfstar.operators.sampling import HELD_SHARE, stratified_draw
 from halfstar.sources.scratch import materialize
@@ -18,8 +19,6 @@ from halfstar.sources.scratch import materialize
 HOLDOUT_SEED = 1
 TUNING_SEED = 10221
 
-ENTITY_KEYS = ("user_id", "item_id")
-
 
 @dataclass(frozen=True)
 class Split:
@@ -47,7 +46,7 @@ class StudySplits:
 
 def holdout_split(rows: DataFrame, seed: int = HOLDOUT_SEED, share: Fraction = HELD_SHARE) -> Split:
     """Split into dev and validation. Drawn rows with a new user or item go back to dev."""
-    split = _checked_draw(rows, ENTITY_KEYS, seed, share)
+    split = _checked_draw(rows, PAIR, seed, share)
     return replace(split, fit=split.fit.unionByName(split.unseen.select(*rows.columns)))
 
 
@@ -57,7 +56,7 @@ def tuning_split(dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD
     Drawn rows with a new user, item or date are dropped: they are on neither side.
     """
     dated = dev.withColumn("date", calendar.date(F.col("ts")))
-    return _checked_draw(dated, [*ENTITY_KEYS, "date"], seed, share)
+    return _checked_draw(dated, [*PAIR, "date"], seed, share)
 
 
 def nested_splits(
@@ -85,7 +84,7 @@ def coverage(fit: DataFrame, held: DataFrame) -> tuple[int, int]:
     """The number of rows on both sides, and of the users and items that only ``held`` has."""
     entities = (
         labelled(fit=fit, held=held)
-        .unpivot("split", list(ENTITY_KEYS), "key", "id")
+        .unpivot("split", PAIR, "key", "id")
         .groupBy("key", "id")
         .agg(F.count("*").alias("n"), F.expr("bool_and(split = 'held') AS unseen"))
     )

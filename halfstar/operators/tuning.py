@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import double
+from halfstar.functions.literals import double, doubles
 from halfstar.functions.metrics import for_ranking, rmse
 from halfstar.functions.penalties import SINGLE_GRID, STAGED_GRID
 from halfstar.operators.effects import EffectModel
@@ -34,6 +34,10 @@ class ModelSpec:
     grid: tuple[float, ...] = ()
     staged: bool = False
 
+    @property
+    def penalties(self) -> tuple[float, ...]:
+        return self.grid or (0.0,)
+
 
 UNPENALIZED_MODELS = (
     ModelSpec("item", (ITEM,)),
@@ -66,7 +70,7 @@ def rmse_per_penalty(fit: GridFit, test: DataFrame, errors: Mapping[str, str]) -
     measures = [rmse(F.expr(error)).alias(name) for name, error in errors.items()]
     measured = fit.per_penalty(test).groupBy("lam").agg(*measures)
     grid = summary_table(test.sparkSession, [[float(lam)] for lam in fit.penalties], "lam DOUBLE")
-    complete = grid.join(F.broadcast(measured), "lam", "left")
+    complete = grid.join(F.broadcast(measured), "lam", "left")  # one row per penalty at most
     return complete.unpivot("lam", list(errors), "model", "rmse").select("model", "lam", "rmse")
 
 
@@ -102,18 +106,27 @@ def sweep(train: DataFrame, test: DataFrame, models: Sequence[ModelSpec]) -> Dat
 
     An unpenalized model has one row, with a null lam.
     """
-    sweeps = [partial(_sweep_group, train, test, group) for group in shared_fits(models)]
-    return union_all(concurrently(train.sparkSession, *sweeps))
+    return union_all(_own_curves(fit, test, group) for group, fit in _fit_groups(train, models))
+
+
+def _fit_groups(
+    train: DataFrame, models: Sequence[ModelSpec]
+) -> list[tuple[list[ModelSpec], GridFit]]:
+    def fit(group: Sequence[ModelSpec]) -> GridFit:
+        factors = list(dict.fromkeys(factor for model in group for factor in model.factors))
+        penalties = sorted({lam for model in group for lam in model.penalties})
+        return (fit_grid if group[0].staged else fit_separately)(train, factors, penalties)
 
+    groups = shared_fits(models)
+    return list(zip(groups, concurrently(train.sparkSession, *(partial(fit, g) for g in groups))))
 
-def _sweep_group(train: DataFrame, test: DataFrame, models: Sequence[ModelSpec]) -> DataFrame:
-    factors = list(dict.fromkeys(factor for model in models for factor in model.factors))
-    penalties = sorted({lam for model in models for lam in model.grid or [0.0]})
-    fit = (fit_grid if models[0].staged else fit_separately)(train, factors, penalties)
-    pairs = [(m.name, float(lam), bool(m.grid)) for m in models for lam in m.grid or [0.0]]
-    wanted = summary_table(test.sparkSession, pairs, "model STRING, lam DOUBLE, tuned BOOLEAN")
-    curves = error_curves(fit, test, models).join(F.broadcast(wanted), ["model", "lam"])
-    return curves.selectExpr("model", "if(tuned, lam, NULL) AS lam", "rmse")
+
+def _own_curves(fit: GridFit, test: DataFrame, models: Sequence[ModelSpec]) -> DataFrame:
+    """Keep each model's own penalties out of all that the shared fit has."""
+    own = [f"model = '{m.name}' AND array_contains({doubles(m.penalties)}, lam)" for m in models]
+    is_tuned = F.col("model").isin([model.name for model in models if model.grid])
+    curves = error_curves(fit, test, models).where(" OR ".join(own))
+    return curves.withColumn("lam", F.when(is_tuned, F.col("lam")))
 
 
 def best_penalty(curve: DataFrame) -> float | None:
@@ -157,11 +170,25 @@ def simplest_good_model(board: DataFrame, min_gain: float = MIN_USEFUL_GAIN) ->
     )
 
 
-def tune(train: DataFrame, test: DataFrame, model: ModelSpec = FINAL_MODEL) -> EffectModel | None:
-    """The fit on ``train`` under the penalty that does best on ``test``, if any can be measured."""
-    fit = (fit_grid if model.staged else fit_separately)(train, model.factors, model.grid)
-    lam = best_penalty(error_curves(fit, test, [model]))
-    return None if lam is None else fit.at(lam)
+def tune(train: DataFrame, test: DataFrame, models: Sequence[ModelSpec]) -> dict[str, EffectModel]:
+    """Each model, by name, fitted on ``train`` under the penalty that does best on ``test``.
+
+    A model is left out if its test error can't be measured.
+    """
+    fits = _fit_groups(train, models)
+    curves = union_all(_own_curves(fit, test, group) for group, fit in fits)
+    best = {row.model: row.lam for row in best_penalties(curves).dropna(subset="rmse").collect()}
+    return {
+        model.name: fit.at(best[model.name] or 0.0).only(model.factors)
+        for group, fit in fits
+        for model in group
+        if model.name in best
+    }
+
+
+def tune_final(splits: StudySplits) -> EffectModel | None:
+    """The four-effect model on train under its best penalty; None without test rows."""
+    return tune(splits.train, splits.test, [FINAL_MODEL]).get(FINAL_MODEL.name)
 
 
 def refit(tuned: EffectModel, rows: DataFrame) -> EffectModel:
@@ -171,5 +198,5 @@ def refit(tuned: EffectModel, rows: DataFrame) -> EffectModel:
 
 def final_model(splits: StudySplits) -> EffectModel | None:
     """The four-effect model, tuned on train and test and refitted on all of dev."""
-    tuned = tune(splits.train, splits.test)
+    tuned = tune_final(splits)
     return None if tuned is None else refit(tuned, splits.dev)

@@ -8,7 +8,7 @@ from halfstar.operators import evaluation
 from halfstar.operators.factors import ALL_STAGES, BASELINE_STAGES, FINAL_STAGES
 from halfstar.operators.fitting import fit_effects, fit_separately
 from halfstar.operators.joins import union_all
-from halfstar.operators.tuning import refit, tune
+from halfstar.operators.tuning import refit, tune_final
 from halfstar.plans.inputs import read_holdout, read_splits
 from halfstar.session import concurrently
 from halfstar.sources.tables import summary_table, usable_ratings
@@ -23,7 +23,7 @@ def unseen_key_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned model's validation error before and after refitting on dev, with either mean."""
     splits = read_splits(spark, data_dir, genres=True)
-    tuned = tune(splits.train, splits.test)
+    tuned = tune_final(splits)
     if tuned is None:
         schema = "variant STRING, n_fit BIGINT, mu DOUBLE, n_unseen BIGINT, rmse DOUBLE"
         return summary_table(spark, [], schema)

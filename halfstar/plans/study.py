@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from halfstar.errors import DataCheckError
 from halfstar.functions import calendar
 from halfstar.functions.metrics import rmse
-from halfstar.operators import splits, tuning
+from halfstar.operators import tuning
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import union_all
 from halfstar.operators.profiles import mean_rating
+from halfstar.operators.splits import (
+    HOLDOUT_SEED,
+    TUNING_SEED,
+    Split,
+    StudySplits,
+    coverage,
+    holdout_split,
+    tuning_split,
+)
 from halfstar.plans.loading import ingest_archive, unpack_both
 from halfstar.sources.files import Location
 from halfstar.sources.models import ModelStore
@@ -30,8 +39,8 @@ ERROR_PLACES = 5
 class Seeds:
     """The seeds of the two draws."""
 
-    holdout: int = splits.HOLDOUT_SEED
-    tuning: int = splits.TUNING_SEED
+    holdout: int = HOLDOUT_SEED
+    tuning: int = TUNING_SEED
 
 
 class Study:
@@ -61,16 +70,16 @@ class Study:
         return ingest_archive(self.ratings_dir, self.movies_dir, self.output)
 
     @cached_property
-    def splits(self) -> splits.StudySplits:
+    def splits(self) -> StudySplits:
         """The four checked row sets, each with the UTC ``date`` of its ratings."""
         dev, validation, train, test = map(self._table, ["dev", "validation", "train", "test"])
         if not validation.exists():
             dated = self.enriched.withColumn("date", calendar.date(F.col("ts")))
-            outer = splits.holdout_split(dated, self.seeds.holdout)
+            outer = holdout_split(dated, self.seeds.holdout)
             self._store_split(outer, dev, validation, n_expected=self.enriched.count())
         if not test.exists():
-            self._store_split(splits.tuning_split(dev.read(), self.seeds.tuning), train, test)
-        return splits.StudySplits(dev.read(), validation.read(), train.read(), test.read())
+            self._store_split(tuning_split(dev.read(), self.seeds.tuning), train, test)
+        return StudySplits(dev.read(), validation.read(), train.read(), test.read())
 
     @cached_property
     def curves(self) -> DataFrame:
@@ -107,7 +116,7 @@ class Study:
 
     def _store_split(
         self,
-        split: splits.Split,
+        split: Split,
         fit_table: SnapshotTable,
         held_table: SnapshotTable,
         n_expected: int | None = None,
@@ -116,7 +125,7 @@ class Study:
         fit = fit_table.read_or_build(lambda: split.fit)
 
         def check(held: DataFrame) -> None:
-            n_rows, n_unseen = splits.coverage(fit, held)
+            n_rows, n_unseen = coverage(fit, held)
             if n_unseen:
                 raise DataCheckError(f"{n_unseen} held-out users and items can't be fitted")
             if n_expected not in (None, n_rows):

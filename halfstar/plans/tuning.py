@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
 from halfstar.functions.penalties import STAGED_GRID, penalty_grid, penalty_label
+from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators import factor_search, penalty_search, tuning
+from halfstar.operators.effects import predict_each
 from halfstar.operators.factors import (
     BASELINE_STAGES,
     CALENDAR_FACTORS,
@@ -19,7 +21,7 @@ from halfstar.operators.factors import (
     level_sums,
 )
 from halfstar.operators.fitting import fit_candidates, fit_effects
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.joins import lookup_all, union_all
 from halfstar.plans.inputs import ratings_to_split, read_splits
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
@@ -87,6 +89,27 @@ def _leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.leaderboard(tuning.sweep(splits.train, splits.test, tuning.STUDY_MODELS))
 
 
+def leaderboard_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect tables of each of the nine models on train, under its best penalty."""
+    splits = read_splits(spark, data_dir, genres=True)
+    tables = [
+        model.to_frame().withColumns({"model": F.lit(name), "lam": F.lit(model.lam)})
+        for name, model in tuning.tune(splits.train, splits.test, tuning.STUDY_MODELS).items()
+    ]
+    schema = "model STRING, lam DOUBLE, factor STRING, level STRING, n BIGINT, effect DOUBLE"
+    return union_all([summary_table(spark, [], schema), *tables])
+
+
+def leaderboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test rating with a column per model for its prediction under its best penalty."""
+    splits = read_splits(spark, data_dir, genres=True)
+    tuned = tuning.tune(splits.train, splits.test, tuning.STUDY_MODELS)
+    names = [model.name for model in tuning.STUDY_MODELS]
+    unmeasured = {name: F.lit(None).cast("double") for name in names if name not in tuned}
+    predicted = predict_each(splits.test, tuned).withColumns(unmeasured)
+    return predicted.select(*RATING_COLUMNS, *names)
+
+
 def tune_all_models(
     spark: SparkSession,
     data_dir: str,

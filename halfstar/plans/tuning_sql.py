@@ -13,6 +13,7 @@ from halfstar.plans.common_sql import (
     TWO_STAGES,
     WIDE_GRID,
     fit,
+    level_column,
     rmse,
     score,
     statement,
@@ -91,6 +92,53 @@ SELECT_MODEL = statement(
     ORDER BY n_effects, round(rmse_test, 9), position LIMIT 1""",
 )
 
+# The fitted tables whose effects each of the nine models adds up.
+_STAGES_OF = {
+    "item": ["by_item_item"],
+    "user": ["by_user_user"],
+    "item_user": ["by_item_item", "by_user_user"],
+    "reg_item": ["by_item_item"],
+    "reg_user": ["by_user_user"],
+    **{
+        model: [f"staged_{factor}" for factor in FIVE_STAGES[:depth]]
+        for depth, model in enumerate(_STAGED_MODELS, start=2)
+    },
+}
+
+
+def _best_stage(model: str, table: str) -> str:
+    return f"""FROM {table} WHERE lam = (
+        SELECT coalesce(lam, 0) FROM board WHERE model = '{model}' AND rmse_test IS NOT NULL)"""
+
+
+def _prediction(model: str) -> str:
+    effects = [
+        f"""(SELECT effect {_best_stage(model, table)}
+            AND level IS NOT DISTINCT FROM test.{level_column(table.split("_")[-1])})"""
+        for table in _STAGES_OF[model]
+    ]
+    return f'(SELECT avg(rating) FROM train) + {" + ".join(effects)} AS "{model}"'
+
+
+LEADERBOARD_EFFECTS = statement(
+    RATED,
+    SPLITS,
+    BOARD,
+    union(
+        f"""SELECT '{model}' AS model, lam, '{table.split("_")[-1]}' AS factor,
+            level::VARCHAR AS level, n, effect {_best_stage(model, table)}"""
+        for model, tables in _STAGES_OF.items()
+        for table in tables
+    ),
+)
+
+LEADERBOARD_PREDICTIONS = statement(
+    RATED,
+    SPLITS,
+    BOARD,
+    f"SELECT user_id, item_id, rating, ts, {', '.join(map(_prediction, _STAGES_OF))} FROM test",
+)
+
 TUNE_ALL_MODELS = statement(
     RATED,
     SPLITS,

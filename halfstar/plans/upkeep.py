@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions import calendar
 from halfstar.functions.penalties import shrink
-from halfstar.functions.ratings import RATING_COLUMNS, is_usable
-from halfstar.operators.effects import EffectModel
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_usable
 from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.profiles import rating_totals, with_mean
@@ -25,8 +24,6 @@ from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from halfstar.sources.tables import read_table, usable_ratings
 
-PAIR = ["user_id", "item_id"]
-
 
 def upsert_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -132,7 +129,7 @@ def refresh_daily_profile(
 def fold_in_users(store: ModelStore, feed: DataFrame) -> None:
     """Update the user effects of a stored item and user model. Its mean and items stay frozen."""
     model, users = store.load(), store.table(USER)
-    frozen = EffectModel(model.mu, model.lam, {ITEM: model.tables[ITEM]})
+    frozen = model.only([ITEM])
 
     def changed_users(events: DataFrame) -> DataFrame:
         added = (

@@ -20,8 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _hadoop(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _resolve(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -33,8 +36,8 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(status.getPath().getName() for status in system.listStatus(path, matches))
+        found = system.listStatus(path, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in found)
 
     def make_folder(self) -> Location:
         system, path = self._resolve()

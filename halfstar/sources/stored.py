@@ -138,7 +138,7 @@ class AppendTable(_VersionedTable):
             self._write(rows, label)
 
 
-class KeyedTable(_VersionedTable):
+class KeyedTable(SnapshotTable):
     """A table with one row per key. An upsert writes only the rows that change.
 
     Keys must not be null, and must be unique within each write.
@@ -162,15 +162,6 @@ class KeyedTable(_VersionedTable):
             )
         return untouched.unionByName(changes.drop("_age")).select(*base.columns)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and read it back."""
-        self._write(rows, WHOLE)
-        return self.read()
-
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the table, first giving it its initial rows if it has none."""
-        return self.read() if self.exists() else self.replace(build())
-
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, replacing stored rows of the same key. A label is applied only once."""
         if label == WHOLE:

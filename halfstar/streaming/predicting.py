@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.penalties import shrink
+from halfstar.functions.ratings import PAIR
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import ITEM
 from halfstar.operators.fitting import fit_effects
@@ -24,8 +25,6 @@ from halfstar.streaming.monitoring import stored_baseline
 from halfstar.streaming.replay import replay_feed, replay_requests, run_on_feed, run_to_end
 from halfstar.streaming.runtime import distinct_events, follow, start_batches
 
-PAIR = ["user_id", "item_id"]
-
 
 class RequestOutcomes:
     """Scores requests and pairs each with the rating that its user gives within a day.

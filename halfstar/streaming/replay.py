@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.calendar import unix_micros
+from halfstar.operators.partitioning import estimated_bytes
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
 from halfstar.sources.stored import Versions
 from halfstar.sources.tables import read_table
 from halfstar.streaming.runtime import distinct_events, follow
 
-DELIVERIES = 3
+# A delivery gives each core about one input split. Even small tables come in more than one.
+BYTES_PER_CORE = 128 * 1024 * 1024
+MIN_DELIVERIES, MAX_DELIVERIES = 2, 100
 
 
 class FeedJob(Protocol):
@@ -66,20 +69,26 @@ def replay_requests(data_dir: str, output: Location) -> Replay:
 def replay_rating_files(data_dir: str, output: Location) -> Replay:
     """The archived rating lines as text files, a few whole files at a time."""
     lines = read_table(output.spark, data_dir, "rating_lines")
-    number = F.pmod(F.xxhash64("file_name"), DELIVERIES)
+    number = F.pmod(F.xxhash64("file_name"), _delivery_count(lines))
     return Replay(
         output / "replay/rating_lines",
         lambda waiting: _write_deliveries(lines, number, waiting, "text", "file_name"),
     )
 
 
+def _delivery_count(rows: DataFrame) -> int:
+    per_delivery = BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(rows) // per_delivery, MIN_DELIVERIES), MAX_DELIVERIES)
+
+
 def _replay_in_order(rows: DataFrame, time: Column, folder: Location) -> Replay:
     """Deliveries of about equal size. Rows with the same time stay together."""
 
     def write(waiting: Location) -> None:
-        shares = [i / DELIVERIES for i in range(1, DELIVERIES)]
-        cuts = rows.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-        number = sum((F.when(time > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        count = _delivery_count(rows)
+        shares = [i / count for i in range(1, count)]
+        cuts = rows.agg(F.percentile_approx(time, shares, 10 * count)).first()[0] or [0]
+        number = F.size(F.filter(F.lit(cuts), lambda cut: time > cut))
         _write_deliveries(rows, number, waiting, "parquet")
 
     return Replay(folder, write)

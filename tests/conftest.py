@@ -20,7 +20,13 @@ def pytest_addoption(parser):
 def spark():
     settings = {
         **QUICK_START_SETTINGS,
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
+        # On a local disk the default manager starts several processes for every rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         # Far from UTC and off the hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.enabled": "false",

@@ -33,7 +33,9 @@ QUICK_START_SETTINGS = {
     ),
     "spark.driver.memory": "6g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
