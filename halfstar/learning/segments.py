@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.errors import DataCheckError
 from halfstar.functions.catalogue import genre_tags
 from halfstar.functions.ratings import is_liked
 from halfstar.operators.joins import lookup
@@ -19,6 +20,9 @@ from halfstar.sources.scratch import materialize
 SEGMENTS = 8
 MIN_RATINGS_TO_SEGMENT = 20
 
+# Each tag is a dimension of the clustered vectors. More than this means that they aren't genres.
+MAX_TAGS = 10_000
+
 # Any rating shows some interest in a movie, and a like shows more.
 INTEREST_OF_RATING = 0.25
 INTEREST_OF_LIKE = 1.25
@@ -48,7 +52,10 @@ def taste_segments(
         .agg(F.max("n").alias("n"), F.map_from_entries(by_tag).alias("affinities"))
         .where(F.col("n") >= min_ratings)
     )
-    tags = users.select(F.explode(F.map_keys("affinities"))).agg(F.collect_set("col")).first()[0]
+    used_tags = users.select(F.explode(F.map_keys("affinities"))).distinct()
+    tags = [tag for (tag,) in used_tags.take(MAX_TAGS + 1)]
+    if len(tags) > MAX_TAGS:
+        raise DataCheckError(f"the catalogue has more than {MAX_TAGS} genre tags")
     if not tags:
         return users.select("user_id", "n", F.lit(0).alias("cluster"))
     vector = F.transform(

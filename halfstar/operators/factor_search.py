@@ -91,16 +91,25 @@ def order_errors(
     def residual(prefix: Order) -> str:
         return " - ".join([centred, *(effect(prefix[: i + 1]) for i in range(len(prefix)))])
 
+    def lookup_of(factor: Factor, sums: DataFrame, prefixes: list[Order], depth: int) -> Lookup:
+        effects = [
+            f"sum_{i} / (n + {double(lam if len(prefix) == depth else 0)}) AS {effect(prefix)}"
+            for i, prefix in enumerate(prefixes)
+        ]
+        return factor.lookup(sums, *effects)
+
+    # A level's earlier effects ride along as averages, so each factor stays a single lookup.
     fitted: list[Lookup] = []
+    ending_in: dict[Factor, list[Order]] = {factor: [] for factor in factors}
     for depth in range(1, len(factors) + 1):
-        prefixes = {f: [p for p in permutations(factors, depth) if p[-1] == f] for f in factors}
-        left = {f: [residual(prefix[:-1]) for prefix in own] for f, own in prefixes.items()}
-        for factor, sums in level_sums(lookup_all(train, fitted), left).items():
-            effects = [
-                f"sum_{i} / (n + {double(lam)}) AS {effect(prefix)}"
-                for i, prefix in enumerate(prefixes[factor])
-            ]
-            fitted.append(factor.lookup(sums, *effects))
+        for prefix in permutations(factors, depth):
+            ending_in[prefix[-1]].append(prefix)
+        values = {
+            factor: [residual(p[:-1]) if len(p) == depth else effect(p) for p in prefixes]
+            for factor, prefixes in ending_in.items()
+        }
+        sums = level_sums(lookup_all(train, fitted), values)
+        fitted = [lookup_of(f, sums[f], ending_in[f], depth) for f in factors]
 
     errors = lookup_all(test, fitted).agg(
         *(

@@ -80,8 +80,13 @@ def salt(rows: DataFrame, is_hot: Column) -> Column:
     a random number, it is the same when a lost task runs again.
     """
     ids = [name for name in rows.columns if name.endswith("_id")]
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
-    return F.when(is_hot, scattered).otherwise(0)
+    mixed = F.hash(F.lit(0), *ids).cast("long") + F.spark_partition_id()
+    return F.when(is_hot, F.pmod(mixed, shuffle_partitions(rows.sparkSession))).otherwise(0)
+
+
+def bring_together(rows: DataFrame, key: str, is_hot: Column | None) -> DataFrame:
+    """Put the rows of each key into one partition, but scatter those of hot keys."""
+    return rows.repartition(key) if is_hot is None else rows.repartition(key, salt(rows, is_hot))
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

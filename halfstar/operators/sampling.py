@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from halfstar.operators.partitioning import repeat_rows
 from halfstar.operators.selection import Span, order_statistics
 from halfstar.sources.scratch import materialize
 
+# The share of each stratum that is drawn, and the quantiles at which the strata begin.
 HELD_SHARE = Fraction(1, 10)
+QUARTILES = (0.0, 0.25, 0.5, 0.75)
 
 # A row's ticket is the number in the first digits of its hash. Seven digits fit 32 bits, and
 # leave few enough rows with one ticket that the full hash can settle the rest.
@@ -49,26 +52,23 @@ class Strata:
 def quartile_strata(rows: DataFrame) -> Strata:
     """Cut the ratings at their exact, linearly interpolated quartiles. Equal cuts merge."""
 
-    def positions(n: int) -> list[Fraction]:
-        return [Fraction(quarter * (n - 1), 4) for quarter in range(4)]
-
-    def ranks(n: int) -> list[int]:
-        return [side(position) for position in positions(n) for side in (math.floor, math.ceil)]
+    def ranks(n: Column) -> list[Column]:
+        return [side((n - 1) * share) for share in QUARTILES for side in (F.floor, F.ceil)]
 
     scale = {0: (LOWEST_RATING, HIGHEST_RATING)}
-    selection = order_statistics(rows, F.lit(0), F.col("rating"), ranks, scale).get(0)
-    if selection is None:
+    at_rank = order_statistics(rows, F.lit(0), F.col("rating"), ranks, scale).get(0)
+    if at_rank is None:
         return Strata((), ())
 
-    cuts, ends, previous = [], [], selection.runs[0].lo
-    for position in positions(selection.n)[1:]:
-        below, above = selection.runs[math.floor(position)], selection.runs[math.ceil(position)]
-        quartile = below.lo + float(position % 1) * (above.lo - below.lo)
+    cuts, ends, n, previous = [], [], at_rank[0].n, at_rank[0].value
+    for position in ((n - 1) * share for share in QUARTILES):
+        below, above = at_rank[math.floor(position)], at_rank[math.ceil(position)]
+        quartile = below.value + position % 1 * (above.value - below.value)
         if quartile > previous:
             cuts.append(quartile)
             ends.append(below.stop)
         previous = quartile
-    sizes = [end - start for start, end in zip([0, *ends], [*ends, selection.n])]
+    sizes = [end - start for start, end in pairwise([0, *ends, n])]
     return Strata(tuple(cuts), tuple(sizes))
 
 
@@ -93,16 +93,16 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
     ticket = F.col("_ticket")
 
     guesses = {stratum: _likely_cutoff(n, share) for stratum, n in enumerate(strata.sizes) if n}
-    selections = order_statistics(
-        rows, F.col("stratum"), ticket, lambda n: [math.ceil(n * share) - 1], guesses
+    found = order_statistics(
+        rows, F.col("stratum"), ticket, lambda n: [draw_size(n, share) - 1], guesses
     )
     cutoffs, shared_cutoffs, places = {}, {}, {}
-    for stratum, selection in selections.items():
-        ((last_rank, run),) = selection.runs.items()
-        cutoffs[stratum] = run.lo
-        if last_rank + 1 < run.stop:
-            shared_cutoffs[stratum] = run.lo
-            places[stratum] = last_rank + 1 - run.start
+    for stratum, at_rank in found.items():
+        (last,) = at_rank.values()
+        cutoffs[stratum] = last.value
+        if last.rank + 1 < last.stop:
+            shared_cutoffs[stratum] = last.value
+            places[stratum] = last.rank + 1 - last.start
 
     drawn = rows.withColumn("held", ticket <= strata.choose(cutoffs))
     if places:

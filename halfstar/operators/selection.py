@@ -1,86 +1,72 @@
-"""Exact order statistics without sorting.
+"""Exact order statistics without sorting the rows.
 
 Each pass counts the rows in a fixed number of buckets, and the next one looks only inside the
-bucket that holds the wanted rank. Only the bucket counts are shuffled and collected.
+bucket that holds the wanted rank. Only bucket counts are shuffled.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
 
-BUCKETS = 16_384
+BUCKETS = 65_536
 
 Span = tuple[float, float]
+Ranks = Callable[[Column], Sequence[Column]]
 
 
 @dataclass(frozen=True)
-class Run:
-    """The sorted values from ``lo`` to ``hi``. They have the ranks ``start`` to ``stop - 1``."""
+class Statistic:
+    """The ``value`` at a ``rank`` among ``n`` rows. Its copies fill ``range(start, stop)``."""
 
-    lo: float
-    hi: float
+    value: float
+    rank: int
     start: int
     stop: int
-
-
-@dataclass
-class Selection:
-    """A group's row count and, for each wanted rank, the run of equal values that holds it."""
-
     n: int
-    runs: dict[int, Run] = field(default_factory=dict)
 
 
 def order_statistics(
-    rows: DataFrame,
-    group: Column,
-    value: Column,
-    ranks: Callable[[int], Iterable[int]],
-    guesses: Mapping[int, Span],
-) -> dict[int, Selection]:
-    """Find the values at given zero-based ranks in each of a few integer groups.
+    rows: DataFrame, group: Column, value: Column, ranks: Ranks, guesses: Mapping[int, Span]
+) -> dict[int, dict[int, Statistic]]:
+    """Find the values at given zero-based ranks in a few integer groups, by group and rank.
 
     ``ranks`` maps a group's row count to its wanted ranks. ``guesses`` names the groups and the
     span in which to look first; a wrong guess costs a pass but doesn't change the answer.
     Groups without rows are left out of the result.
     """
     values = rows.select(group.alias("grp"), value.alias("value"))
-    found: dict[int, Selection] = {}
+    found: dict[int, dict[int, Statistic]] = {}
     spans = dict(guesses)
     while spans:
-        histograms, spans = _histograms(values, spans), {}
-        for key, runs in histograms.items():
-            selection = found.setdefault(key, Selection(runs[-1].stop))
-            for rank in sorted(set(ranks(selection.n)) - set(selection.runs)):
-                run = runs[bisect_right(runs, rank, key=lambda run: run.stop)]
-                if run.lo == run.hi:
-                    selection.runs[rank] = run
-                else:
-                    spans.setdefault(key, (run.lo, run.hi))
+        buckets, spans = sorted(_buckets_at(values, ranks, spans).collect()), {}
+        for key, rank, lo, hi, start, stop, n in buckets:
+            if lo == hi:
+                found.setdefault(key, {})[rank] = Statistic(lo, rank, start, stop, n)
+            elif rank not in found.get(key, {}):
+                spans.setdefault(key, (lo, hi))
     return found
 
 
-def _histograms(values: DataFrame, spans: Mapping[int, Span]) -> dict[int, list[Run]]:
-    """Cut each group into runs: many inside its span, one below it and one above."""
+def _buckets_at(values: DataFrame, ranks: Ranks, spans: Mapping[int, Span]) -> DataFrame:
+    """The bucket of each wanted rank. A group has many in its span, one below it and one above."""
     cases = " ".join(
         f"WHEN {key} THEN width_bucket(value, {double(lo)}, {double(hi)}, {BUCKETS})"
         for key, (lo, hi) in spans.items()
     )
-    buckets = (
+    in_order = Window.partitionBy("grp").orderBy("lo")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         values.where(F.col("grp").isin(*spans))
         .groupBy("grp", F.expr(f"CASE grp {cases} END"))
-        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"), F.expr("count(*) AS size"))
+        .withColumns({"stop": F.sum("size").over(in_order), "n": F.sum("size").over(whole_group)})
+        .withColumn("rank", F.explode(F.array(*ranks(F.col("n")))))
+        .selectExpr("grp", "rank", "lo", "hi", "stop - size AS start", "stop", "n")
+        .where("start <= rank AND rank < stop")
     )
-    histograms: dict[int, list[Run]] = {}
-    for key, _, lo, hi, n in sorted(buckets.collect()):
-        runs = histograms.setdefault(key, [])
-        start = runs[-1].stop if runs else 0
-        runs.append(Run(lo, hi, start, start + n))
-    return histograms

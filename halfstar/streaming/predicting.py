@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.functions.calendar import SECONDS_PER_DAY
 from halfstar.functions.penalties import shrink
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.effects import EffectModel
@@ -46,16 +47,20 @@ class RequestOutcomes:
     def _settle(self, arrivals: DataFrame, label: str) -> None:
         scored = self.model.predict(arrivals.where("request_id IS NOT NULL"))
         rated = arrivals.where("event_id IS NOT NULL").drop("request_id")
-        concurrently(
+        (first, last), *_ = concurrently(
             arrivals.sparkSession,
+            arrivals.selectExpr("min(ts)", "max(ts)").first,
             lambda: self.requests.append(scored.select("request_id", *PAIR, "ts", "pred"), label),
             lambda: self.events.append(rated, label),
         )
+        # The bounds on ts let the scans skip the logs' files from other times.
+        ts, earliest, latest = F.col("ts"), (first or 0) - SECONDS_PER_DAY, last or 0
         touched = sized(arrivals.select(*PAIR).distinct())
-        requests = keep_matching(self.requests.read(), touched)
-        answered = with_next_rating(requests, keep_matching(self.events.read(), touched))
-        unanswerable = self.requests.written(label).where("user_id IS NULL OR item_id IS NULL")
-        settled = union_all([answered, unanswerable])
+        requests = self.requests.read().where(ts.between(earliest, latest))
+        events = self.events.read().where(ts.between(earliest, latest + SECONDS_PER_DAY))
+        answered = with_next_rating(*(keep_matching(log, touched) for log in (requests, events)))
+        incomplete = "user_id IS NULL OR item_id IS NULL OR ts IS NULL"
+        settled = union_all([answered, self.requests.written(label).where(incomplete)])
         self.outcomes.upsert(settled.select("request_id", "pred", "event_id", "rating"), label)
 
     def result(self) -> DataFrame:

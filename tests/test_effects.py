@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
-from halfstar.operators import tuning
+from halfstar.operators import fitting, tuning
 from halfstar.operators.factors import ALL_STAGES, DATE, GENRES, HOUR, ITEM, USER
 from halfstar.operators.fitting import fit_effects, fit_grid, fit_separately
 from halfstar.sources.models import ModelStore
@@ -76,6 +76,18 @@ def test_one_grid_fit_equals_a_separate_fit_per_model_and_penalty(five_stages, h
     assert error_of(five_stages.at(1.0), held) == pytest.approx(0.116003, abs=1e-6)
 
 
+@pytest.mark.parametrize("busiest_user", [0, 40])
+def test_a_large_input_is_grouped_by_user_first_with_the_same_result(
+    spark, monkeypatch, busiest_user
+):
+    monkeypatch.setattr(fitting, "SCATTERED_FROM_BYTES", 0)
+    users = [*range(40), *range(40), *[1] * busiest_user]
+    rows = [(user, i % 7, 1.0 + i % 5, 0) for i, user in enumerate(users)]
+    fitted = fit_grid(frame(spark, rows), [ITEM, USER], [1.0, 2.0]).at(2.0).tables[USER]
+    expected = brute_force.Model(rows, ["item", "user"], 2.0).effects["user"]
+    assert_rows(fitted.select("user_id", "effect"), expected.items())
+
+
 def test_factors_can_come_in_any_order(train, held):
     expected = brute_force.Model(TRAIN, ["hour", "genres", "user", "date"], 1.0).rmse(TEST)
     model = fit_effects(train, [HOUR, GENRES, USER, DATE], 1.0)

@@ -37,8 +37,10 @@ def test_continuous_ratings_are_cut_exactly_in_several_passes(spark, monkeypatch
 
 def test_copies_on_the_cut_fall_on_both_sides(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "COPIES_PER_TASK", 40)
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
     rows = [(1, 1, 3.0, 0)] * 995
-    drawn = stratified_draw(frame(spark, rows), 1)
+    drawn = stratified_draw(frame(session, rows), 1)
     assert_rows(drawn.groupBy("held").count(), [(True, 100), (False, 895)])
     largest_task = drawn.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest_task < len(rows) / 3
@@ -65,7 +67,7 @@ def test_a_wrong_guess_does_not_change_an_order_statistic(spark):
     found = selection.order_statistics(
         spark.range(100), number % 2, number * number, lambda n: [n - 2], {0: (-9, -1), 1: (1, 9)}
     )
-    assert {group: chosen.runs[48].lo for group, chosen in found.items()} == {0: 96**2, 1: 97**2}
+    assert {group: at_rank[48].value for group, at_rank in found.items()} == {0: 96**2, 1: 97**2}
 
 
 def test_nested_splits_return_or_drop_unseen_rows_and_carry_other_columns(spark):

@@ -105,6 +105,18 @@ def test_requests_and_their_ratings_may_arrive_in_either_order(
     assert_matches_sql(job.result(), sql_of(predicting.stream_request_outcomes), odd_dir)
 
 
+def test_a_late_request_leaves_the_pairs_later_outcomes_alone(
+    spark, inbox, output, odd_dir, tmp_path
+):
+    asked = Inbox(spark, tmp_path, "score_requests")
+    job = predicting.RequestOutcomes(output, monitoring.stored_baseline(odd_dir, output))
+    inbox.deliver([(9, 1, 1, 4.0, 2 * DAY, brute_force.utc(0))])
+    for request in [(1, 1, 1, DAY), (2, 1, 1, 0)]:
+        asked.deliver([request])
+        run_to_end(job.start(asked.stream, distinct_events(inbox.stream)))
+    assert_rows(job.result().select("request_id", "event_id"), [(1, 9), (2, None)])
+
+
 def test_a_rating_answers_requests_up_to_exactly_a_day_before(spark):
     received = brute_force.utc(0)
     events = [(9, 1, 1, 2.0, DAY, received), (8, 1, 1, 4.0, DAY, received)]
