@@ -23,6 +23,9 @@ Z_95 = 1.96
 
 RESAMPLES = 500
 
+# A user is in a resample this often or more in fewer than one of a billion cases.
+MOST_DRAWS = 12
+
 
 def validation_summary(model: EffectModel, rows: DataFrame) -> DataFrame:
     """One row: the model's settings, its error on ``rows`` and whether that meets the target.
@@ -152,18 +155,18 @@ def yearly_backtest(
     item_effect = shrink(F.sum("centred"), F.count("*"), lam).alias("b_item")
     items = materialize(repeated.where("fitted").groupBy("year", "item_id").agg(item_effect))
 
-    # A user's squared errors expand to sums over `left`, so the user effect needs no join back.
+    # A user's squared errors expand to sums over `rest`, so the user effect needs no join back.
     users = (
         lookup(repeated, items, "year", "item_id")
-        .withColumn("left", F.expr("centred - coalesce(b_item, 0D)"))
+        .withColumn("rest", F.expr("centred - coalesce(b_item, 0D)"))
         .groupBy("year", "user_id")
         .agg(
             F.expr("count_if(fitted) AS n"),
-            F.expr("sum(if(fitted, left, 0D)) AS resid_sum"),
+            F.expr("sum(if(fitted, rest, 0D)) AS resid_sum"),
             F.expr("count_if(NOT fitted) AS m"),
             F.expr("count_if(b_item IS NULL) AS new_items"),
-            F.expr("sum(if(fitted, 0D, left)) AS left_sum"),
-            F.expr("sum(if(fitted, 0D, left * left)) AS left_squares"),
+            F.expr("sum(if(fitted, 0D, rest)) AS rest_sum"),
+            F.expr("sum(if(fitted, 0D, rest * rest)) AS rest_squares"),
             F.expr("sum(if(fitted, 0D, centred * centred)) AS centred_squares"),
         )
         .withColumn("b", F.when(F.col("n") > 0, shrink(F.col("resid_sum"), F.col("n"), lam)))
@@ -171,7 +174,7 @@ def yearly_backtest(
     )
     errors = users.groupBy("year").agg(
         F.expr("sum(if(n = 0, m, new_items)) AS n_unseen"),
-        F.expr("greatest(sum(left_squares - 2 * b * left_sum + m * b * b), 0D) AS squares"),
+        F.expr("greatest(sum(rest_squares - 2 * b * rest_sum + m * b * b), 0D) AS squares"),
         F.expr("sum(centred_squares) AS centred_squares"),
     )
     return errors.join(years, "year").selectExpr(
@@ -201,7 +204,8 @@ def rmse_interval(residuals: DataFrame, resamples: int = RESAMPLES, seed: int =
     interval = (
         use_all_cores(users)
         .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("times", _poisson(F.xxhash64(F.lit(seed), "user_id", "resample")))
+        .withColumn("hash", F.xxhash64(F.lit(seed), "user_id", "resample"))
+        .withColumn("times", _poisson(F.col("hash")))
         .groupBy("resample")
         .agg(F.expr("sqrt(try_divide(sum(times * squares), sum(times * n))) AS rmse"))
         .selectExpr("percentile(rmse, 0.025) AS lo", "percentile(rmse, 0.975) AS hi")
@@ -212,7 +216,8 @@ def rmse_interval(residuals: DataFrame, resamples: int = RESAMPLES, seed: int =
 
 def _poisson(random_long: Column) -> Column:
     """Turn a uniform 64-bit number into a Poisson draw of mean 1, by inverting its distribution."""
-    draw = F
-    for times, share in enumerate(accumulate(math.exp(-1) / math.factorial(k) for k in range(12))):
-        draw = draw.when(random_long < int((share - 0.5) * 2**64), times)
-    return draw.otherwise(times + 1)
+    at_most = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(MOST_DRAWS)))
+    draw = F.lit(MOST_DRAWS)
+    for times in reversed(range(MOST_DRAWS)):
+        draw = F.when(random_long < int((at_most[times] - 0.5) * 2**64), times).otherwise(draw)
+    return draw

@@ -12,6 +12,9 @@ from halfstar.operators.sketches import frequent_values
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
+# Above Spark's default, which allows for wild estimates. Lookup tables are stored and measured.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 # A key is hot if it would fill half of an average shuffle partition, but no more than this many
 # keys are singled out. Adaptive execution splits what skew remains below that.
 MAX_HOT_KEYS = 10_000
@@ -31,8 +34,10 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether ``table`` is within the broadcast threshold that the session sets, or else ours."""
+    spark, limit = table.sparkSession, MAX_BROADCAST_BYTES
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is not None:
+        limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
 
 

@@ -31,9 +31,13 @@ STATE_SETTINGS = {
 _starting = threading.Lock()
 
 
-def follow(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that land in or below ``inbox``, with a table's schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
+def follow(spark: SparkSession, inbox: str, table: str, **options: str) -> DataFrame:
+    """A stream of the Parquet files that land in or below ``inbox``, with a table's schema.
+
+    ``options`` go to Spark's file source, for instance ``maxBytesPerTrigger``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def distinct_events(feed: DataFrame, disorder: str | None = None) -> DataFrame:
