@@ -19,9 +19,13 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _representable(ts: Column) -> Column:
+    return F.when(ts.between(-_LAST_SECOND, _LAST_SECOND), ts)
+
+
 def instant(ts: Column) -> Column:
     """The date and time in UTC, as a timestamp without time zone."""
-    return F.when(ts.between(-_LAST_SECOND, _LAST_SECOND), F.timestamp_add("SECOND", ts, _epoch()))
+    return F.timestamp_add("SECOND", _representable(ts), _epoch())
 
 
 def unix_micros(utc_time: Column) -> Column:
@@ -33,8 +37,7 @@ def wall_clock(ts: Column, zone: str) -> Column:
     """Shift a Unix time so that its UTC parts are what a clock in ``zone`` showed."""
     if zone == "UTC":
         return ts
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), instant(ts))
-    return F.timestamp_diff("SECOND", _epoch(), local)
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_representable(ts)), zone))
 
 
 def date(ts: Column) -> Column:

@@ -137,6 +137,7 @@ def yearly_backtest(
     rating is repeated for each tested year that it precedes or belongs to.
     """
     rows = rows.withColumn("rated_in", calendar.year(F.col("ts")))
+    # The window runs over one row of totals per year.
     earlier = Window.orderBy("rated_in").rowsBetween(Window.unboundedPreceding, -1)
     n_fit = F.sum("n").over(earlier)
     years = rating_totals(rows, "rated_in").select(

@@ -15,6 +15,7 @@ from halfstar.functions.ratings import is_liked
 from halfstar.operators.joins import keep_matching, lookup, union_all
 from halfstar.operators.partitioning import sized
 from halfstar.operators.ranking import TOP_K, top_per_group, totals_before
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 PAGE = 64
@@ -44,7 +45,9 @@ def top_unrated(
     masked = materialize(readers.join(masks, READER, "left").fillna(0, "mask"))
 
     has_room = F.bit_count("mask") <= PAGE - k
-    picks = _free_bits(masked.where(has_room), k).withColumn("place", F.col("bit").cast("long"))
+    # Grouping users before their rows multiply spares any later step per user a larger shuffle.
+    roomy = masked.where(has_room).repartition(shuffle_partitions(rated.sparkSession), "user_id")
+    picks = _free_bits(roomy, k).withColumn("place", F.col("bit").cast("long"))
     served = [lookup(picks, first_pages, "list", "place")]
     crowded = masked.where(~has_room).drop("mask")
     if not crowded.isEmpty():

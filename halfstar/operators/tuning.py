@@ -157,7 +157,8 @@ def leaderboard(curves: DataFrame, models: Sequence[ModelSpec] = STUDY_MODELS) -
     entries = [(i, model.name, len(model.factors)) for i, model in enumerate(models, start=1)]
     board = summary_table(curves.sparkSession, entries, "position INT, model STRING, n_effects INT")
     best = best_penalties(curves).join(F.broadcast(board), "model")
-    return best.select(*board.columns, "lam", F.col("rmse").alias("rmse_test"))
+    in_order = best.orderBy("position").limit(len(models))
+    return in_order.select(*board.columns, "lam", F.col("rmse").alias("rmse_test"))
 
 
 def simplest_good_model(board: DataFrame, min_gain: float = MIN_USEFUL_GAIN) -> DataFrame:

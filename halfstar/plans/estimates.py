@@ -22,6 +22,7 @@ COUNT_TOLERANCE = 0.001
 def approx_matrix_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of users and items in each year, and in all years up to it."""
     rows = usable_ratings(spark, data_dir).withColumn("year", calendar.year(F.col("ts")))
+    # The window runs over one row of sketches per year.
     to_date = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return distinct_sketches(rows, ["year"], ["user_id", "item_id"]).select(
         "year",

@@ -46,16 +46,16 @@ def _lines(
 ) -> DataFrame:
     text = reader.schema("line STRING").text(path, lineSep=line_end, recursiveFileLookup=True)
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_part = folder.startswith("file_name=")
     # Paths are percent-encoded, and a name inside a folder's name has been encoded once before.
-    whole_name = _decode(_decode(F.substring_index(folder, "=", -1)))
-    whole_name = F.when(whole_name == _EMPTY_NAME, "").otherwise(whole_name)
-    name = F.when(is_part, whole_name).otherwise(_decode(F.col("_metadata.file_name")))
-    return text.select(name.alias("file_name"), "line")
+    of_part = F.replace(F.substring_index("folder", "=", -1), F.lit(_EMPTY_NAME))
+    name = F.when(F.col("folder").startswith("file_name="), _decode(_decode(of_part)))
+    name = name.otherwise(_decode(F.col("_metadata.file_name")))
+    return text.withColumn("folder", folder).select(name.alias("file_name"), "line")
 
 
 def _decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 def unpack_archive(lines: DataFrame) -> Location:
