@@ -64,6 +64,15 @@ def test_joint_effects_no_longer_move_when_refitted(result):
         assert model.refit(factor) < 0.0001
 
 
+def test_many_copies_of_one_rating_do_not_slow_a_joint_fit(spark):
+    rows = [row[:4] for row in ROWS] + [(1, 0, 0.5, 0)] * 5_000
+    fitted = fit_jointly(frame(spark, rows), max_passes=12)
+    model = Model(rows)
+    for factor, table in fitted.tables.items():
+        model.effects[factor.name] = dict(table.select(factor.column, "effect").collect())
+    assert model.refit("user") < 1e-9 and model.refit("item") < 0.0001
+
+
 def test_a_joint_fit_that_does_not_settle_fails_openly(spark):
     with pytest.raises(NotSettledError):
         fit_jointly(frame(spark, [row[:4] for row in ROWS]), max_passes=1)
