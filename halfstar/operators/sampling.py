@@ -55,8 +55,8 @@ def quartile_strata(rows: DataFrame) -> Strata:
     def ranks(n: Column) -> list[Column]:
         return [side((n - 1) * share) for share in QUARTILES for side in (F.floor, F.ceil)]
 
-    scale = {0: (LOWEST_RATING, HIGHEST_RATING)}
-    at_rank = order_statistics(rows, F.lit(0), F.col("rating"), ranks, scale).get(0)
+    unrated, scale = F.isnull("rating").cast("int"), (LOWEST_RATING, HIGHEST_RATING)
+    at_rank = order_statistics(rows, unrated, F.col("rating"), ranks, {0: scale}).get(0)
     if at_rank is None:
         return Strata((), ())
 

@@ -55,9 +55,10 @@ def order_statistics(
 
 def _buckets_at(values: DataFrame, ranks: Ranks, spans: Mapping[int, Span]) -> DataFrame:
     """The bucket of each wanted rank. A group has many in its span, one below it and one above."""
+    ends = {key: map(double, span) for key, span in spans.items()}
     cases = " ".join(
-        f"WHEN {key} THEN width_bucket(value, {double(lo)}, {double(hi)}, {BUCKETS})"
-        for key, (lo, hi) in spans.items()
+        f"WHEN {key} THEN if(value > {hi}, -1, width_bucket(value, {lo}, {hi}, {BUCKETS}))"
+        for key, (lo, hi) in ends.items()
     )
     in_order = Window.partitionBy("grp").orderBy("lo")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -70,6 +70,15 @@ def test_a_wrong_guess_does_not_change_an_order_statistic(spark):
     assert {group: at_rank[48].value for group, at_rank in found.items()} == {0: 96**2, 1: 97**2}
 
 
+def test_a_value_at_either_end_of_the_span_is_found_in_one_pass(spark, monkeypatch):
+    passes, search = [], selection._buckets_at
+    monkeypatch.setattr(selection, "_buckets_at", lambda *args: passes.append(1) or search(*args))
+    found = selection.order_statistics(
+        spark.range(100), F.lit(0), F.col("id"), lambda n: [F.lit(10), F.lit(20)], {0: (10, 20)}
+    )
+    assert (found[0][10].value, found[0][20].value, len(passes)) == (10, 20, 1)
+
+
 def test_nested_splits_return_or_drop_unseen_rows_and_carry_other_columns(spark):
     rows = [(*row, None if row[1] % 3 else "Spy") for row in odd_tables.usable_ratings()]
     schema = "user_id BIGINT, item_id BIGINT, rating DOUBLE, ts BIGINT, genres STRING"
