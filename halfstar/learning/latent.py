@@ -73,19 +73,6 @@ def fit_latent(
         lambda: _number_shards(baseline, USER, shard_size),
         lambda: _number_shards(baseline, ITEM, shard_size),
     )
-    columns = ["effect", "first", "shards"]
-    lookups = [
-        factor.lookup(table, *(f"{name} AS {factor.name}_{name}" for name in columns))
-        for factor, table in [(USER, users), (ITEM, items)]
-    ]
-    residuals = (
-        lookup_all(rows, lookups)
-        .groupBy(
-            F.expr("int(user_first + pmod(xxhash64(item_id), user_shards)) AS user"),
-            F.expr("int(item_first + pmod(xxhash64(user_id), item_shards)) AS item"),
-        )
-        .agg((F.expr("avg(rating - user_effect - item_effect)") - baseline.mu).alias("rating"))
-    )
     use_shared_checkpoints(spark)
     fitted = ALS(
         rank=rank,
@@ -94,7 +81,7 @@ def fit_latent(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=seed,
-    ).fit(materialize(residuals))
+    ).fit(materialize(_sharded_residuals(rows, baseline.mu, users, items)))
     tastes = concurrently(
         spark,
         lambda: _merge_shards(users, USER, fitted.userFactors, rank),
@@ -111,6 +98,23 @@ def _number_shards(baseline: EffectModel, factor: Factor, shard_size: int) -> Da
     return materialize(totals_before(levels, [], [factor.column], {"first": F.col("shards")}))
 
 
+def _sharded_residuals(rows: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> DataFrame:
+    """The input of ALS: each pair's mean residual, under the numbers of its two shards."""
+    columns = ["effect", "first", "shards"]
+    lookups = [
+        factor.lookup(table, *(f"{name} AS {factor.name}_{name}" for name in columns))
+        for factor, table in [(USER, users), (ITEM, items)]
+    ]
+    return (
+        lookup_all(rows, lookups)
+        .groupBy(
+            F.expr("int(user_first + pmod(xxhash64(item_id), user_shards)) AS user"),
+            F.expr("int(item_first + pmod(xxhash64(user_id), item_shards)) AS item"),
+        )
+        .agg((F.expr("avg(rating - user_effect - item_effect)") - mu).alias("rating"))
+    )
+
+
 def _merge_shards(levels: DataFrame, factor: Factor, vectors: DataFrame, rank: int) -> DataFrame:
     shards = levels.selectExpr(factor.column, "explode(sequence(first, first + shards - 1)) AS id")
     mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(rank))}) AS taste")

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,21 +51,7 @@ def nearest_by_taste(items: DataFrame, k: int = TOP_K, block_size: int = BLOCK_S
     n_pivots = min(max(math.ceil(2 * units.count() / block_size), 1), MAX_PIVOTS)
     chosen = units.orderBy(F.xxhash64("item_id")).take(n_pivots)
     pivots = spark.sparkContext.broadcast(np.unique([row.unit for row in chosen], axis=0))
-
-    @F.pandas_udf("int")
-    def nearest_pivot(unit: pd.Series) -> pd.Series:
-        chunks = np.array_split(np.stack(unit), math.ceil(len(unit) / block_size))
-        return pd.Series(np.concatenate([(c @ pivots.value.T).argmax(axis=1) for c in chunks]))
-
-    placed = materialize(units.withColumn("cell", nearest_pivot("unit")))
-    cells = sized(placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("parts")))
-    parts = dict(cells.collect())
-    blocks = materialize(
-        lookup(placed, cells, "cell")
-        .groupBy("cell", F.expr("int(pmod(hash(item_id), parts)) AS part"))
-        .agg(F.collect_list(F.struct("item_id", "unit")).alias("members"))
-        .selectExpr("cell", "part", "members.item_id AS ids", "flatten(members.unit) AS units")
-    )
+    blocks, parts = _pack(units, pivots, block_size)
 
     def plan_visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,6 +69,25 @@ def nearest_by_taste(items: DataFrame, k: int = TOP_K, block_size: int = BLOCK_S
     return nearest.select("item_id", "rank", "neighbour_id", "similarity")
 
 
+def _pack(units: DataFrame, pivots: Broadcast, block_size: int) -> tuple[DataFrame, dict[int, int]]:
+    """One stored row per block ``(cell, part)`` with its members, and each cell's part count."""
+
+    @F.pandas_udf("int")
+    def nearest_pivot(unit: pd.Series) -> pd.Series:
+        chunks = np.array_split(np.stack(unit), math.ceil(len(unit) / block_size))
+        return pd.Series(np.concatenate([(c @ pivots.value.T).argmax(axis=1) for c in chunks]))
+
+    placed = materialize(units.withColumn("cell", nearest_pivot("unit")))
+    cells = sized(placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("parts")))
+    blocks = materialize(
+        lookup(placed, cells, "cell")
+        .groupBy("cell", F.expr("int(pmod(hash(item_id), parts)) AS part"))
+        .agg(F.collect_list(F.struct("item_id", "unit")).alias("members"))
+        .selectExpr("cell", "part", "members.item_id AS ids", "flatten(members.unit) AS units")
+    )
+    return blocks, dict(cells.collect())
+
+
 def _visits(block: tuple, pivots: np.ndarray, parts: dict[int, int], k: int) -> pd.DataFrame:
     """For each block that members of ``block`` must search: those members and their floors.
 

@@ -12,7 +12,7 @@ from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, level_sums, with_levels
-from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.operators.joins import lookup_all
 from halfstar.operators.partitioning import bring_together, estimated_bytes, hot_key_tests
 from halfstar.sources.scratch import materialize
 
@@ -83,6 +83,7 @@ class GridFit:
         return lookup_all(rows, lookups), remainders
 
     def with_stage(self, factor: Factor, sums: DataFrame) -> GridFit:
+        """This fit with one more stage at its end."""
         return replace(self, sums={**self.sums, factor: sums})
 
     def _sums(self, factor: Factor) -> list[str]:
@@ -144,18 +145,23 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
     shared = level_sums(joined, {factor: residuals for factor in factors})
     fit = fit.with_stage(factors[0], shared[factors[0]])
     for position, factor in enumerate(factors[1:], start=1):
-        joined, taken = fit.subtract(rows, "0D", factors[:position])
-        corrections = joined.groupBy(factor.column).agg(
-            *(F.expr(f"sum({text}) AS taken_{i}") for i, text in enumerate(taken))
-        )
-        own = Lookup(shared[factor], [factor.column], factor.null_is_level)
-        corrected = lookup_all(corrections, [own]).selectExpr(
-            factor.column, "n", *(f"sum_{i} + taken_{i} AS sum_{i}" for i in range(len(taken)))
-        )
-        fit = fit.with_stage(factor, materialize(corrected))
+        fit = fit.with_stage(factor, _net_of(fit, rows, factors[:position], factor, shared[factor]))
     return fit
 
 
+def _net_of(
+    fit: GridFit, rows: DataFrame, stages: Sequence[Factor], factor: Factor, sums: DataFrame
+) -> DataFrame:
+    """Lower a factor's residual ``sums`` by the effects of ``stages`` on each level's rows."""
+    joined, changes = fit.subtract(rows, "0D", stages)
+    totals = joined.groupBy(factor.column).agg(
+        *(F.expr(f"sum({change}) AS change_{i}") for i, change in enumerate(changes))
+    )
+    net = [f"sum_{i} + change_{i} AS sum_{i}" for i in range(len(changes))]
+    both = factor.lookup(sums, *sums.columns[1:]).join_to(totals)
+    return materialize(both.selectExpr(factor.column, "n", *net))
+
+
 def fit_candidates(
     residuals: DataFrame, factors: Sequence[Factor], lam: float = DEFAULT_PENALTY
 ) -> dict[Factor, DataFrame]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,15 @@ class Lookup:
     on: Sequence[str]
     null_matches_null: bool = False
 
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """A plain left join, for ``rows`` that are known to have no hot key."""
+        if not self.null_matches_null:
+            return rows.join(self.table, list(self.on), "left")
+        aliases = {name: f"_key_{name}" for name in self.on}
+        matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+        joined = rows.join(self.table.withColumnsRenamed(aliases), matches, "left")
+        return joined.drop(*aliases.values())
+
 
 def lookup(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``; they are null where no key matches."""
@@ -42,26 +51,18 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
 
     joined = rows
     for one, is_hot in zip(large, hot_tests):
-        joined = _join(joined, one) if is_hot is None else _salted_join(joined, one, is_hot)
+        joined = one.join_to(joined) if is_hot is None else _salted_join(joined, one, is_hot)
     for one in small:
-        joined = _join(joined, Lookup(F.broadcast(one.table), one.on, one.null_matches_null))
+        joined = replace(one, table=F.broadcast(one.table)).join_to(joined)
     added = [name for one in lookups for name in one.table.columns if name not in one.on]
     return joined.select(*rows.columns, *added)
 
 
-def _join(rows: DataFrame, one: Lookup) -> DataFrame:
-    if not one.null_matches_null:
-        return rows.join(one.table, list(one.on), "left")
-    aliases = {name: f"_key_{name}" for name in one.on}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(one.table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
-
-
 def _salted_join(rows: DataFrame, one: Lookup, is_hot: Column) -> DataFrame:
     last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
     replicated = one.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    salted = Lookup(replicated, [*one.on, "_salt"], one.null_matches_null)
-    return _join(rows.withColumn("_salt", salt(rows, is_hot)), salted).drop("_salt")
+    salted = replace(one, table=replicated, on=[*one.on, "_salt"])
+    return salted.join_to(rows.withColumn("_salt", salt(rows, is_hot))).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

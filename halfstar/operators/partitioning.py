@@ -24,7 +24,7 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_BYTES_PER_TASK = 256 * 1024
 ROWS_PER_RUN = 256
 
-# The most copies of one row that one task writes out.
+# Copies of one row are dealt to tasks in chunks of this many.
 COPIES_PER_TASK = 1_000_000
 
 

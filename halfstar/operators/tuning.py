@@ -36,6 +36,7 @@ class ModelSpec:
 
     @property
     def penalties(self) -> tuple[float, ...]:
+        """The penalties to try, which is only 0 for an unpenalized model."""
         return self.grid or (0.0,)
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
+from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators import evaluation
+from halfstar.operators.backtest import yearly_backtest
 from halfstar.operators.factors import ALL_STAGES, BASELINE_STAGES, FINAL_STAGES
 from halfstar.operators.fitting import fit_effects, fit_separately
 from halfstar.operators.joins import union_all
@@ -48,8 +50,8 @@ def refit_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where shrinking helps: raw and shrunken test error by an item's or user's rating count."""
     splits = read_splits(spark, data_dir)
-    fit = fit_separately(splits.train, BASELINE_STAGES)
-    return evaluation.errors_by_support(fit.at(fit.penalties[0]), splits.test)
+    alone = fit_separately(splits.train, BASELINE_STAGES).at(DEFAULT_PENALTY)
+    return evaluation.errors_by_support(alone, splits.test)
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def stage_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the item and user model predicts each year from earlier years only."""
-    return evaluation.yearly_backtest(usable_ratings(spark, data_dir))
+    return yearly_backtest(usable_ratings(spark, data_dir))
 
 
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:

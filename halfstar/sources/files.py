@@ -45,6 +45,7 @@ class Location:
         return self
 
     def move_to(self, target: Location) -> None:
+        """Rename to a ``target`` that doesn't exist yet."""
         system, path = self._resolve()
         if target.exists() or not system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")

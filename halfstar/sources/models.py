@@ -44,6 +44,7 @@ class ModelStore:
         return self.load()
 
     def load(self) -> EffectModel:
+        """The model in use."""
         folder = self.current()
         facts = Versions.facts(folder)
         factors = [Factor(**stage) for stage in facts["stages"]]

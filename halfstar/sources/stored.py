@@ -42,10 +42,12 @@ class Versions:
 
     @staticmethod
     def commit(folder: Location, facts: dict[str, Any]) -> None:
+        """Mark a version as complete, noting ``facts`` about it."""
         (folder / MARKER).write_json(facts)
 
     @staticmethod
     def facts(folder: Location) -> dict[str, Any]:
+        """What was noted when a version was committed."""
         return (folder / MARKER).read_json()
 
     def newest_first(self, label: str = "*") -> Iterator[tuple[str, Location]]:
@@ -55,6 +57,7 @@ class Versions:
                 yield name.partition("-")[2], self.location / name
 
     def newest(self, label: str = "*") -> Location | None:
+        """The folder of the latest complete version, if there is one."""
         return next((folder for _, folder in self.newest_first(label)), None)
 
     def _names(self, label: str = "*") -> list[str]:
@@ -103,6 +106,7 @@ class SnapshotTable(_VersionedTable):
     """A table that each run replaces as a whole."""
 
     def read(self) -> DataFrame:
+        """The rows of the latest complete write. They stay readable after later writes."""
         return self.written(WHOLE)
 
     def replace(
@@ -131,9 +135,11 @@ class AppendTable(_VersionedTable):
         return [label for label, _ in self._versions.newest_first()][::-1]
 
     def read(self) -> DataFrame:
+        """The rows of all complete batches."""
         return self._scan(*(folder for _, folder in self._versions.newest_first()))
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch, unless one with this label is already there."""
         if not self.has(label):
             self._write(rows, label)
 
@@ -149,6 +155,7 @@ class KeyedTable(SnapshotTable):
         self.key = list(key)
 
     def read(self) -> DataFrame:
+        """Each key's latest row. Only the upserts are aggregated, never the whole table."""
         *upserts, base = [self._scan(folder) for folder in self._current()] or [self._scan()]
         if not upserts:
             return base

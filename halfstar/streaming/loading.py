@@ -25,6 +25,7 @@ class LineLoader:
         self.rejected = AppendTable(output / "quarantine" / "rating_lines")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of ``(file_name, line)``."""
         return start_batches(lines, self._append, self.output / "progress", stateful=False)
 
     def _append(self, lines: DataFrame, label: str) -> None:

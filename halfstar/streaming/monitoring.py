@@ -38,6 +38,7 @@ class ErrorMonitor:
         self.windows = KeyedTable(output / "windows", ["window_start"])
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         return start_batches(events, self._add, self.output / "progress")
 
     def _add(self, events: DataFrame, label: str) -> None:
@@ -57,6 +58,7 @@ class ErrorMonitor:
         self.windows.upsert(self.windows.totals_with(windows).withColumns(results), label)
 
     def result(self) -> DataFrame:
+        """``(window_start, n, n_unseen, rmse, meets_target)`` for every window with an event."""
         return self.windows.read().drop("squares")
 
 
@@ -72,6 +74,7 @@ class DriftMonitor:
         self.flags = KeyedTable(output / "flags", ["item_id", "date"])
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         return start_batches(events, self._add, self.output / "progress")
 
     def _add(self, events: DataFrame, label: str) -> None:
@@ -90,6 +93,7 @@ class DriftMonitor:
         self.flags.upsert(verdicts, label)
 
     def result(self) -> DataFrame:
+        """``(item_id, date, n, mean_residual)`` for the days that are flagged now."""
         return self.flags.read().where("flagged").drop("flagged")
 
 

@@ -41,6 +41,7 @@ class RequestOutcomes:
         self.outcomes = KeyedTable(output / "outcomes", ["request_id"])
 
     def start(self, requests: DataFrame, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of requests and one of distinct events."""
         arrivals = union_all([requests, events.drop("received_at")])
         return start_batches(arrivals, self._settle, self.output / "progress")
 
@@ -64,6 +65,7 @@ class RequestOutcomes:
         self.outcomes.upsert(settled.select("request_id", "pred", "event_id", "rating"), label)
 
     def result(self) -> DataFrame:
+        """``(request_id, pred, event_id, rating)``; the last two are null while unanswered."""
         return self.outcomes.read()
 
 
@@ -82,6 +84,7 @@ class OnlinePredictions:
         self.predictions = AppendTable(output / "predictions")
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         needed = events.select("event_id", "item_id", "rating", "received_at")
         return start_batches(needed, self._predict_and_learn, self.output / "progress")
 
@@ -104,6 +107,7 @@ class OnlinePredictions:
         self.items.upsert(self.items.totals_with(learned).withColumn("effect", effect), label)
 
     def result(self) -> DataFrame:
+        """``(event_id, item_id, rating, n_before, pred)`` for every event so far."""
         return self.predictions.read()
 
 

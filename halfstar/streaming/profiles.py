@@ -39,6 +39,7 @@ class ItemEffects:
         self.items.upsert(rating_totals(history, "item_id"), "history")
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         so_far = rating_totals(events, "item_id")
         return start_batches(so_far, self._update, self.output / "progress", mode="update")
 
@@ -47,6 +48,7 @@ class ItemEffects:
         self.items.upsert(roll_up(history.unionByName(changed), "item_id"), label)
 
     def result(self) -> DataFrame:
+        """``(item_id, n, mean_rating, effect)`` about the current mean."""
         effect = shrink(F.col("resid_sum"), F.col("n")).alias("effect")
         return centred(self.items.read()).select("item_id", "n", "mean_rating", effect)
 
@@ -60,6 +62,7 @@ class DailyProfile:
         self.late_events = AppendTable(output / "late_events")
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         received = calendar.unix_micros(F.col("received_at"))
         # Rounding up makes a fraction of a second count, and can't overflow on a wild clock.
         latest_on_time = F.ceil(received / calendar.MICROS_PER_SECOND) - LATE_AFTER_SECONDS
@@ -79,6 +82,7 @@ class DailyProfile:
         )
 
     def result(self) -> DataFrame:
+        """``(date, n, mean_rating, n_late)`` for every day with an event."""
         return with_mean(self.days.read()).select("date", "n", "mean_rating", "n_late")
 
 
@@ -95,6 +99,7 @@ class CurrentUserMeans:
         self.users = KeyedTable(output / "users", ["user_id"])
 
     def start(self, events: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of distinct events."""
         return start_batches(events.drop("received_at"), self._apply, self.output / "progress")
 
     def _apply(self, events: DataFrame, label: str) -> None:
@@ -120,6 +125,7 @@ class CurrentUserMeans:
         self.pairs.upsert(changed.select(*self.pairs.key, "current"), label)
 
     def result(self) -> DataFrame:
+        """``(user_id, n_items, mean_rating, n_replaced, last_ts)``."""
         return self.users.read().selectExpr(
             "user_id",
             "n_items",

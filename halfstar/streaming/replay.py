@@ -23,6 +23,8 @@ MIN_DELIVERIES, MAX_DELIVERIES = 2, 100
 
 
 class FeedJob(Protocol):
+    """A streaming job that consumes the rating feed."""
+
     def start(self, events: DataFrame) -> StreamingQuery:
         """Start on a stream of distinct events, resuming from saved progress."""
 
