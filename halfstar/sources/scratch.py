@@ -56,7 +56,7 @@ def scratch_scope() -> Iterator[None]:
 def use_shared_checkpoints(spark: SparkSession) -> None:
     """Make sure that MLlib's iterative estimators can cut their lineage in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:

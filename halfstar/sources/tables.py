@@ -43,6 +43,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def conform(rows: DataFrame, name: str, **sources: str) -> DataFrame:
+    """Give rows from any source a table's columns and types; a value that doesn't fit is null.
+
+    ``sources`` names the columns that are called differently, as in ``item_id="movie"``.
+    """
+    return rows.select(
+        *(
+            rows[sources.get(field.name, field.name)].try_cast(field.dataType).alias(field.name)
+            for field in StructType.fromDDL(SCHEMAS[name])
+        )
+    )
+
+
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history without incomplete rows and ratings off the scale. Repeats stay."""
     return read_table(spark, data_dir, "ratings").where(is_usable())

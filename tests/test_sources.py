@@ -11,7 +11,7 @@ from halfstar.session import concurrently
 from halfstar.sources import stored
 from halfstar.sources.scratch import materialize, release, scratch_scope, shared_root
 from halfstar.sources.stored import AppendTable, KeyedTable, SnapshotTable
-from halfstar.sources.tables import EXPORT_OPTIONS, read_table, write_table
+from halfstar.sources.tables import EXPORT_OPTIONS, conform, read_table, write_table
 from halfstar.sources.text import parse_movies, parse_ratings, read_lines, unpack_archive
 from tests.odd_tables import BAD_RATING_LINES, GOOD_RATING_LINES, MOVIE_LINES
 from tests.support import assert_rows, frame
@@ -55,6 +55,14 @@ def test_an_unpacked_archive_reads_back_exactly(spark):
     assert_rows(read_lines(spark, unpack_archive(frame(spark, rows, "movie_lines")).path), rows)
 
 
+def test_foreign_rows_are_renamed_and_cast_without_failing(spark):
+    rows = [("7", "x", "3.5", 0, "web"), (None, "9", "NA", -1, "app")]
+    foreign = frame(spark, rows, "user_id STRING, movie STRING, stars STRING, ts INT, via STRING")
+    ratings = conform(foreign, "ratings", item_id="movie", rating="stars")
+    assert ratings.dtypes == frame(spark, []).dtypes
+    assert_rows(ratings, [(7, None, 3.5, 0), (None, 9, None, -1)])
+
+
 @pytest.mark.parametrize("file_format", EXPORT_OPTIONS)
 def test_exports_read_back_and_never_overwrite(spark, tmp_path, file_format):
     rows = [(1, ' "Padded", The ', "A|B"), (2, None, "雲")]
