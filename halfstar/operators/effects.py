@@ -11,14 +11,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
 from halfstar.operators.factors import Factor, with_levels
 from halfstar.operators.joins import lookup_all, union_all
-from halfstar.operators.partitioning import sized
 from halfstar.session import concurrently
+from halfstar.sources.scratch import materialize
 
 
 def effect_table(sums: DataFrame, factor: Factor, resid_sum: str, lam: float) -> DataFrame:
@@ -91,29 +91,39 @@ class EffectModel:
         )
 
 
-def predict_each(rows: DataFrame, models: Mapping[str, EffectModel]) -> DataFrame:
-    """Add each model's prediction as a column of its name. An unseen level adds 0.
+class ModelSet:
+    """Several named models that score the same rows with one join per factor.
 
-    The models' tables of a factor are merged first, so the rows are joined once per factor.
+    ``effects`` has a table per factor: its levels, and a column of effects for each model.
     """
-    tables: dict[Factor, dict[str, DataFrame]] = {}
-    predictions = []
-    for name, model in models.items():
-        terms = [double(model.mu)]
-        for factor, table in model.tables.items():
-            tables.setdefault(factor, {})[f"b_{factor.name}_of_{name}"] = table
-            terms.append(f"coalesce(b_{factor.name}_of_{name}, 0D)")
-        predictions.append(F.expr(" + ".join(terms)).alias(name))
-    merges = [partial(side_by_side, factor, own) for factor, own in tables.items()]
-    merged = zip(tables, concurrently(rows.sparkSession, *merges))
-    lookups = [factor.lookup(table, *tables[factor]) for factor, table in merged]
-    return lookup_all(with_levels(rows, tables), lookups).select(*rows.columns, *predictions)
-
-
-def side_by_side(factor: Factor, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per level of any of a factor's effect tables, with each table's effect by name."""
-    named = [table.selectExpr(factor.column, f"effect AS {name}") for name, table in tables.items()]
-    if len(named) == 1:
-        return named[0]
-    effects = [F.expr(f"max({name}) AS {name}") for name in tables]
-    return sized(union_all(named).groupBy(factor.column).agg(*effects))
+
+    def __init__(self, spark: SparkSession, models: Mapping[str, EffectModel]) -> None:
+        self.models = models
+        factors = list(dict.fromkeys(f for model in models.values() for f in model.tables))
+        merges = [partial(self._side_by_side, factor) for factor in factors]
+        self.effects = dict(zip(factors, concurrently(spark, *merges)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each model's prediction as a column of its name. An unseen level adds 0."""
+        lookups = [
+            f.lookup(table, *(f"{name} AS b_{f.name}_of_{name}" for name in table.columns[1:]))
+            for f, table in self.effects.items()
+        ]
+        predictions = []
+        for name, model in self.models.items():
+            effects = [f"coalesce(b_{factor.name}_of_{name}, 0D)" for factor in model.tables]
+            predictions.append(F.expr(" + ".join([double(model.mu), *effects])).alias(name))
+        joined = lookup_all(with_levels(rows, self.effects), lookups)
+        return joined.select(*rows.columns, *predictions)
+
+    def _side_by_side(self, factor: Factor) -> DataFrame:
+        tables = {
+            name: model.tables[factor].selectExpr(factor.column, f"effect AS {name}")
+            for name, model in self.models.items()
+            if factor in model.tables
+        }
+        stacked = union_all(tables.values())
+        if len(tables) == 1:
+            return stacked
+        effects = [F.expr(f"max({name}) AS {name}") for name in tables]
+        return materialize(stacked.groupBy(factor.column).agg(*effects))

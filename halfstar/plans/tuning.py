@@ -11,7 +11,7 @@ from halfstar.functions.metrics import rmse
 from halfstar.functions.penalties import STAGED_GRID, penalty_grid, penalty_label
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators import factor_search, penalty_search, tuning
-from halfstar.operators.effects import predict_each
+from halfstar.operators.effects import ModelSet
 from halfstar.operators.factors import (
     BASELINE_STAGES,
     CALENDAR_FACTORS,
@@ -106,7 +106,7 @@ def leaderboard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     tuned = tuning.tune(splits.train, splits.test, tuning.STUDY_MODELS)
     names = [model.name for model in tuning.STUDY_MODELS]
     unmeasured = {name: F.lit(None).cast("double") for name in names if name not in tuned}
-    predicted = predict_each(splits.test, tuned).withColumns(unmeasured)
+    predicted = ModelSet(spark, tuned).predict(splits.test).withColumns(unmeasured)
     return predicted.select(*RATING_COLUMNS, *names)
 
 
