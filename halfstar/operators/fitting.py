@@ -13,13 +13,9 @@ from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, level_sums, with_levels
 from halfstar.operators.joins import lookup_all
-from halfstar.operators.partitioning import bring_together, estimated_bytes, hot_key_tests
+from halfstar.operators.partitioning import bring_together, has_many_splits, hot_key_tests
 from halfstar.sources.scratch import materialize
 
-# In an input this large, a user's few ratings lie in different partitions, so summing before the
-# shuffle saves no rows. Moving the narrow rows is then cheaper than moving a sum per penalty.
-SCATTERED_FROM_BYTES = 1024**3
-
 
 @dataclass(frozen=True)
 class GridFit:
@@ -139,7 +135,8 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
     afterwards, which needs only their own small tables.
     """
     joined, residuals = fit.subtract(rows, f"rating - {double(fit.mu)}", list(fit.sums))
-    if factors[0].grows and len(residuals) > 1 and estimated_bytes(rows) > SCATTERED_FROM_BYTES:
+    if factors[0].grows and len(residuals) > 1 and has_many_splits(rows):
+        # Summing before the shuffle would save no rows, but widen each by a sum per penalty.
         (is_hot,) = hot_key_tests(rows, [[factors[0].column]])
         joined = bring_together(joined, factors[0].column, is_hot)
     shared = level_sums(joined, {factor: residuals for factor in factors})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from halfstar.operators.sketches import frequent_values
@@ -24,6 +24,9 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_BYTES_PER_TASK = 256 * 1024
 ROWS_PER_RUN = 256
 
+# From this size on, an input has so many splits that few rows of one key share a split.
+MANY_SPLITS_BYTES = 1024**3
+
 # Copies of one row are dealt to tasks in chunks of this many.
 COPIES_PER_TASK = 1_000_000
 
@@ -41,6 +44,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def has_many_splits(rows: DataFrame) -> bool:
+    """Whether ``rows`` is so large that the rows of one key are spread thinly over its tasks."""
+    return estimated_bytes(rows) > MANY_SPLITS_BYTES
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join: store it to learn its size, unless it is surely small."""
     return table if fits_broadcast(table) else materialize(table)
@@ -58,6 +66,19 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(wanted, F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_RUN}"))
 
 
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that makes a folder per value of ``columns``, without a flood of tiny files.
+
+    Every task writes a file per value that it sees, so a large input is regrouped first. Adaptive
+    execution splits the groups that are too large for one task.
+    """
+    if not columns:
+        return rows.write
+    if has_many_splits(rows):
+        rows = rows.hint("rebalance", *columns)
+    return rows.write.partitionBy(*columns)
+
+
 def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
     """For each list of key columns, a test for the values that hold a large share of ``rows``.
 

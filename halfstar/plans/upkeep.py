@@ -99,7 +99,9 @@ def apply_once(
     ledger = AppendTable(target.location / "ledger")
     events = feed.where(is_usable()).select("event_id", *RATING_COLUMNS).distinct()
     if ledger.exists():
-        events = events.join(ledger.read(), "event_id", "left_anti")
+        # In two steps, a small delivery is broadcast and the ever longer ledger only scanned.
+        repeated = ledger.read().join(events, "event_id", "left_semi")
+        events = events.join(repeated, "event_id", "left_anti")
     ledger.append(events, f"delivery-{len(ledger.labels())}")
     for label in ledger.labels():
         if not target.has(label):

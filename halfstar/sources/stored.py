@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.partitioning import partitioned_writer, sized
 from halfstar.sources.files import Location
 
 MARKER = "_complete.json"
@@ -89,7 +90,7 @@ class _VersionedTable:
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         folder = self._versions.begin(label)
-        rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+        partitioned_writer(rows, *partition_by).parquet(folder.path)
         if check is not None:
             check(self.location.spark.read.schema(rows.schema).parquet(folder.path))
         Versions.commit(folder, {"schema": rows.schema.jsonValue()})
@@ -195,6 +196,7 @@ class KeyedTable(SnapshotTable):
 
         They are summed, unless ``merges`` names another aggregate for a column.
         """
+        amounts = sized(amounts)  # a few keys are then broadcast, and the table isn't shuffled
         values = [name for name in amounts.columns if name not in self.key]
         totals = [merges.get(name, F.sum)(name).alias(name) for name in values]
         return self.matching(amounts).unionByName(amounts).groupBy(*self.key).agg(*totals)

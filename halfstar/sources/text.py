@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.ratings import on_scale
+from halfstar.operators.partitioning import partitioned_writer
 from halfstar.sources.files import Location
 from halfstar.sources.scratch import scratch_folder
 
@@ -61,7 +62,7 @@ def _decode(text: Column) -> Column:
 def unpack_archive(lines: DataFrame) -> Location:
     """Restore an archive that is kept as a table of ``(file_name, line)`` to text files."""
     folder = scratch_folder(lines.sparkSession, "archive") / "files"
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder.path)
+    partitioned_writer(lines.select("file_name", "line"), "file_name").text(folder.path)
     return folder
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.calendar import unix_micros
-from halfstar.operators.partitioning import estimated_bytes
+from halfstar.operators.partitioning import estimated_bytes, partitioned_writer
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
 from halfstar.sources.stored import Versions
@@ -100,7 +100,7 @@ def _write_deliveries(
     rows: DataFrame, number: Column, waiting: Location, file_format: str, *subfolders: str
 ) -> None:
     numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
-    numbered.write.partitionBy("delivery", *subfolders).save(waiting.path, file_format)
+    partitioned_writer(numbered, "delivery", *subfolders).save(waiting.path, file_format)
     if not waiting.names("delivery=*"):
         # A job creates its tables in its first batch, so even no rows make one delivery.
         rows.drop(*subfolders).write.save((waiting / "delivery=empty").path, file_format)

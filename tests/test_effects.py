@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
-from halfstar.operators import fitting, tuning
+from halfstar.operators import partitioning, tuning
 from halfstar.operators.factors import ALL_STAGES, DATE, GENRES, HOUR, ITEM, USER
 from halfstar.operators.fitting import fit_effects, fit_grid, fit_separately
 from halfstar.sources.models import ModelStore
@@ -80,7 +80,7 @@ def test_one_grid_fit_equals_a_separate_fit_per_model_and_penalty(five_stages, h
 def test_a_large_input_is_grouped_by_user_first_with_the_same_result(
     spark, monkeypatch, busiest_user
 ):
-    monkeypatch.setattr(fitting, "SCATTERED_FROM_BYTES", 0)
+    monkeypatch.setattr(partitioning, "MANY_SPLITS_BYTES", 0)
     users = [*range(40), *range(40), *[1] * busiest_user]
     rows = [(user, i % 7, 1.0 + i % 5, 0) for i, user in enumerate(users)]
     fitted = fit_grid(frame(spark, rows), [ITEM, USER], [1.0, 2.0]).at(2.0).tables[USER]

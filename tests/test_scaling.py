@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators import partitioning
 from halfstar.operators.joins import Lookup, keep_known, lookup, lookup_all
 from halfstar.operators.ranking import top_per_group, totals_before
 from halfstar.plans import effects, profiling
@@ -74,6 +75,13 @@ def test_running_totals_spread_a_hot_group_over_tasks(unaided):
     assert largest_share(totals.where("before >= 0")) < 1 / 4
 
 
+def test_a_large_partitioned_write_makes_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "MANY_SPLITS_BYTES", 0)
+    rows = spark.range(400, numPartitions=10).withColumn("source", F.col("id") % 4)
+    partitioning.partitioned_writer(rows, "source").parquet(str(tmp_path / "out"))
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 4
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = top_per_group(spark.range(100).withColumn("grp", F.col("id") % 2), ["grp"], ["id"])
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top))
