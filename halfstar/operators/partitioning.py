@@ -17,7 +17,7 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key is hot if it would fill half of an average shuffle partition, but no more than this many
 # keys are singled out. Adaptive execution splits what skew remains below that.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 1_000
 
 # Spark doesn't cut files finer than the first size, though costly work pays from the second.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024

@@ -28,15 +28,15 @@ def ingest_ratings(ratings_dir: str, output: Location) -> DataFrame:
     ratings, _ = concurrently(
         output.spark,
         lambda: SnapshotTable(output / "ratings").replace(good.select(*RATING_COLUMNS)),
-        lambda: _quarantine(rejected, output, "rating_lines"),
+        lambda: set_aside(rejected, output, "rating_lines"),
     )
     return ratings
 
 
-def ingest_catalogue(lines: DataFrame, output: Location) -> DataFrame:
-    """One catalogue row per id: of several, the one with the least title, then genres.
+def choose_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One catalogue row per id (of several, the least title, then genres), and the unused lines.
 
-    Unused lines go under ``quarantine`` as 'no_id' or 'duplicate', with their number of copies.
+    Those have their number of ``copies`` and the ``reason`` 'no_id' or 'duplicate'.
     """
     parsed = parse_movies(lines)
     entry = F.struct("title", "genres", "file_name", "line")
@@ -49,8 +49,7 @@ def ingest_catalogue(lines: DataFrame, output: Location) -> DataFrame:
         .agg((F.count("*") - F.max(entry.eqNullSafe(F.col("entry")).cast("int"))).alias("copies"))
         .where("copies > 0")
     )
-    _quarantine(unused, output, "movie_lines")
-    return chosen.select("item_id", "entry.title", "entry.genres")
+    return chosen.select("item_id", "entry.title", "entry.genres"), unused
 
 
 def ingest_archive(ratings_dir: str, movies_dir: str, output: Location) -> DataFrame:
@@ -58,15 +57,17 @@ def ingest_archive(ratings_dir: str, movies_dir: str, output: Location) -> DataF
 
     The table is put into use only if the catalogue neither added nor removed a rating.
     """
-    ratings, movies = concurrently(
+    ratings, (movies, unused) = concurrently(
         output.spark,
         lambda: ingest_ratings(ratings_dir, output),
-        lambda: ingest_catalogue(read_lines(output.spark, movies_dir), output),
+        lambda: choose_catalogue(read_lines(output.spark, movies_dir)),
+    )
+    expected, _ = concurrently(
+        output.spark, ratings.count, lambda: set_aside(unused, output, "movie_lines")
     )
 
     def check(enriched: DataFrame) -> None:
-        found, expected = concurrently(output.spark, enriched.count, ratings.count)
-        if found != expected:
+        if (found := enriched.count()) != expected:
             raise DataCheckError(f"{expected} good rating lines became {found} enriched rows")
 
     return SnapshotTable(output / "enriched").replace(enrich(ratings, movies), check=check)
@@ -114,8 +115,9 @@ def quarantine_rating_lines(
 ) -> DataFrame:
     """Store every rejected rating line with its file and the reason, for the supplier to repair."""
     _, rejected = parse_ratings(read_table(spark, data_dir, "rating_lines"))
-    return _quarantine(rejected, output_folder(spark, output_dir), "rating_lines")
+    return set_aside(rejected, output_folder(spark, output_dir), "rating_lines")
 
 
-def _quarantine(rejected: DataFrame, output: Location, name: str) -> DataFrame:
+def set_aside(rejected: DataFrame, output: Location, name: str) -> DataFrame:
+    """Store lines under ``quarantine/<name>``, in a folder per ``reason``."""
     return SnapshotTable(output / "quarantine" / name).replace(rejected, partition_by=["reason"])

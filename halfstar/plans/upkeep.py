@@ -17,7 +17,7 @@ from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_usable
 from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.profiles import rating_totals, with_mean
-from halfstar.plans.loading import MOVIE_COLUMNS, ingest_catalogue
+from halfstar.plans.loading import MOVIE_COLUMNS, choose_catalogue, set_aside
 from halfstar.session import concurrently
 from halfstar.sources.models import ModelStore
 from halfstar.sources.scratch import output_folder
@@ -31,16 +31,20 @@ def upsert_catalogue(
     """Merge the newer catalogue export into the stored one and tell what became of each id."""
     output = output_folder(spark, output_dir)
     catalogue = KeyedTable(output / "movies", ["item_id"])
-    before, export = concurrently(
+    before, (export, unused) = concurrently(
         spark,
         lambda: catalogue.read_or_build(lambda: read_table(spark, data_dir, "movies")),
-        lambda: ingest_catalogue(read_table(spark, data_dir, "movie_lines"), output),
+        lambda: choose_catalogue(read_table(spark, data_dir, "movie_lines")),
     )
     content = F.struct("title", "genres")
     compared = export.join(before.select("item_id", content.alias("old")), "item_id", "left")
     status = F.when(F.isnull("old"), "inserted").when(F.col("old") == content, "unchanged")
     compared = compared.withColumn("status", status.otherwise("updated"))
-    catalogue.upsert(compared.where("status != 'unchanged'").select(*MOVIE_COLUMNS))
+    concurrently(
+        spark,
+        lambda: catalogue.upsert(compared.where("status != 'unchanged'").select(*MOVIE_COLUMNS)),
+        lambda: set_aside(unused, output, "movie_lines"),
+    )
     merged = catalogue.read().join(compared.select("item_id", "status"), "item_id", "left")
     return merged.fillna("kept", "status")
 

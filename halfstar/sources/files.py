@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,11 +34,16 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
+        return sorted(status.getPath().getName() for status in self._list(pattern))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any name in this folder matches a glob."""
+        return len(self._list(pattern)) > 0
+
+    def _list(self, pattern: str) -> Sequence[Any]:
         system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        found = system.listStatus(path, self._hadoop("GlobFilter")(pattern))
-        return sorted(status.getPath().getName() for status in found)
+        matches = self._hadoop("GlobFilter")(pattern)
+        return system.listStatus(path, matches) if system.exists(path) else []
 
     def make_folder(self) -> Location:
         system, path = self._resolve()

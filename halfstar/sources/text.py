@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file may come in parts, in a folder named ``file_name=<name>``. Lines may end in any
     of the usual ways, but in parts only a line feed ends them.
     """
-    in_parts = Location(spark, path).names("file_name=*")
+    in_parts = Location(spark, path).holds("file_name=*")
     return _lines(spark.read, path, PART_LINE_END if in_parts else None)
 
 

@@ -101,7 +101,7 @@ def _write_deliveries(
 ) -> None:
     numbered = rows.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
     partitioned_writer(numbered, "delivery", *subfolders).save(waiting.path, file_format)
-    if not waiting.names("delivery=*"):
+    if not waiting.holds("delivery=*"):
         # A job creates its tables in its first batch, so even no rows make one delivery.
         rows.drop(*subfolders).write.save((waiting / "delivery=empty").path, file_format)
 
