@@ -17,7 +17,7 @@ from halfstar.operators.ranking import totals_before
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, use_shared_checkpoints
 
-# Chosen on a random tenth of dev, never on validation.
+# Chosen on a random tenth of dev.
 RANK = 8
 REGULARIZATION = 0.15
 ITERATIONS = 10
