@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructType
 from halfstar.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
@@ -53,6 +54,21 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs the disk space of
+    all of them. Steps that store their result have no further use for those files.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def use_shared_checkpoints(spark: SparkSession) -> None:
     """Make sure that MLlib's iterative estimators can cut their lineage in the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
