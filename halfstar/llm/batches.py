@@ -18,9 +18,10 @@ SLICE_BYTES = 2 * 1024 * 1024
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a slice holds ``size`` bytes of ``column`` plus one row."""
+    """Cut batches into slices of ``size`` bytes or list items of ``column``, plus one row."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64)
+        measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        lengths = measure(batch[column]).fill_null(0).to_numpy().astype(np.int64)
         _, starts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, stop - start)

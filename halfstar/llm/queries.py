@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.compression import CompressionClassifier
+from halfstar.llm.contamination import find_contamination
+from halfstar.llm.extraction import extract_main_text
+from halfstar.llm.lines import deduplicate_lines
 from halfstar.llm.search import quantize, top_matches
 from halfstar.llm.secrets import KNOWN_FORMS, find_secrets
 from halfstar.llm.simhash import near_duplicate_groups
+from halfstar.llm.substrings import remove_repeated_substrings
+from halfstar.llm.tokens import encode_documents
+from halfstar.llm.toxicity import REJECT_FROM, fit_toxicity, score_toxicity
 from halfstar.llm.urls import UNWANTED_WORDS, judge_urls, rule_table, site_rule, word_rule
+from halfstar.llm.vocabulary import Vocabulary
 
 SITE_RULES = (
     site_rule("allow", "org"),
@@ -22,6 +30,11 @@ QUANTIZATION_SCALE = 256
 QUERY_ID_STEP = 50
 MATCHES_PER_QUERY = 5
 
+# A quarter of the labels is never learned from, so that the classifier can be judged on it.
+HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
+
+VOCABULARY_FILE = "word_bpe_49k.json"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with all the columns that it has."""
@@ -70,3 +83,64 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came before, and how many lines it lost."""
+    return deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_classifier(docs, data_dir)).select(
+        "doc_id",
+        F.expr(HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, unchanged or with other values."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of the rest."""
+    return remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(spans) AS LONG) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, and its length in code points."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("ids")
+
+
+def toxicity_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
+    """The classifier for ``docs`` that the folder's labels give, without the held-out ones."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)`` under the standard vocabulary."""
+    return encode_documents(docs, Vocabulary.load(VOCABULARY_FILE), decoded=True).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS LONG) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "ids",
+    )

@@ -38,6 +38,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), whole_text().alias("text"))
 
 
+def first_place(*columns: str) -> Column:
+    """The aggregate for a group's earliest ``(doc, digest, *columns)``."""
+    return F.min(F.struct(*KEY, *columns)).alias("first")
+
+
 def mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``listed``: whether the row equals a row of ``keys`` in all of its numeric columns.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import utf8
 from halfstar.llm.components import roots
-from halfstar.llm.rows import KEY, keyed
+from halfstar.llm.rows import KEY, first_place, keyed
 from halfstar.llm.vantage import SHARD_SIZE, spanning_links
 from halfstar.operators.joins import keep_matching, lookup
 from halfstar.operators.partitioning import use_all_cores
@@ -103,8 +103,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def _members(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Store each distinct fingerprint with its ``first`` document and its group's ``root``."""
-    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    points = materialize(prints.groupBy("fingerprint").agg(first))
+    points = materialize(prints.groupBy("fingerprint").agg(first_place("doc_id")))
     linked = roots(spanning_links(points, max_distance, shard_size)).toDF("fingerprint", "root")
     rooted = points.join(linked, "fingerprint", "left")
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +50,13 @@ def odd_rows(rng: random.Random, first_id: int = 1_000) -> list[tuple]:
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in WORKING_NAMES})
+
+
+def in_corpus_order(rows: Iterable[tuple]) -> list[tuple]:
+    """The distinct ``(doc_id, text)`` rows by id, nulls last, and then by their text's signed hash."""
+
+    def order(row: tuple) -> tuple:
+        digest = xxhash.xxh64((row[1] or "").encode(), seed=42).digest()
+        return row[0] is None, row[0] or 0, int.from_bytes(digest, "big", signed=True)
+
+    return sorted(set(rows), key=order)
