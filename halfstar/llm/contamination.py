@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents, also with other numbers, names or units, in Spark SQL alone.
+"""Finding benchmark items in documents, even with other values in them, in Spark SQL alone.
 
 Texts are compared in two forms: as plain lower-case words, and as templates. Windows of either
 form are joined on their hash. A document leaks an item if a window matches word for word, or if
@@ -93,7 +93,8 @@ def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame
 
     A template window that is mostly slots would match any list of numbers, and is left out.
     """
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item"), whole_text().alias("text"))
+    text = whole_text()
+    items = benchmark.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
     windows = _windows(F.least(F.size("tokens"), F.lit(width)), 1, "tokens", "words")
     forms = _forms(items).where(F.size("tokens") >= min_words)
     first = F.min(F.struct("item_id", "item", F.col("start").alias("place"))).alias("first")

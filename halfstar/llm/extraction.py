@@ -68,7 +68,8 @@ def extract_main_text(
     shards = _parsed_shards(rows, hosts)
 
     def propose(shard: pa.Table) -> pa.Table:
-        names = Streams.concatenate(_streams(shard)).repeated_strings(length, local_share * len(shard))
+        streams = Streams.concatenate(_streams(shard))
+        names = streams.repeated_strings(length, local_share * len(shard))
         return pa.table({"host": pa.repeat(shard["host"][0], len(names)), "name": names})
 
     def count(shard: pa.Table, strings: pa.Table) -> pa.Table:
@@ -80,8 +81,9 @@ def extract_main_text(
         texts = pa.array(_main_texts(shard, strings, length), pa.string())
         return shard.select(["page_id", "url"]).append_column("text", texts)
 
-    proposed = shards.groupBy(*SHARD).applyInArrow(propose, "host LONG, name LONG").distinct()
-    counts = _in_every_shard(shards, proposed.join(hosts, "host"), count, "host LONG, name LONG, pages LONG")
+    proposals = shards.groupBy(*SHARD).applyInArrow(propose, "host LONG, name LONG")
+    proposed = proposals.distinct().join(hosts, "host")
+    counts = _in_every_shard(shards, proposed, count, "host LONG, name LONG, pages LONG")
     totals = counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).join(hosts, "host")
     repeated = totals.withColumn("spread", _spread(repetition)).dropna()
     return _in_every_shard(shards, repeated, extract, "page_id LONG, url STRING, text STRING")
@@ -151,5 +153,5 @@ def _main_texts(shard: pa.Table, strings: pa.Table, length: int) -> Iterator[str
     spread = iter(Streams.concatenate(streams).block_spread(names, levels, length).tolist())
     for stream, *marks in zip(streams, shard["zones"].to_pylist(), shard["families"].to_pylist()):
         lines = (line[1:].split("> ", 1) for line in stream.decode().split("\n"))
-        blocks = [Block(tag, zone, family, text) for zone, family, (tag, text) in zip(*marks, lines)]
+        blocks = [Block(tag, *mark, text) for *mark, (tag, text) in zip(*marks, lines)]
         yield main_text(blocks, list(islice(spread, len(blocks))))

@@ -19,7 +19,9 @@ INLINE_TAGS = frozenset(
     """a abbr b bdi bdo big button cite code data del dfn em font i img ins kbd label mark nobr q rp
     rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form header label menu nav object select svg
     template video""".split()
@@ -126,14 +128,16 @@ class _Reader:
             self.depth[self.stack.pop().tag] -= 1
 
     def read_text(self, text: str) -> None:
-        element = self.stack[-1]
+        """Add to the block. Where it mixes furniture with other text, only the other stays."""
+        element, linked = self.stack[-1], self.depth["a"] > 0
         if text.isspace():
-            self.pieces += self.pieces[:1] and [" "]
+            if self.pieces:
+                self.pieces.append(text)
         elif not self.pieces or self.owner.zone == FURNITURE != element.zone:
-            self.owner, self.pieces, self.only_links = element, [unescape(text)], self.depth["a"] > 0
+            self.owner, self.pieces, self.only_links = element, [unescape(text)], linked
         elif element.zone != FURNITURE or self.owner.zone == FURNITURE:
             self.pieces.append(unescape(text))
-            self.only_links &= self.depth["a"] > 0
+            self.only_links &= linked
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):

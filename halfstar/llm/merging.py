@@ -22,7 +22,7 @@ LONGEST_SHORT_WORD = 128
 
 @dataclass(frozen=True)
 class Merges:
-    """A vocabulary's merges: the rank of each pair of tokens, and the token that each rank makes."""
+    """The rank of each pair of tokens that merges, and the token that each rank makes."""
 
     pairs: pd.Index
     ranks: np.ndarray
@@ -50,7 +50,9 @@ class Merges:
         pairs = (left.astype(np.int64) << 32) + right
         return self.ranks[self.pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
-    def _merge_short(self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _merge_short(
+        self, tokens: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Each row is a word: the part that begins at each boundary, and its rank with the next.
 
         A step scans every row for its lowest rank, deletes that boundary and refreshes the two

@@ -135,7 +135,7 @@ def _first_windows(spelled: DataFrame, parser: Parser, phrases_per_shard: int) -
     marked = mark_listed(spelled, crowded.select("trigger"))
     needed = math.ceil(spelled.count() / phrases_per_shard)
     shard = F.pmod("trigger", F.lit(max(needed, shuffle_partitions(spelled.sparkSession))))
-    sharded = marked.where("NOT listed").select(*KEY, "start", "size", "spelled", shard.alias("shard"))
+    sharded = marked.where("NOT listed").withColumn("shard", shard).drop("trigger", "listed")
 
     shifts = F.sequence(F.lit(0), F.length("spelled") - parser.length)
     singles = (

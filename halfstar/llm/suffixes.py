@@ -129,14 +129,14 @@ def _store_level(suffixes: DataFrame, span: int) -> DataFrame:
 def _ranked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``slot``, a number that orders the rows as ``key`` does, by a distributed sort."""
     salted = _salted(rows)
-    ordered = salted.select(*key, "salt").distinct().repartitionByRange(*key)
-    numbered = ordered.sortWithinPartitions(*key).withColumn("slot", F.monotonically_increasing_id())
+    ranges = salted.select(*key, "salt").distinct().repartitionByRange(*key)
+    numbered = ranges.sortWithinPartitions(*key).withColumn("slot", F.monotonically_increasing_id())
     slots = numbered.withColumn("slot", F.min("slot").over(Window.partitionBy(*key)))
     return salted.join(slots, [*key, "salt"]).drop("salt")
 
 
 def _with_group(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``members`` and ``left`` slot of the row's group, and whether it is the ``earliest``."""
+    """Add the ``members`` and ``left`` slot of the row's group, and if it is the ``earliest``."""
     salted, group = _salted(rows), Window.partitionBy(*key)
     parts = salted.groupBy(*key, "salt").agg(
         first_place("n"), F.count("*").alias("members"), F.min("slot").alias("left")
@@ -149,4 +149,4 @@ def _with_group(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _salted(rows: DataFrame) -> DataFrame:
     """Groups are first formed within each salt, so that no task meets all copies of a line."""
-    return rows.withColumn("salt", F.pmod(F.hash(*KEY), F.lit(shuffle_partitions(rows.sparkSession))))
+    return rows.withColumn("salt", F.pmod(F.hash(*KEY), shuffle_partitions(rows.sparkSession)))

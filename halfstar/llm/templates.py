@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A run of letters, a number, or a single currency sign, percent sign, degree sign or ideograph.
-WORD = r"[\p{L}\p{M}&&[^぀-鿿]]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}\p{N}぀-鿿]"
+WORD = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}\p{N}\u3040-\u9fff]"
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 

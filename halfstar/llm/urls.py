@@ -30,7 +30,7 @@ RULE_SCHEMA = "name STRING, pattern STRING, verdict STRING, priority INT, match_
 URL_PARTS = r"://([^/?#]*)([^?#]*)"
 TOKEN = "[a-z0-9]+"
 
-# In a pattern, a token is whole only between two separators. A wildcard or an open end may extend it.
+# A pattern's token is whole only between separators. A wildcard or an open end may extend it.
 WHOLE_TOKEN = "(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
 
 # Every URL has this token. Rules without a whole token are filed under it.

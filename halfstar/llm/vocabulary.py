@@ -104,12 +104,14 @@ class Vocabulary:
         tokens, starts, counts = self._encode_words(words.dictionary)
         used = words.indices.to_numpy()
         offsets = np.append(0, counts[used].cumsum())[np.cumsum([0, *map(len, split)])]
-        return pa.ListArray.from_arrays(np.int32(offsets), tokens[spread(starts[used], counts[used])])
+        ids = tokens[spread(starts[used], counts[used])]
+        return pa.ListArray.from_arrays(np.int32(offsets), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids. Null and unknown ids are skipped, and a null list is empty."""
+        """The text of each list of ids. Null and unknown ids are skipped; a null list is empty."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        pieces = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
+        unknown = (flat < 0) | (flat >= len(self.spellings))
+        pieces = self.spellings.take(pa.array(flat, mask=unknown))
         offsets = np.append(0, ids.value_lengths().fill_null(0).to_numpy().cumsum())
         if pieces.null_count:
             known = pieces.is_valid().to_numpy(zero_copy_only=False)

@@ -53,7 +53,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def in_corpus_order(rows: Iterable[tuple]) -> list[tuple]:
-    """The distinct ``(doc_id, text)`` rows by id, nulls last, and then by their text's signed hash."""
+    """The distinct ``(doc_id, text)`` rows by id, nulls last, then by their text's hash."""
 
     def order(row: tuple) -> tuple:
         digest = xxhash.xxh64((row[1] or "").encode(), seed=42).digest()

@@ -40,9 +40,9 @@ def test_other_values_are_caught_if_they_fill_the_slots_consistently(spark):
     assert_rows(found, [(i, *outcome) for i, (_, outcome) in enumerate(cases)])
 
 
-@pytest.mark.parametrize("broadcast_keys", [1_000_000, -1])
-def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(row_helpers, "MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("limit", [1_000_000, -1])
+def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkeypatch, limit):
+    monkeypatch.setattr(row_helpers, "MAX_BROADCAST_KEYS", limit)
     spark, rng = spark_without_broadcasts, random.Random(1)
     item = words(rng, 30)
     lengths = {100 * before + taken: taken for before in range(15) for taken in (12, 13, 20)}
@@ -50,7 +50,8 @@ def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkey
         (doc_id, " ".join(["pad"] * (doc_id // 100) + item[5 : 5 + taken] + ["end"] * (doc_id % 2)))
         for doc_id, taken in lengths.items()
     ]
-    found = find_contamination(documents(spark, rows), frame(spark, [(None, " ".join(item))], ITEMS))
+    items = frame(spark, [(None, " ".join(item))], ITEMS)
+    found = find_contamination(documents(spark, rows), items)
     assert_rows(found.select("doc_id", "n_windows"), [(i, n - 12) for i, n in lengths.items()])
 
 

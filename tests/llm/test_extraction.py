@@ -64,10 +64,10 @@ def test_no_pages(spark):
         ('<P title="a>b"><b>un<i>clo</i>sed<br><p>next</b></u> one', "unclosed\nnext one"),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f", "a"),
         ('<div class="top-ad">x</div><div id=cookie-notice>x</div><p class="read">a', "a"),
-        ("<article><header><h1>T</h1></header>a<ol id=comments><article>c</article></ol>b", "T\na\nb"),
+        ("<article><header><h1>T</h1></header>a<ol id=comments><article>c</ol>b", "T\na\nb"),
         ("<h1>T</h1><div>stray</div><article>a</article>", "T\na"),
         ('<body class="sidebar"><form><main><p>a</main></form>', "a"),
-        ('<ul><li><a href=/>Home</a></ul><p>see <a href="/">this</a><button>x</button>.', "see this."),
+        ('<li><a href=/>Home</a></li><p>see <a href="/">this</a><button>x</button>.', "see this."),
         ("<p hidden>x</p><table><tr><td>a<td>b</table><p>cut <a href='", "a\nb\ncut"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],

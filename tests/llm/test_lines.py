@@ -36,7 +36,8 @@ def test_deletions_equal_trying_every_run(spark_without_broadcasts, min_lines, m
     rng = random.Random(min_lines)
     rows = [*tangled_rows(rng, 60), *odd_rows(rng)]
     docs = with_clashing_columns(documents(spark_without_broadcasts, rows))
-    assert_rows(deduplicate_lines(docs, min_lines, min_chars), slow_dedup(rows, min_lines, min_chars))
+    expected = slow_dedup(rows, min_lines, min_chars)
+    assert_rows(deduplicate_lines(docs, min_lines, min_chars), expected)
 
 
 def test_the_suffix_array_is_sorted_and_yields_the_longest_earlier_runs(spark):
@@ -45,7 +46,8 @@ def test_the_suffix_array_is_sorted_and_yields_the_longest_earlier_runs(spark):
     lines = numbered_lines(documents(spark, rows))
     ids = {(line.doc, line.n): line.line_id for line in lines.collect()}
     suffixes = {
-        (doc, n): [ids[doc, at] for at in range(n, 14) if (doc, at) in ids] for doc, n in sorted(ids)
+        (doc, n): [ids[doc, at] for at in range(n, 14) if (doc, at) in ids]
+        for doc, n in sorted(ids)
     }
     slots = {(row.doc, row.n): row.slot for row in suffix_array(rank_levels(lines)).collect()}
     assert sorted(suffixes, key=slots.get) == sorted(suffixes, key=suffixes.get)
@@ -64,7 +66,7 @@ def test_the_suffix_array_is_sorted_and_yields_the_longest_earlier_runs(spark):
 def test_rows_keep_their_columns_and_emptied_ones_go(spark):
     rng = random.Random(3)
     first, second = prose(rng, 20), prose(rng, 20)
-    rows = [(1, f"{first}\nYes."), (2, f"{first}\nYes."), (3, f"Yes.\n{second}\n{first}"), (4, None)]
+    rows = [*enumerate([f"{first}\nYes.", f"{first}\nYes.", f"Yes.\n{second}\n{first}", None], 1)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns

@@ -69,7 +69,8 @@ def test_random_tokens_are_added_and_ordinary_ones_are_not(spark):
 def test_random_tokens_get_roughly_even_p_values(spark):
     rng = random.Random(3)
     tokens = [("".join(rng.choices(ALPHABETS["base62"], k=48)),) for _ in range(1_500)]
-    p_values = [row.p_value for row in with_randomness(frame(spark, tokens, "token STRING")).collect()]
+    tested = with_randomness(frame(spark, tokens, "token STRING"))
+    p_values = [row.p_value for row in tested.collect()]
     for level in (0.05, 0.25, 0.5):
         assert sum(p < level for p in p_values) / len(tokens) == pytest.approx(level, abs=0.05)
 

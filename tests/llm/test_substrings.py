@@ -26,7 +26,8 @@ def slow_removal(rows, length):
 
 def removal(docs, *settings):
     found = remove_repeated_substrings(docs, *settings).collect()
-    return sorted(((i, n, list(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in found), key=repr)
+    rows = [(i, n, list(map(tuple, spans)), bytes(kept)) for i, n, spans, kept in found]
+    return sorted(rows, key=repr)
 
 
 def test_passages_around_the_minimum_length(spark):

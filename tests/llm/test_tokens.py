@@ -66,7 +66,8 @@ def test_documents_are_encoded_like_the_library(spark):
 def test_a_byte_level_vocabulary_gives_the_text_back(spark):
     vocabulary, rows = Vocabulary.load(BYTE_LEVEL), list(enumerate(AWKWARD_TEXTS))
     encoded = encode_documents(documents(spark, rows), vocabulary)
-    broken = frame(spark, [(8, None), (9, [64, None, -1, 10**6, 65])], "doc_id LONG, ids ARRAY<INT>")
+    odd_ids = [(8, None), (9, [64, None, -1, 10**6, 65])]
+    broken = frame(spark, odd_ids, "doc_id LONG, ids ARRAY<INT>")
     assert_rows(decode_documents(encoded.union(broken), vocabulary), [*rows, (8, ""), (9, "ab")])
     assert encode_documents(documents(spark, []), vocabulary).isEmpty()
 

@@ -34,7 +34,8 @@ def classifier(spark):
 
 
 def test_unseen_documents_are_told_apart(spark, classifier):
-    scores = dict(score_toxicity(documents(spark, sample(random.Random(2), 500)), classifier).collect())
+    unseen = documents(spark, sample(random.Random(2), 500))
+    scores = dict(score_toxicity(unseen, classifier).collect())
     assert all(0 <= score <= 1 for score in scores.values())
     assert sum((score >= 0.3) == (i % 5 == 0) for i, score in scores.items()) >= 495
 

@@ -24,7 +24,8 @@ def slow_verdict(url):
 
 def test_site_rules_equal_trying_every_rule(spark_without_broadcasts):
     spark, rng = spark_without_broadcasts, random.Random(1)
-    hosts = "org ORG example.org a.Example.org notexample.org org.com xorg É.com .com com:80".split()
+    hosts = ["org", "ORG", "example.org", "a.Example.org", "notexample.org", "org.com", "xorg"]
+    hosts += ["É.com", ".com", "com:80"]
     paths = ["", *"/ /es/ /es /ES/ /en/1 /en/12/x /en/2 /fr/a /de/ /x/de/ /x.org/ //".split()]
     urls = [f"http://{h}{p}{rng.choice(['', '?/de/', '#/es/'])}" for h in hosts for p in paths]
     urls += [None, "", "example.org/es/", "://", "a?b://x.org/\n", "h://x.com/de/" + "y/" * 50_000]
