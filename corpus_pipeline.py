@@ -19,7 +19,7 @@ from halfstar.sources.scratch import materialize, release
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier fitted on the folder's labels rejects. A null text counts as empty."""
+    """Drop what the classifier fitted on the folder's labels rejects. A null text is empty."""
     return drop_toxic(docs, toxicity_classifier(docs, sf_dir))
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is stored as Parquet for the next to read."""
+    """Apply the stages to the folder's documents, storing each result as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
