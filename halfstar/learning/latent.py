@@ -4,30 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clip_to_scale
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER, Factor
+from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER, Factor, HotLevels
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import lookup_all
-from halfstar.operators.ranking import totals_before
-from halfstar.session import concurrently
-from halfstar.sources.scratch import materialize, use_shared_checkpoints
+from halfstar.operators.partitioning import has_many_splits
+from halfstar.operators.tastes import pair_residuals
+from halfstar.sources.scratch import materialize, release
 
-# Chosen on a random tenth of dev.
+# Chosen by fitting on train and scoring test, both parts of dev.
 RANK = 8
 REGULARIZATION = 0.15
 ITERATIONS = 10
 
-RATINGS_PER_BLOCK = 5_000_000
-
-# No user or item may bring more than this share of a block's ratings to one task.
-SHARD_SHARE_OF_BLOCK = 0.25
-MIN_SHARD_SIZE = 1_000
-
 
 @dataclass(frozen=True)
 class LatentModel:
@@ -43,7 +38,7 @@ class LatentModel:
         tastes = [USER.lookup(self.users, "taste AS p"), ITEM.lookup(self.items, "taste AS q")]
         match = F.expr(" + ".join(f"p[{i}] * q[{i}]" for i in range(self.rank)))
         pred = clip_to_scale(F.col("pred") + F.coalesce(match, F.lit(0.0)))
-        scored = self.baseline.predict(lookup_all(rows, tastes))
+        scored = self.baseline.predict(lookup_all(rows, tastes), "zero")
         return scored.select(*rows.columns, pred.alias("pred"))
 
 
@@ -56,66 +51,41 @@ def fit_latent(
 ) -> LatentModel:
     """Fit item and user effects, then taste vectors on their residuals.
 
-    ALS solves all ratings of one id in one task. A hot user or item is therefore cut into shards
-    that each learn from a random part of its ratings, and their vectors are averaged.
+    Users and items are solved in turn, starting from hashes of the item ids. Each id is solved
+    once and exactly, from sums over all of its ratings. Sums combine across tasks, so a hot id is
+    no burden on any one of them, and the model doesn't depend on how the rows are partitioned.
     """
-    spark = rows.sparkSession
-    baseline = fit_effects(rows, BASELINE_STAGES)
-    n_rows = baseline.n_rows()
-    if n_rows == 0:
-        none = [baseline.tables[f].selectExpr(f.column, "array(0D) AS taste") for f in (USER, ITEM)]
-        return LatentModel(baseline, *none, rank)
-
-    blocks = max(spark.sparkContext.defaultParallelism, n_rows // RATINGS_PER_BLOCK)
-    shard_size = max(MIN_SHARD_SIZE, int(SHARD_SHARE_OF_BLOCK * n_rows / blocks))
-    users, items = concurrently(
-        spark,
-        lambda: _number_shards(baseline, USER, shard_size),
-        lambda: _number_shards(baseline, ITEM, shard_size),
-    )
-    use_shared_checkpoints(spark)
-    fitted = ALS(
-        rank=rank,
-        regParam=regularization,
-        maxIter=iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(materialize(_sharded_residuals(rows, baseline.mu, users, items)))
-    tastes = concurrently(
-        spark,
-        lambda: _merge_shards(users, USER, fitted.userFactors, rank),
-        lambda: _merge_shards(items, ITEM, fitted.itemFactors, rank),
-    )
-    return LatentModel(baseline, *tastes, rank)
-
-
-def _number_shards(baseline: EffectModel, factor: Factor, shard_size: int) -> DataFrame:
-    """Give each level ``shards`` consecutive numbers from ``first``, as ALS needs 32-bit ids."""
-    levels = baseline.tables[factor].selectExpr(
-        factor.column, "effect", f"ceil(n / {shard_size}) AS shards"
-    )
-    return materialize(totals_before(levels, [], [factor.column], {"first": F.col("shards")}))
-
-
-def _sharded_residuals(rows: DataFrame, mu: float, users: DataFrame, items: DataFrame) -> DataFrame:
-    """The input of ALS: each pair's mean residual, under the numbers of its two shards."""
-    columns = ["effect", "first", "shards"]
-    lookups = [
-        factor.lookup(table, *(f"{name} AS {factor.name}_{name}" for name in columns))
-        for factor, table in [(USER, users), (ITEM, items)]
-    ]
-    return (
-        lookup_all(rows, lookups)
-        .groupBy(
-            F.expr("int(user_first + pmod(xxhash64(item_id), user_shards)) AS user"),
-            F.expr("int(item_first + pmod(xxhash64(user_id), item_shards)) AS item"),
-        )
-        .agg((F.expr("avg(rating - user_effect - item_effect)") - mu).alias("rating"))
-    )
-
-
-def _merge_shards(levels: DataFrame, factor: Factor, vectors: DataFrame, rank: int) -> DataFrame:
-    shards = levels.selectExpr(factor.column, "explode(sequence(first, first + shards - 1)) AS id")
-    mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(rank))}) AS taste")
-    return materialize(shards.join(vectors, "id").groupBy(factor.column).agg(mean))
+    baseline, hot = fit_effects(rows, BASELINE_STAGES), HotLevels()
+    residuals = pair_residuals(rows, baseline, hot)
+    start = ", ".join(f"xxhash64({seed}, {i}, item_id) / pow(2, 64)" for i in range(rank))
+    tastes = {ITEM: baseline.tables[ITEM].selectExpr("item_id", "n", f"array({start}) AS taste")}
+    for solved, fixed in [(USER, ITEM), (ITEM, USER)] * iterations:
+        joined = lookup_all(residuals, [hot.lookup(fixed, tastes[fixed], "taste")])
+        if has_many_splits(residuals):
+            # Summing before the shuffle would save no rows, but widen each to a whole matrix.
+            joined = hot.of(solved, baseline.tables[solved]).bring_together(joined)
+        stale = [tastes[solved]] if solved in tastes else []
+        tastes[solved] = materialize(_solve(joined, solved, rank, regularization))
+        release(*stale)
+    release(residuals)
+    return LatentModel(baseline, tastes[USER], tastes[ITEM], rank)
+
+
+def _solve(joined: DataFrame, factor: Factor, rank: int, regularization: float) -> DataFrame:
+    """Each level's ridge regression of ``residual`` on the other side's ``taste``."""
+    rows, columns = np.triu_indices(rank)
+    sums = [f"taste[{i}] * taste[{j}]" for i, j in zip(rows, columns)]
+    sums += [f"taste[{i}] * residual" for i in range(rank)]
+
+    def solve(n: pa.Array, totals: pa.Array) -> pa.Array:
+        values = totals.flatten().to_numpy().reshape(len(n), len(sums))
+        gram = np.empty((len(n), rank, rank))
+        gram[:, rows, columns] = gram[:, columns, rows] = values[:, :-rank]
+        gram += regularization * n.to_numpy()[:, None, None] * np.eye(rank)
+        tastes = np.linalg.solve(gram, values[:, -rank:, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(tastes) + 1, rank, np.int32), tastes)
+
+    totals = F.expr(f"array({', '.join(f'sum({term})' for term in sums)}) AS totals")
+    equations = joined.groupBy(factor.column).agg(F.count("*").alias("n"), totals)
+    taste = F.arrow_udf(solve, "array<double>")("n", "totals")
+    return equations.select(factor.column, "n", taste.alias("taste"))

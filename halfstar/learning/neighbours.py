@@ -30,6 +30,9 @@ MAX_PIVOTS = 16_384
 # Distances closer than this are ties, which may fall either way.
 TIE = 1e-7
 
+# Directions and similarities are rounded, so that the order of summation can't break a tie.
+PLACES = 10
+
 VISIT_SCHEMA = (
     "cell INT, part INT, guest_ids ARRAY<BIGINT>, guests ARRAY<DOUBLE>, floors ARRAY<DOUBLE>"
 )
@@ -46,7 +49,7 @@ def nearest_by_taste(items: DataFrame, k: int = TOP_K, block_size: int = BLOCK_S
     units = (
         items.withColumn("norm", F.expr("sqrt(aggregate(taste, 0D, (total, x) -> total + x * x))"))
         .where("norm > 0")
-        .selectExpr("item_id", "transform(taste, x -> x / norm) AS unit")
+        .selectExpr("item_id", f"transform(taste, x -> round(x / norm, {PLACES})) AS unit")
     )
     n_pivots = min(max(math.ceil(2 * units.count() / block_size), 1), MAX_PIVOTS)
     chosen = units.orderBy(F.xxhash64("item_id")).take(n_pivots)
@@ -82,7 +85,7 @@ def _pack(units: DataFrame, pivots: Broadcast, block_size: int) -> tuple[DataFra
     blocks = materialize(
         lookup(placed, cells, "cell")
         .groupBy("cell", F.expr("int(pmod(hash(item_id), parts)) AS part"))
-        .agg(F.collect_list(F.struct("item_id", "unit")).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "unit"))).alias("members"))
         .selectExpr("cell", "part", "members.item_id AS ids", "flatten(members.unit) AS units")
     )
     return blocks, dict(cells.collect())
@@ -116,7 +119,7 @@ def _visits(block: tuple, pivots: np.ndarray, parts: dict[int, int], k: int) ->
 def _matches(visit: tuple, k: int) -> pd.DataFrame:
     """Each guest's best ``k`` members of the visited block that reach its floor."""
     guests = visit.guests.reshape(len(visit.guest_ids), -1)
-    similarities = guests @ visit.units.reshape(len(visit.ids), -1).T
+    similarities = np.round(guests @ visit.units.reshape(len(visit.ids), -1).T, PLACES)
     reached = similarities >= visit.floors[:, None] - TIE
     guest, member = np.nonzero(reached & (visit.guest_ids[:, None] != visit.ids))
     found = similarities[guest, member]

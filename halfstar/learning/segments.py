@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
 from halfstar.functions.catalogue import genre_tags
 from halfstar.functions.ratings import is_liked
+from halfstar.learning.kmeans import sparse_kmeans
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import sized
 from halfstar.operators.ranking import TOP_K, top_per_group
@@ -20,16 +18,12 @@ from halfstar.sources.scratch import materialize
 SEGMENTS = 8
 MIN_RATINGS_TO_SEGMENT = 20
 
-# Each tag is a dimension of the clustered vectors. More than this means that they aren't genres.
-MAX_TAGS = 10_000
-
 # Any rating shows some interest in a movie, and a like shows more.
 INTEREST_OF_RATING = 0.25
 INTEREST_OF_LIKE = 1.25
 
-# A user follows their favourite genres, and with a prior interest plus this share of their own,
-# the list of all movies. Chosen on a random tenth of dev.
-FAVOURITE_GENRES = 2
+# A user follows each genre that they rated, and with a prior interest plus this share of their
+# own, the list of all movies. Chosen by fitting on train and scoring test, both parts of dev.
 GENERAL_PRIOR = 2.0
 GENERAL_SHARE = 0.25
 
@@ -44,29 +38,25 @@ def taste_segments(
     min_ratings: int = MIN_RATINGS_TO_SEGMENT,
     seed: int = 0,
 ) -> DataFrame:
-    """``(user_id, n, cluster)``: k-means on the genre affinities of users with enough ratings."""
-    by_tag = F.collect_list(F.when(F.col("tag").isNotNull(), F.struct("tag", "affinity")))
-    users = materialize(
-        genre_affinities(rows, movies)
-        .groupBy("user_id")
-        .agg(F.max("n").alias("n"), F.map_from_entries(by_tag).alias("affinities"))
-        .where(F.col("n") >= min_ratings)
-    )
-    used_tags = users.select(F.explode(F.map_keys("affinities"))).distinct()
-    tags = [tag for (tag,) in used_tags.take(MAX_TAGS + 1)]
-    if len(tags) > MAX_TAGS:
-        raise DataCheckError(f"the catalogue has more than {MAX_TAGS} genre tags")
-    if not tags:
-        return users.select("user_id", "n", F.lit(0).alias("cluster"))
-    vector = F.transform(
-        F.lit(sorted(tags)), lambda tag: F.coalesce(F.col("affinities")[tag], F.lit(0.0))
-    )
-    vectors = users.withColumn("features", array_to_vector(vector))
-    model = KMeans(k=segments, seed=seed, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select("user_id", "n", "cluster")
+    """``(user_id, n, cluster)``: k-means on the genre affinities of users with enough ratings.
+
+    A user without a rating of any tagged movie has the zero vector.
+    """
+    affinities = materialize(genre_affinities(rows, movies))
+    users = affinities.where(F.isnull("tag") & (F.col("n") >= min_ratings)).select("user_id", "n")
+    entries = affinities.join(users, "user_id", "left_semi")
+    entries = entries.selectExpr("user_id AS point", "tag AS dimension", "affinity AS value")
+    clusters = sparse_kmeans(materialize(entries), segments, seed)
+    return users.join(clusters.withColumnRenamed("point", "user_id"), "user_id")
 
 
-def personal_top(rows: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFrame:
+def personal_top(
+    rows: DataFrame,
+    movies: DataFrame,
+    k: int = TOP_K,
+    general_prior: float = GENERAL_PRIOR,
+    general_share: float = GENERAL_SHARE,
+) -> DataFrame:
     """``(user_id, rank, item_id, score)``: the ``k`` unrated items each user most likely likes.
 
     The model learns how much interest each user has in each genre, and what share of a genre's
@@ -93,11 +83,9 @@ def personal_top(rows: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFram
         .groupBy("user_id", "list")
         .agg(F.sum("interest").alias("interest"))
     )
-    favourites_first = [is_general.desc(), F.round("interest", 9).desc(), "list"]
-    followed = top_per_group(interests, ["user_id"], favourites_first, 1 + FAVOURITE_GENRES)
     interest = F.col("interest")
-    own = F.when(is_general, GENERAL_PRIOR + GENERAL_SHARE * interest).otherwise(interest)
-    readers = lookup(followed, totals, "list").select(
+    own = F.when(is_general, general_prior + general_share * interest).otherwise(interest)
+    readers = lookup(materialize(interests), totals, "list").select(
         "user_id", "list", (own / F.col("total")).alias("weight")
     )
 

@@ -1,7 +1,8 @@
 """Predicting each year by an item and user model that is fitted on all earlier years.
 
-All years are fitted in the same passes: a rating is repeated for each tested year that it
-precedes or belongs to, and the year becomes part of every key.
+All years are fitted in the same passes. An item's effects for all of them come from its totals per
+year and are joined to a rating at once. Only then is the rating repeated, for each tested year
+that it precedes or belongs to.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar
 from halfstar.functions.penalties import DEFAULT_PENALTY, shrink
 from halfstar.operators.joins import lookup
-from halfstar.operators.profiles import MIN_SUPPORT, rating_totals
+from halfstar.operators.profiles import MIN_SUPPORT, rating_totals, roll_up
 from halfstar.sources.scratch import materialize
 
 
@@ -22,16 +23,25 @@ def yearly_backtest(
     A year needs ``min_rows`` ratings, and as many before it. An unseen user or item adds 0.
     """
     rows = rows.withColumn("rated_in", calendar.year(F.col("ts")))
-    years = materialize(_years(rows).where(f"n_fit >= {min_rows} AND n_scored >= {min_rows}"))
-    tested = F.lit([row.year for row in years.collect()]).cast("array<int>")
+    totals = materialize(rating_totals(rows, "item_id", "rated_in"))
+    years = materialize(_years(totals).where(f"n_fit >= {min_rows} AND n_scored >= {min_rows}"))
+    tested = years.select("year", "mu").toArrow().to_pydict()
+    means = F.map_from_arrays(*map(F.lit, tested.values())).cast("map<int, double>")
+    each_year = F.explode(means).alias("year", "mu")
 
-    repeated = rows.withColumn("year", F.explode(tested)).where("rated_in <= year")
-    repeated = lookup(repeated, years.select("year", "mu"), "year").selectExpr(
-        "year", "user_id", "item_id", "rated_in < year AS fitted", "rating - mu AS centred"
+    earlier = totals.select("*", each_year).where("rated_in < year")
+    effect = shrink(F.sum(F.expr("rating_sum - n * mu")), F.sum("n"), lam).alias("effect")
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "effect"))).alias("effects")
+    items = earlier.groupBy("item_id", "year").agg(effect).groupBy("item_id").agg(by_year)
+    repeated = lookup(rows, materialize(items), "item_id").select("*", each_year)
+    repeated = repeated.where("rated_in <= year").selectExpr(
+        "year",
+        "user_id",
+        "rated_in < year AS fitted",
+        "rating - mu AS centred",
+        "effects[year] AS b_item",
     )
-    item_effect = shrink(F.sum("centred"), F.count("*"), lam).alias("b_item")
-    items = materialize(repeated.where("fitted").groupBy("year", "item_id").agg(item_effect))
-    errors = _error_totals(lookup(repeated, items, "year", "item_id"), lam)
+    errors = _error_totals(repeated, lam)
     return errors.join(years, "year").selectExpr(
         "year",
         "n_fit",
@@ -42,11 +52,11 @@ def yearly_backtest(
     )
 
 
-def _years(rows: DataFrame) -> DataFrame:
+def _years(totals: DataFrame) -> DataFrame:
     """Each year's row count, and the count and mean before it. The window has a row per year."""
     earlier = Window.orderBy("rated_in").rowsBetween(Window.unboundedPreceding, -1)
     n_fit = F.sum("n").over(earlier)
-    return rating_totals(rows, "rated_in").select(
+    return roll_up(totals, "rated_in").select(
         F.col("rated_in").alias("year"),
         n_fit.alias("n_fit"),
         F.col("n").alias("n_scored"),

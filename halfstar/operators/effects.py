@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
-from halfstar.operators.factors import Factor, with_levels
+from halfstar.operators.factors import Factor, HotLevels, with_levels
 from halfstar.operators.joins import lookup_all, union_all
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
@@ -31,9 +31,15 @@ def effect_table(sums: DataFrame, factor: Factor, resid_sum: str, lam: float) ->
     )
 
 
-def attach_effects(rows: DataFrame, tables: Mapping[Factor, DataFrame]) -> DataFrame:
-    """Add ``b_<factor>`` for each effect table; it is null where the table lacks the level."""
-    lookups = [f.lookup(table, f"effect AS b_{f.name}") for f, table in tables.items()]
+def attach_effects(
+    rows: DataFrame, tables: Mapping[Factor, DataFrame], hot: HotLevels | None = None
+) -> DataFrame:
+    """Add ``b_<factor>`` for each effect table; it is null where the table lacks the level.
+
+    Give ``hot`` if the tables were fitted on these rows.
+    """
+    by_level = Factor.lookup if hot is None else hot.lookup
+    lookups = [by_level(f, table, f"effect AS b_{f.name}") for f, table in tables.items()]
     return lookup_all(with_levels(rows, tables), lookups)
 
 
@@ -54,10 +60,10 @@ class EffectModel:
     lam: float
     tables: Mapping[Factor, DataFrame]
 
-    def predict(self, rows: DataFrame, on_unseen: Literal["zero", "null"] = "zero") -> DataFrame:
+    def predict(self, rows: DataFrame, on_unseen: Literal["zero", "null"] = "null") -> DataFrame:
         """Add ``b_<factor>`` per stage, their number of nulls ``n_unseen``, and ``pred``.
 
-        An unseen level either adds 0 or makes the prediction null. Predictions aren't clipped.
+        An unseen level either makes the prediction null or adds 0. Predictions aren't clipped.
         """
         if on_unseen not in ("zero", "null"):
             raise ValueError(f"on_unseen must be 'zero' or 'null', not {on_unseen!r}")
@@ -71,8 +77,8 @@ class EffectModel:
         )
 
     def residuals(self, rows: DataFrame) -> DataFrame:
-        """Predict rated rows and add ``residual``, the rating minus the prediction."""
-        return self.predict(rows).withColumn("residual", F.expr("rating - pred"))
+        """Add ``residual``: the rating minus a prediction in which unseen levels add 0."""
+        return self.predict(rows, "zero").withColumn("residual", F.expr("rating - pred"))
 
     def only(self, factors: Sequence[Factor]) -> EffectModel:
         """The model with just these stages, as they were fitted."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ Z_95 = 1.96
 
 RESAMPLES = 500
 
-# A user is in a resample this often or more in fewer than one of a billion cases.
-MOST_DRAWS = 12
+# More draws than this are less likely than any one value of a 64-bit hash.
+MOST_DRAWS = 20
 
 
 def validation_summary(model: EffectModel, rows: DataFrame) -> DataFrame:
@@ -121,7 +122,7 @@ def stage_gains(model: EffectModel, rows: DataFrame) -> DataFrame:
         )
         before = after
     significant = F.coalesce(F.col("mean_gain") > Z_95 * F.col("std_error"), F.lit(False))
-    stages = model.predict(rows).agg(F.array(*gains).alias("stages"))
+    stages = model.predict(rows, "zero").agg(F.array(*gains).alias("stages"))
     return stages.select(F.inline("stages")).withColumn("significant", significant)
 
 
@@ -154,8 +155,9 @@ def rmse_interval(residuals: DataFrame, resamples: int = RESAMPLES, seed: int =
 
 def _poisson(random_long: Column) -> Column:
     """Turn a uniform 64-bit number into a Poisson draw of mean 1, by inverting its distribution."""
-    at_most = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(MOST_DRAWS)))
+    weights = list(accumulate(Fraction(1, math.factorial(k)) for k in range(MOST_DRAWS + 1)))
     draw = F.lit(MOST_DRAWS)
     for times in reversed(range(MOST_DRAWS)):
-        draw = F.when(random_long < int((at_most[times] - 0.5) * 2**64), times).otherwise(draw)
+        below = int(weights[times] / weights[-1] * 2**64) - 2**63
+        draw = F.when(random_long < below, times).otherwise(draw)
     return draw

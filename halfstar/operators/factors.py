@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.calendar import GRAINS, calendar_parts
+from halfstar.functions.calendar import GRAINS, wall_clock
 from halfstar.operators.joins import Lookup
+from halfstar.operators.partitioning import HotKeys, fits_broadcast
 from halfstar.sources.scratch import materialize, materialize_parts
 
 
@@ -18,13 +19,15 @@ class Factor:
     """A column whose values, the levels, each get an effect.
 
     ``null_is_level`` says that null is a category and not a missing key. ``grows`` says that the
-    number of levels grows with the data, so that joining their effects may need a shuffle.
+    number of levels grows with the data, so that joining their effects may need a shuffle. A
+    calendar factor follows the wall clock of its ``zone``.
     """
 
     name: str
     column: str
     null_is_level: bool = False
     grows: bool = False
+    zone: str = "UTC"
 
     def lookup(self, table: DataFrame, *expressions: str) -> Lookup:
         """A lookup by level of SQL expressions over a table with one row per level."""
@@ -46,11 +49,33 @@ FINAL_STAGES = (ITEM, USER, GENRES, DATE)
 BASELINE_STAGES = (ITEM, USER)
 
 
+class HotLevels:
+    """The hot levels of the rows of one fit, read off its tables' counts once per factor.
+
+    Joins to those rows, or to a random part of them, then need no pass to look for hot keys.
+    """
+
+    def __init__(self) -> None:
+        self._found: dict[Factor, HotKeys] = {}
+
+    def of(self, factor: Factor, table: DataFrame) -> HotKeys:
+        """The factor's hot levels. ``table`` has the number of rows of each level in ``n``."""
+        if factor not in self._found:
+            self._found[factor] = HotKeys.in_counts(table, [factor.column])
+        return self._found[factor]
+
+    def lookup(self, factor: Factor, table: DataFrame, *expressions: str) -> Lookup:
+        """Like :meth:`Factor.lookup`, but with the hot keys known if the join needs them."""
+        one = factor.lookup(table, *expressions)
+        return one if fits_broadcast(one.table) else replace(one, hot=self.of(factor, table))
+
+
 def with_levels(rows: DataFrame, factors: Iterable[Factor]) -> DataFrame:
     """Derive from ``ts`` the calendar columns that ``factors`` need and ``rows`` lack."""
     present = set(rows.columns)
-    grains = [f.column for f in factors if f.column in GRAINS and f.column not in present]
-    return rows.withColumns(calendar_parts(F.col("ts"), grains)) if grains else rows
+    missing = [f for f in factors if f.column in GRAINS and f.column not in present]
+    levels = {f.column: GRAINS[f.column](wall_clock(F.col("ts"), f.zone)) for f in missing}
+    return rows.withColumns(levels) if levels else rows
 
 
 def level_sums(rows: DataFrame, values: Mapping[Factor, Sequence[str]]) -> dict[Factor, DataFrame]:

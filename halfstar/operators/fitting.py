@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
-from halfstar.operators.factors import Factor, level_sums, with_levels
+from halfstar.operators.factors import Factor, HotLevels, level_sums, with_levels
 from halfstar.operators.joins import lookup_all
-from halfstar.operators.partitioning import bring_together, has_many_splits, hot_key_tests
+from halfstar.operators.partitioning import HotKeys, has_many_splits
 from halfstar.sources.scratch import materialize
 
 
@@ -29,6 +29,7 @@ class GridFit:
     mu: float | None
     penalties: Sequence[float]
     sums: Mapping[Factor, DataFrame]
+    hot: HotLevels = field(default_factory=HotLevels)
 
     def at(self, lam: float) -> EffectModel:
         """The model of one of the penalties."""
@@ -42,7 +43,8 @@ class GridFit:
         """Repeat each row per penalty ``lam``, with the stages' sums, counts and effects under it.
 
         They are ``sum_<factor>``, ``n_<factor>`` and ``b_<factor>``, all null for an unseen level.
-        Rows are repeated only after the joins, so an aggregation of them shuffles no copies.
+        Rows are repeated only after the joins, so an aggregation of them shuffles no copies. They
+        are taken to be drawn from the same ratings as the fitted ones, and so to share hot levels.
         """
         lookups, columns = [], {}
         for factor, table in self.sums.items():
@@ -50,7 +52,8 @@ class GridFit:
             packed, own = f"array({', '.join(sums)})", f"sums_{name}[_penalty]"
             if len(sums) == 1:
                 packed, own = sums[0], f"sums_{name}"
-            lookups.append(factor.lookup(table, f"n AS n_{name}", f"{packed} AS sums_{name}"))
+            looked_up = f"n AS n_{name}", f"{packed} AS sums_{name}"
+            lookups.append(self.hot.lookup(factor, table, *looked_up))
             columns[f"sum_{name}"] = F.expr(own)
             columns[f"b_{name}"] = F.expr(f"{own} / (n_{name} + lam)")
         grid = f"posexplode({doubles(self.penalties)}) AS (_penalty, lam)"
@@ -74,7 +77,7 @@ class GridFit:
                     f"{total} / (n + {double(lam)}) AS {effect}"
                     for total, lam, effect in zip(sums, self.penalties, effects)
                 ]
-            lookups.append(factor.lookup(self.sums[factor], *columns))
+            lookups.append(self.hot.lookup(factor, self.sums[factor], *columns))
             remainders = [f"{left} - {effect}" for left, effect in zip(remainders, effects)]
         return lookup_all(rows, lookups), remainders
 
@@ -127,6 +130,13 @@ def fit_grid(
     return _add_stages(fit, rows, remaining) if remaining else fit
 
 
+def extend_fit(model: EffectModel, rows: DataFrame, factors: Sequence[Factor]) -> EffectModel:
+    """Fit further stages on the rows that ``model`` was fitted on, leaving its own as they are."""
+    sums = {f: t.selectExpr(f.column, "n", "resid_sum AS sum_0") for f, t in model.tables.items()}
+    fit = GridFit(model.mu, [model.lam], sums)
+    return _add_stages(fit, with_levels(rows, factors), factors).at(model.lam)
+
+
 def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> GridFit:
     """Append several stages while joining the existing ones to the rows only once.
 
@@ -137,8 +147,8 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
     joined, residuals = fit.subtract(rows, f"rating - {double(fit.mu)}", list(fit.sums))
     if factors[0].grows and len(residuals) > 1 and has_many_splits(rows):
         # Summing before the shuffle would save no rows, but widen each by a sum per penalty.
-        (is_hot,) = hot_key_tests(rows, [[factors[0].column]])
-        joined = bring_together(joined, factors[0].column, is_hot)
+        (hot,) = HotKeys.in_rows(rows, [[factors[0].column]])
+        joined = hot.bring_together(joined)
     shared = level_sums(joined, {factor: residuals for factor in factors})
     fit = fit.with_stage(factors[0], shared[factors[0]])
     for position, factor in enumerate(factors[1:], start=1):

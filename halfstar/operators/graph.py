@@ -7,25 +7,26 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import Lookup, lookup, lookup_all, union_all
+from halfstar.operators.joins import Lookup, keep_matching, lookup, lookup_all, union_all
 from halfstar.operators.profiles import with_mean
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize, materialize_parts, release
 
 CORE_DEGREE = 10
 
+# The pairs are rewritten once the remaining users and items hold less than this share of them.
+REWRITE_BELOW = 0.75
+
 
 def core_pairs(rows: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
     """The largest set of distinct pairs in which every user and item has ``degree`` or more.
 
     Returns ``(user_id, item_id, user_n, item_n)``. Weak users and items are peeled off until none
-    is left. A step rewrites only the degrees and shuffles only the links of those just removed.
+    is left. A step subtracts the links of those just removed from the degrees. Whenever a good
+    share has gone, the surviving pairs are stored anew, so later steps read little but the core.
     """
     pairs = materialize(rows.select("user_id", "item_id").distinct())
-    links = pairs.selectExpr(
-        "stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, other)"
-    )
-    changes, stale = links.selectExpr("is_user", "id", "1L AS n", "true AS present"), []
+    changes, n_links, stale = _links(pairs), 2 * pairs.count(), []
     while True:
         degrees = (
             changes.groupBy("is_user", "id")
@@ -35,14 +36,29 @@ def core_pairs(rows: DataFrame, degree: int = CORE_DEGREE) -> DataFrame:
         )
         strong, weak = materialize_parts(degrees, "weak", [0, 1])
         release(*stale)
+        stale = [strong, weak]
         if not weak.inputFiles():
-            break
-        cut = lookup(links, weak.drop("n"), "is_user", "id").where("present")
-        losses = cut.selectExpr("NOT is_user AS is_user", "other AS id", "-1L AS n")
-        changes, stale = union_all([strong, losses]), [strong, weak]
-
-    users = strong.where("is_user").selectExpr("id AS user_id", "n AS user_n")
-    items = strong.where("NOT is_user").selectExpr("id AS item_id", "n AS item_n")
+            return _between(pairs, strong)
+        if (strong.agg(F.sum("n")).first()[0] or 0) < REWRITE_BELOW * n_links:
+            stale.append(pairs)
+            pairs = materialize(_between(pairs, strong).select(*pairs.columns))
+            changes, n_links = _links(pairs), 2 * pairs.count()
+        else:
+            cut = keep_matching(_links(pairs), weak.select("is_user", "id"))
+            losses = cut.selectExpr("NOT is_user AS is_user", "other AS id", "-1L AS n")
+            changes = union_all([strong, losses])
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from its user and from its item, counting once towards their degree."""
+    sides = "stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, other)"
+    return pairs.selectExpr(sides, "1L AS n", "true AS present")
+
+
+def _between(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The pairs with both ends among ``vertices``, and the degrees of those ends."""
+    users = vertices.where("is_user").selectExpr("id AS user_id", "n AS user_n")
+    items = vertices.where("NOT is_user").selectExpr("id AS item_id", "n AS item_n")
     return lookup_all(pairs, [Lookup(users, ["user_id"]), Lookup(items, ["item_id"])]).dropna()
 
 

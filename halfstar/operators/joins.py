@@ -9,17 +9,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.partitioning import fits_broadcast, hot_key_tests, salt, sized
-from halfstar.session import shuffle_partitions
+from halfstar.operators.partitioning import HotKeys, fits_broadcast, sized
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of the columns ``on``."""
+    """A table with at most one row per value of the columns ``on``.
+
+    ``hot`` holds the hot keys of the rows that it will be joined to, if they are known.
+    """
 
     table: DataFrame
     on: Sequence[str]
     null_matches_null: bool = False
+    hot: HotKeys | None = None
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """A plain left join, for ``rows`` that are known to have no hot key."""
@@ -41,28 +44,29 @@ def lookup_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
 
     A table is broadcast only if its size allows. Larger tables are joined by shuffle, with the
     hot keys of ``rows`` salted, and go first so that the shuffled rows are still narrow. Finding
-    the hot keys takes one more pass over the key columns, so ``rows`` should be cheap to scan.
+    unknown hot keys takes one more pass over the key columns, so ``rows`` should be cheap to scan.
     """
     lookups = list(lookups)
     small, large = [], []
     for one in lookups:
         (small if fits_broadcast(one.table) else large).append(one)
-    hot_tests = hot_key_tests(rows, [one.on for one in large]) if large else []
+    unknown = [one.on for one in large if one.hot is None]
+    found = iter(HotKeys.in_rows(rows, unknown) if unknown else [])
 
     joined = rows
-    for one, is_hot in zip(large, hot_tests):
-        joined = one.join_to(joined) if is_hot is None else _salted_join(joined, one, is_hot)
+    for one in large:
+        hot = one.hot or next(found)
+        joined = _salted_join(joined, one, hot) if hot.digests else one.join_to(joined)
     for one in small:
         joined = replace(one, table=F.broadcast(one.table)).join_to(joined)
     added = [name for one in lookups for name in one.table.columns if name not in one.on]
     return joined.select(*rows.columns, *added)
 
 
-def _salted_join(rows: DataFrame, one: Lookup, is_hot: Column) -> DataFrame:
-    last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
-    replicated = one.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+def _salted_join(rows: DataFrame, one: Lookup, hot: HotKeys) -> DataFrame:
+    replicated = one.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
     salted = replace(one, table=replicated, on=[*one.on, "_salt"])
-    return salted.join_to(rows.withColumn("_salt", salt(rows, is_hot))).drop("_salt")
+    return salted.join_to(rows.withColumn("_salt", hot.salt(rows))).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from halfstar.operators.sketches import frequent_values
+from halfstar.operators.sketches import MAX_FREQUENT_VALUES, frequent_values
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 # Above Spark's default, which allows for wild estimates. Lookup tables are stored and measured.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key is hot if it would fill half of an average shuffle partition, but no more than this many
-# keys are singled out. Adaptive execution splits what skew remains below that.
-MAX_HOT_KEYS = 1_000
+# A key is hot if it would fill half of an average shuffle partition. It is cut into pieces of at
+# most an eighth of one.
+HOT_KEYS_PER_PARTITION = 2
+PIECES_PER_PARTITION = 8
 
 # Spark doesn't cut files finer than the first size, though costly work pays from the second.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -79,40 +82,68 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.write.partitionBy(*columns)
 
 
-def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
-    """For each list of key columns, a test for the values that hold a large share of ``rows``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of the columns ``key`` that are too frequent for one task. Null is a value.
 
-    The answer is None where no value does. All lists are judged in one pass, by frequent-item
-    sketches of fixed size. Null counts as a value.
+    ``digests`` lists their hashes under the number of pieces into which each is cut.
     """
-    most = min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    digests = [f"xxhash64({', '.join(f'`{name}`' for name in key)})" for key in keys]
-    named = {f"key_{i}": digest for i, digest in enumerate(digests)}
-    summary = frequent_values(rows, named, most).collect()
-    if not summary:
-        return [None] * len(keys)
-    total, *frequent = summary[0]
-    tests = []
-    for digest, entries in zip(digests, frequent):
-        hot = [f"{value}L" for value, count in entries if count > math.ceil(total / most)]
-        tests.append(F.expr(f"{digest} IN ({', '.join(hot)})") if hot else None)
-    return tests
-
-
-def salt(rows: DataFrame, is_hot: Column) -> Column:
-    """A number that scatters hot rows over all shuffle partitions, and 0 for other rows.
-
-    It comes from the row's ids and its input partition, which separates even exact copies. Unlike
-    a random number, it is the same when a lost task runs again.
-    """
-    ids = [name for name in rows.columns if name.endswith("_id")]
-    mixed = F.hash(F.lit(0), *ids).cast("long") + F.spark_partition_id()
-    return F.when(is_hot, F.pmod(mixed, shuffle_partitions(rows.sparkSession))).otherwise(0)
-
 
-def bring_together(rows: DataFrame, key: str, is_hot: Column | None) -> DataFrame:
-    """Put the rows of each key into one partition, but scatter those of hot keys."""
-    return rows.repartition(key) if is_hot is None else rows.repartition(key, salt(rows, is_hot))
+    key: Sequence[str]
+    digests: Mapping[int, Sequence[int]]
+
+    @classmethod
+    def in_rows(cls, rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+        """Judge several keys in one pass over ``rows``, by frequent-item sketches of fixed size."""
+        partitions = shuffle_partitions(rows.sparkSession)
+        most = min(HOT_KEYS_PER_PARTITION * partitions, MAX_FREQUENT_VALUES)
+        named = {f"key_{i}": _digest(key) for i, key in enumerate(keys)}
+        summary = frequent_values(rows, named, most).collect()
+        total, *frequent = summary[0] if summary else (0, *[[]] * len(keys))
+        return [cls._of(key, counts, total, partitions) for key, counts in zip(keys, frequent)]
+
+    @classmethod
+    def in_counts(cls, counts: DataFrame, key: Sequence[str]) -> HotKeys:
+        """Read them off a table that has each value's number of rows in ``n``."""
+        partitions = shuffle_partitions(counts.sparkSession)
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        large = counts.where(F.col("n") > total // (HOT_KEYS_PER_PARTITION * partitions))
+        return cls._of(key, large.selectExpr(_digest(key), "n").collect(), total, partitions)
+
+    @classmethod
+    def _of(cls, key: Sequence[str], counts: Iterable, total: int, partitions: int) -> HotKeys:
+        digests = defaultdict(list)
+        for digest, count in counts:
+            if count > math.ceil(total / (HOT_KEYS_PER_PARTITION * partitions)):
+                needed = PIECES_PER_PARTITION * partitions * count / total
+                digests[2 ** math.ceil(math.log2(needed))].append(digest)
+        return cls(key, dict(digests))
+
+    def pieces(self) -> Column:
+        """Into how many pieces the row's key is cut; 1 unless it is hot."""
+        pieces = F.lit(1)
+        for number, digests in self.digests.items():
+            listed = ", ".join(f"{digest}L" for digest in digests)
+            pieces = F.when(F.expr(f"{_digest(self.key)} IN ({listed})"), number).otherwise(pieces)
+        return pieces
+
+    def salt(self, rows: DataFrame) -> Column:
+        """The number of the row's piece.
+
+        It comes from the row's ids and its input partition, which separates even exact copies.
+        Unlike a random number, it is the same when a lost task runs again.
+        """
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        mixed = F.hash(F.lit(0), *ids).cast("long") + F.spark_partition_id()
+        return F.pmod(mixed, self.pieces())
+
+    def bring_together(self, rows: DataFrame) -> DataFrame:
+        """Put the rows of each key into one partition, but scatter those of hot keys."""
+        return rows.repartition(*self.key, *([self.salt(rows)] if self.digests else []))
+
+
+def _digest(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in key)})"
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 from numpy.polynomial import Chebyshev
@@ -14,9 +13,9 @@ from halfstar.functions.literals import double
 from halfstar.functions.penalties import STAGED_GRID
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_grid
-from halfstar.operators.joins import union_all
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import HotKeys, has_many_splits
 from halfstar.operators.tuning import rmse_per_penalty
-from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
 # Each node makes the interpolated error curve over 0 to 20 about four times more exact.
@@ -59,17 +58,59 @@ def fold_of_rating(folds: int) -> Column:
 def cross_validated_curve(
     rows: DataFrame, penalties: Sequence[float] = STAGED_GRID, folds: int = 5
 ) -> DataFrame:
-    """``(lam, mean_rmse, sd_rmse)`` over folds that are each predicted from all the others."""
+    """``(lam, mean_rmse, sd_rmse)`` over folds that are each predicted from all the others.
+
+    One pass gives the item stage of every fold, and a second one all user stages and all errors.
+    """
     rows = materialize(rows.withColumn("fold", fold_of_rating(folds)))
-    fits = [
-        partial(baseline_curve, rows.where(f"fold != {k}"), rows.where(f"fold = {k}"), penalties)
-        for k in range(folds)
-    ]
-    return (
-        union_all(concurrently(rows.sparkSession, *fits))
-        .groupBy("lam")
-        .agg(F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
+    errors = _fold_errors(_in_every_trial(rows, folds), penalties)
+    points = ", ".join(
+        f"struct({double(lam)} AS lam, avg({name}) AS mean_rmse, stddev_samp({name}) AS sd_rmse)"
+        for lam, name in zip(penalties, errors.columns[1:])
+    )
+    return errors.selectExpr(f"array({points}) AS curve").select(F.inline("curve"))
+
+
+def _in_every_trial(rows: DataFrame, folds: int) -> DataFrame:
+    """Each rating once per held-out fold, with its item's ``n`` and ``resid_sum`` outside it."""
+    items = materialize(
+        rows.groupBy("item_id").agg(
+            *(F.expr(f"count_if(fold != {k}) AS n_{k}") for k in range(folds)),
+            *(F.expr(f"sum(if(fold != {k}, rating, 0D)) AS sum_{k}") for k in range(folds)),
+        )
     )
+    means = items.selectExpr(*(f"try_divide(sum(sum_{k}), sum(n_{k}))" for k in range(folds)))
+    trials = ", ".join(
+        f"{k}, fold != {k}, rating - {mu}, n_{k}, sum_{k} - n_{k} * {mu}"
+        for k, mu in enumerate(map(double, means.first()))
+    )
+    joined = lookup(rows.drop("ts"), items, "item_id")
+    if has_many_splits(rows):
+        # Summing before the shuffle would save no rows, but widen each by its sums per penalty.
+        joined = HotKeys.in_rows(rows, [["user_id"]])[0].bring_together(joined)
+    stacked = f"stack({folds}, {trials}) AS (trial, fitted, centred, n, resid_sum)"
+    return joined.selectExpr("user_id", stacked)
+
+
+def _fold_errors(trials: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Per ``trial``, a column with the error under each penalty; null for an empty fold.
+
+    The squares of ``rest - b`` expand to sums over ``rest``, so the user effect ``b`` doesn't have
+    to be joined back to the rows.
+    """
+    sums, errors = ["count_if(fitted) AS n_fit", "count_if(NOT fitted) AS m"], []
+    for i, lam in enumerate(map(double, penalties)):
+        rest = f"(centred - if(n > 0, resid_sum / (n + {lam}), 0D))"
+        sums += [
+            f"sum(if(fitted, {rest}, 0D)) AS fit_{i}",
+            f"sum(if(fitted, 0D, {rest})) AS held_{i}",
+            f"sum(if(fitted, 0D, {rest} * {rest})) AS squares_{i}",
+        ]
+        b = f"if(n_fit > 0, fit_{i} / (n_fit + {lam}), 0D)"
+        squares = f"abs(sum(squares_{i} - {b} * (2 * held_{i} - m * {b})))"
+        errors.append(f"sqrt(try_divide({squares}, sum(m))) AS rmse_{i}")
+    users = trials.groupBy("user_id", "trial").agg(*map(F.expr, sums))
+    return users.groupBy("trial").agg(*map(F.expr, errors))
 
 
 def best_real_penalty(train: DataFrame, test: DataFrame, highest: float = 20.0) -> float | None:

@@ -7,6 +7,8 @@ The few who don't are served, just as exactly, from the fully ranked list.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,8 @@ def top_unrated(
     ``rated`` has ``(user_id, item_id)`` rows and may repeat them. The result has the columns of
     ``readers``, whose keys must be unique, and ``rank``, ``item_id`` and ``score``.
     """
-    if not 1 <= k <= PAGE:
-        raise ValueError(f"k must be from 1 to {PAGE}, not {k}")
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     lists = lists.select("list", "item_id", "score", (-for_ranking(F.col("score"))).alias("_order"))
     rated = rated.select("user_id", "item_id")
     first_pages = materialize(
@@ -82,10 +84,12 @@ def _free_bits(masked: DataFrame, k: int) -> DataFrame:
 
 
 def _from_whole_lists(readers: DataFrame, lists: DataFrame, rated: DataFrame, k: int) -> DataFrame:
-    """An unrated page has room for all picks, so only rated pages and their successors matter."""
+    """Only the rated pages matter, and after each of them and the start, enough pages for ``k``."""
     places = materialize(totals_before(lists, ["list"], ["_order", "item_id"], {"place": F.lit(1)}))
     masks = _masks(keep_matching(rated, sized(readers.select("user_id").distinct())), places)
-    following = masks.selectExpr(*READER, "page + 1 AS page", "0L AS mask")
+    starts = masks.drop("mask").unionByName(readers.selectExpr(*READER, "-1L AS page"))
+    ahead = f"explode(sequence(page + 1, page + {math.ceil(k / PAGE)})) AS page"
+    following = starts.selectExpr(*READER, ahead, "0L AS mask")
     both = masks.unionByName(following)
     pages = both.groupBy(*READER, "page").agg(F.bit_or("mask").alias("mask"))
     free = _free_bits(pages, k).selectExpr(*READER, f"page * {PAGE} + bit AS place")

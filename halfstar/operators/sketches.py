@@ -24,6 +24,9 @@ QUANTILE_SKETCH_SIZE = 4_000
 # Counters per wanted value. A count is then too high by less than a seventh of 1/k of the rows.
 COUNTERS_PER_VALUE = 20
 
+# Spark gives a sketch a million counters at most.
+MAX_FREQUENT_VALUES = 1_000_000 // COUNTERS_PER_VALUE
+
 
 def frequent_values(rows: DataFrame, expressions: Mapping[str, str], k: int) -> DataFrame:
     """One row: ``n``, and per named SQL expression an array of up to ``k`` ``(item, count)``.

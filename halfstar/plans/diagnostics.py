@@ -57,7 +57,8 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual validation ratings across the item and user model's range."""
     split = read_holdout(spark, data_dir)
-    return evaluation.calibration(fit_effects(split.fit, BASELINE_STAGES).predict(split.held))
+    model = fit_effects(split.fit, BASELINE_STAGES)
+    return evaluation.calibration(model.predict(split.held, "zero"))
 
 
 def stage_gain_test(spark: SparkSession, data_dir: str) -> DataFrame:

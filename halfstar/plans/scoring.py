@@ -74,7 +74,7 @@ def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return summary_table(spark, [], PREDICTIONS_SCHEMA)
     effects = [f"b_{factor.name}" for factor in model.tables]
-    return model.predict(splits.validation).select(*RATING_COLUMNS, *effects, "pred")
+    return model.predict(splits.validation, "zero").select(*RATING_COLUMNS, *effects, "pred")
 
 
 def batch_score_requests(
@@ -84,8 +84,8 @@ def batch_score_requests(
     output = output_folder(spark, output_dir)
     fitted = fit_effects(ratings_with_genres(spark, data_dir), FINAL_STAGES)
     model = ModelStore(output / "model").save(fitted)
-    requests = read_table(spark, data_dir, "score_requests")
-    scored = model.predict(enrich(requests, read_table(spark, data_dir, "movies"), "genres"))
+    requests, movies = (read_table(spark, data_dir, name) for name in ("score_requests", "movies"))
+    scored = model.predict(enrich(requests, movies, "genres"), "zero")
     return SnapshotTable(output / "predictions").replace(
         scored.select("request_id", "pred", "n_unseen")
     )

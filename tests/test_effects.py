@@ -117,8 +117,9 @@ def test_an_unseen_level_adds_nothing_or_makes_the_prediction_null(spark, five_s
     row = (4, 30, 2.0, 1105261200, None)
     model, rows = five_stages.at(1.0), frame(spark, [row], SCHEMA)
     expected = brute_force.Model(TRAIN, [factor.name for factor in ALL_STAGES], 1.0).predict(row)
-    assert_rows(model.predict(rows).select("b_date", "n_unseen", "pred"), [(None, 1, expected)])
-    assert model.predict(rows, on_unseen="null").first().pred is None
+    lenient = model.predict(rows, on_unseen="zero")
+    assert_rows(lenient.select("b_date", "n_unseen", "pred"), [(None, 1, expected)])
+    assert model.predict(rows).first().pred is None
 
 
 def test_a_negative_penalty_is_refused(train):

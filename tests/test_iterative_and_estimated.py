@@ -11,6 +11,7 @@ from halfstar.learning.regression import exact_weights
 from halfstar.operators.evaluation import rmse_interval
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.iterative import backfit, fit_jointly
+from halfstar.operators.sketches import distinct_sketches, estimated_quantiles
 from halfstar.plans import diagnostics, estimates, learning, structure, tuning
 from tests import brute_force, odd_tables
 from tests.brute_force import LEVELS, Model
@@ -161,6 +162,15 @@ def test_residual_quantiles_are_within_half_a_percent_of_their_rank(spark, odd_d
         assert ordered[first - 1] - 1e-9 <= residual <= ordered[last - 1] + 1e-9
 
 
+def test_sketches_keep_their_bounds_on_far_more_values_than_they_hold(spark):
+    n, shares = 600_000, [0.05, 0.5, 0.95]
+    rows = spark.range(n, numPartitions=6).selectExpr("id", f"double(id * 7919 % {n}) AS value")
+    sketch = distinct_sketches(rows, [], ["id"]).selectExpr("hll_sketch_estimate(id)").first()[0]
+    assert sketch != n and sketch == pytest.approx(n, rel=0.03)
+    quantiles = estimated_quantiles(rows, [], "value", shares).first().value
+    assert quantiles == pytest.approx([share * n for share in shares], abs=0.005 * n)
+
+
 def test_heavy_items_stand_out_among_more_items_than_the_sketch_has_counters(spark, tmp_path):
     item = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2 ELSE id END"
     item = f"if(id % 600 IN (5, 7), -3, {item})"

@@ -5,10 +5,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from halfstar.learning import regression
+from halfstar.learning.kmeans import sparse_kmeans
+from halfstar.learning.latent import fit_latent
+from halfstar.learning.neighbours import nearest_by_taste
 from halfstar.plans import effects_sql, learning, recommending_sql, splitting_sql
 from tests import brute_force, odd_tables
-from tests.support import run_sql, write_tables
+from tests.support import assert_rows, frame, run_sql, write_tables
 
 PREDICTORS = [
     learning.latent_factor_predictions,
@@ -137,3 +142,47 @@ def test_every_rated_movie_has_ten_other_movies_as_neighbours(result, odd_dir):
     found = result(learning.latent_item_neighbours, odd_dir)
     assert Counter(found.item_id) == {row[1]: 10 for row in odd_tables.usable_ratings()}
     assert (found.item_id != found.neighbour_id).all()
+
+
+def test_tastes_find_planted_camps_alike_under_any_partitioning(spark):
+    rng = np.random.default_rng(1)
+    pairs = [(user, int(item)) for user in range(400) for item in [0, *rng.choice(40, 12)]]
+    rows = [(u, i, 4.5 if u % 2 == i % 2 else 1.5, 0) for u, i in pairs]
+    rows += [(user, 0, 3.0, 0) for user in range(400, 3_000)]
+
+    def neighbours(partitions, threshold):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        model = fit_latent(frame(session, rows).repartition(partitions), rank=3, iterations=3)
+        return nearest_by_taste(model.items, k=5)
+
+    found = neighbours(1, "10mb").collect()
+    assert len(found) == 200 and all(row.item_id % 2 == row.neighbour_id % 2 for row in found)
+    assert_rows(neighbours(7, "-1"), found)
+
+
+def test_a_regression_is_fitted_on_however_few_examples(spark):
+    rows = [(1.0, 1.0, 0.0), (3.0, 1.0, 1.0)]
+    examples = frame(spark, rows, "label DOUBLE, weight DOUBLE, x DOUBLE")
+    pred = regression.linear_formula(examples, ["x"], fallback=F.lit(-1.0))
+    low, high = sorted(row[0] for row in examples.select(pred).collect())
+    assert 1 < low < 2 < high < 3
+
+
+def test_every_rating_is_an_example_that_other_ratings_describe(spark):
+    history = frame(spark, odd_tables.usable_ratings())
+
+    def unknown_pairs(known, rows):
+        return rows.join(known, ["user_id", "item_id"], "left_anti")
+
+    examples, _ = regression._examples_and_targets(history, history, unknown_pairs, 3)
+    assert_rows(examples, odd_tables.usable_ratings())
+
+
+def test_clusters_may_have_any_number_of_dimensions(spark):
+    rows = [(point, f"own {point} {i}", 0.01) for point in range(60) for i in range(200)]
+    rows += [(point, tag, 9.0 * (point % 2)) for point in range(60) for tag in ("shared", None)]
+    clusters = sparse_kmeans(frame(spark, rows, "point LONG, dimension STRING, value DOUBLE"), 2)
+    camps = {(point % 2, cluster) for point, cluster in clusters.collect()}
+    assert camps in ({(0, 0), (1, 1)}, {(0, 1), (1, 0)})

@@ -1,17 +1,23 @@
+import math
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.learning import neighbourhood
 from halfstar.learning.neighbours import nearest_by_taste
+from halfstar.learning.segments import personal_top
 from halfstar.operators import similarity
 from halfstar.operators.recommending import top_unrated
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame
 
 
-def test_users_who_rated_most_of_a_list_are_served_from_further_down(spark):
+@pytest.mark.parametrize("k", [10, 130])
+def test_users_who_rated_most_of_a_list_are_served_from_further_down(spark, k):
     rated = {
         1: [],
         2: [0, 0, 2, 63],
@@ -31,12 +37,13 @@ def test_users_who_rated_most_of_a_list_are_served_from_further_down(spark):
         frame(spark, [(u, name) for u in rated for name in orders], "user_id BIGINT, list STRING"),
         frame(spark, entries, "list STRING, item_id BIGINT, score DOUBLE"),
         frame(spark, [(user, item, 3.0, 0) for user, items in rated.items() for item in items]),
+        k,
     )
     expected = [
         (user, name, rank, item)
         for user in rated
         for name, items in orders.items()
-        for rank, item in enumerate([i for i in items if i not in rated[user]][:10], start=1)
+        for rank, item in enumerate([i for i in items if i not in rated[user]][:k], start=1)
     ]
     assert_rows(picks.drop("score"), expected)
 
@@ -58,7 +65,7 @@ def test_a_tile_finds_exactly_the_positively_correlated_pairs(seed, min_common,
         if rng.random() < share
     ]
     tile = tile_of(rows, lambda item: diagonal or item < 4, lambda item: diagonal or item >= 4)
-    found = similarity.correlate_tile(tile, min_common).query("r > 1e-9")
+    found = similarity.compare_tile(tile, min_common, similarity._pearson).query("r > 1e-9")
     expected = {
         (a, b): pytest.approx((n, r))
         for (a, b), (n, r) in brute_force.correlations(rows, min_common).items()
@@ -67,6 +74,46 @@ def test_a_tile_finds_exactly_the_positively_correlated_pairs(seed, min_common,
     assert {(a, b): (n, r) for a, b, n, r in found.itertuples(index=False)} == expected
 
 
+def test_the_largest_tile_stays_level_as_the_ratings_grow_sixteenfold(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_SIZE", 1_000)
+    for n in (30_000, 480_000):
+        columns = "id DIV 3 AS user_id", f"pmod(hash(id), {n // 5}) AS item_id", "3D AS rating"
+        rows = spark.range(n).selectExpr(*columns)
+        tiles = similarity.deal_to_tiles(rows, similarity.block_count(rows)).groupBy("tile").count()
+        assert 700 < tiles.groupBy().max("count").first()[0] < 1_400
+
+
+def test_every_genre_of_a_user_can_supply_a_recommendation(spark):
+    genres = {1: "A", 2: "A", 3: "A", 4: "B", 5: "B", 6: "C", 7: "C", 8: "D"}
+    rows = [(0, item, 5.0, 0) for item in range(1, 7)] + [(1, 7, 5.0, 0)] + [(2, 8, 5.0, 0)] * 2
+    rows += [(user, 1, 5.0, 0) for user in range(3, 40)]
+    movies = frame(spark, [(item, None, tag) for item, tag in genres.items()], "movies")
+    picks = personal_top(frame(spark, rows), movies).where("user_id = 0")
+    assert_rows(picks.select("rank", "item_id"), [(1, 7), (2, 8)])
+
+
+def test_neighbour_predictions_equal_trying_every_rated_movie(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhood, "LIST_LENGTH", 4)
+    dev, validation, _, _ = brute_force.study_splits(odd_tables.usable_ratings())
+    model, left = brute_force.Model(dev, ["item", "user"]), defaultdict(lambda: defaultdict(list))
+    for row in dev:
+        left[row[1]][row[0]].append(row[2] - model.predict(row))
+
+    def likeness(a, b):
+        users = sorted(left[a].keys() & left[b].keys())
+        x, y = (np.array([np.mean(left[item][user]) for user in users]) for item in (a, b))
+        return x @ y / (math.sqrt((x @ x) * (y @ y)) + 5) if a != b and len(users) >= 5 else 0
+
+    expected = []
+    for row in validation:
+        rated = [(likeness(row[1], i), np.mean(left[i][row[0]])) for i in left if row[0] in left[i]]
+        votes = [(weight, residual) for weight, residual in rated if weight > 1e-9]
+        shift = sum(w * residual for w, residual in votes) / (1 + sum(w for w, _ in votes))
+        expected.append((*row, model.predict(row), len(votes), model.predict(row) + shift))
+    found = neighbourhood.predict_from_neighbours(frame(spark, dev), frame(spark, validation))
+    assert_rows(found, expected)
+
+
 def test_users_who_rate_everything_are_searched_and_not_paired():
     everything = np.arange(100_000)
     items = np.concatenate([everything] * 4 + [[7, 9]])

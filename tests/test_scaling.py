@@ -8,10 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators import partitioning
+from halfstar.operators.factors import ALL_STAGES
+from halfstar.operators.iterative import backfit
 from halfstar.operators.joins import Lookup, keep_known, lookup, lookup_all
+from halfstar.operators.partitioning import HotKeys
 from halfstar.operators.ranking import top_per_group, totals_before
+from halfstar.operators.tuning import STUDY_MODELS, sweep
 from halfstar.plans import effects, profiling
 from halfstar.sources.scratch import materialize
+from tests import odd_tables
 from tests.support import assert_rows, frame, plan_of
 
 ROWS = 48_000
@@ -41,6 +46,28 @@ def test_a_third_of_the_rows_being_copies_does_not_unbalance_a_join(unaided, hot
     assert joined.selectExpr("count(*)", "count_if(value = -key)").first() == (ROWS, matched)
 
 
+def test_hot_keys_follow_the_number_of_partitions_and_are_cut_by_their_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    sizes = "CASE id WHEN 0 THEN 500000 WHEN 1 THEN 100 ELSE 10 END AS n"
+    counts = session.range(100_000).selectExpr("id", sizes)
+    pieces = counts.where("id < 3").select("id", HotKeys.in_counts(counts, ["id"]).pieces())
+    assert_rows(pieces, [(0, 65_536), (1, 16), (2, 1)])
+
+
+def test_fits_take_their_hot_keys_from_their_own_counts(spark_without_broadcasts, monkeypatch):
+    rows = frame(spark_without_broadcasts, odd_tables.usable_ratings())
+    rows, searched, in_counts = rows.withColumn("genres", F.lit("A")), [], HotKeys.in_counts
+    monkeypatch.delattr(HotKeys, "in_rows")
+    monkeypatch.setattr(
+        HotKeys, "in_counts", lambda *args: searched.extend(args[1]) or in_counts(*args)
+    )
+    sweep(rows, rows, STUDY_MODELS[-1:])
+    assert searched == [factor.column for factor in ALL_STAGES]
+    backfit(rows, ALL_STAGES[:2], rounds=2)
+    assert searched[len(ALL_STAGES) :] == ["item_id", "user_id"]
+
+
 def test_a_hot_null_level_still_finds_its_row(unaided):
     rows = frame(unaided, [[None]] * 30 + [["a"], ["b"]], "key STRING")
     table = frame(unaided, [(None, 1), ("a", 2)], "key STRING, value INT")
