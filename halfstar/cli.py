@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import fields
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.functions.penalties import penalty_grid
 from halfstar.jobs import all_jobs, stores_tables, summary
+from halfstar.operators.tuning import STUDY_MODELS
 from halfstar.plans.report import run_report
-from halfstar.plans.study import Seeds, run_study
+from halfstar.plans.study import Settings, run_study
 from halfstar.session import build_session
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import EXPORT_OPTIONS, write_table
@@ -32,8 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--ratings", required=True, metavar="DIR")
         command.add_argument("--movies", required=True, metavar="DIR")
         command.add_argument("--output", required=True, metavar="DIR")
-        command.add_argument("--holdout-seed", type=int, default=Seeds.holdout)
-        command.add_argument("--tuning-seed", type=int, default=Seeds.tuning)
+        _add_settings(command)
 
     command = commands.add_parser("run", parents=[shared], help="run one job on Parquet tables")
     command.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -42,12 +45,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    def grid(text: str) -> tuple[float, ...]:
+        return penalty_grid(*map(float, text.split(":")))
+
+    for split in ("holdout", "tuning"):
+        command.add_argument(f"--{split}-seed", type=int)
+        command.add_argument(f"--{split}-share", type=Fraction, help="such as 0.2 or 1/3")
+    command.add_argument("--single-grid", type=grid, metavar="FROM:TO:STEP")
+    command.add_argument("--staged-grid", type=grid, metavar="FROM:TO:STEP")
+    command.add_argument("--zone", help="time zone of the hour effect")
+    command.add_argument("--final-model", choices=[model.name for model in STUDY_MODELS])
+    command.set_defaults(**vars(Settings()))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in all_jobs().items():
-            print(f"{name:28}{summary(job)}")
+            print(f"{name:30}{summary(job)}")
         return
     if args.command == "run" and args.output and not stores_tables(all_jobs()[args.job]):
         parser.error(f"{args.job} keeps no tables; use --export to save its result")
@@ -66,5 +83,5 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         options = {"output_dir": args.output} if args.output else {}
         return all_jobs()[args.job](spark, args.data, **options)
     run = run_study if args.command == "study" else run_report
-    seeds = Seeds(args.holdout_seed, args.tuning_seed)
-    return run(spark, args.ratings, args.movies, args.output, seeds)
+    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    return run(spark, args.ratings, args.movies, args.output, settings)

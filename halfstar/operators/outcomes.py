@@ -13,11 +13,11 @@ MOMENT = ["user_id", "item_id", "ts"]
 def with_next_rating(
     requests: DataFrame, events: DataFrame, within: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """Add the ``event_id`` and ``rating`` of the pair's earliest event 0 to ``within`` seconds on.
+    """Add ``answer``: the pair's earliest event 0 to ``within`` seconds on, or null.
 
-    Both are null without one. A range join would pair every request of a user and item with every
-    event. Here each second is reduced to one row and looks ahead within a stretch of twice
-    ``within``, so a window holds a bounded number of rows however busy the pair is.
+    It is a struct ``(ts, event_id, rating)``. A range join would pair every request of a user and
+    item with every event. Here each second is reduced to one row and looks ahead within a stretch
+    of twice ``within``, so a window holds a bounded number of rows however busy the pair is.
     """
     rows = [
         requests.selectExpr(*MOMENT, "true AS asked").dropna(),
@@ -44,6 +44,6 @@ def with_next_rating(
     answers = (
         seconds.withColumn("next", F.last(event, ignorenulls=True).over(from_the_end))
         .where(f"asked AND back = 0 AND next.ts - ts <= {within}")
-        .select(*MOMENT, "next.event_id", "next.rating")
+        .select(*MOMENT, F.col("next").alias("answer"))
     )
     return lookup(requests, materialize(answers), *MOMENT)

@@ -78,19 +78,30 @@ def draw_size(n: Column, share: Fraction = HELD_SHARE) -> Column:
     return F.call_function("div", rounded_up, F.lit(share.denominator))
 
 
+def ticket_column(seed: int) -> str:
+    """The name of the column that holds a row's ticket for the draw with this seed."""
+    return f"_ticket_{seed}".replace("-", "minus_")
+
+
+def with_tickets(rows: DataFrame, *seeds: int) -> DataFrame:
+    """Add the tickets for several draws. Once the rows are stored, no draw has to copy them."""
+    digits = {ticket_column(seed): F.substring(_digest(seed), 1, TICKET_DIGITS) for seed in seeds}
+    return rows.withColumns({name: F.conv(d, 16, 10).cast("int") for name, d in digits.items()})
+
+
 def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) -> DataFrame:
     """Add ``stratum`` and ``held``, which is true for exactly ceil(share * n) rows per stratum.
 
     The draw depends only on the rows' values, not on their order or partitioning. ``rows`` is
-    computed and hashed once, and the result is cheap to scan.
+    hashed and stored once, unless it was stored with its tickets, and the result is cheap to scan.
     """
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
-    first_digits = F.conv(F.substring(_digest(seed), 1, TICKET_DIGITS), 16, 10)
-    rows = materialize(rows.withColumn("_ticket", first_digits.cast("int")))
+    if ticket_column(seed) not in rows.columns:
+        rows = materialize(with_tickets(rows, seed))
     strata = quartile_strata(rows)
     rows = rows.withColumn("stratum", strata.number())
-    ticket = F.col("_ticket")
+    ticket = F.col(ticket_column(seed))
 
     guesses = {stratum: _likely_cutoff(n, share) for stratum, n in enumerate(strata.sizes) if n}
     found = order_statistics(
@@ -109,7 +120,7 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
         tied = ticket == strata.choose(shared_cutoffs)
         settled = _settle_ties(rows.where(tied), seed, strata.choose(places))
         drawn = drawn.where(~tied).unionByName(settled)
-    return drawn.drop("_ticket")
+    return drawn.drop(ticket_column(seed))
 
 
 def _digest(seed: int) -> Column:

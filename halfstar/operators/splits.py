@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import any_unseen, mark_unseen, union_all
-from halfstar.operators.sampling import HELD_SHARE, stratified_draw
+from halfstar.operators.sampling import HELD_SHARE, stratified_draw, ticket_column, with_tickets
 from halfstar.sources.scratch import materialize
 
 # The seeds of the study's outer and inner draw.
@@ -24,11 +24,10 @@ TUNING_SEED = 10221
 class Split:
     """A stratified draw whose drawn rows were checked for keys that a fit wouldn't know.
 
-    ``whole`` is a stored copy of the input, and ``fit`` and ``held`` are the two sides. ``unseen``
-    holds the drawn rows that failed the check, with a ``new_<key>`` flag per key.
+    ``fit`` and ``held`` are the two sides. ``unseen`` holds the drawn rows that failed the check,
+    with a ``new_<key>`` flag per key. All three are cheap to scan.
     """
 
-    whole: DataFrame
     fit: DataFrame
     held: DataFrame
     unseen: DataFrame
@@ -47,7 +46,7 @@ class StudySplits:
 def holdout_split(rows: DataFrame, seed: int = HOLDOUT_SEED, share: Fraction = HELD_SHARE) -> Split:
     """Split into dev and validation. Drawn rows with a new user or item go back to dev."""
     split = _checked_draw(rows, PAIR, seed, share)
-    return replace(split, fit=split.fit.unionByName(split.unseen.select(*rows.columns)))
+    return replace(split, fit=split.fit.unionByName(split.unseen.select(*split.fit.columns)))
 
 
 def tuning_split(dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD_SHARE) -> Split:
@@ -62,9 +61,10 @@ def tuning_split(dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD
 def nested_splits(
     rows: DataFrame, holdout_seed: int = HOLDOUT_SEED, tuning_seed: int = TUNING_SEED
 ) -> tuple[Split, Split]:
-    """The holdout split of ``rows`` and the tuning split of its dev side."""
-    outer = holdout_split(rows, holdout_seed)
-    return outer, tuning_split(outer.fit, tuning_seed)
+    """The holdout split of ``rows`` and the tuning split of its dev side, from one stored copy."""
+    outer = holdout_split(materialize(with_tickets(rows, holdout_seed, tuning_seed)), holdout_seed)
+    sides = (side.drop(ticket_column(tuning_seed)) for side in vars(outer).values())
+    return Split(*sides), tuning_split(outer.fit, tuning_seed)
 
 
 def study_splits(
@@ -72,7 +72,7 @@ def study_splits(
 ) -> StudySplits:
     """The four row sets of the study. Columns beyond the four rating columns are carried along."""
     outer, inner = nested_splits(rows, holdout_seed, tuning_seed)
-    return StudySplits(inner.whole, outer.held, inner.fit, inner.held)
+    return StudySplits(outer.fit, outer.held, inner.fit, inner.held)
 
 
 def labelled(**parts: DataFrame) -> DataFrame:
@@ -100,5 +100,5 @@ def _checked_draw(rows: DataFrame, keys: Sequence[str], seed: int, share: Fracti
     undrawn = flagged.where("NOT held").drop("held")
     drawn = materialize(mark_unseen(flagged.where("held").drop("held"), undrawn, keys))
     is_unseen = any_unseen(keys)
-    held = drawn.where(~is_unseen).select(*rows.columns)
-    return Split(flagged.drop("held"), undrawn, held, drawn.where(is_unseen))
+    held = drawn.where(~is_unseen).select(*undrawn.columns)
+    return Split(undrawn, held, drawn.where(is_unseen))

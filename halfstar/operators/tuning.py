@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from halfstar.functions.literals import double, doubles
 from halfstar.functions.metrics import for_ranking, rmse
 from halfstar.functions.penalties import SINGLE_GRID, STAGED_GRID
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.factors import ALL_STAGES, FINAL_STAGES, ITEM, USER, Factor
+from halfstar.operators.factors import ALL_STAGES, FINAL_STAGES, HOUR, ITEM, USER, Factor
 from halfstar.operators.fitting import GridFit, fit_effects, fit_grid, fit_separately
 from halfstar.operators.joins import union_all
 from halfstar.operators.splits import StudySplits
@@ -39,6 +39,10 @@ class ModelSpec:
         """The penalties to try, which is only 0 for an unpenalized model."""
         return self.grid or (0.0,)
 
+    def fit(self, rows: DataFrame, penalties: Sequence[float], mu: float | None = None) -> GridFit:
+        """The model's effects under each of the penalties."""
+        return (fit_grid if self.staged else fit_separately)(rows, self.factors, penalties, mu)
+
 
 UNPENALIZED_MODELS = (
     ModelSpec("item", (ITEM,)),
@@ -63,6 +67,19 @@ STUDY_MODELS = UNPENALIZED_MODELS + PENALIZED_MODELS
 MIN_USEFUL_GAIN = 0.001
 
 
+def study_models(
+    single_grid: Sequence[float], staged_grid: Sequence[float], zone: str
+) -> tuple[ModelSpec, ...]:
+    """The nine models with other grids, and with the hour on the wall clock of ``zone``."""
+
+    def adjusted(model: ModelSpec) -> ModelSpec:
+        factors = tuple(replace(f, zone=zone) if f == HOUR else f for f in model.factors)
+        grid = model.grid and tuple(map(float, staged_grid if model.staged else single_grid))
+        return replace(model, factors=factors, grid=grid)
+
+    return tuple(map(adjusted, STUDY_MODELS))
+
+
 def rmse_per_penalty(fit: GridFit, test: DataFrame, errors: Mapping[str, str]) -> DataFrame:
     """``(model, lam, rmse)`` for named SQL error expressions over ``fit.per_penalty(test)``.
 
@@ -114,9 +131,9 @@ def _fit_groups(
     train: DataFrame, models: Sequence[ModelSpec]
 ) -> list[tuple[list[ModelSpec], GridFit]]:
     def fit(group: Sequence[ModelSpec]) -> GridFit:
-        factors = list(dict.fromkeys(factor for model in group for factor in model.factors))
+        factors = tuple(dict.fromkeys(factor for model in group for factor in model.factors))
         penalties = sorted({lam for model in group for lam in model.penalties})
-        return (fit_grid if group[0].staged else fit_separately)(train, factors, penalties)
+        return replace(group[0], factors=factors).fit(train, penalties)
 
     groups = shared_fits(models)
     return list(zip(groups, concurrently(train.sparkSession, *(partial(fit, g) for g in groups))))

@@ -59,20 +59,22 @@ TAGS = """tags AS (
     WHERE trim(piece, ' ') != '')"""
 
 
-def draw(name: str, source: str, seed: int) -> str:
-    """``source`` with each row's ``stratum`` and whether it is ``held``."""
+def draw(name: str, source: str, seed: int, one_in: int) -> str:
+    """``source`` with each row's ``stratum`` and whether it is among the ``held`` share."""
     steps = " + ".join(f"(rating > q[{i + 1}] AND q[{i + 1}] > q[{i}])::INT" for i in (1, 2, 3))
     return f"""{name} AS (
     SELECT *, row_number() OVER (
             PARTITION BY stratum ORDER BY md5(concat_ws('|', {seed}, user_id, item_id, ts)), rating
-        ) <= ceil(count(*) OVER (PARTITION BY stratum) / 10) AS held
+        ) <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS held
     FROM (
         SELECT * EXCLUDE (q), {steps} AS stratum
         FROM (SELECT *, (SELECT quantile_cont(rating, [0, 0.25, 0.5, 0.75]) FROM {source}) AS q
               FROM {source})))"""
 
 
-HOLDOUT = f"""{draw("outer_draw", "rated", 1)},
+def holdout(one_in: int = 10) -> str:
+    """From the table ``rated``, define ``dev`` and ``validation``."""
+    return f"""{draw("outer_draw", "rated", 1, one_in)},
 outer_split AS (
     SELECT *,
         user_id NOT IN (SELECT user_id FROM outer_draw WHERE NOT held) AS new_user,
@@ -84,8 +86,11 @@ holdout AS (
 dev AS (SELECT * EXCLUDE (stratum, held, split) FROM holdout WHERE split = 'dev'),
 validation AS (FROM holdout WHERE split = 'validation')"""
 
-SPLITS = f"""{HOLDOUT},
-{draw("inner_draw", "dev", 10221)},
+
+def splits(outer_one_in: int = 10, inner_one_in: int = 10) -> str:
+    """Define ``dev`` and ``validation``, and from the first ``train`` and ``test``."""
+    return f"""{holdout(outer_one_in)},
+{draw("inner_draw", "dev", 10221, inner_one_in)},
 tuning AS (
     SELECT *, CASE
         WHEN NOT held THEN 'train'
@@ -98,6 +103,10 @@ train AS (FROM tuning WHERE split = 'train'),
 test AS (FROM tuning WHERE split = 'test')"""
 
 
+HOLDOUT = holdout()
+SPLITS = splits()
+
+
 def fit(
     model: str,
     rows: str,

@@ -1,7 +1,7 @@
 """Jobs that turn raw '::' text files into typed tables, setting bad lines aside.
 
-The ``ingest_*`` functions take folders of text files. The other jobs take a folder of tables in
-which the archive is kept line by line, and unpack it first.
+The ``ingest_*`` functions take any archive. The other jobs take a folder of tables in which the
+archive is kept line by line.
 """
 
 from __future__ import annotations
@@ -13,24 +13,33 @@ from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.joins import enrich, lookup
 from halfstar.session import concurrently
+from halfstar.sources.archive import Archive
 from halfstar.sources.files import Location
-from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import read_table
-from halfstar.sources.text import parse_movies, parse_ratings, read_lines, unpack_archive
+from halfstar.sources.text import good_and_rejected, judge_ratings, parse_movies
 
 MOVIE_COLUMNS = ("item_id", "title", "genres")
 
 
-def ingest_ratings(ratings_dir: str, output: Location) -> DataFrame:
+def ingest_ratings(archive: Archive, output: Location) -> DataFrame:
     """Store the good lines as ``ratings`` and the others under ``quarantine``, by reason."""
-    good, rejected = parse_ratings(read_lines(output.spark, ratings_dir))
-    ratings, _ = concurrently(
-        output.spark,
-        lambda: SnapshotTable(output / "ratings").replace(good.select(*RATING_COLUMNS)),
-        lambda: set_aside(rejected, output, "rating_lines"),
-    )
-    return ratings
+    with scratch_scope():
+        return SnapshotTable(output / "ratings").replace(_good_ratings(archive, output))
+
+
+def _good_ratings(archive: Archive, output: Location) -> DataFrame:
+    good, rejected = good_and_rejected(materialize(judge_ratings(archive.rating_lines())))
+    set_aside(rejected, output, "rating_lines")
+    return good.select(*RATING_COLUMNS)
+
+
+def usable_catalogue(archive: Archive, output: Location) -> DataFrame:
+    """The archive's catalogue with one row per id. The other lines are set aside."""
+    movies, unused = choose_catalogue(archive.movie_lines())
+    set_aside(unused, output, "movie_lines")
+    return movies
 
 
 def choose_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,53 +61,38 @@ def choose_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return chosen.select("item_id", "entry.title", "entry.genres"), unused
 
 
-def ingest_archive(ratings_dir: str, movies_dir: str, output: Location) -> DataFrame:
+def ingest_archive(archive: Archive, output: Location) -> DataFrame:
     """Store every good rating with its title and genres as ``enriched``.
 
     The table is put into use only if the catalogue neither added nor removed a rating.
     """
-    ratings, (movies, unused) = concurrently(
-        output.spark,
-        lambda: ingest_ratings(ratings_dir, output),
-        lambda: choose_catalogue(read_lines(output.spark, movies_dir)),
-    )
-    expected, _ = concurrently(
-        output.spark, ratings.count, lambda: set_aside(unused, output, "movie_lines")
-    )
 
     def check(enriched: DataFrame) -> None:
-        if (found := enriched.count()) != expected:
+        expected, found = concurrently(output.spark, ratings.count, enriched.count)
+        if found != expected:
             raise DataCheckError(f"{expected} good rating lines became {found} enriched rows")
 
-    return SnapshotTable(output / "enriched").replace(enrich(ratings, movies), check=check)
-
-
-def unpack(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Restore a table of archived lines to a folder of text files."""
-    return unpack_archive(read_table(spark, data_dir, table)).path
-
-
-def unpack_both(spark: SparkSession, data_dir: str) -> list[str]:
-    """The folders of the restored rating files and catalogue files."""
-    return concurrently(
-        spark,
-        lambda: unpack(spark, data_dir, "rating_lines"),
-        lambda: unpack(spark, data_dir, "movie_lines"),
-    )
+    with scratch_scope():
+        ratings, movies = concurrently(
+            output.spark,
+            lambda: _good_ratings(archive, output),
+            lambda: usable_catalogue(archive, output),
+        )
+        return SnapshotTable(output / "enriched").replace(enrich(ratings, movies), check=check)
 
 
 def load_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the rating files into a typed table. Bad lines never fail the job."""
-    return ingest_ratings(unpack(spark, data_dir, "rating_lines"), output_folder(spark, output_dir))
+    return ingest_ratings(Archive.in_tables(spark, data_dir), output_folder(spark, output_dir))
 
 
 def load_movie_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the catalogue files into a typed table with a row for every line, good or not."""
-    movies = parse_movies(read_lines(spark, unpack(spark, data_dir, "movie_lines")))
+    movies = parse_movies(Archive.in_tables(spark, data_dir).movie_lines())
     table = SnapshotTable(output_folder(spark, output_dir) / "movies")
     return table.replace(movies.select(*MOVIE_COLUMNS))
 
@@ -107,15 +101,17 @@ def load_enriched_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the rating and catalogue files into the six-column table on which the study runs."""
-    return ingest_archive(*unpack_both(spark, data_dir), output_folder(spark, output_dir))
+    return ingest_archive(Archive.in_tables(spark, data_dir), output_folder(spark, output_dir))
 
 
 def quarantine_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every rejected rating line with its file and the reason, for the supplier to repair."""
-    _, rejected = parse_ratings(read_table(spark, data_dir, "rating_lines"))
-    return set_aside(rejected, output_folder(spark, output_dir), "rating_lines")
+    output, lines = output_folder(spark, output_dir), read_table(spark, data_dir, "rating_lines")
+    with scratch_scope():
+        _, rejected = good_and_rejected(materialize(judge_ratings(lines)))
+        return set_aside(rejected, output, "rating_lines")
 
 
 def set_aside(rejected: DataFrame, output: Location, name: str) -> DataFrame:

@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 from halfstar.operators import profiles
 from halfstar.operators.joins import union_all
 from halfstar.operators.splits import labelled
-from halfstar.operators.tuning import FINAL_MODEL
-from halfstar.plans.study import ERROR_PLACES, Seeds, Study, archived_study
+from halfstar.plans.study import ERROR_PLACES, Settings, Study, archived_study
 from halfstar.session import concurrently
+from halfstar.sources.archive import Archive
 from halfstar.sources.files import Location
 from halfstar.sources.stored import SnapshotTable
 
 
 def run_report(
-    spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str, seeds: Seeds = Seeds()
+    spark: SparkSession,
+    ratings_dir: str,
+    movies_dir: str,
+    output_dir: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run or resume the study on folders of text files, write its report, return the headlines."""
-    return write_report(Study(ratings_dir, movies_dir, Location(spark, output_dir), seeds))
+    archive = Archive(spark, ratings_dir, movies_dir)
+    return write_report(Study(archive, Location(spark, output_dir), settings))
 
 
 def study_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +64,7 @@ def _data_section(study: Study, train: DataFrame) -> list[DataFrame]:
     _store(study, "input_preview", profiles.preview(study.enriched, 6))
     _store(study, "train_preview", profiles.preview(train, 10))
     density = _store(study, "density", profiles.density(train))
-    parts = {"ratings": study.enriched, **vars(study.splits)}
+    parts = {"ratings": study.ratings, **vars(study.splits)}
     sizes = [f"count_if(split = '{name}') AS n_{name}" for name in parts]
     return [
         labelled(**parts).selectExpr(*sizes),
@@ -93,5 +98,5 @@ def _models_section(study: Study) -> list[DataFrame]:
     curves = study.curves.where("lam IS NOT NULL")
     _store(study, "penalty_curves", curves.withColumn("rmse", F.bround("rmse", ERROR_PLACES)))
     board = study.leaderboard.withColumn("rmse_test", F.bround("rmse_test", ERROR_PLACES))
-    final = _store(study, "leaderboard", board).where(F.col("model") == FINAL_MODEL.name)
+    final = _store(study, "leaderboard", board).where(F.col("model") == study.settings.final_model)
     return [final.selectExpr("lam AS final_lam", "rmse_final AS final_rmse")]

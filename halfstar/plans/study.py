@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,13 @@ from pyspark.sql import functions as F
 from halfstar.errors import DataCheckError
 from halfstar.functions import calendar
 from halfstar.functions.metrics import rmse
+from halfstar.functions.penalties import SINGLE_GRID, STAGED_GRID, penalty_grid
+from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators import tuning
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.fitting import fit_effects
-from halfstar.operators.joins import union_all
+from halfstar.operators.joins import enrich, union_all
 from halfstar.operators.profiles import mean_rating
+from halfstar.operators.sampling import HELD_SHARE, with_tickets
 from halfstar.operators.splits import (
     HOLDOUT_SEED,
     TUNING_SEED,
@@ -25,95 +30,176 @@ from halfstar.operators.splits import (
     holdout_split,
     tuning_split,
 )
-from halfstar.plans.loading import ingest_archive, unpack_both
+from halfstar.plans.loading import set_aside, usable_catalogue
+from halfstar.session import concurrently
+from halfstar.sources.archive import Archive
 from halfstar.sources.files import Location
 from halfstar.sources.models import ModelStore
-from halfstar.sources.scratch import output_folder
+from halfstar.sources.scratch import output_folder, scratch_scope
 from halfstar.sources.stored import SnapshotTable
+from halfstar.sources.text import good_and_rejected, judge_ratings
 
 # Errors are reported to this many places.
 ERROR_PLACES = 5
 
 
 @dataclass(frozen=True)
-class Seeds:
-    """The seeds of the two draws."""
+class Settings:
+    """What a caller can choose about a study.
+
+    The shares are drawn from each stratum. ``single_grid`` holds the penalties for the models of
+    one effect and ``staged_grid`` those for the others. The hour effect follows the wall clock of
+    ``zone``, while the date stays in UTC. ``final_model`` is refitted on dev and validated.
+    """
+
+    holdout_seed: int = HOLDOUT_SEED
+    tuning_seed: int = TUNING_SEED
+    holdout_share: Fraction = HELD_SHARE
+    tuning_share: Fraction = HELD_SHARE
+    single_grid: tuple[float, ...] = SINGLE_GRID
+    staged_grid: tuple[float, ...] = STAGED_GRID
+    zone: str = "UTC"
+    final_model: str = tuning.FINAL_MODEL.name
+
+    def __post_init__(self) -> None:
+        if not (self.single_grid and self.staged_grid):
+            raise ValueError("each grid needs at least one penalty")
+        if self.final_model not in (names := [model.name for model in self.models]):
+            raise ValueError(f"the final model must be one of {names}, not {self.final_model!r}")
+
+    @property
+    def models(self) -> tuple[tuning.ModelSpec, ...]:
+        return tuning.study_models(self.single_grid, self.staged_grid, self.zone)
+
+    @property
+    def final(self) -> tuning.ModelSpec:
+        return next(model for model in self.models if model.name == self.final_model)
+
+    def as_json(self) -> dict:
+        return json.loads(json.dumps(asdict(self), default=str))
 
-    holdout: int = HOLDOUT_SEED
-    tuning: int = TUNING_SEED
+
+# Larger held-out sets and wider grids, for a service whose users live on New York time.
+EASTERN_SETTINGS = Settings(
+    holdout_share=Fraction(1, 5),
+    tuning_share=Fraction(1, 4),
+    single_grid=penalty_grid(0, 20, 0.5),
+    staged_grid=penalty_grid(2, 12, 0.5),
+    zone="America/New_York",
+    final_model="reg_hour",
+)
 
 
 class Study:
     """One run of the study in one output folder.
 
     Each property is a stage. It reads its stored result or, if there is none, computes it from
-    the stages before and stores it. A stopped study therefore resumes where it left off.
+    the stages before and stores it. A stopped study therefore resumes where it left off. A folder
+    that was begun with other settings or other input files is refused.
     """
 
-    def __init__(
-        self, ratings_dir: str, movies_dir: str, output: Location, seeds: Seeds = Seeds()
-    ) -> None:
-        self.ratings_dir, self.movies_dir = ratings_dir, movies_dir
-        self.output, self.spark, self.seeds = output, output.spark, seeds
-        recorded = output / "seeds.json"
-        if not recorded.exists():
-            recorded.write_json(asdict(seeds))
-        elif recorded.read_json() != asdict(seeds):
-            raise ValueError(f"{output.path} holds a study with other seeds; use a new folder")
+    def __init__(self, archive: Archive, output: Location, settings: Settings = Settings()) -> None:
+        self.archive, self.output, self.settings = archive, output, settings
+        self.spark = output.spark
+        origin = {"settings": settings.as_json(), "inputs": archive.fingerprint()}
+        record = output / "study.json"
+        if not record.exists():
+            record.write_json(origin)
+        for name, recorded in record.read_json().items():
+            if recorded != origin[name]:
+                raise ValueError(f"{output.path} holds a study of other {name}; use a new folder")
 
     @cached_property
+    def ratings(self) -> DataFrame:
+        """The good rating lines, with their tickets for both draws. Lines are parsed only once."""
+        seeds = self.settings.holdout_seed, self.settings.tuning_seed
+        judged = self._stage(
+            "rating_lines", lambda: with_tickets(judge_ratings(self.archive.rating_lines()), *seeds)
+        )
+        good, rejected = good_and_rejected(judged)
+        if not self._table("quarantine/rating_lines").exists():
+            set_aside(rejected, self.output, "rating_lines")
+        return good.drop("file_name")
+
+    @cached_property
+    def movies(self) -> DataFrame:
+        """The catalogue with one row per id."""
+        return self._stage("movies", lambda: usable_catalogue(self.archive, self.output))
+
+    @property
     def enriched(self) -> DataFrame:
         """The good rating lines with title and genres."""
-        table = self._table("enriched")
-        if table.exists():
-            return table.read()
-        return ingest_archive(self.ratings_dir, self.movies_dir, self.output)
+        return self._described(self.ratings).drop("date")
 
     @cached_property
     def splits(self) -> StudySplits:
-        """The four checked row sets, each with the UTC ``date`` of its ratings."""
-        dev, validation, train, test = map(self._table, ["dev", "validation", "train", "test"])
-        if not validation.exists():
-            dated = self.enriched.withColumn("date", calendar.date(F.col("ts")))
-            outer = holdout_split(dated, self.seeds.holdout)
-            self._store_split(outer, dev, validation, n_expected=self.enriched.count())
-        if not test.exists():
-            self._store_split(tuning_split(dev.read(), self.seeds.tuning), train, test)
-        return StudySplits(dev.read(), validation.read(), train.read(), test.read())
+        """The four checked row sets, with title, genres and the UTC ``date`` of each rating."""
+        tables = [self._table(name) for name in ("dev", "validation", "train", "test")]
+        if not all(table.exists() for table in tables):
+            with scratch_scope():
+                self._split(tables)
+        return StudySplits(*(table.read() for table in tables))
 
     @cached_property
     def curves(self) -> DataFrame:
         """The test error of the nine models: six penalty curves and three unpenalized rows."""
-        return self._table("curves").read_or_build(
-            lambda: tuning.sweep(self.splits.train, self.splits.test, tuning.STUDY_MODELS)
-        )
+
+        def sweep() -> DataFrame:
+            return tuning.sweep(self.splits.train, self.splits.test, self.settings.models)
+
+        return self._stage("curves", sweep)
 
     @cached_property
     def model(self) -> EffectModel | None:
         """The final model, refitted on dev about train's mean; None if it couldn't be tuned."""
-        store = ModelStore(self.output / "model")
+        store, final = ModelStore(self.output / "model"), self.settings.final
         if store.exists():
             return store.load()
-        lam = tuning.best_penalty(self.curves.where(F.col("model") == tuning.FINAL_MODEL.name))
+        splits = self.splits
+        curve = self.curves.where(F.col("model") == final.name).fillna(0, "lam")
+        lam, mu = concurrently(
+            self.spark, lambda: tuning.best_penalty(curve), lambda: mean_rating(splits.train)
+        )
         if lam is None:
             return None
-        mu = mean_rating(self.splits.train)
-        return store.save(fit_effects(self.splits.dev, tuning.FINAL_MODEL.factors, lam, mu))
+        with scratch_scope():
+            fitted = final.fit(splits.dev, [lam], mu).at(lam)
+            return store.save(fitted, settings=self.settings.as_json())
 
     @cached_property
     def leaderboard(self) -> DataFrame:
         """The nine models at their best penalties, and the final one's validation error."""
-        return self._table("leaderboard").read_or_build(self._validated_leaderboard)
+        return self._stage("leaderboard", self._validated_leaderboard)
 
     def _validated_leaderboard(self) -> DataFrame:
         error = None
         if self.model is not None:
             residuals = self.model.residuals(self.splits.validation)
             error = residuals.agg(F.bround(rmse(F.col("residual")), ERROR_PLACES)).first()[0]
-        is_final = F.col("model") == tuning.FINAL_MODEL.name
+        is_final = F.col("model") == self.settings.final_model
         board = tuning.leaderboard(self.curves).drop("n_effects")
         return board.withColumn("rmse_final", F.when(is_final, F.lit(error).cast("double")))
 
+    def _split(self, tables: list[SnapshotTable]) -> None:
+        """Draw the splits that aren't finished, on the narrow ratings, and store their sides."""
+        (dev, validation, train, test), settings = tables, self.settings
+        ratings, _ = concurrently(self.spark, lambda: self.ratings, lambda: self.movies)
+
+        def split_dev(rows: DataFrame) -> None:
+            if not test.exists():
+                inner = tuning_split(rows, settings.tuning_seed, settings.tuning_share)
+                self._store_split(inner, train, test)
+
+        if validation.exists():
+            split_dev(dev.read().select(*RATING_COLUMNS))
+            return
+        outer = holdout_split(ratings, settings.holdout_seed, settings.holdout_share)
+        concurrently(
+            self.spark,
+            lambda: self._store_split(outer, dev, validation, n_expected=ratings.count()),
+            lambda: split_dev(outer.fit),
+        )
+
     def _store_split(
         self,
         split: Split,
@@ -122,7 +208,7 @@ class Study:
         n_expected: int | None = None,
     ) -> None:
         """The held side is stored last and only if it passes, so it marks a finished split."""
-        fit = fit_table.read_or_build(lambda: split.fit)
+        fit = fit_table.read_or_build(lambda: self._described(split.fit))
 
         def check(held: DataFrame) -> None:
             n_rows, n_unseen = coverage(fit, held)
@@ -131,22 +217,50 @@ class Study:
             if n_expected not in (None, n_rows):
                 raise DataCheckError(f"{n_expected} rows were split into {n_rows}")
 
-        held_table.replace(split.held, check=check)
+        held_table.replace(self._described(split.held), check=check)
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        enriched = enrich(rows.select(*RATING_COLUMNS), self.movies)
+        return enriched.withColumn("date", calendar.date(F.col("ts")))
+
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with scratch_scope():
+            return self._table(name).read_or_build(build)
 
     def _table(self, name: str) -> SnapshotTable:
         return SnapshotTable(self.output / name)
 
 
 def run_study(
-    spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str, seeds: Seeds = Seeds()
+    spark: SparkSession,
+    ratings_dir: str,
+    movies_dir: str,
+    output_dir: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Run or resume the study on folders of text files and return its final leaderboard."""
-    return Study(ratings_dir, movies_dir, Location(spark, output_dir), seeds).leaderboard
+    archive = Archive(spark, ratings_dir, movies_dir)
+    return Study(archive, Location(spark, output_dir), settings).leaderboard
 
 
-def archived_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Study:
+def archived_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = Settings()
+) -> Study:
     """The study of an archive that is kept line by line in a folder of tables."""
-    return Study(*unpack_both(spark, data_dir), output_folder(spark, output_dir))
+    return Study(Archive.in_tables(spark, data_dir), output_folder(spark, output_dir), settings)
+
+
+def configured_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = EASTERN_SETTINGS,
+) -> DataFrame:
+    """The study with the caller's shares, grids, zone and final model, and its held-out sizes."""
+    study = archived_study(spark, data_dir, output_dir, settings)
+    held = {"n_test": study.splits.test, "n_validation": study.splits.validation}
+    sizes = {name: F.lit(rows.count()).cast("long") for name, rows in held.items()}
+    return study.leaderboard.withColumns(sizes)
 
 
 def rating_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

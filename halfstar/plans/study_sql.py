@@ -1,8 +1,20 @@
 """DuckDB SQL for what the jobs in :mod:`halfstar.plans.study` return."""
 
-from halfstar.plans.common_sql import SPLITS, calendar_columns, rmse, statement, union
+from halfstar.plans.common_sql import (
+    FIVE_STAGES,
+    SPLITS,
+    UTC_TIME,
+    calendar_columns,
+    fit,
+    rmse,
+    score,
+    splits,
+    statement,
+    union,
+)
 from halfstar.plans.loading_sql import LOAD_ENRICHED_ARCHIVE
 from halfstar.plans.scoring_sql import FINAL_MODEL
+from halfstar.plans.tuning_sql import board
 
 ARCHIVE = f"rated AS (SELECT *, {calendar_columns()} FROM ({LOAD_ENRICHED_ARCHIVE}))"
 
@@ -16,6 +28,21 @@ RATING_STUDY = statement(
     FROM board""",
 )
 
+CONFIGURED_STUDY = statement(
+    f"""rated AS (
+        SELECT *, {UTC_TIME}::DATE AS date,
+            hour(timezone('America/New_York', to_timestamp(ts))) AS hour
+        FROM ({LOAD_ENRICHED_ARCHIVE}))""",
+    splits(5, 4),
+    board("SELECT range / 2 AS lam FROM range(41)", "SELECT range / 2 AS lam FROM range(4, 25)"),
+    fit("final", "dev", FIVE_STAGES, "FROM board WHERE model = 'reg_hour'", mean_of="train"),
+    score("validated", "final", "validation", FIVE_STAGES),
+    f"""SELECT position, model, lam, rmse_test,
+        if(model = 'reg_hour' AND lam IS NOT NULL, {FINAL_RMSE}, NULL) AS rmse_final,
+        (SELECT count(*) FROM test) AS n_test, (SELECT count(*) FROM validation) AS n_validation
+    FROM board""",
+)
+
 PREPARE_STUDY_SPLITS = statement(
     ARCHIVE,
     SPLITS,

@@ -24,8 +24,9 @@ from halfstar.operators.fitting import fit_candidates, fit_effects
 from halfstar.operators.joins import lookup_all, union_all
 from halfstar.plans.inputs import ratings_to_split, read_splits
 from halfstar.session import concurrently
+from halfstar.sources.growing import KeyedTable
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.stored import KeyedTable, SnapshotTable
+from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import summary_table
 
 

@@ -52,11 +52,13 @@ _STAGED_CURVES = union(
     for depth, model in enumerate(_STAGED_MODELS, start=2)
 )
 
-# Defines the curves and the leaderboard ``board`` of the tables ``train`` and ``test``.
-BOARD = f"""{_tested("by_item", ["item"], WIDE_GRID)},
-{_tested("by_user", ["user"], WIDE_GRID)},
+
+def board(single_grid: str, staged_grid: str) -> str:
+    """Define the curves and the leaderboard ``board`` of the tables ``train`` and ``test``."""
+    return f"""{_tested("by_item", ["item"], single_grid)},
+{_tested("by_user", ["user"], single_grid)},
 {_tested("plain", TWO_STAGES, NO_PENALTY)},
-{_tested("staged", FIVE_STAGES, NARROW_GRID)},
+{_tested("staged", FIVE_STAGES, staged_grid)},
 plain_errors AS ({_PLAIN_ERRORS}),
 single_curves AS ({_SINGLE_CURVES}),
 staged_curves AS ({_STAGED_CURVES}),
@@ -69,6 +71,9 @@ board AS (
     ) AS models (position, model, n_effects) USING (model)
     QUALIFY row_number() OVER (PARTITION BY model ORDER BY rmse, lam) = 1)"""
 
+
+BOARD = board(WIDE_GRID, NARROW_GRID)
+
 UNREGULARIZED_MODEL_ERRORS = statement(RATED, SPLITS, BOARD, "FROM plain_errors")
 
 SWEEP_SINGLE_EFFECTS = statement(RATED, SPLITS, BOARD, "FROM single_curves")

@@ -16,12 +16,15 @@ from halfstar.functions.penalties import shrink
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_usable
 from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER
 from halfstar.operators.fitting import fit_effects
+from halfstar.operators.partitioning import sized
 from halfstar.operators.profiles import rating_totals, with_mean
 from halfstar.plans.loading import MOVIE_COLUMNS, choose_catalogue, set_aside
 from halfstar.session import concurrently
+from halfstar.sources.growing import KeyedTable
+from halfstar.sources.ledger import EventLedger
 from halfstar.sources.models import ModelStore
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import read_table, usable_ratings
 
 
@@ -55,7 +58,7 @@ def merge_ratings(current: KeyedTable, events: DataFrame) -> None:
     The later ``ts`` wins, then a feed event over the history, then the higher ``event_id``. Only
     events that beat the stored row are written, so order and repetition don't matter.
     """
-    newest = _newest_per_pair(events)
+    newest = sized(_newest_per_pair(events))
     stored = current.matching(newest).select(*PAIR, _precedence().alias("stored"))
     winners = newest.join(stored, PAIR, "left").where(
         F.isnull("stored") | (_precedence() > F.col("stored"))
@@ -96,25 +99,21 @@ def apply_once(
 ) -> None:
     """Upsert ``changes(events)`` for the feed's usable events that ``target`` hasn't counted yet.
 
-    New events are first recorded as a batch in a ledger inside the target. Then every batch that
-    the target lacks is applied under its label. A stop between the two steps loses nothing, and
-    an event that comes again, in whichever delivery, is already in the ledger.
+    New events are first recorded as a batch in a ledger inside the target, and then applied under
+    the batch's label. After a stop between the two steps, the next call applies that batch first.
+    An event that comes again, in whichever delivery, is already in the ledger.
     """
-    ledger = AppendTable(target.location / "ledger")
-    events = feed.where(is_usable()).select("event_id", *RATING_COLUMNS).distinct()
-    if ledger.exists():
-        # In two steps, a small delivery is broadcast and the ever longer ledger only scanned.
-        repeated = ledger.read().join(events, "event_id", "left_semi")
-        events = events.join(repeated, "event_id", "left_anti")
-    ledger.append(events, f"delivery-{len(ledger.labels())}")
-    for label in ledger.labels():
-        if not target.has(label):
-            target.upsert(changes(ledger.written(label)), label)
+    ledger = EventLedger(target.location / "ledger")
+    pending = ledger.last_label()
+    if pending is not None and not target.has(pending):
+        target.upsert(changes(ledger.written(pending)), pending)
+    label = f"delivery-{ledger.versions.count()}"
+    target.upsert(changes(ledger.admit(feed, label)), label)
 
 
 def add_to_daily_profile(profile: KeyedTable, feed: DataFrame) -> None:
     """Add a delivery, however late its events, to stored totals per day."""
-    apply_once(feed, profile, lambda events: profile.totals_with(_daily_totals(events)))
+    apply_once(feed, profile, lambda events: profile.totals_with(_as_added(_daily_totals(events))))
 
 
 def _daily_totals(rows: DataFrame) -> DataFrame:
@@ -124,12 +123,12 @@ def _daily_totals(rows: DataFrame) -> DataFrame:
 def refresh_daily_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The count and mean rating per day after merging the feed, and what this run changed."""
+    """The count and mean rating per day after merging the feed, and how many events it added."""
     profile = KeyedTable(output_folder(spark, output_dir) / "daily_profile", ["date"])
-    before = profile.read_or_build(lambda: _daily_totals(usable_ratings(spark, data_dir)))
+    profile.read_or_build(lambda: _daily_totals(usable_ratings(spark, data_dir)))
     add_to_daily_profile(profile, read_table(spark, data_dir, "rating_feed"))
-    after = _with_status(with_mean(profile.read()), before, "date")
-    return after.select("date", "n", "mean_rating", "n_added", "status")
+    days = _with_status(with_mean(profile.read()))
+    return days.select("date", "n", "mean_rating", "n_added", "status")
 
 
 def fold_in_users(store: ModelStore, feed: DataFrame) -> None:
@@ -144,7 +143,7 @@ def fold_in_users(store: ModelStore, feed: DataFrame) -> None:
             .agg(F.count("*").alias("n"), F.sum("residual").alias("resid_sum"))
         )
         effect = shrink(F.col("resid_sum"), F.col("n"), model.lam)
-        return users.totals_with(added).withColumn("effect", effect)
+        return users.totals_with(_as_added(added)).withColumn("effect", effect)
 
     apply_once(feed, users, changed_users)
 
@@ -152,18 +151,18 @@ def fold_in_users(store: ModelStore, feed: DataFrame) -> None:
 def fold_in_user_effects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every user's effect after folding in the feed, and what this run changed."""
+    """Every user's effect after folding in the feed, and whether events made or changed it."""
     store = ModelStore(output_folder(spark, output_dir) / "model")
-    history = usable_ratings(spark, data_dir)
-    before = store.load_or_fit(lambda: fit_effects(history, BASELINE_STAGES))
+    store.load_or_fit(lambda: fit_effects(usable_ratings(spark, data_dir), BASELINE_STAGES))
     fold_in_users(store, read_table(spark, data_dir, "rating_feed"))
-    after = _with_status(store.table(USER).read(), before.tables[USER], "user_id")
-    return after.select("user_id", "n", "effect", "status")
+    return _with_status(store.table(USER).read()).select("user_id", "n", "effect", "status")
 
 
-def _with_status(after: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """Compare the counts ``n`` of two states of a table."""
-    joined = after.join(before.selectExpr(key, "n AS n_before"), key, "left")
-    n_added = F.col("n") - F.coalesce("n_before", F.lit(0))
-    status = F.when(F.isnull("n_before"), "inserted").when(n_added > 0, "updated").otherwise("kept")
-    return joined.withColumns({"n_added": n_added, "status": status})
+def _as_added(totals: DataFrame) -> DataFrame:
+    """Each key also stores how many of its ``n`` are events, so that no replay can forget it."""
+    return totals.withColumn("n_added", F.col("n"))
+
+
+def _with_status(totals: DataFrame) -> DataFrame:
+    status = "CASE n_added WHEN 0 THEN 'kept' WHEN n THEN 'inserted' ELSE 'updated' END"
+    return totals.fillna(0, "n_added").withColumn("status", F.expr(status))

@@ -32,6 +32,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below this location."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""
         return sorted(status.getPath().getName() for status in self._list(pattern))

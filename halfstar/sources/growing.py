@@ -1,0 +1,263 @@
+"""Stored tables that take one delivery after another, at a cost that follows the delivery.
+
+A table is cut into parts by a locator, such as a hash of its key or a day, and into more of them as
+it grows. Each write adds a layer to the parts that it touches, and its log entry lists the layers
+that are in use. A delivery reads only its own parts, and only crowded parts are merged.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from halfstar.operators.joins import union_all
+from halfstar.operators.partitioning import sized
+from halfstar.sources.files import Location
+from halfstar.sources.stored import WHOLE, Versions
+
+PART = "_part"
+MERGED = "merged"
+
+# A table that outgrows its parts is rewritten with this many times as many, up to a limit.
+BYTES_PER_PART = 128 * 1024 * 1024
+PART_GROWTH = 16
+MAX_PARTS = 4_096
+
+MAX_LAYERS_PER_PART = 16
+PARTS_PER_DAY = 16
+
+
+def day_locator(date: Column, *key: str) -> Column:
+    """A locator that keeps days apart, and spares a few late rows most of their own day too."""
+    return F.unix_date(date).cast("long") * PARTS_PER_DAY + F.pmod(F.xxhash64(*key), PARTS_PER_DAY)
+
+
+class Layer(NamedTuple):
+    """The parts of one write that are still in use, and their mean size."""
+
+    folder: str
+    parts: list[int]
+    bytes_per_part: float
+
+    def only(self, parts: set[int]) -> Layer:
+        return self._replace(parts=sorted(parts.intersection(self.parts)))
+
+    def without(self, parts: set[int]) -> Layer:
+        return self.only(set(self.parts) - parts)
+
+
+class Manifest(NamedTuple):
+    """A table as of one write: its layers, oldest first, and the label of its latest delivery."""
+
+    schema: StructType
+    n_parts: int
+    layers: list[Layer]
+    last_label: str | None
+
+
+class _LayeredTable:
+    def __init__(self, location: Location, locator: Column | None = None) -> None:
+        self.location, self._locator = location, locator
+        self.versions = Versions(location)
+
+    def exists(self) -> bool:
+        return self.versions.count() > 0
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label was completed."""
+        return self.versions.labelled(label) is not None
+
+    def last_label(self) -> str | None:
+        """The label of the latest complete delivery."""
+        return self._manifest().last_label
+
+    def written(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        version = self.versions.labelled(label)
+        if version is None:
+            raise FileNotFoundError(f"no complete write {label!r} at {self.location.path}")
+        return self._scan(StructType.fromJson(version.facts["schema"]), [version.folder.path])
+
+    def read(self) -> DataFrame:
+        """The table's rows. They stay readable after later writes."""
+        if not self.exists():
+            raise FileNotFoundError(f"no complete table at {self.location.path}")
+        manifest = self._manifest()
+        return self._combine(manifest, manifest.layers)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those parts to which ``rows`` would belong. No other part is read."""
+        manifest = self._manifest()
+        if not manifest.schema:
+            return rows.limit(0)
+        touched = {0}
+        if manifest.n_parts > 1:
+            shared = [field for field in manifest.schema if field.name in rows.columns]
+            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in shared))
+            touched = {part for (part,) in typed.select(self._part(manifest)).distinct().collect()}
+        return self._combine(manifest, _in_use([layer.only(touched) for layer in manifest.layers]))
+
+    def unused_folders(self) -> list[Location]:
+        """The folders of old writes that were merged away. Their owner may delete them."""
+        manifest = self._manifest()
+        needed = {layer.folder for layer in manifest.layers}
+        return [
+            version.folder
+            for version in map(self.versions.at, range(self.versions.count()))
+            if version.facts["folder"] not in needed
+            and version.facts["last_label"] != manifest.last_label
+        ]
+
+    def _combine(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
+        raise NotImplementedError
+
+    def _add(self, rows: DataFrame, label: str) -> None:
+        if label in (WHOLE, MERGED):
+            raise ValueError(f"the label {label!r} is reserved")
+        manifest = self._store(rows, label, self._manifest()._replace(last_label=label))
+        n_parts = manifest.n_parts
+        while n_parts < MAX_PARTS and _size(manifest.layers) > n_parts * BYTES_PER_PART:
+            n_parts *= PART_GROWTH
+        if n_parts > manifest.n_parts and self._locator is not None:
+            self._store(self.read(), MERGED, manifest._replace(n_parts=n_parts, layers=[]))
+        else:
+            self._merge_crowded_parts(manifest)
+
+    def _merge_crowded_parts(self, manifest: Manifest) -> None:
+        """A layer that outweighs all later ones is left alone, so a row is rewritten seldom."""
+        depths = Counter(part for layer in manifest.layers for part in layer.parts)
+        crowded = {part for part, depth in depths.items() if depth > MAX_LAYERS_PER_PART}
+        merging = _in_use([layer.only(crowded) for layer in manifest.layers])
+        while len(merging) > 2 and _size(merging[:1]) > _size(merging[1:]):
+            merging.pop(0)
+        if merging:
+            names = {layer.folder for layer in merging}
+            rest = [one.without(crowded) if one.folder in names else one for one in manifest.layers]
+            self._store(self._combine(manifest, merging), MERGED, manifest._replace(layers=rest))
+
+    def _store(self, rows: DataFrame, label: str, below: Manifest) -> Manifest:
+        """Write ``rows`` as a layer on top of those ``below``, and put the result into use."""
+        folder, parts = self.versions.begin(label), [0]
+        if below.n_parts == 1:
+            rows.write.parquet(folder.path)
+        else:
+            placed = rows.withColumn(PART, self._part(below)).hint("rebalance", PART)
+            placed.write.partitionBy(PART).parquet(folder.path)
+            parts = sorted(int(name.partition("=")[2]) for name in folder.names(f"{PART}=*"))
+        name = "/".join(folder.path.split("/")[-2:])
+        layers = _in_use([*below.layers, Layer(name, parts, folder.size() / max(len(parts), 1))])
+        manifest = below._replace(schema=rows.schema, layers=layers)
+        Versions.commit(folder, manifest._replace(schema=rows.schema.jsonValue())._asdict())
+        return manifest
+
+    def _manifest(self) -> Manifest:
+        if not self.exists():
+            return Manifest(StructType(), 1, [], None)
+        facts = self.versions.newest().facts
+        schema, layers = StructType.fromJson(facts["schema"]), map(Layer._make, facts["layers"])
+        return Manifest(schema, facts["n_parts"], list(layers), facts["last_label"])
+
+    def _part(self, manifest: Manifest) -> Column:
+        return F.coalesce(F.pmod(self._locator, F.lit(manifest.n_parts)), F.lit(0))
+
+    def _rows_of(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
+        inner = f"/{PART}={{}}" if manifest.n_parts > 1 else ""
+        names = [layer.folder + inner.format(part) for layer in layers for part in layer.parts]
+        return self._scan(manifest.schema, [(self.location / name).path for name in names])
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self.location.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+class AppendTable(_LayeredTable):
+    """A table that grows by labelled batches, each of which is added at most once.
+
+    ``locator`` is a whole number per row. Rows that are looked for together should share it.
+    """
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add a batch, unless one with this label is already there."""
+        if not self.has(label):
+            self._add(rows, label)
+
+    def _combine(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
+        return self._rows_of(manifest, layers)
+
+
+class KeyedTable(_LayeredTable):
+    """A table with one row per key. An upsert writes only the rows that change.
+
+    Keys must not be null, and must be unique within each write. The ``locator``, by default a hash
+    of the key, must be the same for all rows that a key ever has.
+    """
+
+    def __init__(
+        self, location: Location, key: Sequence[str], locator: Column | None = None
+    ) -> None:
+        super().__init__(location, F.xxhash64(*key) if locator is None else locator)
+        self.key = list(key)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content and read it back."""
+        manifest = self._store(rows, WHOLE, self._manifest()._replace(layers=[]))
+        return self._combine(manifest, manifest.layers)
+
+    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read the table, first building it unless an earlier run finished it."""
+        return self.read() if self.exists() else self.replace(build())
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, replacing stored rows of the same key. A label is applied only once."""
+        if label is None or not self.has(label):
+            self._add(rows, label or f"upsert-{self.versions.count()}")
+
+    def add(self, amounts: DataFrame, label: str) -> None:
+        """Add ``amounts``, one row per key, to the stored counts and sums, once per label."""
+        self.upsert(self.totals_with(amounts), label)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``, with the columns of ``rows``.
+
+        A column that the table doesn't have yet is null.
+        """
+        found = self.near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
+        return union_all([found, rows.limit(0)]).select(*rows.columns)
+
+    def totals_with(self, amounts: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
+        """Merge ``amounts``, one row per key, with the stored columns of the same names.
+
+        They are summed, unless ``merges`` names another aggregate for a column.
+        """
+        amounts = sized(amounts)  # a few keys are then broadcast, and the table isn't shuffled
+        values = [name for name in amounts.columns if name not in self.key]
+        totals = [merges.get(name, F.sum)(name).alias(name) for name in values]
+        return self.matching(amounts).unionByName(amounts).groupBy(*self.key).agg(*totals)
+
+    def _combine(self, manifest: Manifest, layers: Sequence[Layer]) -> DataFrame:
+        """Each key's latest row. Only the upper layers are aggregated, never the lowest."""
+        base = self._rows_of(manifest, layers[:1])
+        upper = [self._rows_of(manifest, [layer]) for layer in layers[1:]]
+        if not upper:
+            return base
+        aged = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(upper))]
+        changes = reduce(DataFrame.unionByName, aged)
+        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        if len(upper) > 1:
+            values = [name for name in base.columns if name not in self.key]
+            latest = (F.min_by(name, "_age").alias(name) for name in values)
+            changes = changes.groupBy(*self.key).agg(*latest)
+        return untouched.unionByName(changes.drop("_age")).select(*base.columns)
+
+
+def _in_use(layers: Sequence[Layer]) -> list[Layer]:
+    return [layer for layer in layers if layer.parts]
+
+
+def _size(layers: Sequence[Layer]) -> float:
+    return sum(layer.bytes_per_part * len(layer.parts) for layer in layers)

@@ -5,48 +5,42 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import asdict
 from functools import partial
+from typing import Any
 
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import Factor
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.stored import KeyedTable, Versions
+from halfstar.sources.growing import KeyedTable
+from halfstar.sources.stored import Versions
 
 
 class ModelStore:
     """A folder of model versions, of which the newest complete one is in use.
 
-    A version is one table per stage plus a marker with mu, lam and the stage order. The marker
-    is written last, so a stopped run never puts half a model into use.
+    A version is one table per stage plus a log entry with mu, lam and the stages. The entry is
+    written last, so a stopped run never puts half a model into use.
     """
 
     def __init__(self, location: Location) -> None:
         self.location = location
-        self._versions = Versions(location)
+        self.versions = Versions(location)
 
     def exists(self) -> bool:
-        return self._versions.newest() is not None
+        return self.versions.count() > 0
 
-    def current(self) -> Location:
-        """The folder of the version in use."""
-        folder = self._versions.newest()
-        if folder is None:
-            raise FileNotFoundError(f"no complete model at {self.location.path}")
-        return folder
-
-    def save(self, model: EffectModel) -> EffectModel:
-        """Put ``model`` into use and load it back."""
-        folder = self._versions.begin("model")
+    def save(self, model: EffectModel, **notes: Any) -> EffectModel:
+        """Put ``model`` into use and read it back. ``notes`` say how it was made."""
+        folder = self.versions.begin("model")
         writes = [partial(_table(folder, f).replace, rows) for f, rows in model.tables.items()]
-        concurrently(self.location.spark, *writes)
+        tables = concurrently(self.location.spark, *writes)
         stages = [asdict(factor) for factor in model.tables]
-        Versions.commit(folder, {"mu": model.mu, "lam": model.lam, "stages": stages})
-        return self.load()
+        Versions.commit(folder, {"mu": model.mu, "lam": model.lam, "stages": stages, **notes})
+        return EffectModel(model.mu, model.lam, dict(zip(model.tables, tables)))
 
-    def load(self) -> EffectModel:
-        """The model in use."""
-        folder = self.current()
-        facts = Versions.facts(folder)
+    def load(self, number: int | None = None) -> EffectModel:
+        """The model in use, or the version with this number."""
+        _, folder, facts = self.versions.newest() if number is None else self.versions.at(number)
         factors = [Factor(**stage) for stage in facts["stages"]]
         tables = {factor: _table(folder, factor).read() for factor in factors}
         return EffectModel(facts["mu"], facts["lam"], tables)
@@ -57,7 +51,7 @@ class ModelStore:
 
     def table(self, factor: Factor) -> KeyedTable:
         """One stage of the version in use, for updating its effects."""
-        return _table(self.current(), factor)
+        return _table(self.versions.newest().folder, factor)
 
 
 def _table(folder: Location, factor: Factor) -> KeyedTable:

@@ -69,12 +69,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
-def use_shared_checkpoints(spark: SparkSession) -> None:
-    """Make sure that MLlib's iterative estimators can cut their lineage in the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     """Where a job keeps its tables: the given folder, or scratch space without one."""
     return scratch_folder(spark, "output") if output_dir is None else Location(spark, output_dir)

@@ -1,114 +1,102 @@
 """Parquet outputs that a stopped or repeated job can't leave half-written or doubled.
 
-Every write goes to a new numbered folder and counts only once its marker file exists. Nothing
+Every write goes to a new folder and counts only once the table's log has an entry for it. Nothing
 is changed in place or removed, so a reader keeps a consistent view while a writer works.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from typing import Any
+import uuid
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from halfstar.operators.partitioning import partitioned_writer, sized
+from halfstar.operators.partitioning import partitioned_writer
 from halfstar.sources.files import Location
 
-MARKER = "_complete.json"
+LOG = "_log"
 
 # The label of a version that holds all rows of its table.
 WHOLE = "snapshot"
 
-# A keyed table is rewritten as one version once this many upserts have piled up on it.
-MAX_PENDING_UPSERTS = 16
+
+class Version(NamedTuple):
+    """A complete write, and what was noted about it."""
+
+    number: int
+    folder: Location
+    facts: dict[str, Any]
 
 
 class Versions:
-    """The numbered folders under one location, named ``<number>-<label>``."""
+    """The writes under one location, in folders ``<label>/<number>-<attempt>``.
+
+    The log's entries are numbered without gaps, so the newest is found without listing them.
+    """
 
     def __init__(self, location: Location) -> None:
         self.location = location
+        self._known = 0
+
+    def count(self) -> int:
+        """How many writes are complete."""
+        known, stride = self._known, 1
+        while stride:
+            if _entry(self.location, known + stride - 1).exists():
+                known, stride = known + stride, 2 * stride
+            else:
+                stride //= 2
+        self._known = known
+        return known
 
     def begin(self, label: str) -> Location:
         """Name the folder for the next version. Write into it, then call :meth:`commit`."""
-        if not re.fullmatch(r"[\w.-]+", label):
+        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        names = self._names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 0
-        return self.location / f"{number:08d}-{label}"
+        return self.location / label / f"{self.count():08d}-{uuid.uuid4().hex[:8]}"
 
     @staticmethod
     def commit(folder: Location, facts: dict[str, Any]) -> None:
-        """Mark a version as complete, noting ``facts`` about it."""
-        (folder / MARKER).write_json(facts)
-
-    @staticmethod
-    def facts(folder: Location) -> dict[str, Any]:
-        """What was noted when a version was committed."""
-        return (folder / MARKER).read_json()
-
-    def newest_first(self, label: str = "*") -> Iterator[tuple[str, Location]]:
-        """The label and folder of each complete version."""
-        for name in reversed(self._names(label)):
-            if (self.location / name / MARKER).exists():
-                yield name.partition("-")[2], self.location / name
-
-    def newest(self, label: str = "*") -> Location | None:
-        """The folder of the latest complete version, if there is one."""
-        return next((folder for _, folder in self.newest_first(label)), None)
-
-    def _names(self, label: str = "*") -> list[str]:
-        return self.location.names(f"{'[0-9]' * 8}-{label}")
-
+        """Put a version into use. This fails if another writer has taken its number."""
+        root, label, name = folder.path.rsplit("/", 2)
+        entry = _entry(Location(folder.spark, root), _number(name))
+        entry.write_json({"folder": f"{label}/{name}", **facts})
+
+    def at(self, number: int) -> Version:
+        facts = _entry(self.location, number).read_json()
+        return Version(number, self.location / facts["folder"], facts)
+
+    def newest(self) -> Version:
+        """The version in use."""
+        if not (count := self.count()):
+            raise FileNotFoundError(f"nothing complete at {self.location.path}")
+        return self.at(count - 1)
+
+    def labelled(self, label: str) -> Version | None:
+        """The latest complete version with this label, if there is one."""
+        attempts, count = self.location / label, self.count()
+        numbers = map(_number, reversed(attempts.names(f"{'[0-9]' * 8}-*")))
+        taken = (self.at(number) for number in numbers if number < count)
+        return next((one for one in taken if one.facts["folder"].startswith(f"{label}/")), None)
+
+
+class SnapshotTable:
+    """A table that each run replaces as a whole."""
 
-class _VersionedTable:
     def __init__(self, location: Location) -> None:
         self.location = location
         self._versions = Versions(location)
 
     def exists(self) -> bool:
-        return self._versions.newest() is not None
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label was completed."""
-        return self._versions.newest(label) is not None
-
-    def written(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        newest = self._versions.newest(label)
-        return self._scan(newest) if newest else self._scan()
-
-    def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        folder = self._versions.begin(label)
-        partitioned_writer(rows, *partition_by).parquet(folder.path)
-        if check is not None:
-            check(self.location.spark.read.schema(rows.schema).parquet(folder.path))
-        Versions.commit(folder, {"schema": rows.schema.jsonValue()})
-
-    def _scan(self, *folders: Location) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"no complete table at {self.location.path}")
-        schema = StructType.fromJson(Versions.facts(folders[0])["schema"])
-        reader = self.location.spark.read.schema(schema)
-        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
-
-
-class SnapshotTable(_VersionedTable):
-    """A table that each run replaces as a whole."""
+        return self._versions.count() > 0
 
     def read(self) -> DataFrame:
         """The rows of the latest complete write. They stay readable after later writes."""
-        return self.written(WHOLE)
+        _, folder, facts = self._versions.newest()
+        return _scan(folder, StructType.fromJson(facts["schema"]))
 
     def replace(
         self,
@@ -120,92 +108,26 @@ class SnapshotTable(_VersionedTable):
 
         ``check`` sees the written rows before anyone else, and can refuse them by raising.
         """
-        self._write(rows, WHOLE, partition_by, check)
-        return self.read()
+        folder = self._versions.begin(WHOLE)
+        partitioned_writer(rows, *partition_by).parquet(folder.path)
+        written = _scan(folder, rows.schema)
+        if check is not None:
+            check(written)
+        Versions.commit(folder, {"schema": rows.schema.jsonValue()})
+        return written
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table, first building it unless an earlier run finished it."""
         return self.read() if self.exists() else self.replace(build())
 
 
-class AppendTable(_VersionedTable):
-    """A table that grows by labelled batches, each of which is added at most once."""
-
-    def labels(self) -> list[str]:
-        """The labels of all batches, oldest first."""
-        return [label for label, _ in self._versions.newest_first()][::-1]
+def _entry(location: Location, number: int) -> Location:
+    return location / LOG / f"{number:08d}.json"
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._scan(*(folder for _, folder in self._versions.newest_first()))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add a batch, unless one with this label is already there."""
-        if not self.has(label):
-            self._write(rows, label)
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("-")[0])
 
 
-class KeyedTable(SnapshotTable):
-    """A table with one row per key. An upsert writes only the rows that change.
-
-    Keys must not be null, and must be unique within each write.
-    """
-
-    def __init__(self, location: Location, key: Sequence[str]) -> None:
-        super().__init__(location)
-        self.key = list(key)
-
-    def read(self) -> DataFrame:
-        """Each key's latest row. Only the upserts are aggregated, never the whole table."""
-        *upserts, base = [self._scan(folder) for folder in self._current()] or [self._scan()]
-        if not upserts:
-            return base
-        ages = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)]
-        changes = reduce(DataFrame.unionByName, ages)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
-        if len(upserts) > 1:
-            values = [name for name in base.columns if name not in self.key]
-            changes = changes.groupBy(*self.key).agg(
-                *(F.max_by(name, -F.col("_age")).alias(name) for name in values)
-            )
-        return untouched.unionByName(changes.drop("_age")).select(*base.columns)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, replacing stored rows of the same key. A label is applied only once."""
-        if label == WHOLE:
-            raise ValueError(f"the label {label!r} is reserved")
-        if label is not None and self.has(label):
-            return
-        self._write(rows, label or "upsert")
-        if len(self._current()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-
-    def add(self, amounts: DataFrame, label: str) -> None:
-        """Add ``amounts``, one row per key, to the stored counts and sums, once per label."""
-        self.upsert(self.totals_with(amounts), label)
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``, with the columns of ``rows``."""
-        if not self.exists():
-            return rows.limit(0)
-        keys = rows.select(*self.key).distinct()
-        return self.read().join(keys, self.key, "left_semi").select(*rows.columns)
-
-    def totals_with(self, amounts: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
-        """Merge ``amounts``, one row per key, with the stored columns of the same names.
-
-        They are summed, unless ``merges`` names another aggregate for a column.
-        """
-        amounts = sized(amounts)  # a few keys are then broadcast, and the table isn't shuffled
-        values = [name for name in amounts.columns if name not in self.key]
-        totals = [merges.get(name, F.sum)(name).alias(name) for name in values]
-        return self.matching(amounts).unionByName(amounts).groupBy(*self.key).agg(*totals)
-
-    def _current(self) -> list[Location]:
-        """The versions that make up the table, newest first."""
-        folders = []
-        for label, folder in self._versions.newest_first():
-            folders.append(folder)
-            if label == WHOLE:
-                break
-        return folders
+def _scan(folder: Location, schema: StructType) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(folder.path).select(*schema.names)

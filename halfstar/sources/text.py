@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.functions.ratings import on_scale
+from halfstar.functions.ratings import RATING_COLUMNS, on_scale
 from halfstar.operators.partitioning import partitioned_writer
 from halfstar.sources.files import Location
 from halfstar.sources.scratch import scratch_folder
 
 SEPARATOR = "::"
-PART_LINE_END = "\n"
+
+# In the parts of an unpacked file, each line stands between these two. Readers drop a byte order
+# mark at the start of a file, so without a guard a line's fate would depend on its place.
+PART_LINE_START, PART_LINE_END = "|", "\n"
 
 # The well-formed fields of a line. Spaces around a field are allowed.
 _ID = " *-?[0-9]+ *"
@@ -30,28 +33,27 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or all in and below a folder, as ``(file_name, line)``.
 
-    A large file may come in parts, in a folder named ``file_name=<name>``. Lines may end in any
-    of the usual ways, but in parts only a line feed ends them.
+    Lines may end in any of the usual ways. The folder may also be one that :func:`unpack_archive`
+    wrote, where a file comes in parts, in a folder named ``file_name=<name>``.
     """
-    in_parts = Location(spark, path).holds("file_name=*")
-    return _lines(spark.read, path, PART_LINE_END if in_parts else None)
+    return _lines(spark.read, path, Location(spark, path).holds("file_name=*"))
 
 
-def stream_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """Like :func:`read_lines`, but as a stream of the files that land in a folder."""
-    return _lines(spark.readStream, path, line_end)
+    return _lines(spark.readStream, path, in_parts)
 
 
-def _lines(
-    reader: DataFrameReader | DataStreamReader, path: str, line_end: str | None
-) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, path: str, in_parts: bool) -> DataFrame:
+    line_end = PART_LINE_END if in_parts else None
     text = reader.schema("line STRING").text(path, lineSep=line_end, recursiveFileLookup=True)
+    line = F.substr("line", F.lit(1 + len(PART_LINE_START))) if in_parts else F.col("line")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # Paths are percent-encoded, and a name inside a folder's name has been encoded once before.
     of_part = F.replace(F.substring_index("folder", "=", -1), F.lit(_EMPTY_NAME))
     name = F.when(F.col("folder").startswith("file_name="), _decode(_decode(of_part)))
     name = name.otherwise(_decode(F.col("_metadata.file_name")))
-    return text.withColumn("folder", folder).select(name.alias("file_name"), "line")
+    return text.withColumn("folder", folder).select(name.alias("file_name"), line.alias("line"))
 
 
 def _decode(text: Column) -> Column:
@@ -59,40 +61,47 @@ def _decode(text: Column) -> Column:
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
+def guarded(lines: DataFrame) -> DataFrame:
+    """``(file_name, line)`` as they are written to the parts of a file."""
+    return lines.select("file_name", F.concat(F.lit(PART_LINE_START), "line").alias("line"))
+
+
 def unpack_archive(lines: DataFrame) -> Location:
     """Restore an archive that is kept as a table of ``(file_name, line)`` to text files."""
     folder = scratch_folder(lines.sparkSession, "archive") / "files"
-    partitioned_writer(lines.select("file_name", "line"), "file_name").text(folder.path)
+    partitioned_writer(guarded(lines), "file_name").text(folder.path)
     return folder
 
 
-def parse_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sort ``user_id::item_id::rating::ts`` lines into good and rejected ones.
+def judge_ratings(lines: DataFrame) -> DataFrame:
+    """Parse ``user_id::item_id::rating::ts`` lines, keeping a row for each.
 
-    Returns ``(file_name, user_id, item_id, rating, ts)`` and ``(file_name, line, reason)``.
-    Every line is in exactly one of them. The reason is the first that applies of 'blank',
-    'field_count', 'bad_number' and 'off_scale'.
+    A good line gives its ``file_name`` and four numbers. Any other keeps its ``line`` and gets the
+    first ``reason`` that applies of 'blank', 'field_count', 'bad_number' and 'off_scale'.
     """
-    line = F.col("line")
-    user_id, item_id = _field(line, 1, "long"), _field(line, 2, "long")
-    rating, ts = _field(line, 3, "double"), _field(line, 4, "long")
-    well_formed = _matches(line, SEPARATOR.join([_ID, _ID, _RATING, _TIME]))
-    numeric = well_formed & user_id.isNotNull() & item_id.isNotNull()
-    is_good = F.when(numeric, on_scale(rating)).otherwise(False)
+    line, kinds = F.col("line"), ("long", "long", "double", "long")
+    checked = lines.withColumn("formed", _matches(line, SEPARATOR.join([_ID, _ID, _RATING, _TIME])))
+    fields = {
+        name: F.when(F.col("formed"), _field(line, position, kind))
+        for position, (name, kind) in enumerate(zip(RATING_COLUMNS, kinds), start=1)
+    }
+    numeric = F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
     reason = (
-        F.when(F.trim(line) == "", "blank")
+        F.when(numeric, F.when(~on_scale(F.col("rating")), "off_scale"))
+        .when(F.trim(line) == "", "blank")
         .when(F.size(F.split(line, SEPARATOR)) != 4, "field_count")
-        .when(~numeric, "bad_number")
-        .otherwise("off_scale")
+        .otherwise("bad_number")
     )
-    good = lines.where(is_good).select(
-        "file_name",
-        user_id.alias("user_id"),
-        item_id.alias("item_id"),
-        rating.alias("rating"),
-        ts.alias("ts"),
+    judged = checked.withColumns(fields).withColumn("reason", reason)
+    return judged.selectExpr(
+        "file_name", *RATING_COLUMNS, "if(reason IS NULL, NULL, line) AS line", "reason"
     )
-    return good, lines.where(~is_good).select("file_name", "line", reason.alias("reason"))
+
+
+def good_and_rejected(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of stored :func:`judge_ratings` rows. Every line is on exactly one."""
+    good = judged.where("reason IS NULL").drop("line", "reason")
+    return good, judged.where("reason IS NOT NULL").select("file_name", "line", "reason")
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.operators.joins import union_all
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.scratch import output_folder
-from halfstar.sources.stored import AppendTable
-from halfstar.sources.text import PART_LINE_END, parse_ratings, stream_lines
+from halfstar.sources.growing import AppendTable
+from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.text import good_and_rejected, judge_ratings, stream_lines
 from halfstar.streaming.replay import replay_rating_files, run_to_end
 from halfstar.streaming.runtime import start_batches
 
@@ -26,10 +26,10 @@ class LineLoader:
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of ``(file_name, line)``."""
-        return start_batches(lines, self._append, self.output / "progress", stateful=False)
+        return start_batches(lines, self._append, self.output)
 
     def _append(self, lines: DataFrame, label: str) -> None:
-        good, rejected = parse_ratings(lines)
+        good, rejected = good_and_rejected(materialize(judge_ratings(lines)))
         concurrently(
             lines.sparkSession,
             lambda: self.good.append(good, label),
@@ -55,5 +55,5 @@ def stream_load_rating_lines(
     """Stream the archived rating files into a typed table and account for each file's lines."""
     output = output_folder(spark, output_dir)
     loader, replay = LineLoader(output), replay_rating_files(data_dir, output)
-    run_to_end(loader.start(stream_lines(spark, replay.inbox.path, PART_LINE_END)), replay)
+    run_to_end(loader.start(stream_lines(spark, replay.inbox.path, in_parts=True)), replay)
     return loader.result()

@@ -15,12 +15,12 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_effects
 from halfstar.sources.files import Location
+from halfstar.sources.growing import KeyedTable, day_locator
 from halfstar.sources.models import ModelStore
 from halfstar.sources.scratch import output_folder
-from halfstar.sources.stored import KeyedTable
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.replay import run_on_feed
-from halfstar.streaming.runtime import start_batches
+from halfstar.streaming.runtime import start_on_events
 
 WINDOW_SECONDS = calendar.SECONDS_PER_DAY
 SLIDE_SECONDS = 6 * calendar.SECONDS_PER_HOUR
@@ -37,9 +37,9 @@ class ErrorMonitor:
         self.output, self.model = output, model
         self.windows = KeyedTable(output / "windows", ["window_start"])
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
-        return start_batches(events, self._add, self.output / "progress")
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._add, self.output)
 
     def _add(self, events: DataFrame, label: str) -> None:
         slide_start = F.col("ts") - F.pmod("ts", SLIDE_SECONDS)
@@ -70,12 +70,13 @@ class DriftMonitor:
 
     def __init__(self, output: Location, model: EffectModel) -> None:
         self.output, self.model = output, model
-        self.totals = KeyedTable(output / "item_days", ["item_id", "date"])
-        self.flags = KeyedTable(output / "flags", ["item_id", "date"])
+        by_day = day_locator(F.col("date"), "item_id")
+        self.totals = KeyedTable(output / "item_days", ["item_id", "date"], by_day)
+        self.flags = KeyedTable(output / "flags", ["item_id", "date"], by_day)
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
-        return start_batches(events, self._add, self.output / "progress")
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._add, self.output)
 
     def _add(self, events: DataFrame, label: str) -> None:
         days = (

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.calendar import SECONDS_PER_DAY
+from halfstar.errors import DataCheckError
+from halfstar.functions.calendar import SECONDS_PER_DAY, date, unix_micros
 from halfstar.functions.penalties import shrink
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.effects import EffectModel
@@ -18,62 +19,70 @@ from halfstar.operators.partitioning import sized
 from halfstar.operators.ranking import totals_before
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
+from halfstar.sources.growing import AppendTable, KeyedTable, day_locator
+from halfstar.sources.ledger import EventLedger
 from halfstar.sources.models import ModelStore
-from halfstar.sources.scratch import output_folder
-from halfstar.sources.stored import AppendTable, KeyedTable
+from halfstar.sources.scratch import materialize, output_folder
+from halfstar.sources.stored import Versions
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.monitoring import stored_baseline
 from halfstar.streaming.replay import replay_feed, replay_requests, run_on_feed, run_to_end
-from halfstar.streaming.runtime import distinct_events, follow, start_batches
+from halfstar.streaming.runtime import follow, start_batches, start_on_events
 
 
 class RequestOutcomes:
     """Scores requests and pairs each with the rating that its user gives within a day.
 
-    Either side may arrive first and any time later. Both are therefore logged, and a batch
-    settles again the requests of just the user-item pairs that it touches.
+    Either side may arrive first and any time later. A new request searches the logged events of
+    its own day and the next. A new event is offered to the stored requests of its own day and the
+    one before, which keep the best answer so far. No other day is read.
     """
 
     def __init__(self, output: Location, model: EffectModel) -> None:
         self.output, self.model = output, model
-        self.requests = AppendTable(output / "scored_requests")
-        self.events = AppendTable(output / "events")
-        self.outcomes = KeyedTable(output / "outcomes", ["request_id"])
+        by_day = day_locator(date(F.col("ts")), *PAIR)
+        self.ledger = EventLedger(output / "ledger")
+        self.events = AppendTable(output / "events", by_day)
+        self.outcomes = KeyedTable(output / "outcomes", ["request_id"], by_day)
 
-    def start(self, requests: DataFrame, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of requests and one of distinct events."""
-        arrivals = union_all([requests, events.drop("received_at")])
-        return start_batches(arrivals, self._settle, self.output / "progress")
+    def start(self, requests: DataFrame, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of requests and one of the feed."""
+        return start_batches(union_all([requests, feed]), self._settle, self.output)
 
     def _settle(self, arrivals: DataFrame, label: str) -> None:
-        scored = self.model.predict(arrivals.where("request_id IS NOT NULL"))
-        rated = arrivals.where("event_id IS NOT NULL").drop("request_id")
-        (first, last), *_ = concurrently(
-            arrivals.sparkSession,
-            arrivals.selectExpr("min(ts)", "max(ts)").first,
-            lambda: self.requests.append(scored.select("request_id", *PAIR, "ts", "pred"), label),
-            lambda: self.events.append(rated, label),
-        )
-        # The bounds on ts let the scans skip the logs' files from other times.
-        ts, earliest, latest = F.col("ts"), (first or 0) - SECONDS_PER_DAY, last or 0
-        touched = sized(arrivals.select(*PAIR).distinct())
-        requests = self.requests.read().where(ts.between(earliest, latest))
-        events = self.events.read().where(ts.between(earliest, latest + SECONDS_PER_DAY))
-        answered = with_next_rating(*(keep_matching(log, touched) for log in (requests, events)))
-        incomplete = "user_id IS NULL OR item_id IS NULL OR ts IS NULL"
-        settled = union_all([answered, self.requests.written(label).where(incomplete)])
-        self.outcomes.upsert(settled.select("request_id", "pred", "event_id", "rating"), label)
+        asked = arrivals.where("request_id IS NOT NULL").select("request_id", *PAIR, "ts")
+        rated = self.ledger.admit(arrivals.where("request_id IS NULL"), label).drop("received_at")
+        self.events.append(rated, label)
+        settled = [lambda: self._answered(asked)]
+        if self.outcomes.exists():
+            settled.append(lambda: self._improved(rated))
+        self.outcomes.upsert(union_all(concurrently(arrivals.sparkSession, *settled)), label)
+
+    def _answered(self, asked: DataFrame) -> DataFrame:
+        scored = materialize(self.model.predict(asked, "zero").select(*asked.columns, "pred"))
+        return with_next_rating(scored, _same_pairs(self.events, scored, SECONDS_PER_DAY))
+
+    def _improved(self, rated: DataFrame) -> DataFrame:
+        waiting = materialize(_same_pairs(self.outcomes, rated, -SECONDS_PER_DAY))
+        offered = with_next_rating(waiting.withColumnRenamed("answer", "stored"), rated)
+        return offered.where("coalesce(answer < stored, answer IS NOT NULL)").drop("stored")
 
     def result(self) -> DataFrame:
         """``(request_id, pred, event_id, rating)``; the last two are null while unanswered."""
-        return self.outcomes.read()
+        return self.outcomes.read().select("request_id", "pred", "answer.event_id", "answer.rating")
+
+
+def _same_pairs(table: AppendTable | KeyedTable, rows: DataFrame, shift: int) -> DataFrame:
+    """The stored rows of the same pairs, from their own days and those ``shift`` seconds on."""
+    times = rows.selectExpr(*PAIR, f"explode(array(ts, try_add(ts, {shift}))) AS ts")
+    return keep_matching(table.near(times), sized(rows.select(*PAIR).distinct()))
 
 
 class OnlinePredictions:
     """Predicts each event from its item's ratings so far, then learns from it.
 
-    The history's mean stays frozen. Events count in the order of ``received_at`` and
-    ``event_id``, so deliveries must arrive in that order.
+    The history's mean stays frozen. Events count in the order of ``received_at`` and ``event_id``.
+    A new event from before one that was already predicted fails the job with a DataCheckError.
     """
 
     def __init__(self, output: Location, history: DataFrame) -> None:
@@ -82,13 +91,24 @@ class OnlinePredictions:
         self.mu = store.load_or_fit(lambda: fit_effects(history, [ITEM])).mu
         self.items = store.table(ITEM)
         self.predictions = AppendTable(output / "predictions")
-
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
-        needed = events.select("event_id", "item_id", "rating", "received_at")
-        return start_batches(needed, self._predict_and_learn, self.output / "progress")
+        self.reached = Versions(output / "reached")
+
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._predict_and_learn, self.output)
+
+    def _advance(self, events: DataFrame, label: str) -> None:
+        """Note how far the batch reaches, unless it starts before the last one ended."""
+        place = F.array(unix_micros(F.col("received_at")), "event_id")
+        first, last = events.agg(F.min(place), F.max(place)).first()
+        if first is None or self.reached.labelled(label):
+            return
+        if self.reached.count() and first < self.reached.newest().facts["place"]:
+            raise DataCheckError(f"event {first[1]} arrived after later ones had been predicted")
+        Versions.commit(self.reached.begin(label).make_folder(), {"place": last})
 
     def _predict_and_learn(self, events: DataFrame, label: str) -> None:
+        self._advance(events, label)
         mu = F.lit(self.mu).cast("double")
         residual = F.col("rating") - mu
         learned = events.groupBy("item_id").agg(
@@ -124,8 +144,7 @@ def stream_request_outcomes(
     )
     job = RequestOutcomes(output, model)
     requests = follow(spark, asked.inbox.path, "score_requests")
-    events = distinct_events(follow(spark, rated.inbox.path, "rating_feed"))
-    run_to_end(job.start(requests, events), asked, rated)
+    run_to_end(job.start(requests, follow(spark, rated.inbox.path, "rating_feed")), asked, rated)
     return job.result()
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs that keep totals per item, per day and per user current.
 
-Each class owns one output folder. ``start`` takes a stream from ``distinct_events`` and resumes
+Each class owns one output folder. ``start`` takes a stream of the rating feed and resumes
 from the saved progress, and ``result`` reads the state after the last finished batch.
 """
 
@@ -13,14 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.functions import calendar
 from halfstar.functions.penalties import shrink
 from halfstar.operators.joins import union_all
-from halfstar.operators.profiles import centred, rating_totals, roll_up, with_mean
+from halfstar.operators.profiles import centred, rating_totals, with_mean
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
+from halfstar.sources.growing import AppendTable, KeyedTable
 from halfstar.sources.scratch import materialize, output_folder
-from halfstar.sources.stored import AppendTable, KeyedTable
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.replay import run_on_feed
-from halfstar.streaming.runtime import start_batches
+from halfstar.streaming.runtime import start_on_events
 
 # An event is late if it reaches the service more than this long after it was rated.
 LATE_AFTER_SECONDS = calendar.SECONDS_PER_DAY
@@ -38,14 +38,12 @@ class ItemEffects:
         self.items = KeyedTable(output / "items", ["item_id"])
         self.items.upsert(rating_totals(history, "item_id"), "history")
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
-        so_far = rating_totals(events, "item_id")
-        return start_batches(so_far, self._update, self.output / "progress", mode="update")
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._add, self.output)
 
-    def _update(self, changed: DataFrame, label: str) -> None:
-        history = self.items.written("history").join(changed, "item_id", "left_semi")
-        self.items.upsert(roll_up(history.unionByName(changed), "item_id"), label)
+    def _add(self, events: DataFrame, label: str) -> None:
+        self.items.add(rating_totals(events, "item_id"), label)
 
     def result(self) -> DataFrame:
         """``(item_id, n, mean_rating, effect)`` about the current mean."""
@@ -61,15 +59,15 @@ class DailyProfile:
         self.days = KeyedTable(output / "daily_profile", ["date"])
         self.late_events = AppendTable(output / "late_events")
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._add, self.output)
+
+    def _add(self, events: DataFrame, label: str) -> None:
         received = calendar.unix_micros(F.col("received_at"))
         # Rounding up makes a fraction of a second count, and can't overflow on a wild clock.
         latest_on_time = F.ceil(received / calendar.MICROS_PER_SECOND) - LATE_AFTER_SECONDS
-        marked = events.withColumn("late", F.col("ts") < latest_on_time)
-        return start_batches(marked, self._add, self.output / "progress")
-
-    def _add(self, events: DataFrame, label: str) -> None:
+        events = events.withColumn("late", F.col("ts") < latest_on_time)
         days = events.groupBy(calendar.date(F.col("ts")).alias("date")).agg(
             F.expr("count_if(NOT late) AS n"),
             F.expr("sum(if(late, 0D, rating)) AS rating_sum"),
@@ -98,9 +96,9 @@ class CurrentUserMeans:
         self.pairs = KeyedTable(output / "current_ratings", ["user_id", "item_id"])
         self.users = KeyedTable(output / "users", ["user_id"])
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start or resume on a stream of distinct events."""
-        return start_batches(events.drop("received_at"), self._apply, self.output / "progress")
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start or resume on a stream of the feed."""
+        return start_on_events(feed, self._apply, self.output)
 
     def _apply(self, events: DataFrame, label: str) -> None:
         arrived = events.selectExpr(*self.pairs.key, "struct(ts, event_id, rating) AS new")

@@ -15,7 +15,8 @@ from halfstar.session import concurrently
 from halfstar.sources.files import Location
 from halfstar.sources.stored import Versions
 from halfstar.sources.tables import read_table
-from halfstar.streaming.runtime import distinct_events, follow
+from halfstar.sources.text import guarded
+from halfstar.streaming.runtime import follow
 
 # A delivery gives each core about one input split. Even small tables come in more than one.
 BYTES_PER_CORE = 128 * 1024 * 1024
@@ -25,8 +26,8 @@ MIN_DELIVERIES, MAX_DELIVERIES = 2, 100
 class FeedJob(Protocol):
     """A streaming job that consumes the rating feed."""
 
-    def start(self, events: DataFrame) -> StreamingQuery:
-        """Start on a stream of distinct events, resuming from saved progress."""
+    def start(self, feed: DataFrame) -> StreamingQuery:
+        """Start on a stream of the feed, resuming from saved progress."""
 
     def result(self) -> DataFrame:
         """The state after the last finished batch."""
@@ -42,11 +43,11 @@ class Replay:
     def __init__(self, folder: Location, write: Callable[[Location], None]) -> None:
         self.inbox = (folder / "inbox").make_folder()
         versions = Versions(folder)
-        if versions.newest() is None:
+        if not versions.count():
             waiting = versions.begin("waiting")
             write(waiting)
             Versions.commit(waiting, {})
-        self._waiting = versions.newest()
+        self._waiting = versions.newest().folder
 
     def deliver_next(self) -> bool:
         """Move the next delivery into the inbox; False if none was left."""
@@ -74,7 +75,7 @@ def replay_rating_files(data_dir: str, output: Location) -> Replay:
     number = F.pmod(F.xxhash64("file_name"), _delivery_count(lines))
     return Replay(
         output / "replay/rating_lines",
-        lambda waiting: _write_deliveries(lines, number, waiting, "text", "file_name"),
+        lambda waiting: _write_deliveries(guarded(lines), number, waiting, "text", "file_name"),
     )
 
 
@@ -119,6 +120,5 @@ def run_to_end(query: StreamingQuery, *replays: Replay) -> None:
 def run_on_feed(build_job: Callable[[], FeedJob], data_dir: str, output: Location) -> DataFrame:
     """Stream the whole stored feed through a job and return its final result."""
     job, replay = concurrently(output.spark, build_job, lambda: replay_feed(data_dir, output))
-    events = distinct_events(follow(output.spark, replay.inbox.path, "rating_feed"))
-    run_to_end(job.start(events), replay)
+    run_to_end(job.start(follow(output.spark, replay.inbox.path, "rating_feed")), replay)
     return job.result()

@@ -1,34 +1,23 @@
 """What all streaming jobs share: reading the feed and saving progress.
 
 A job hands each micro-batch to a function together with a label that names the batch. Spark may
-run a batch again after a stop, but stored tables accept each label only once.
+run a batch again after a stop, but stored tables accept each label only once. All that a job
+remembers is in those tables, so its query keeps no state that could grow.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.calendar import unix_micros
-from halfstar.functions.ratings import is_usable
 from halfstar.sources.files import Location
-from halfstar.sources.scratch import materialize, scratch_scope
+from halfstar.sources.ledger import EventLedger
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import SCHEMAS
 
-# State that grows with the feed belongs on disk. A session's own choices take precedence.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_starting = threading.Lock()
+BatchHandler = Callable[[DataFrame, str], None]
 
 
 def follow(spark: SparkSession, inbox: str, table: str, **options: str) -> DataFrame:
@@ -40,51 +29,17 @@ def follow(spark: SparkSession, inbox: str, table: str, **options: str) -> DataF
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def distinct_events(feed: DataFrame, disorder: str | None = None) -> DataFrame:
-    """The feed's usable events, each once.
-
-    By default every event id is remembered, which is exact in whatever order deliveries come. If
-    first deliveries are out of ``received_at`` order by at most ``disorder``, such as '2 days',
-    older ids are forgotten: a redelivery keeps its ``received_at`` and is then dropped as late.
-    """
-    events = feed.where(is_usable())
-    if disorder is None:
-        return events.dropDuplicates(["event_id"])
-    timed = events.withColumn("_received", F.timestamp_micros(unix_micros(F.col("received_at"))))
-    once = timed.withWatermark("_received", disorder).dropDuplicates(["event_id", "_received"])
-    return once.drop("_received")
-
-
-def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
-    progress: Location,
-    mode: str = "append",
-    stateful: bool = True,
-) -> StreamingQuery:
-    """Start ``handle(batch, label)`` on every micro-batch, resuming from ``progress``.
-
-    A ``stateful`` stream's batch is stored first. Its state is thus updated exactly once, whether
-    ``handle`` reads the batch several times or, having finished before a stop, not at all.
-    """
+def start_batches(stream: DataFrame, handle: BatchHandler, output: Location) -> StreamingQuery:
+    """Start ``handle(batch, label)`` on every micro-batch, resuming from the saved progress."""
 
     def run(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            handle(materialize(batch) if stateful else batch, f"batch-{number}")
+            handle(batch, f"batch-{number}")
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run)
-    with _starting, _default_settings(stream.sparkSession):
-        return writer.start(checkpointLocation=progress.path)
+    return stream.writeStream.foreachBatch(run).start(checkpointLocation=(output / "progress").path)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only until then."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def start_on_events(feed: DataFrame, handle: BatchHandler, output: Location) -> StreamingQuery:
+    """Start ``handle`` on the usable events of the feed, each once. None is ever too late."""
+    ledger = EventLedger(output / "ledger")
+    return start_batches(feed, lambda rows, label: handle(ledger.admit(rows, label), label), output)

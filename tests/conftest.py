@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,9 @@ def spark_without_broadcasts(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    """The supplied tables. Only the tests that use them ask for this."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -83,6 +87,12 @@ def output(spark, tmp_path):
     return Location(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture(scope="session")
+def run_once():
+    """Run a job on a folder, or return what it gave the first time."""
+    return cache(lambda job, session, data_dir: job(session, data_dir).toArrow())
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Threads for running several jobs at once. On small inputs one job leaves most cores idle."""

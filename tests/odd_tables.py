@@ -43,6 +43,7 @@ BAD_RATING_LINES = [
     ("1::2::\t3::4", "bad_number"),
     ("1::2::3::4\r", "bad_number"),
     ("1::٢::3::4", "bad_number"),
+    ("\ufeff1::2::3::4", "bad_number"),
     (f"{LARGEST_ID + 1}::2::3::4", "bad_number"),
     (f"1::{LARGEST_ID + 1}::45::4", "bad_number"),
     ("1::2::3::01609459200", "bad_number"),
@@ -69,6 +70,7 @@ MOVIE_LINES = [
     ("500::\uff21 before the emoji::A", (500, "\uff21 before the emoji", "A")),
     ("x::Title::A", (None, "Title", "A")),
     ("+8::Title::A", (None, "Title", "A")),
+    ("\ufeff8::Title::A", (None, "Title", "A")),
     (f"{LARGEST_ID + 1}::Title::A", (None, "Title", "A")),
     ("", (None, "", "")),
 ]

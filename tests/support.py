@@ -65,14 +65,15 @@ def sql_of(job: Job) -> str | None:
 
 
 @contextmanager
-def stop_before_committing(path_part: str) -> Iterator[None]:
-    """Stop the job in the block once it has written, but not committed, a matching table."""
+def stop_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
+    """Stop the job in the block just before it commits a matching table, or just ``after``."""
     commit = Versions.commit
 
     def commit_or_stop(folder, facts):
+        if after or path_part not in folder.path:
+            commit(folder, facts)
         if path_part in folder.path:
             raise InterruptedError("stopped by the test")
-        commit(folder, facts)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Versions, "commit", staticmethod(commit_or_stop))
@@ -99,9 +100,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: s
     assert_same_tables(found, run_sql(statement, data_dir))
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The result holds exactly the expected rows, in any order."""
-    found = result.toArrow()
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     schema = pa.schema([field.with_nullable(True) for field in found.schema])
     records = [dict(zip(schema.names, row, strict=True)) for row in expected]
     assert_same_tables(found, pa.Table.from_pylist(records, schema))

@@ -4,44 +4,62 @@ import pytest
 
 from halfstar.errors import DataCheckError
 from halfstar.operators import tuning as tuning_operators
-from halfstar.operators.factors import BASELINE_STAGES
+from halfstar.operators.factors import BASELINE_STAGES, GENRES
 from halfstar.operators.fitting import fit_effects
-from halfstar.plans import loading, scoring, study, tuning, upkeep
+from halfstar.plans import loading, releases, scoring, study, tuning, upkeep
+from halfstar.sources import archive
+from halfstar.sources.archive import Archive
 from halfstar.sources.models import ModelStore
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.support import (
     assert_matches_sql,
+    assert_rows,
     assert_same_tables,
     frame,
-    run_sql,
     sql_of,
-    stop_before_committing,
+    stop_at_commit,
     write_tables,
 )
 
 
-def versions_in(folder):
-    return {path.relative_to(folder) for path in folder.rglob("0000*")}
+def commits_in(folder):
+    return {path.relative_to(folder) for path in folder.rglob("0000*.json")}
 
 
-def test_a_stopped_study_resumes_without_redoing_finished_stages(spark, odd_dir, tmp_path):
-    with stop_before_committing("/test/"):
+def test_a_stopped_study_resumes_without_redoing_finished_stages(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    with stop_at_commit("/quarantine/rating_lines/"):
+        study.rating_study(spark, odd_dir, str(tmp_path))
+    monkeypatch.delattr(archive, "unpack_archive")
+    monkeypatch.delattr(archive, "read_lines")
+    with stop_at_commit("/test/"):
         study.rating_study(spark, odd_dir, str(tmp_path))
-    finished = versions_in(tmp_path)
+    finished = commits_in(tmp_path)
     board = study.rating_study(spark, odd_dir, str(tmp_path))
     assert_matches_sql(board, sql_of(study.rating_study), odd_dir)
-    rewritten = {path.parts[0] for path in versions_in(tmp_path) - finished}
+    rewritten = {path.parts[0] for path in commits_in(tmp_path) - finished}
     assert rewritten == {"test", "curves", "model", "leaderboard"}
+    assert {path.name for path in commits_in(tmp_path)} == {"00000000.json"}
 
 
-def test_a_study_folder_cannot_be_resumed_with_other_seeds(output):
-    study.Study("ratings", "movies", output)
-    with pytest.raises(ValueError, match="other seeds"):
-        study.Study("ratings", "movies", output, study.Seeds(holdout=2))
+def test_a_study_folder_cannot_be_resumed_with_other_settings_or_inputs(spark, output, tmp_path):
+    files = [tmp_path / "ratings.dat", tmp_path / "movies.dat"]
+    for path in files:
+        path.write_text("1::2::3::4\n")
+    raw = Archive(spark, *map(str, files))
+    study.Study(raw, output)
+    study.Study(raw, output)
+    for change in [{"holdout_seed": 2}, {"zone": "Asia/Tokyo"}, {"staged_grid": (5.0,)}]:
+        with pytest.raises(ValueError, match="other settings"):
+            study.Study(raw, output, study.Settings(**change))
+    files[1].write_text("1::Another Title::A\n")
+    with pytest.raises(ValueError, match="other inputs"):
+        study.Study(raw, output)
 
 
 def test_tuning_resumes_with_the_missing_curves(spark, odd_dir, tmp_path, monkeypatch):
-    with stop_before_committing("/results/00000001"):
+    with stop_at_commit("/results/upsert-1/"):
         tuning.tune_all_models(spark, odd_dir, str(tmp_path))
     evaluated, sweep = [], tuning_operators.sweep
     monkeypatch.setattr(
@@ -61,7 +79,7 @@ def test_loading_twice_does_not_double_rows(spark, odd_dir, tmp_path, job):
 def test_a_stopped_catalogue_upsert_changes_nothing_and_a_second_one_neither(
     spark, odd_dir, tmp_path
 ):
-    with stop_before_committing("-upsert"):
+    with stop_at_commit("/upsert-1/"):
         upkeep.upsert_catalogue(spark, odd_dir, str(tmp_path))
     first = upkeep.upsert_catalogue(spark, odd_dir, str(tmp_path))
     second = upkeep.upsert_catalogue(spark, odd_dir, str(tmp_path)).toArrow()
@@ -70,26 +88,59 @@ def test_a_stopped_catalogue_upsert_changes_nothing_and_a_second_one_neither(
     assert_same_tables(second.drop_columns("status"), first.drop("status").toArrow())
 
 
+@pytest.mark.parametrize("committed", [False, True])
 @pytest.mark.parametrize(
-    "job, unfinished_write, about_the_run",
+    "job, last_write",
     [
-        (upkeep.merge_rating_feed, "-upsert", []),
-        (upkeep.refresh_daily_profile, "daily_profile/00000001", ["n_added", "status"]),
-        (upkeep.fold_in_user_effects, "user/00000001", ["status"]),
+        (upkeep.merge_rating_feed, "/upsert-1/"),
+        (upkeep.refresh_daily_profile, "/daily_profile/delivery-0/"),
+        (upkeep.fold_in_user_effects, "/user/delivery-0/"),
     ],
 )
 def test_overlapping_deliveries_and_a_stop_count_every_event_once(
-    spark, odd_dir, tmp_path, job, unfinished_write, about_the_run
+    spark, odd_dir, tmp_path, job, last_write, committed
 ):
     tables, output_dir = odd_tables.build(), str(tmp_path / "output")
     feed = tables["rating_feed"]
     first = write_tables(spark, tmp_path / "a", ratings=tables["ratings"], rating_feed=feed[100:])
     second = write_tables(spark, tmp_path / "b", rating_feed=feed[:150])
-    with stop_before_committing(unfinished_write):
+    with stop_at_commit(last_write, after=committed):
         job(spark, first, output_dir)
     job(spark, second, output_dir)
-    found = job(spark, first, output_dir).drop(*about_the_run)
-    assert_same_tables(found.toArrow(), run_sql(sql_of(job), odd_dir).select(found.columns))
+    assert_matches_sql(job(spark, first, output_dir), sql_of(job), odd_dir)
+
+
+def test_ratings_and_model_take_a_new_catalogue_together_or_not_at_all(spark, odd_dir, output):
+    job = releases.propagate_catalogue_update
+    stored = releases.CatalogueReleases(output / "releases")
+
+    def title_in_a_consistent_release():
+        counts = stored.ratings().groupBy("genres").count().collect()
+        assert_rows(stored.model().tables[GENRES].select("genres", "n"), counts)
+        return stored.ratings().where("item_id = 3").first().title
+
+    with stop_at_commit("/release/00000001"):
+        job(spark, odd_dir, output.path)
+    assert title_in_a_consistent_release() == "Reel 3 (1993)"
+    for _ in range(2):
+        assert_matches_sql(job(spark, odd_dir, output.path), sql_of(job), odd_dir)
+    assert title_in_a_consistent_release() == "Short"
+
+
+def test_a_candidate_serves_only_after_its_comparison_is_stored(spark, output, tmp_path):
+    day = odd_tables.DAY
+    feed = [(i, i % 5, 9, 1.0, i * day, brute_force.utc(i * day)) for i in range(20)]
+    history = [(user, 1, 4.0, 0) for user in range(5)]
+    data_dir = write_tables(spark, tmp_path / "tables", ratings=history, rating_feed=feed * 2)
+    with stop_at_commit("/comparison/"):
+        releases.retrain_and_promote(spark, data_dir, output.path)
+    assert releases.model_in_service(output).n_rows() == 5
+    comparison = releases.retrain_and_promote(spark, data_dir, output.path)
+    assert_rows(
+        comparison.drop("rmse"),
+        [("current", 5, 4.0, 7, 7, False), ("candidate", 18, 33 / 18, 7, 7, True)],
+    )
+    assert releases.model_in_service(output).n_rows() == 18
 
 
 def test_a_stored_model_of_other_data_is_not_validated(spark, odd_dir, output):

@@ -8,12 +8,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from halfstar.session import concurrently
-from halfstar.sources import stored
+from halfstar.sources import growing
+from halfstar.sources.files import Location
+from halfstar.sources.growing import AppendTable, KeyedTable
+from halfstar.sources.ledger import EventLedger
 from halfstar.sources.scratch import materialize, release, scratch_scope, shared_root
-from halfstar.sources.stored import AppendTable, KeyedTable, SnapshotTable
+from halfstar.sources.stored import SnapshotTable, Versions
 from halfstar.sources.tables import EXPORT_OPTIONS, conform, read_table, write_table
-from halfstar.sources.text import parse_movies, parse_ratings, read_lines, unpack_archive
-from tests.odd_tables import BAD_RATING_LINES, GOOD_RATING_LINES, MOVIE_LINES
+from halfstar.sources.text import (
+    good_and_rejected,
+    judge_ratings,
+    parse_movies,
+    read_lines,
+    unpack_archive,
+)
+from tests.brute_force import utc
+from tests.odd_tables import BAD_RATING_LINES, DAY, GOOD_RATING_LINES, MOVIE_LINES
 from tests.support import assert_rows, frame
 
 COUNTS = "key BIGINT, n BIGINT"
@@ -27,12 +37,17 @@ def on_disk(rows):
     return all(Path(urlparse(name).path).exists() for name in rows.inputFiles())
 
 
+def parts_read(rows):
+    return {Path(name).parent.name for name in rows.inputFiles() if growing.PART in name}
+
+
 def failing_rows(spark):
     return spark.range(4).select(F.col("id").alias("key"), F.raise_error("lost").cast("long"))
 
 
 def test_every_rating_line_is_good_or_rejected_for_its_first_fault(spark):
-    good, rejected = parse_ratings(lines_of(spark, GOOD_RATING_LINES + BAD_RATING_LINES))
+    lines = lines_of(spark, GOOD_RATING_LINES + BAD_RATING_LINES)
+    good, rejected = good_and_rejected(judge_ratings(lines))
     assert_rows(good.drop("file_name"), [row for _, row in GOOD_RATING_LINES])
     assert_rows(rejected.drop("file_name"), BAD_RATING_LINES)
 
@@ -55,6 +70,13 @@ def test_an_unpacked_archive_reads_back_exactly(spark):
     assert_rows(read_lines(spark, unpack_archive(frame(spark, rows, "movie_lines")).path), rows)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_byte_order_mark_survives_unpacking_in_any_place(spark, order):
+    rows = [("a.dat", "\ufeff1::2::3::4"), ("a.dat", "|1"), ("b.dat", "\ufeff")][::order]
+    lines = frame(spark, rows, "rating_lines").coalesce(1)
+    assert_rows(read_lines(spark, unpack_archive(lines).path), rows)
+
+
 def test_foreign_rows_are_renamed_and_cast_without_failing(spark):
     rows = [("7", "x", "3.5", 0, "web"), (None, "9", "NA", -1, "app")]
     foreign = frame(spark, rows, "user_id STRING, movie STRING, stars STRING, ts INT, via STRING")
@@ -104,18 +126,58 @@ def test_a_batch_is_appended_only_once(spark, output):
     table = AppendTable(output)
     for label, n in [("batch-1", 1), ("batch-11", 2), ("batch-1", 3)]:
         table.append(frame(spark, [(1, n)], COUNTS), label)
-    assert table.labels() == ["batch-1", "batch-11"]
+    assert table.last_label() == "batch-11"
     assert_rows(table.read(), [(1, 1), (1, 2)])
 
 
 def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(growing, "MAX_LAYERS_PER_PART", 3)
     table, expected = KeyedTable(output, ["key"]), {}
     for rows in [[(1, 1), (2, 2)], [(2, 20), (3, 30)], [(3, None)], [(1, 100)], [(4, 4)]]:
         table.upsert(frame(spark, rows, COUNTS))
         expected.update(rows)
         assert_rows(table.read(), expected.items())
-    assert table.has(stored.WHOLE)
+    assert table.has(growing.MERGED)
+
+
+def test_a_small_delivery_reads_and_merges_only_its_own_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(growing, "BYTES_PER_PART", 5_000)
+    monkeypatch.setattr(growing, "MAX_LAYERS_PER_PART", 2)
+    table, expected = KeyedTable(output, ["key"]), {key: key for key in range(3_000)}
+    table.upsert(frame(spark, expected.items(), COUNTS), "history")
+    assert len(parts_read(table.read())) == 16
+    for number, key in enumerate([7, 8, 7, 7, 9_999]):
+        delivery = frame(spark, [(key, 1)], COUNTS)
+        assert len(parts_read(table.matching(delivery))) == 1
+        table.add(delivery, f"delivery-{number}")
+        expected[key] = expected.get(key, 0) + 1
+    assert len(parts_read(table.written(growing.MERGED))) == 1
+    assert_rows(table.read(), expected.items())
+    unused = [folder.path for folder in table.unused_folders()]
+    assert any("/history/" in path for path in unused)
+    assert not any(path in name for path in unused for name in table.read().inputFiles())
+
+
+def test_redeliveries_are_looked_for_only_under_their_own_days(spark, output, monkeypatch):
+    monkeypatch.setattr(growing, "BYTES_PER_PART", 4_000)
+    ledger, events = EventLedger(output), [(i, 1, 1, 3.0, 0, utc(i * 900)) for i in range(960)]
+    assert ledger.admit(frame(spark, events * 2, "rating_feed"), "first").count() == 960
+    new = (5_000, 1, 1, 3.0, 0, utc(3 * DAY))
+    delivery = frame(spark, [events[0], new, new, (5_001, 1, 1, 9.0, 0, utc(0))], "rating_feed")
+    assert (len(parts_read(ledger.read())), len(parts_read(ledger.near(delivery)))) == (10, 2)
+    for _ in range(2):
+        assert_rows(ledger.admit(delivery, "second"), [new])
+
+
+def test_the_newest_version_is_found_without_listing_and_taken_only_once(output, monkeypatch):
+    monkeypatch.delattr(Location, "_list")
+    versions = Versions(output)
+    for number in range(11):
+        rival = versions.begin("rival")
+        Versions.commit(versions.begin("own"), {"n": number})
+        assert Versions(output).newest().facts["n"] == number
+    with pytest.raises(OSError, match="cannot move"):
+        Versions.commit(rival, {})
 
 
 def test_amounts_are_added_once_per_label(spark, output):

@@ -1,14 +1,17 @@
 """Streaming jobs give their batch result however the stream is cut, repeated or stopped."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from halfstar.errors import DataCheckError
 from halfstar.operators.outcomes import with_next_rating
+from halfstar.sources import growing
 from halfstar.sources.tables import usable_ratings
 from halfstar.sources.text import stream_lines
 from halfstar.streaming import monitoring, predicting, profiles
-from halfstar.streaming.loading import LineLoader
+from halfstar.streaming.loading import LineLoader, stream_load_rating_lines
 from halfstar.streaming.replay import run_to_end
-from halfstar.streaming.runtime import distinct_events, follow
+from halfstar.streaming.runtime import follow
 from tests import brute_force, odd_tables
 from tests.odd_tables import DAY
 from tests.support import (
@@ -16,8 +19,9 @@ from tests.support import (
     assert_rows,
     frame,
     sql_of,
-    stop_before_committing,
+    stop_at_commit,
     write_rows,
+    write_tables,
 )
 
 TABLES = odd_tables.build()
@@ -43,8 +47,8 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
-def catch_up(job, inbox, **options):
-    run_to_end(job.start(distinct_events(inbox.stream, **options)))
+def catch_up(job, *inboxes):
+    run_to_end(job.start(*(inbox.stream for inbox in inboxes)))
 
 
 def item_effects(output, data_dir):
@@ -63,6 +67,10 @@ def error_monitor(output, data_dir):
     return monitoring.ErrorMonitor(output, monitoring.stored_baseline(data_dir, output))
 
 
+def drift_monitor(output, data_dir):
+    return monitoring.DriftMonitor(output, monitoring.stored_baseline(data_dir, output))
+
+
 @pytest.mark.parametrize(
     "build, last_table, replayed_job",
     [
@@ -70,6 +78,7 @@ def error_monitor(output, data_dir):
         (daily_profile, "/late_events/", profiles.stream_daily_profile),
         (user_means, "/current_ratings/", profiles.stream_current_user_means),
         (error_monitor, "/windows/", monitoring.stream_error_monitor),
+        (drift_monitor, "/flags/", monitoring.stream_item_drift),
     ],
 )
 def test_a_stop_within_a_batch_loses_and_doubles_nothing(
@@ -79,7 +88,7 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     inbox.deliver(DELIVERIES[0])
     catch_up(job, inbox)
     inbox.deliver(DELIVERIES[1])
-    with stop_before_committing(last_table):
+    with stop_at_commit(last_table):
         catch_up(job, inbox)
     restarted = build(output, odd_dir)
     catch_up(restarted, inbox)
@@ -87,21 +96,38 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
 
 
 def test_a_stopped_replay_goes_on_and_predicts_each_event_once(spark, odd_dir, output):
-    with stop_before_committing("item/00000002"):
+    with stop_at_commit("/item/batch-1/"):
         predicting.stream_online_predictions(spark, odd_dir, output.path)
     predictions = predicting.stream_online_predictions(spark, odd_dir, output.path)
     assert_matches_sql(predictions, sql_of(predicting.stream_online_predictions), odd_dir)
 
 
-def test_requests_and_their_ratings_may_arrive_in_either_order(
-    spark, inbox, output, odd_dir, tmp_path
+def test_an_event_from_before_the_predicted_ones_fails_openly(spark, inbox, output):
+    job = predicting.OnlinePredictions(output, frame(spark, [(1, 1, 3.0, 0)]))
+    inbox.deliver([(1, 1, 1, 5.0, 0, brute_force.utc(9))])
+    catch_up(job, inbox)
+    inbox.deliver([(2, 1, 1, 1.0, 0, brute_force.utc(8))])
+    with pytest.raises(StreamingQueryException, match=DataCheckError.__name__):
+        catch_up(job, inbox)
+    assert_rows(job.result(), [(1, 1, 5.0, 1, 3.0)])
+
+
+def test_requests_and_their_ratings_may_arrive_in_either_order_and_be_stopped(
+    spark, inbox, output, odd_dir, tmp_path, monkeypatch
 ):
+    monkeypatch.setattr(growing, "BYTES_PER_PART", 1)
+    monkeypatch.setattr(growing, "MAX_PARTS", 16)
+    monkeypatch.setattr(growing, "PARTS_PER_DAY", 2)
     asked, requests = Inbox(spark, tmp_path, "score_requests"), TABLES["score_requests"]
     job = predicting.RequestOutcomes(output, monitoring.stored_baseline(odd_dir, output))
-    for events, new_requests in zip(DELIVERIES, [requests[::2], requests[1::2]]):
-        inbox.deliver(events)
-        asked.deliver(new_requests)
-        run_to_end(job.start(asked.stream, distinct_events(inbox.stream)))
+    inbox.deliver(DELIVERIES[0])
+    asked.deliver(requests[::2])
+    catch_up(job, asked, inbox)
+    inbox.deliver(DELIVERIES[1])
+    asked.deliver(requests[1::2])
+    with stop_at_commit("/outcomes/"):
+        catch_up(job, asked, inbox)
+    catch_up(job, asked, inbox)
     assert_matches_sql(job.result(), sql_of(predicting.stream_request_outcomes), odd_dir)
 
 
@@ -113,7 +139,7 @@ def test_a_late_request_leaves_the_pairs_later_outcomes_alone(
     inbox.deliver([(9, 1, 1, 4.0, 2 * DAY, brute_force.utc(0))])
     for request in [(1, 1, 1, DAY), (2, 1, 1, 0)]:
         asked.deliver([request])
-        run_to_end(job.start(asked.stream, distinct_events(inbox.stream)))
+        catch_up(job, asked, inbox)
     assert_rows(job.result().select("request_id", "event_id"), [(1, 9), (2, None)])
 
 
@@ -124,7 +150,8 @@ def test_a_rating_answers_requests_up_to_exactly_a_day_before(spark):
     times = [-1, 0, DAY, DAY + 1, DAY + 6, None]
     requests = frame(spark, [(i, 1, 1, ts) for i, ts in enumerate(times)], "score_requests")
     answered = with_next_rating(requests, frame(spark, events, "rating_feed"))
-    assert_rows(answered.select("request_id", "event_id"), enumerate([None, 8, 8, 7, None, None]))
+    expected = [None, 8, 8, 7, None, None]
+    assert_rows(answered.select("request_id", "answer.event_id"), enumerate(expected))
 
 
 def test_later_events_can_undo_a_flag(inbox, output, odd_dir):
@@ -135,23 +162,29 @@ def test_later_events_can_undo_a_flag(inbox, output, odd_dir):
         assert job.result().count() == flags
 
 
-def test_a_redelivery_is_dropped_even_after_its_id_is_forgotten(inbox, output):
+def test_a_query_keeps_no_state_and_drops_only_redeliveries(inbox, output):
     old, late = (1, 1, 1, 3.0, 0, brute_force.utc(9)), (2, 1, 1, 5.0, 0, brute_force.utc(30 * DAY))
     job = profiles.DailyProfile(output)
-    for events in [[old, late], [old, late]]:
+    for events in [[late], [old, late]]:
         inbox.deliver(events)
-        catch_up(job, inbox, disorder="1 day")
+        run_to_end(query := job.start(inbox.stream))
+        assert query.lastProgress.stateOperators == []
     assert_rows(job.result().drop("date"), [(1, 3.0, 1)])
     assert_rows(job.late_events.read(), [late])
 
 
+def test_a_replayed_file_keeps_a_byte_order_mark_on_its_first_line(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, rating_lines=[("a.dat", "\ufeff1::2::3::4")])
+    assert_rows(stream_load_rating_lines(spark, data_dir), [("a.dat", 0, 1, 0.0)])
+
+
 def test_a_stop_between_good_and_rejected_lines_doubles_no_file(spark, output, tmp_path):
     folder, loader = tmp_path / "inbox", LineLoader(output)
     folder.mkdir()
     lines = stream_lines(spark, str(folder))
     # The damaged lines are made up for the test.
     (folder / "a.dat").write_text("1::2::3::4\n\n1::2::3::4\n")
-    with stop_before_committing("/quarantine/"):
+    with stop_at_commit("/quarantine/"):
         run_to_end(loader.start(lines))
     (folder / "b.dat").write_text("1::2::NA::4\n")
     run_to_end(loader.start(lines))

@@ -33,7 +33,8 @@ def headlines(table):
 def test_good_and_rejected_rating_lines_add_up(table):
     rejected = table("quarantine/rating_lines")
     assert Counter(zip(rejected.line, rejected.reason)) == Counter(odd_tables.BAD_RATING_LINES * 2)
-    assert len(table("enriched")) + len(rejected) == len(TABLES["rating_lines"])
+    good = len(table("dev")) + len(table("validation"))
+    assert good + len(rejected) == len(TABLES["rating_lines"])
 
 
 def test_all_catalogue_lines_but_one_per_id_are_set_aside(table):
