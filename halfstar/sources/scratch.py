@@ -74,11 +74,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return scratch_folder(spark, "output") if output_dir is None else Location(spark, output_dir)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the stored result."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    _writer(rows).parquet(folder.path)
+    _writer(rows).parquet(folder.path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
     return stored
