@@ -2,12 +2,13 @@
 
 One dictionary is trained on ordinary text, and one on the wording that sets toxic text apart.
 Toxic text is mostly ordinary too, so the second is used on top of the first. The bytes that it
-saves on a window are that window's gain. A text is as toxic as its worst window, and thresholds
-that are calibrated on held-back texts turn this gain into a probability.
+saves on a window are that window's gain. A text is as toxic as its few worst windows, and
+thresholds that are calibrated on held-back texts turn their gain into a probability.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import string
 from collections import Counter
@@ -26,6 +27,9 @@ WINDOW = 256
 STRIDE = 224
 WINDOWS_AT_ONCE = 4_096
 
+# Their gains add in squares: several faint hits count, but a long text's noise doesn't pile up.
+WORST_WINDOWS = 4
+
 DICTIONARY_BYTES = 32 * 1024
 SHORTEST_STEM = 4
 LONGEST_STEM = 10
@@ -71,15 +75,15 @@ class Dictionaries:
         return cls(background, _train(_only(telling, toxic)))
 
     def gains(self, texts: Iterable[bytes]) -> np.ndarray:
-        """The highest gain of any window, for each text in :func:`plain` form; at least 0."""
+        """The joint gain of the worst windows, for each text in :func:`plain` form."""
         with_toxic = _compressor(self.toxic + self.ordinary).compress
         without = _compressor(bytes(len(self.toxic)) + self.ordinary).compress
 
         def gain(window: bytes) -> int:
-            return len(without(window + _PADDING)) - len(with_toxic(window + _PADDING))
+            return max(len(without(window + _PADDING)) - len(with_toxic(window + _PADDING)), 0)
 
-        highest = (max(map(gain, _windows(text)), default=0) for text in texts)
-        return np.fromiter(highest, np.int64).clip(0)
+        worst = (heapq.nlargest(WORST_WINDOWS, map(gain, _windows(text))) for text in texts)
+        return np.fromiter((round(math.hypot(*gains)) for gains in worst), np.int64)
 
 
 @dataclass(frozen=True)
