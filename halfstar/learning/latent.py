@@ -19,7 +19,7 @@ from halfstar.operators.tastes import pair_residuals
 from halfstar.sources.scratch import materialize, release
 
 # Chosen by fitting on train and scoring test, both parts of dev.
-RANK = 8
+RANK = 4
 REGULARIZATION = 0.15
 ITERATIONS = 10
 

@@ -25,7 +25,7 @@ INTEREST_OF_LIKE = 1.25
 # A user follows each genre that they rated, and with a prior interest plus this share of their
 # own, the list of all movies. Chosen by fitting on train and scoring test, both parts of dev.
 GENERAL_PRIOR = 2.0
-GENERAL_SHARE = 0.25
+GENERAL_SHARE = 0.5
 
 # The name of the list of all movies. No tag is empty.
 ALL_MOVIES = ""
