@@ -1,4 +1,4 @@
-"""DuckDB SQL for what the jobs in :mod:`halfstar.plans.upkeep` return on their first run."""
+"""DuckDB SQL for what the jobs in :mod:`halfstar.plans.upkeep` return."""
 
 from halfstar.plans.common_sql import EVENTS, RATED, fit, score, statement
 from halfstar.plans.loading_sql import EXPORT
