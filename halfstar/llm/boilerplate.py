@@ -122,7 +122,7 @@ def main_text(blocks: Sequence[Block], spread: Sequence[int]) -> str:
     If the page marks an article or a main part, only that and the title are considered. Articles
     get copied and quoted, so a block of the body goes only if nearly all pages repeat it, and not
     even then if that holds for most of the body. Without an article, the body is the family of
-    blocks with the most unique text.
+    blocks with the most unique text, and a page that is a copy of another keeps its title too.
     """
     core = max((block.zone for block in blocks), default=FURNITURE)
     considered = [
@@ -139,8 +139,9 @@ def main_text(blocks: Sequence[Block], spread: Sequence[int]) -> str:
         sizes[part(block)][level] += len(block.text)
     body = None if core == ARTICLE else max(sizes, key=sizes.get, default=None)
     tolerated = EVERYWHERE if 2 * sizes[body][EVERYWHERE] > sum(sizes[body]) else COMMON
-    return "\n".join(
-        block.text
-        for block, level in considered
-        if level <= (tolerated if part(block) == body else UNIQUE)
-    )
+
+    def stays(block: Block, level: int) -> bool:
+        title_of_copy = block.tag == "h1" and not sizes[body][UNIQUE]
+        return level <= (tolerated if part(block) == body or title_of_copy else UNIQUE)
+
+    return "\n".join(block.text for block, level in considered if stays(block, level))

@@ -45,7 +45,7 @@ def test_articles_survive_copies_but_lose_a_notice_on_every_page(spark_without_b
         (i, "http://news.test/", f"<article><p>{story}<p>{notice}</article>", story)
         for i, story in enumerate(stories)
     ]
-    rows += [(20, "http://mirror.test/", f"<p>{copied}", copied)] * 10
+    rows += [(20, "http://mirror.test/", f"<h1>Title</h1><p>{copied}", f"Title\n{copied}")] * 10
     rows += [(None, None, None, ""), (None, "nowhere", "bare text", "bare text"), (21, "", "", "")]
     pages = frame(spark_without_broadcasts, [row[:3] for row in rows], PAGES)
     expected = [(page_id, url, text) for page_id, url, _, text in rows]
