@@ -74,7 +74,7 @@ def _leaks(
         wanted = _item_windows(benchmark, width, min_words)
         widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()] or [width]
         found = _document_windows(_suspects(docs, wanted, widths), wanted, widths)
-        variants = F.collect_list(F.struct("item_id", "item", "place", "tokens", "item_words"))
+        variants = F.collect_list(F.struct("item_id", "item", "place", "roles"))
         index = materialize(wanted.groupBy("hash").agg(variants.alias("variants")))
         hits = lookup(found, index, "hash").select(*KEY, "start", "words", F.inline("variants"))
         leaks = (
@@ -91,19 +91,27 @@ def _leaks(
 def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
     """Store the distinct windows of the items, each credited to the first item that has it.
 
-    A template window that is mostly slots would match any list of numbers, and is left out.
+    A slot's role is the place at which the item first names its value. Items that differ only in
+    their values thus share their template windows, however many they are. A template window that
+    is mostly slots would match any list of numbers, and is left out.
     """
+
+    def role(token: Column, word: Column) -> Column:
+        return F.when(is_slot(token), F.array_position("words", word))
+
     text = whole_text()
     items = benchmark.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
-    windows = _windows(F.least(F.size("tokens"), F.lit(width)), 1, "tokens", "words")
-    forms = _forms(items).where(F.size("tokens") >= min_words)
+    windows = _windows(F.least(F.size("tokens"), F.lit(width)), 1, "tokens", "roles")
     first = F.min(F.struct("item_id", "item", F.col("start").alias("place"))).alias("first")
     return materialize(
-        forms.select("item_id", "item", F.inline(windows))
-        .where(2 * F.size(F.filter("tokens", is_slot)) < F.size("tokens"))
-        .groupBy("hash", "tokens", F.col("words").alias("item_words"))
+        _forms(items)
+        .where(F.size("tokens") >= min_words)
+        .withColumn("roles", F.zip_with("tokens", "words", role))
+        .select("item_id", "item", F.inline(windows))
+        .where(2 * F.size(F.array_compact("roles")) < F.size("tokens"))
+        .groupBy("hash", "tokens", "roles")
         .agg(first)
-        .select("hash", "tokens", "item_words", "first.*")
+        .select("hash", "tokens", "roles", "first.*")
     )
 
 
@@ -133,16 +141,16 @@ def _document_windows(texts: DataFrame, wanted: DataFrame, widths: Iterable[int]
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows that put an item at one place of a document, and compare their slots.
 
-    ``consistency`` is 1 if the item's values and the document's correspond one to one, and falls
-    with every value that is paired with a second one.
+    ``consistency`` is 1 if the item's roles and the document's values correspond one to one, and
+    falls with each that is paired a second time. A window without slots matches word for word.
     """
-    slots = F.filter(F.arrays_zip("tokens", "item_words", "words"), lambda w: is_slot(w["tokens"]))
+    slots = F.filter(F.arrays_zip("roles", "words"), lambda pair: pair["roles"].isNotNull())
     aligned = hits.groupBy(*KEY, "item_id", "item", F.col("start") - F.col("place")).agg(
-        F.max(F.col("words") == F.col("item_words")).alias("verbatim"),
+        F.max(F.array_max("roles").isNull()).alias("verbatim"),
         F.size(F.collect_set("start")).alias("n_windows"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
     )
-    values = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_words", "words")]
+    values = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("roles", "words")]
     return aligned.withColumn("consistency", F.try_divide(F.least(*values), F.size("pairs")))
 
 

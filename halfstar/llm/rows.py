@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import estimated_bytes
 from halfstar.sources.scratch import materialize
 
 KEY = ("doc", "digest")
 LAST_ID = 2**63 - 1
 
-# A key takes one or two numbers, so this many make a hash table of under 100 MB.
+# Within both limits, a list of keys makes a hash table of about 100 MB at most.
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def whole_text(column: str = "text") -> Column:
@@ -44,12 +46,13 @@ def first_place(*columns: str) -> Column:
 
 
 def mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``listed``: whether the row equals a row of ``keys`` in all of its numeric columns.
+    """Add ``listed``: whether the row equals a row of ``keys`` in all of its columns.
 
-    The keys are counted. A short list is broadcast, which spares wide rows a shuffle.
+    The keys are stored and measured. A short list is broadcast, which spares wide rows a shuffle.
     """
-    listed = materialize(keys.distinct()).withColumn("listed", F.lit(True))
-    if listed.count() <= MAX_BROADCAST_KEYS:
+    stored = materialize(keys.distinct())
+    listed = stored.withColumn("listed", F.lit(True))
+    if estimated_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_KEYS:
         marked = rows.join(F.broadcast(listed), keys.columns, "left")
     else:
         marked = lookup(rows, listed, *keys.columns)

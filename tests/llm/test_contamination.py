@@ -5,7 +5,7 @@ import random
 import pytest
 
 from halfstar.llm import rows as row_helpers
-from halfstar.llm.contamination import drop_contaminated, find_contamination
+from halfstar.llm.contamination import _item_windows, drop_contaminated, find_contamination
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import assert_rows, frame
 
@@ -55,6 +55,12 @@ def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkey
     assert_rows(found.select("doc_id", "n_windows"), [(i, n - 12) for i, n in lengths.items()])
 
 
+def test_many_variants_of_one_question_share_their_template_windows(spark):
+    variants = [(i, QUESTION.format("Ana", "Bo", i, i + 1, "km")) for i in range(200)]
+    windows = _item_windows(frame(spark, variants, ITEMS), 13, 8)
+    assert windows.count() == windows.select("hash").distinct().count()
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     rng = random.Random(2)
     clean, leak = odd_rows(rng), f"{prose(rng, 30_000)} {SHORT}"
