@@ -15,7 +15,7 @@ from halfstar.llm.lines import drop_repeated_lines
 from halfstar.llm.queries import read_corpus_table, tokenized, toxicity_classifier
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.toxicity import drop_toxic
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
-        release(previous)
+    """Apply the stages to the folder's documents, storing each result as Parquet.
+
+    Once a result is stored, the stage's own tables and its input are freed.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet((folder / "rows").path)
+        if previous is not None:
+            previous.remove()
+        docs, previous = spark.read.parquet((folder / "rows").path), folder
     return docs
