@@ -183,7 +183,6 @@ class Study:
     def _split(self, tables: list[SnapshotTable]) -> None:
         """Draw the splits that aren't finished, on the narrow ratings, and store their sides."""
         (dev, validation, train, test), settings = tables, self.settings
-        ratings, _ = concurrently(self.spark, lambda: self.ratings, lambda: self.movies)
 
         def split_dev(rows: DataFrame) -> None:
             if not test.exists():
@@ -193,10 +192,14 @@ class Study:
         if validation.exists():
             split_dev(dev.read().select(*RATING_COLUMNS))
             return
-        outer = holdout_split(ratings, settings.holdout_seed, settings.holdout_share)
+        outer, _ = concurrently(
+            self.spark,
+            lambda: holdout_split(self.ratings, settings.holdout_seed, settings.holdout_share),
+            lambda: self.movies,
+        )
         concurrently(
             self.spark,
-            lambda: self._store_split(outer, dev, validation, n_expected=ratings.count()),
+            lambda: self._store_split(outer, dev, validation, n_expected=self.ratings.count()),
             lambda: split_dev(outer.fit),
         )
 
