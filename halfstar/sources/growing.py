@@ -121,6 +121,9 @@ class _LayeredTable:
         if label in (WHOLE, MERGED):
             raise ValueError(f"the label {label!r} is reserved")
         manifest = self._store(rows, label, self._manifest()._replace(last_label=label))
+        self._keep_in_shape(manifest)
+
+    def _keep_in_shape(self, manifest: Manifest) -> None:
         n_parts = manifest.n_parts
         while n_parts < MAX_PARTS and _size(manifest.layers) > n_parts * BYTES_PER_PART:
             n_parts *= PART_GROWTH
@@ -209,8 +212,10 @@ class KeyedTable(_LayeredTable):
         return self._combine(manifest, manifest.layers)
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read the table, first building it unless an earlier run finished it."""
-        return self.read() if self.exists() else self.replace(build())
+        """Read the table. Unless an earlier run did, first build it and cut it into parts."""
+        if not self.exists():
+            self._keep_in_shape(self._store(build(), WHOLE, self._manifest()))
+        return self.read()
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, replacing stored rows of the same key. A label is applied only once."""
