@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,15 +50,18 @@ def drop_repeated_lines(
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Store ``(doc, digest, n, line_id, chars)`` for each line of each document."""
+    """Store ``(doc, digest, n, line_id, chars)`` for each line of each row."""
+
+    def trim(line: Column) -> Column:
+        # Trimming a set of characters decodes the whole line, and few lines need it.
+        ends = [test(blank) for test in (line.startswith, line.endswith) for blank in PADDING]
+        return F.when(reduce(or_, ends), F.btrim(line, F.lit(PADDING))).otherwise(line)
 
     def identify(line: Column) -> Column:
-        trimmed = F.btrim(line, F.lit(PADDING))
-        return F.struct(F.xxhash64(trimmed).alias("line_id"), F.length(trimmed).alias("chars"))
+        return F.struct(F.xxhash64(line).alias("line_id"), F.length(line).alias("chars"))
 
-    ids = F.transform(F.split("text", "\n"), identify).alias("ids")
-    sequences = keyed_texts(docs).select(*KEY, ids).distinct()
-    lines = sequences.select(*KEY, F.posexplode_outer("ids").alias("n", "line"))
+    ids = F.transform(F.transform(F.split("text", "\n"), trim), identify)
+    lines = keyed_texts(docs).select(*KEY, F.posexplode(ids).alias("n", "line"))
     return materialize(lines.select(*KEY, "n", "line.*"))
 
 

@@ -21,8 +21,13 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
 PLACE = (*KEY, "n")
+SUFFIX = (*PLACE, "slot", "remaining")
 END_OF_STRETCH = -(2**63)
 
+# The high levels concern few suffixes. A step with no more than these runs as one task, because
+# its several shuffles would each wait for every partition and move next to nothing.
+FEW_SUFFIXES = 20_000
+
 
 def earlier_repeats(lines: DataFrame) -> DataFrame:
     """For each line, the longest run that starts there and also at an earlier place.
@@ -31,7 +36,7 @@ def earlier_repeats(lines: DataFrame) -> DataFrame:
     document in ``n``. Returns ``(doc, digest, n, lines, chars)`` for the runs of a line or more.
     """
     levels = rank_levels(lines)
-    suffixes = materialize(_with_group(suffix_array(levels), ["slot"]).drop("members", "left"))
+    suffixes = suffix_array(levels)
     whole = suffixes.where("NOT earliest").selectExpr(*PLACE, "remaining AS lines", "chars")
     partial = _deepest_intervals(suffixes.where("earliest"), levels)
     release(*levels)
@@ -40,47 +45,62 @@ def earlier_repeats(lines: DataFrame) -> DataFrame:
 
 def rank_levels(lines: DataFrame) -> list[DataFrame]:
     """Store each level of the prefix doubling. A stretch drops out once a level spans it."""
-    repeated = lines.groupBy("line_id", "chars").count().where("count > 1").drop("count")
-    in_order = Window.partitionBy(*KEY).orderBy("n")
-    stretch = Window.partitionBy(*KEY, "skipped")
-    singles = (
-        keep_matching(lines, materialize(repeated))
-        .withColumn("skipped", F.col("n") - F.row_number().over(in_order))
-        .select(
-            *PLACE,
-            "chars",
-            F.count("*").over(stretch).alias("stretch"),
-            (F.max("n").over(stretch) - F.col("n") + 1).alias("remaining"),
-            F.col("line_id").alias("rank"),
-            F.array("line_id").alias("ranks"),
-        )
-    )
-    levels, span = [_store_level(singles, 1)], 1
-    longest = levels[0].agg(F.max("stretch")).first()[0] or 0
-    while span < longest:
-        doubled = _ranked(levels[-1].where(F.col("stretch") > span), ["rank", "next"]).selectExpr(
+    repeated = materialize(lines.groupBy("line_id", "chars").count().where("count > 1"))
+    candidates = keep_matching(lines, repeated.drop("count")).distinct()
+    levels = [_store_level(_in_stretches(candidates), 1)]
+    release(repeated)
+    last_level = F.length(F.bin(F.col("stretch") - 1))
+    ending_at = dict(levels[0].where("stretch > 1").groupBy(last_level).count().collect())
+    for k in range(max(ending_at, default=0)):
+        span, n_active = 2**k, sum(n for last, n in ending_at.items() if last > k)
+        active = levels[k].where(F.col("stretch") > span)
+        if n_active <= FEW_SUFFIXES:
+            active = active.repartition(1)
+        doubled = _ranked(active, ["rank", "next"]).selectExpr(
             *PLACE,
             "chars + next_chars AS chars",
             "stretch",
             "remaining",
             "slot AS rank",
-            "array_append(ranks, slot) AS ranks",
+            f"if(remaining > {span}, array_append(ranks, slot), NULL) AS ranks",
         )
-        span *= 2
-        levels.append(_store_level(doubled, span))
+        levels.append(_store_level(doubled, 2 * span))
     return levels
 
 
 def suffix_array(levels: Sequence[DataFrame]) -> DataFrame:
-    """Each suffix with its ``slot``. Slots follow the order of the suffixes; equal ones share one.
+    """Store each suffix with its ``slot``, and whether it is the ``earliest`` in that slot.
 
-    A suffix is taken from the first level that spans it, and its ranks up to there sort it.
+    Slots follow the order of the suffixes, and equal suffixes share one. A suffix is taken from the
+    first level that spans it, and its ranks up to there sort it.
     """
-    spanned = [
+    spanned = union_all(
         level.where(F.col("remaining").between(2**k // 2 + 1, 2**k))
         for k, level in enumerate(levels)
-    ]
-    return _ranked(union_all(spanned).select(*PLACE, "remaining", "chars", "ranks"), ["ranks"])
+    )
+    return materialize(_ranked(spanned.select(*PLACE, "remaining", "chars", "ranks"), ["ranks"]))
+
+
+def _in_stretches(lines: DataFrame) -> DataFrame:
+    """The suffixes ranked by their first line, with the length of their stretch and their own."""
+    in_order, stretch = Window.partitionBy(*KEY).orderBy("n"), Window.partitionBy(*KEY, "skipped")
+    return lines.withColumn("skipped", F.col("n") - F.row_number().over(in_order)).select(
+        *PLACE,
+        "chars",
+        F.count("*").over(stretch).alias("stretch"),
+        (F.max("n").over(stretch) - F.col("n") + 1).alias("remaining"),
+        F.col("line_id").alias("rank"),
+        F.array("line_id").alias("ranks"),
+    )
+
+
+def _store_level(suffixes: DataFrame, span: int) -> DataFrame:
+    in_order, goes_on = Window.partitionBy(*KEY).orderBy("n"), F.col("remaining") > span
+    ahead = {
+        "next": F.when(goes_on, F.lead("rank", span).over(in_order)).otherwise(END_OF_STRETCH),
+        "next_chars": F.when(goes_on, F.lead("chars", span).over(in_order)).otherwise(0),
+    }
+    return materialize(suffixes.withColumns(ahead))
 
 
 def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
@@ -91,62 +111,65 @@ def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame]) -> Data
     """
     shared = distinct.select(F.posexplode("ranks")).groupBy("pos", "col").count().where("count > 1")
     top = shared.agg(F.max("pos")).first()[0]
-    state = distinct.selectExpr(
-        *PLACE, "slot", "0L AS interval", "0 AS lines", "0 AS chars", "true AS searching"
-    )
+    start = "0L AS interval", "0 AS lines", "0 AS chars", "true AS searching"
+    state = distinct.selectExpr(*SUFFIX, *start)
     for k in [] if top is None else [0, *range(top, -1, -1)]:
-        previous, state = state, materialize(_narrow(state, levels[k], 2**k))
+        has_room = F.col("remaining") >= F.col("lines") + 2**k
+        narrowed = _narrow(_with_lines_ahead(state.where(has_room), levels[k]), 2**k)
+        previous, state = state, materialize(narrowed.unionByName(state.where(~has_room)))
         release(previous)
     return state.where("searching AND lines > 0").select(*PLACE, "lines", "chars")
 
 
-def _narrow(state: DataFrame, level: DataFrame, span: int) -> DataFrame:
+def _with_lines_ahead(suffixes: DataFrame, level: DataFrame) -> DataFrame:
+    """Add the level's ``rank`` and ``more_chars`` of what follows each suffix's common prefix."""
+    ahead = level.selectExpr(*KEY, "n AS probe", "rank", "chars AS more_chars")
+    probing = suffixes.withColumn("probe", F.col("n") + F.col("lines"))
+    if suffixes.count() <= FEW_SUFFIXES:
+        return F.broadcast(probing).join(ahead, [*KEY, "probe"]).repartition(1)
+    return probing.join(ahead, [*KEY, "probe"])
+
+
+def _narrow(suffixes: DataFrame, span: int) -> DataFrame:
     """Split each interval by the next ``span`` lines of its suffixes.
 
     A suffix moves into its part if that holds an earlier one. The earliest stays where it was, and
-    leaves a marker in the part, against which the others are compared further on.
+    leaves a marker in the part, against which the others are compared further on. An interval is
+    known by its depth and its leftmost slot.
     """
-    ahead = level.where(F.col("remaining") >= span)
-    ahead = ahead.selectExpr(*KEY, "n AS probe", "rank", "chars AS more_chars")
-    probed = state.withColumn("probe", F.expr("n + lines")).join(ahead, [*KEY, "probe"], "left")
+    key, salted = ["interval", "lines", "rank"], _salted(suffixes)
+    pieces = salted.groupBy(*key, "salt").agg(
+        first_place("n"), F.count("*").alias("members"), F.min("slot").alias("left")
+    )
+    totals = {"first": F.min("first"), "members": F.sum("members"), "left": F.min("left")}
+    parts = pieces.withColumns({n: t.over(Window.partitionBy(*key)) for n, t in totals.items()})
     moves = f"""stack(2,
-        coalesce(earliest, true), interval, lines, chars, searching,
+        earliest, interval, lines, chars, searching,
         members > 1, left, lines + {span}, chars + more_chars, NOT earliest
     ) AS (taken, interval, lines, chars, searching)"""
-    parted = _with_group(probed, ["interval", "lines", "rank"]).selectExpr(*PLACE, "slot", moves)
-    return parted.where("taken AND lines > 0").drop("taken")
-
-
-def _store_level(suffixes: DataFrame, span: int) -> DataFrame:
-    in_order, goes_on = Window.partitionBy(*KEY).orderBy("n"), F.col("remaining") > span
-    ahead = {
-        "next": F.when(goes_on, F.lead("rank", span).over(in_order)).otherwise(END_OF_STRETCH),
-        "next_chars": F.when(goes_on, F.lead("chars", span).over(in_order)).otherwise(0),
-    }
-    return materialize(suffixes.withColumns(ahead))
+    moved = _joined(salted, parts, key).selectExpr(*SUFFIX, moves)
+    return moved.where("taken AND lines > 0").drop("taken")
 
 
 def _ranked(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``slot``, a number that orders the rows as ``key`` does, by a distributed sort."""
-    salted = _salted(rows)
-    ranges = salted.select(*key, "salt").distinct().repartitionByRange(*key)
-    numbered = ranges.sortWithinPartitions(*key).withColumn("slot", F.monotonically_increasing_id())
-    slots = numbered.withColumn("slot", F.min("slot").over(Window.partitionBy(*key)))
-    return salted.join(slots, [*key, "salt"]).drop("salt")
-
-
-def _with_group(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the ``members`` and ``left`` slot of the row's group, and if it is the ``earliest``."""
-    salted, group = _salted(rows), Window.partitionBy(*key)
-    parts = salted.groupBy(*key, "salt").agg(
-        first_place("n"), F.count("*").alias("members"), F.min("slot").alias("left")
-    )
-    totals = {"first": F.min("first"), "members": F.sum("members"), "left": F.min("left")}
-    groups = parts.withColumns({name: total.over(group) for name, total in totals.items()})
-    joined = salted.join(groups, [*key, "salt"], "left")
-    return joined.withColumn("earliest", F.col("first") == F.struct(*PLACE)).drop("salt", "first")
+    """Add ``slot``, a number that orders the rows as ``key`` does, by a distributed sort.
+
+    Distinct keys are numbered in sorted order, so a task that runs again numbers them alike. Two
+    runs of the whole sort needn't agree, so the result must be stored before it is used twice.
+    """
+    salted, equal = _salted(rows), Window.partitionBy(*key)
+    pieces = salted.groupBy(*key, "salt").agg(first_place("n")).orderBy(*key)
+    numbered = pieces.withColumn("slot", F.monotonically_increasing_id())
+    slots = numbered.withColumns({name: F.min(name).over(equal) for name in ("slot", "first")})
+    return _joined(salted, slots, key)
 
 
 def _salted(rows: DataFrame) -> DataFrame:
     """Groups are first formed within each salt, so that no task meets all copies of a line."""
     return rows.withColumn("salt", F.pmod(F.hash(*KEY), shuffle_partitions(rows.sparkSession)))
+
+
+def _joined(salted: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give each row its group's columns, and tell whether it is the group's ``earliest``."""
+    joined = salted.join(groups, [*key, "salt"])
+    return joined.withColumn("earliest", F.col("first") == F.struct(*PLACE)).drop("salt", "first")

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from halfstar.llm import suffixes as suffix_steps
 from halfstar.llm.lines import deduplicate_lines, drop_repeated_lines, numbered_lines
 from halfstar.llm.suffixes import earlier_repeats, rank_levels, suffix_array
 from tests.llm.corpus import documents, in_corpus_order, odd_rows, prose, with_clashing_columns
@@ -40,8 +41,12 @@ def test_deletions_equal_trying_every_run(spark_without_broadcasts, min_lines, m
     assert_rows(deduplicate_lines(docs, min_lines, min_chars), expected)
 
 
-def test_the_suffix_array_is_sorted_and_yields_the_longest_earlier_runs(spark):
-    rng = random.Random(5)
+@pytest.mark.parametrize("few", [0, 20_000])
+def test_the_suffix_array_is_sorted_and_yields_the_longest_earlier_runs(spark, monkeypatch, few):
+    monkeypatch.setattr(suffix_steps, "FEW_SUFFIXES", few)
+    spark, rng = spark.newSession(), random.Random(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
     rows = [(i, "\n".join(rng.choices("aab", k=rng.randint(1, 14)))) for i in range(25)]
     lines = numbered_lines(documents(spark, rows))
     ids = {(line.doc, line.n): line.line_id for line in lines.collect()}
