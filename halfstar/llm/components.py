@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.sources.scratch import materialize, release
 
+# With no more links than these, a step runs as one task and leaves one file, not one per partition.
+FEW_LINKS = 20_000
+
 
 def roots(links: DataFrame) -> DataFrame:
     """``(vertex, root)`` for each end of the two-column ``links`` that reaches a lower vertex.
@@ -17,17 +20,20 @@ def roots(links: DataFrame) -> DataFrame:
     parents of its two ends. Links never multiply, and paths halve until only stars are left.
     """
     edges = _store(links.toDF("a", "b").withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    while True:
+        n_links, n_moved = edges.selectExpr("count(*)", "count_if(moved)").first()
+        if not n_moved:
+            return edges.selectExpr("high AS vertex", "low AS root")
+        current = edges.coalesce(1) if n_links <= FEW_LINKS else edges
+        parents = materialize(current.groupBy("high").agg(F.min("low").alias("parent")))
         ends = [Lookup(parents.toDF(end, f"above_{end}"), [end]) for end in ("high", "low")]
-        stepped = lookup_all(edges, ends).selectExpr(
+        stepped = lookup_all(current, ends).selectExpr(
             "IF(low = above_high, high, above_high) AS a",
             "coalesce(above_low, low) AS b",
             "low != above_high OR above_low IS NOT NULL AS moved",
         )
         previous, edges = edges, _store(stepped)
         release(previous, parents)
-    return edges.selectExpr("high AS vertex", "low AS root")
 
 
 def _store(links: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def test_a_third_of_all_fingerprints_in_one_cluster_leaves_the_shards_small():
         assert np.unique(keys, return_counts=True)[1].max() < 3 * 32 * 64
 
 
-def test_roots_of_a_long_path_and_a_star(spark):
+def test_roots_of_a_long_path_and_a_star(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.components.FEW_LINKS", 0)
     path = random.Random(2).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((900, leaf) for leaf in range(500, 600)), (7_000, 7_000)]
     expected = [*((v, 0) for v in range(1, 200)), *((v, 500) for v in [*range(501, 600), 900])]
