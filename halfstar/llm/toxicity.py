@@ -46,12 +46,10 @@ def fit_toxicity(
     release(labelled)
 
     wanted = summary_table(docs.sparkSession, drawn, "doc LONG, digest LONG, toxic BOOLEAN")
-    sample = texts.join(F.broadcast(wanted), list(KEY)).distinct().toArrow().sort_by("digest")
-    flags = sample["toxic"].to_pylist()
-    classes: dict[bool, list[bytes]] = {True: [], False: []}
-    for flag, text in zip(flags, utf8(sample["text"])):
-        classes[flag].append(text)
-    return CompressionClassifier.fit(classes[True], classes[False], toxic_share)
+    chosen = texts.join(F.broadcast(wanted), list(KEY))
+    sample = sorted(chosen.selectExpr("digest", "toxic", "binary(text)").distinct().collect())
+    classes = ([text for _, flag, text in sample if flag == side] for side in (True, False))
+    return CompressionClassifier.fit(*classes, toxic_share)
 
 
 def toxicity(classifier: CompressionClassifier, text: Column) -> Column:
