@@ -28,6 +28,7 @@ ship_with_tasks(__name__)
 
 MIN_BYTES = 100
 PHRASES_PER_SHARD = 50_000
+TEXT_COMPRESSION = "zstd"
 
 RANGE_SCHEMA = "doc LONG, digest LONG, start INT, stop INT"
 SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -110,11 +111,15 @@ def _spelled_phrases(docs: DataFrame, shared: DataFrame, parser: Parser) -> Data
             yield _with_keys(batch, list(map(len, found)), columns)
 
     texts = lookup(keyed_texts(docs), shared, *KEY).where("phrases IS NOT NULL")
-    copies = texts.mapInArrow(spell, "doc LONG, digest LONG, start INT, size INT, spelled BINARY")
+    schema = "doc LONG, digest LONG, start INT, size INT, spelled BINARY"
+    # Stored in between, the shuffle of the texts is gone before that of the phrases begins.
+    copies = materialize(texts.mapInArrow(spell, schema), TEXT_COMPRESSION)
     distinct = copies.groupBy("spelled", "size").agg(first_place("start"))
     ending = F.substring("spelled", F.col("size") - parser.trigger + 1, parser.trigger)
     trigger = F.xxhash64(ending).alias("trigger")
-    return materialize(distinct.select("first.*", "size", "spelled", trigger))
+    spelled = materialize(distinct.select("first.*", "size", "spelled", trigger), TEXT_COMPRESSION)
+    release(copies)
+    return spelled
 
 
 def _first_windows(spelled: DataFrame, parser: Parser, phrases_per_shard: int) -> DataFrame:
