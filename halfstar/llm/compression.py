@@ -38,8 +38,6 @@ LONGEST_STEM = 10
 TELLING_SHARE = 0.8
 MAX_USES_PER_TEXT = 3
 
-CALIBRATION_FOLDS = 3
-
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACE = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _CODES = np.random.RandomState(0).randint(0, 2**16, (16, 256)).astype("<u2")
@@ -95,22 +93,11 @@ class CompressionClassifier:
     chances: np.ndarray
 
     @classmethod
-    def fit(
-        cls, toxic: Iterable[bytes], ordinary: Iterable[bytes], toxic_share: float
+    def calibrated(
+        cls, dictionaries: Dictionaries, toxic: Counter[int], ordinary: Counter[int]
     ) -> CompressionClassifier:
-        """Fit on UTF-8 texts, for a corpus of which ``toxic_share`` is toxic.
-
-        Copies count once. For calibration, each text is measured with dictionaries that were
-        trained without it.
-        """
-        classes = [list(dict.fromkeys(map(plain, texts))) for texts in (toxic, ordinary)]
-        gains: list[list[int]] = [[], []]
-        for fold in range(CALIBRATION_FOLDS):
-            rest = [[t for i, t in enumerate(c) if i % CALIBRATION_FOLDS != fold] for c in classes]
-            trial = Dictionaries.train(*rest)
-            for measured, texts in zip(gains, classes):
-                measured += trial.gains(texts[fold::CALIBRATION_FOLDS]).tolist()
-        return cls(Dictionaries.train(*classes), *_calibrate(*gains, toxic_share))
+        """Set the thresholds from how many toxic and how many ordinary texts had each gain."""
+        return cls(dictionaries, *_calibrate(toxic, ordinary))
 
     def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         """The chance that each UTF-8 text is toxic."""
@@ -222,19 +209,14 @@ def _telling_stems(
     }
 
 
-def _calibrate(
-    toxic: Sequence[int], ordinary: Sequence[int], toxic_share: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(hits: Counter[int], misses: Counter[int]) -> tuple[np.ndarray, np.ndarray]:
     """Rising gains and the chance of toxicity at each, by pooling neighbours that fall."""
-    total = len(toxic) + len(ordinary)
-    hits, misses = Counter(toxic), Counter(ordinary)
+    toxic_share = hits.total() / max(hits.total() + misses.total(), 1)
     pools: list[tuple[list[int], float, float]] = []
     for gain in sorted({0, *hits, *misses}):
-        hit = hits[gain] * toxic_share * total / max(len(toxic), 1)
-        miss = misses[gain] * (1 - toxic_share) * total / max(len(ordinary), 1)
         # No gain says nothing, so there one imagined text stands for the share itself.
         prior = float(gain == 0)
-        pool = [gain], hit + prior * toxic_share, hit + miss + prior
+        pool = [gain], hits[gain] + prior * toxic_share, hits[gain] + misses[gain] + prior
         while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
             pool = tuple(earlier + later for earlier, later in zip(pools.pop(), pool))
         pools.append(pool)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import utf8
-from halfstar.llm.compression import CompressionClassifier
+from halfstar.llm.compression import CompressionClassifier, Dictionaries, plain
 from halfstar.llm.rows import KEY, keyed_texts, whole_text
+from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import use_all_cores
 from halfstar.sources.scratch import materialize, release
 from halfstar.sources.tables import summary_table
@@ -19,6 +25,19 @@ TOXIC_EXAMPLES = 1_000
 ORDINARY_EXAMPLES = 3_000
 BYTES_PER_CLASS = 12 * 1024 * 1024
 
+CLASSES = (True, False)
+
+# A text's hash picks its fold, so that its copies fall into the same one.
+CALIBRATION_FOLDS = 3
+FOLD = f"pmod(digest, {CALIBRATION_FOLDS})"
+
+
+class _Example(NamedTuple):
+    digest: int
+    fold: int
+    toxic: bool
+    text: bytes
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -27,29 +46,28 @@ def fit_toxicity(
     ordinary_examples: int = ORDINARY_EXAMPLES,
     bytes_per_class: int = BYTES_PER_CLASS,
 ) -> CompressionClassifier:
-    """Fit on a repeatable random sample of the documents that ``(doc_id, toxic)`` labels.
+    """Fit on the documents that ``(doc_id, toxic)`` labels. Copies of a text count once.
 
-    The sample is bounded by the two numbers of examples and by ``bytes_per_class``; its texts are
-    whole. Labels with a null are ignored, and where labels disagree the document is toxic. Without
-    examples of both classes, every text scores the share of toxic labels, or 0 if there are none.
+    The dictionaries are trained on a repeatable random sample of whole texts, bounded by the two
+    numbers of examples and by ``bytes_per_class``. The thresholds are calibrated on all labelled
+    texts, each measured with dictionaries that were trained without it and its copies.
+
+    Labels with a null are ignored, and where an id's labels disagree it is toxic. Without examples
+    of both classes, every text scores the toxic share of the labelled ones, or 0 if there are none.
     """
     toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
-    marks = labels.groupBy(F.col("doc_id").cast("long").alias("doc")).agg(toxic).dropna()
-    texts = keyed_texts(docs)
-    sizes = texts.select(*KEY, F.octet_length("text").alias("bytes")).distinct()
-    labelled = materialize(sizes.join(marks, "doc"))
-    toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    drawn = [
-        *_draw(labelled.where("toxic"), toxic_examples, bytes_per_class),
-        *_draw(labelled.where("NOT toxic"), ordinary_examples, bytes_per_class),
-    ]
-    release(labelled)
+    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc"))
+    marks = materialize(by_id.agg(toxic).dropna())
+    labelled = lookup(keyed_texts(use_all_cores(docs)), marks, "doc").dropna(subset="toxic")
+    sample = _sample(labelled, toxic_examples, ordinary_examples, bytes_per_class)
+
+    def train(without_fold: int | None = None) -> Dictionaries:
+        rest = [row for row in sample if row.fold != without_fold]
+        return Dictionaries.train(*([r.text for r in rest if r.toxic == side] for side in CLASSES))
 
-    wanted = summary_table(docs.sparkSession, drawn, "doc LONG, digest LONG, toxic BOOLEAN")
-    chosen = texts.join(F.broadcast(wanted), list(KEY))
-    sample = sorted(chosen.selectExpr("digest", "toxic", "binary(text)").distinct().collect())
-    classes = ([text for _, flag, text in sample if flag == side] for side in (True, False))
-    return CompressionClassifier.fit(*classes, toxic_share)
+    counts = _count_gains(labelled, [train(fold) for fold in range(CALIBRATION_FOLDS)])
+    release(marks)
+    return CompressionClassifier.calibrated(train(), *counts)
 
 
 def toxicity(classifier: CompressionClassifier, text: Column) -> Column:
@@ -76,10 +94,44 @@ def drop_toxic(
     return use_all_cores(docs).where(toxicity(classifier, whole_text()) < reject_from)
 
 
-def _draw(labelled: DataFrame, examples: int, room: int) -> list[tuple]:
+def _sample(labelled: DataFrame, n_toxic: int, n_ordinary: int, room: int) -> list[_Example]:
+    """Draw distinct texts by their keys and sizes, and fetch only the drawn ones."""
+    per_text = labelled.groupBy("digest", "toxic", F.octet_length("text").alias("bytes"))
+    sizes = materialize(per_text.agg(F.min("doc").alias("doc")))
+    drawn = [
+        *_draw(sizes.where("toxic"), n_toxic, room),
+        *_draw(sizes.where("NOT toxic"), n_ordinary, room),
+    ]
+    release(sizes)
+    wanted = summary_table(labelled.sparkSession, drawn, "doc LONG, digest LONG")
+    chosen = labelled.join(F.broadcast(wanted), list(KEY))
+    rows = chosen.selectExpr("digest", FOLD, "toxic", "binary(text)").distinct().collect()
+    return sorted(_Example(*facts, plain(text)) for *facts, text in rows)
+
+
+def _draw(sizes: DataFrame, examples: int, room: int) -> list[tuple[int, int]]:
     drawn = []
-    for row in labelled.orderBy(F.xxhash64(*KEY), *KEY).take(examples):
+    for row in sizes.orderBy("digest").take(examples):
         if row.bytes <= room:
             room -= row.bytes
-            drawn.append((row.doc, row.digest, row.toxic))
+            drawn.append((row.doc, row.digest))
     return drawn
+
+
+def _count_gains(labelled: DataFrame, per_fold: Sequence[Dictionaries]) -> list[Counter[int]]:
+    """For each class, how many distinct texts have each gain under their fold's dictionaries.
+
+    A gain is a whole number that the size of a window bounds, so few counts are collected.
+    """
+
+    def measure(folds: pa.Array, texts: pa.Array) -> pa.Array:
+        gains = np.zeros(len(texts), np.int64)
+        for fold, dictionaries in enumerate(per_fold):
+            inside = folds.to_numpy() == fold
+            gains[inside] = dictionaries.gains(map(plain, utf8(texts.filter(inside))))
+        return pa.array(gains)
+
+    gain = F.arrow_udf(measure, "long")(F.expr(FOLD), "text").alias("gain")
+    measured = labelled.select("digest", "toxic", gain).distinct()
+    counts = measured.groupBy("toxic", "gain").count().collect()
+    return [Counter({gain: n for toxic, gain, n in counts if toxic == side}) for side in CLASSES]

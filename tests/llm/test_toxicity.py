@@ -66,6 +66,18 @@ def test_near_copies_of_one_toxic_text_teach_nothing_about_its_other_words():
     assert 2 * innocent < insult
 
 
+def test_thresholds_follow_all_labels_and_not_only_the_sample(spark_without_broadcasts):
+    spark, rng = spark_without_broadcasts, random.Random(6)
+    rows = sample(rng, 1_000)
+    labels = [(i, int(i % 5 == 0 or i % 50 == 1)) for i, _ in rows]
+    copies = [(2_000 + i, rows[2][1]) for i in range(500)]
+    labels += [(i, 0) for i, _ in copies]
+    fitted = fit_toxicity(documents(spark, rows + copies), frame(spark, labels, LABELS), 100, 200)
+    # 20 of the 800 distinct texts without an insult are labelled toxic.
+    assert fitted.scores([b""])[0] == pytest.approx(20 / 800, abs=0.002)
+    assert fitted.scores([b"grok snarfle"])[0] > 0.9
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
 def test_without_both_classes_the_score_is_the_toxic_share(spark, labels, score):
     docs = documents(spark, [(1, "some text"), (2, None)])
