@@ -43,11 +43,12 @@ class Streams:
         page = np.repeat(np.arange(len(hashed)), [len(tokens) for tokens in hashed])
         return cls(np.concatenate(hashed), page, np.repeat(np.arange(len(sizes)), sizes))
 
-    def repeated_strings(self, length: int, min_pages: float) -> np.ndarray:
-        """The names of the strings of ``length`` tokens that ``min_pages`` or more pages have."""
+    def repeated_strings(self, length: int, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The repeated strings of ``length`` tokens on ``min_pages`` or more, and on how many."""
         suffixes, interval = self.suffix_array(length)
         first, pages = self._distinct_pages(suffixes, interval)
-        return self._names(suffixes[first[pages >= min_pages]], length)
+        frequent = pages >= min_pages
+        return self._names(suffixes[first[frequent]], length), pages[frequent]
 
     def suffix_array(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in the order of their first ``depth`` tokens, and their intervals' numbers.

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages, by removing what the other pages of their host repeat.
 
-A large host is dealt into shards, and that doesn't change the result. A string that is on a given
-share of a host's pages is on that share in one of its shards at least. So each shard's suffix array
-proposes strings, all shards of the host count them, and the totals decide.
+A large host is dealt into shards, and that doesn't change the result. Each shard's suffix array
+reports the strings that are frequent there, with their counts. A shard can withhold only small
+counts, so the reports rule out all but a bounded number of strings. All shards of the host count
+those, and the totals decide.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ ship_with_tasks(__name__)
 
 SHARD_BYTES = 2 * 1024 * 1024
 SHARD = ("host", "shard")
+COUNT_SCHEMA = "host LONG, name LONG, pages LONG"
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,15 @@ class Repetition:
     everywhere_share: float = 0.8
     everywhere_pages: int = 8
 
+    @property
+    def margin(self) -> float:
+        """A quarter of the common share.
+
+        Shards withhold counts below two margins of their pages, and the strings that they see only
+        once add up to one more. A common string is thus reported on a margin of the pages at least.
+        """
+        return self.common_share / 4
+
 
 def extract_main_text(
     pages: DataFrame, repetition: Repetition = Repetition(), shard_bytes: int = SHARD_BYTES
@@ -62,16 +73,10 @@ def extract_main_text(
         F.xxhash64(host_of(whole_text("url"))).alias("host"),
         whole_text("html").alias("html"),
     )
-    # Shards propose at half the share, which makes up for the strings that they see only once.
-    length, local_share = repetition.min_tokens, repetition.common_share / 2
-    hosts = _hosts(rows, shard_bytes, local_share)
+    length = repetition.min_tokens
+    hosts = _hosts(rows, shard_bytes, repetition.margin)
     shards = _parsed_shards(rows, hosts)
 
-    def propose(shard: pa.Table) -> pa.Table:
-        streams = Streams.concatenate(_streams(shard))
-        names = streams.repeated_strings(length, local_share * len(shard))
-        return pa.table({"host": pa.repeat(shard["host"][0], len(names)), "name": names})
-
     def count(shard: pa.Table, strings: pa.Table) -> pa.Table:
         streams = Streams.concatenate(_streams(shard))
         names, counts = streams.pages_with(strings["name"].to_numpy(), length)
@@ -81,18 +86,16 @@ def extract_main_text(
         texts = pa.array(_main_texts(shard, strings, length), pa.string())
         return shard.select(["page_id", "url"]).append_column("text", texts)
 
-    proposals = shards.groupBy(*SHARD).applyInArrow(propose, "host LONG, name LONG")
-    proposed = proposals.distinct().join(hosts, "host")
-    counts = _in_every_shard(shards, proposed, count, "host LONG, name LONG, pages LONG")
-    totals = counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).join(hosts, "host")
-    repeated = totals.withColumn("spread", _spread(repetition)).dropna()
+    candidates = _candidates(shards, hosts, repetition)
+    counts = _in_every_shard(shards, candidates, count, COUNT_SCHEMA)
+    repeated = _per_host(counts, hosts).withColumn("spread", _spread(repetition)).dropna()
     return _in_every_shard(shards, repeated, extract, "page_id LONG, url STRING, text STRING")
 
 
-def _hosts(rows: DataFrame, shard_bytes: int, local_share: float) -> DataFrame:
-    """Store ``(host, n_pages, n_shards)``."""
+def _hosts(rows: DataFrame, shard_bytes: int, margin: float) -> DataFrame:
+    """Store ``(host, n_pages, n_shards)``. Shards are at most a ``margin`` of the pages."""
     by_size = F.ceil(F.sum(F.octet_length("html")) / shard_bytes)
-    n_shards = F.greatest(F.least(by_size, F.floor(F.count("*") * local_share)), F.lit(1))
+    n_shards = F.greatest(F.least(by_size, F.floor(F.count("*") * margin)), F.lit(1))
     sizes = F.count("*").alias("n_pages"), n_shards.alias("n_shards")
     return materialize(rows.groupBy("host").agg(*sizes))
 
@@ -123,6 +126,28 @@ def _parsed_shards(rows: DataFrame, hosts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(parse, schema).repartition(*SHARD)
 
 
+def _candidates(shards: DataFrame, hosts: DataFrame, repetition: Repetition) -> DataFrame:
+    """``(host, name, n_pages, n_shards)`` for each string that may be common on its host.
+
+    Each is on a margin of the pages, so however large a host is, it has no more of them than
+    ``1 / margin`` average pages have tokens.
+    """
+
+    def report(shard: pa.Table) -> pa.Table:
+        streams, fewest = Streams.concatenate(_streams(shard)), 2 * repetition.margin * len(shard)
+        names, pages = streams.repeated_strings(repetition.min_tokens, fewest)
+        host = pa.repeat(shard["host"][0], len(names))
+        return pa.table({"host": host, "name": names, "pages": pages})
+
+    reports = shards.groupBy(*SHARD).applyInArrow(report, COUNT_SCHEMA)
+    enough = F.col("pages") >= repetition.margin * F.col("n_pages")
+    return _per_host(reports, hosts).where(enough).drop("pages")
+
+
+def _per_host(counts: DataFrame, hosts: DataFrame) -> DataFrame:
+    return counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).join(hosts, "host")
+
+
 def _in_every_shard(
     shards: DataFrame, strings: DataFrame, work: Callable[..., pa.Table], schema: str
 ) -> DataFrame:

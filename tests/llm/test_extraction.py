@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from halfstar.llm import extraction
 from halfstar.llm.boilerplate import UNIQUE, Streams, main_text
 from halfstar.llm.extraction import extract_main_text
 from halfstar.llm.markup import page_blocks
@@ -52,6 +53,28 @@ def test_articles_survive_copies_but_lose_a_notice_on_every_page(spark_without_b
     assert_rows(extract_main_text(with_clashing_columns(pages)), expected)
 
 
+@pytest.mark.parametrize("n_pages", [200, 1_600])
+def test_what_every_shard_counts_stays_level_as_a_host_grows(spark, monkeypatch, n_pages):
+    rng, candidates, found = random.Random(4), extraction._candidates, []
+
+    def recorded(*arguments):
+        found.append(candidates(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(extraction, "_candidates", recorded)
+    # Every page has a refrain of its own. One offer is just common, and one is a page short of it.
+    common, rare = prose(rng, 8), prose(rng, 8)
+    rows = []
+    for i in range(n_pages):
+        story = " ".join([prose(rng, 10)] * 2)
+        offer = {0: common, 1: rare if i > 1 else ""}.get(i % 10, "")
+        kept = f"{story}\n{rare}" if offer == rare else story
+        rows.append((i, "http://large.test/", f"<p>{story}</p><div>{offer}</div>", kept))
+    texts = extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), shard_bytes=1)
+    assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in rows])
+    assert found[0].count() == 2 * 4
+
+
 def test_no_pages(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
 
