@@ -59,6 +59,15 @@ def mark_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.withColumn("listed", F.col("listed").isNotNull())
 
 
+def fetch_entries(rows: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Pair each row with every entry of the stored ``index`` that has its key.
+
+    Entries stay rows, so a key may have any number of them. Hot keys of ``rows`` are salted.
+    """
+    paired = lookup(rows, index.withColumn("fetched", F.lit(True)), key)
+    return paired.where("fetched").drop("fetched")
+
+
 def _key() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     return [doc.alias("doc"), F.xxhash64(whole_text()).alias("digest")]

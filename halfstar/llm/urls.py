@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.rows import mark_listed, whole_text
+from halfstar.llm.rows import fetch_entries, mark_listed, whole_text
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import summary_table
@@ -87,8 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     token = F.explode(F.array_append(F.array_distinct(words), ANY_URL)).alias("token")
     tokens = located.select("address", token)
 
-    candidates = lookup(tokens, index_rules(rules, tokens), "token")
-    matches = candidates.select("address", F.inline("rules")).where("address RLIKE regex")
+    candidates = fetch_entries(tokens, index_rules(rules, tokens), "token")
+    matches = candidates.where("address RLIKE regex")
     best = F.max(F.struct("priority", "verdict", "name")).alias("best")
     judged = lookup(located, materialize(matches.groupBy("address").agg(best)), "address")
     verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
@@ -96,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Store ``(token, rules)``, each rule under its whole token that is rarest in ``tokens``."""
+    """Store each rule with its ``regex`` and its whole ``token`` that is rarest in ``tokens``."""
     literals = F.regexp_extract_all(_ascii_lower(F.col("pattern")), F.lit(WHOLE_TOKEN), 0)
     rule = F.struct("name", "verdict", "priority", _regex().alias("regex")).alias("rule")
     usable = rules.dropna(subset=["pattern", "verdict"])
@@ -104,8 +104,7 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     used = mark_listed(tokens.select("token"), choices.select("token")).where("listed")
     counted = lookup(choices, materialize(used.groupBy("token").count()), "token").fillna(0)
     rarest = F.min_by("token", F.struct("count", "token")).alias("token")
-    filed = counted.groupBy("rule").agg(rarest)
-    return materialize(filed.groupBy("token").agg(F.collect_list("rule").alias("rules")))
+    return materialize(counted.groupBy("rule").agg(rarest).select("token", "rule.*"))
 
 
 def _regex() -> Column:

@@ -68,7 +68,7 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
     tokens = frame(spark, [(t,) for t, n in counts.items() for _ in range(n)], "token STRING")
     rules = rule_table(spark, [*SITE_RULES, Rule("open", "ad*ver", "block")])
     assert_rows(
-        index_rules(rules, tokens).selectExpr("token", "explode(rules.name)"),
+        index_rules(rules, tokens).select("token", "name"),
         [
             ("org", "org/"),
             ("es", "example.org/es/"),
