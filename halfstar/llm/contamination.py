@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.rows import KEY, keyed, keyed_texts, mark_listed, whole_text
-from halfstar.llm.templates import is_slot, template_token, written_words
+from halfstar.llm.rows import KEY, fetch_entries, keyed, keyed_texts, mark_listed, whole_text
+from halfstar.llm.templates import PRONOUN, is_slot, template_token, written_words
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import use_all_cores
 from halfstar.sources.scratch import freeing_shuffles, materialize, release
@@ -27,6 +27,9 @@ MIN_ITEM_WORDS = 8
 # Below 1, so that two of an item's many values may be equal by accident.
 MIN_CONSISTENCY = 0.8
 
+# The role of pronouns. They aren't compared, because "her" may become both "him" and "his".
+FREE_ROLE = 0
+
 
 def find_contamination(
     docs: DataFrame,
@@ -74,9 +77,7 @@ def _leaks(
         wanted = _item_windows(benchmark, width, min_words)
         widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()] or [width]
         found = _document_windows(_suspects(docs, wanted, widths), wanted, widths)
-        variants = F.collect_list(F.struct("item_id", "item", "place", "roles"))
-        index = materialize(wanted.groupBy("hash").agg(variants.alias("variants")))
-        hits = lookup(found, index, "hash").select(*KEY, "start", "words", F.inline("variants"))
+        hits = fetch_entries(found, wanted.drop("tokens"), "hash")
         leaks = (
             _alignments(hits)
             .where(F.col("verbatim") | (F.col("consistency") >= min_consistency))
@@ -84,7 +85,7 @@ def _leaks(
             .agg(F.max("verbatim"), F.sum("n_windows"), F.min("item_id"))
         )
         stored = materialize(leaks.toDF(*KEY, "verbatim", "n_windows", "item_id"))
-    release(wanted, found, index)
+    release(wanted, found)
     return stored
 
 
@@ -97,7 +98,8 @@ def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame
     """
 
     def role(token: Column, word: Column) -> Column:
-        return F.when(is_slot(token), F.array_position("words", word))
+        first_named = F.array_position("words", word)
+        return F.when(is_slot(token), first_named).when(token == PRONOUN, FREE_ROLE)
 
     text = whole_text()
     items = benchmark.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
@@ -142,16 +144,17 @@ def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows that put an item at one place of a document, and compare their slots.
 
     ``consistency`` is 1 if the item's roles and the document's values correspond one to one, and
-    falls with each that is paired a second time. A window without slots matches word for word.
+    falls with each that is paired a second time. A window without roles matches word for word.
     """
-    slots = F.filter(F.arrays_zip("roles", "words"), lambda pair: pair["roles"].isNotNull())
+    slots = F.filter(F.arrays_zip("roles", "words"), lambda pair: pair["roles"] != FREE_ROLE)
     aligned = hits.groupBy(*KEY, "item_id", "item", F.col("start") - F.col("place")).agg(
         F.max(F.array_max("roles").isNull()).alias("verbatim"),
         F.size(F.collect_set("start")).alias("n_windows"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
     )
     values = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("roles", "words")]
-    return aligned.withColumn("consistency", F.try_divide(F.least(*values), F.size("pairs")))
+    one_to_one = F.try_divide(F.least(*values), F.size("pairs"))
+    return aligned.withColumn("consistency", F.coalesce(one_to_one, F.lit(1.0)))
 
 
 def _forms(texts: DataFrame) -> DataFrame:

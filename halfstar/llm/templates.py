@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 # A run of letters, a number, or a single currency sign, percent sign, degree sign or ideograph.
 WORD = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}\p{N}\u3040-\u9fff]"
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
+
+# The English pronouns that change along with a name.
+PRONOUN_WORDS = "he him his himself she her hers herself".split()
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -30,10 +33,10 @@ UNIT_WORDS = """
 # Words that often open a sentence, and so aren't names however they are written.
 OPENING_WORDS = """
     a after all also an and any are as at because before but by calculate can choose compute
-    consider determine did do does during each every explain find for from given he her here his
-    how however i if in is it its let my no not now of on or our she since so solve some suppose
-    that the their then there these they this those to today was we were what when where which
-    while who why will with write yesterday you your
+    consider determine did do does during each every explain find for from given here how however
+    i if in is it its let my no not now of on or our since so solve some suppose that the their
+    then there these they this those to today was we were what when where which while who why will
+    with write yesterday you your
 """.split()
 
 
@@ -48,11 +51,12 @@ def template_token(written: Column, lowered: Column) -> Column:
     return (
         F.when(((lowered < ":") & (lowered >= "0")) | lowered.isin(NUMBER_WORDS), NUMBER)
         .when(lowered.isin(UNIT_WORDS), UNIT)
+        .when(lowered.isin(PRONOUN_WORDS), PRONOUN)
         .when(capitalised & ~lowered.isin(OPENING_WORDS), NAME)
         .otherwise(lowered)
     )
 
 
 def is_slot(token: Column) -> Column:
-    """Whether a template's token is a placeholder."""
+    """Whether a template's token stands for a value. A pronoun only follows one."""
     return token.isin(NUMBER, UNIT, NAME)

@@ -40,6 +40,16 @@ def test_other_values_are_caught_if_they_fill_the_slots_consistently(spark):
     assert_rows(found, [(i, *outcome) for i, (_, outcome) in enumerate(cases)])
 
 
+def test_pronouns_may_change_along_with_a_name(spark):
+    story = "{0} has {1} pears and {2} gives {3} aunt some, who thanks {4}. How many has {2} left?"
+    unnamed = "{0} walks to {1} school and then {0} runs all the way home again"
+    items = [(1, story.format("Ada", 9, "she", "her", "her")), (2, unnamed.format("she", "her"))]
+    texts = [story.format("Omar", 4, "he", "his", "him"), unnamed.format("he", "his"), items[1][1]]
+    found = find_contamination(documents(spark, enumerate(texts)), frame(spark, items, ITEMS))
+    expected = [(0, True, False, 1), (1, True, False, 2), (2, True, True, 2)]
+    assert_rows(found.drop("n_windows"), expected)
+
+
 @pytest.mark.parametrize("limit", [1_000_000, -1])
 def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkeypatch, limit):
     monkeypatch.setattr(row_helpers, "MAX_BROADCAST_KEYS", limit)
