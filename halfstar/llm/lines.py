@@ -61,7 +61,8 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(line).alias("line_id"), F.length(line).alias("chars"))
 
     ids = F.transform(F.transform(F.split("text", "\n"), trim), identify)
-    lines = keyed_texts(docs).select(*KEY, F.posexplode(ids).alias("n", "line"))
+    texts = keyed_texts(docs).where("text != ''")
+    lines = texts.select(*KEY, F.posexplode(ids).alias("n", "line"))
     return materialize(lines.select(*KEY, "n", "line.*"))
 
 

@@ -32,7 +32,7 @@ def tangled_rows(rng, count):
     return [(i, "\n".join(rng.choices(lines, k=rng.randint(2, 8)))) for i in range(count)]
 
 
-@pytest.mark.parametrize("min_lines, min_chars", [(1, 8), (3, 0)])
+@pytest.mark.parametrize("min_lines, min_chars", [(1, 8), (3, 0), (1, 0)])
 def test_deletions_equal_trying_every_run(spark_without_broadcasts, min_lines, min_chars):
     rng = random.Random(min_lines)
     rows = [*tangled_rows(rng, 60), *odd_rows(rng)]
