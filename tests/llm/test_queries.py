@@ -6,6 +6,7 @@ import math
 import re
 import zlib
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,7 +18,7 @@ from tests.llm.test_simhash import expected_groups
 from tests.llm.test_substrings import slow_removal
 from tests.llm.test_tokens import WORD_LEVEL, library
 from tests.llm.test_urls import slow_verdict
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_tables, sql_of
 
 QUERIES = [
     queries.deduplicated_lines,
@@ -57,6 +58,14 @@ def sha256(content):
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+@pytest.mark.parametrize("query", [q for q in QUERIES if sql_of(q)], ids=lambda q: q.__name__)
+def test_queries_match_their_sql(result, folder, query):
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "pages"):
+            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        assert_same_tables(result(query).toArrow(), connection.sql(sql_of(query)).to_arrow_table())
+
+
 def test_simhash_groups(result, texts):
     expected = [(i, f"{bits % 2**64:016x}", low) for i, bits, low, _ in expected_groups(texts)]
     assert_rows(result(queries.simhash_groups), expected)
