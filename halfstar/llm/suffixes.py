@@ -45,7 +45,7 @@ def earlier_repeats(lines: DataFrame) -> DataFrame:
 
 def rank_levels(lines: DataFrame) -> list[DataFrame]:
     """Store each level of the prefix doubling. A stretch drops out once a level spans it."""
-    repeated = materialize(lines.groupBy("line_id", "chars").count().where("count > 1"))
+    repeated = materialize(lines.groupBy("line_id").count().where("count > 1"))
     candidates = keep_matching(lines, repeated.drop("count")).distinct()
     levels = [_store_level(_in_stretches(candidates), 1)]
     release(repeated)
