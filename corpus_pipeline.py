@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.contamination import drop_contaminated
 from halfstar.llm.lines import drop_repeated_lines
-from halfstar.llm.queries import read_corpus_table, tokenized, toxicity_classifier
+from halfstar.llm.queries import read_corpus_table, tokenized, training_labels
 from halfstar.llm.simhash import drop_near_duplicates
-from halfstar.llm.toxicity import drop_toxic
+from halfstar.llm.toxicity import drop_toxic, fit_toxicity
 from halfstar.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier fitted on the folder's labels rejects. A null text is empty."""
-    return drop_toxic(docs, toxicity_classifier(docs, sf_dir))
+    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

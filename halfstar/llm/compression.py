@@ -101,7 +101,11 @@ class CompressionClassifier:
 
     def scores(self, texts: Iterable[bytes]) -> np.ndarray:
         """The chance that each UTF-8 text is toxic."""
-        return np.interp(self.dictionaries.gains(map(plain, texts)), self.thresholds, self.chances)
+        return self.chances_at(self.dictionaries.gains(map(plain, texts)))
+
+    def chances_at(self, gains: np.ndarray) -> np.ndarray:
+        """The chance that a text with each of these gains is toxic."""
+        return np.interp(gains, self.thresholds, self.chances)
 
 
 def plain(text: bytes) -> bytes:

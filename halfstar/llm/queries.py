@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.compression import CompressionClassifier
 from halfstar.llm.contamination import find_contamination
 from halfstar.llm.extraction import extract_main_text
 from halfstar.llm.lines import deduplicate_lines
@@ -14,7 +13,7 @@ from halfstar.llm.secrets import KNOWN_FORMS, find_secrets
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.substrings import remove_repeated_substrings
 from halfstar.llm.tokens import encode_documents
-from halfstar.llm.toxicity import REJECT_FROM, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import REJECT_FROM, fit_and_score
 from halfstar.llm.urls import UNWANTED_WORDS, judge_urls, rule_table, site_rule, word_rule
 from halfstar.llm.vocabulary import Vocabulary
 
@@ -93,7 +92,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, the verdict, and whether its label was held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return score_toxicity(docs, toxicity_classifier(docs, data_dir)).select(
+    return fit_and_score(docs, training_labels(spark, data_dir)).select(
         "doc_id",
         F.expr(HELD_OUT).alias("held_out"),
         "score",
@@ -129,10 +128,9 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
-def toxicity_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
-    """The classifier for ``docs`` that the folder's labels give, without the held-out ones."""
-    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
-    return fit_toxicity(docs, labels.where(f"NOT {HELD_OUT}"))
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's labels, without the held-out ones."""
+    return read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
 
 
 def tokenized(docs: DataFrame) -> DataFrame:

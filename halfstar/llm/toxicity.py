@@ -6,14 +6,13 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import utf8
 from halfstar.llm.compression import CompressionClassifier, Dictionaries, plain
-from halfstar.llm.rows import KEY, keyed_texts, whole_text
+from halfstar.llm.rows import KEY, keyed, keyed_texts, whole_text
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import use_all_cores
 from halfstar.sources.scratch import materialize, release
@@ -29,15 +28,17 @@ CLASSES = (True, False)
 
 # A text's hash picks its fold, so that its copies fall into the same one.
 CALIBRATION_FOLDS = 3
-FOLD = f"pmod(digest, {CALIBRATION_FOLDS})"
 
 
 class _Example(NamedTuple):
     digest: int
-    fold: int
     toxic: bool
     text: bytes
 
+    @property
+    def fold(self) -> int:
+        return self.digest % CALIBRATION_FOLDS
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -55,19 +56,40 @@ def fit_toxicity(
     Labels with a null are ignored, and where an id's labels disagree it is toxic. Without examples
     of both classes, every text scores the toxic share of the labelled ones, or 0 if there are none.
     """
-    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
-    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc"))
-    marks = materialize(by_id.agg(toxic).dropna())
-    labelled = lookup(keyed_texts(use_all_cores(docs)), marks, "doc").dropna(subset="toxic")
+    marks = _marks(labels)
+    labelled = _labelled(keyed_texts(use_all_cores(docs)), marks)
     sample = _sample(labelled, toxic_examples, ordinary_examples, bytes_per_class)
+    dictionaries = _train(sample)
+    measured = labelled.withColumn("gain", _gain(dictionaries, F.col("text")))
+    classifier = _calibrated(dictionaries, sample, measured)
+    release(marks)
+    return classifier
 
-    def train(without_fold: int | None = None) -> Dictionaries:
-        rest = [row for row in sample if row.fold != without_fold]
-        return Dictionaries.train(*([r.text for r in rest if r.toxic == side] for side in CLASSES))
 
-    counts = _count_gains(labelled, [train(fold) for fold in range(CALIBRATION_FOLDS)])
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    toxic_examples: int = TOXIC_EXAMPLES,
+    ordinary_examples: int = ORDINARY_EXAMPLES,
+    bytes_per_class: int = BYTES_PER_CLASS,
+) -> DataFrame:
+    """:func:`score_toxicity` under the classifier that :func:`fit_toxicity` gives for ``docs``.
+
+    One pass of compression serves both the calibration and the scores.
+    """
+    marks = _marks(labels)
+    labelled = _labelled(keyed_texts(docs), marks)
+    sample = _sample(labelled, toxic_examples, ordinary_examples, bytes_per_class)
+    dictionaries = _train(sample)
+    gain = _gain(dictionaries, whole_text("row.text")).alias("gain")
+    measured = materialize(keyed(use_all_cores(docs)).select(*KEY, "row.doc_id", gain))
+    classifier = _calibrated(dictionaries, sample, _labelled(measured, marks))
     release(marks)
-    return CompressionClassifier.calibrated(train(), *counts)
+
+    def score(gains: pa.Array) -> pa.Array:
+        return pa.array(classifier.chances_at(gains.to_numpy()))
+
+    return measured.select("doc_id", F.arrow_udf(score, "double")("gain").alias("score"))
 
 
 def toxicity(classifier: CompressionClassifier, text: Column) -> Column:
@@ -94,6 +116,16 @@ def drop_toxic(
     return use_all_cores(docs).where(toxicity(classifier, whole_text()) < reject_from)
 
 
+def _marks(labels: DataFrame) -> DataFrame:
+    toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    by_id = labels.groupBy(F.col("doc_id").cast("long").alias("doc"))
+    return materialize(by_id.agg(toxic).dropna())
+
+
+def _labelled(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    return lookup(rows, marks, "doc").dropna(subset="toxic")
+
+
 def _sample(labelled: DataFrame, n_toxic: int, n_ordinary: int, room: int) -> list[_Example]:
     """Draw distinct texts by their keys and sizes, and fetch only the drawn ones."""
     per_text = labelled.groupBy("digest", "toxic", F.octet_length("text").alias("bytes"))
@@ -105,8 +137,8 @@ def _sample(labelled: DataFrame, n_toxic: int, n_ordinary: int, room: int) -> li
     release(sizes)
     wanted = summary_table(labelled.sparkSession, drawn, "doc LONG, digest LONG")
     chosen = labelled.join(F.broadcast(wanted), list(KEY))
-    rows = chosen.selectExpr("digest", FOLD, "toxic", "binary(text)").distinct().collect()
-    return sorted(_Example(*facts, plain(text)) for *facts, text in rows)
+    rows = chosen.selectExpr("digest", "toxic", "binary(text)").distinct().collect()
+    return sorted(_Example(digest, toxic, plain(text)) for digest, toxic, text in rows)
 
 
 def _draw(sizes: DataFrame, examples: int, room: int) -> list[tuple[int, int]]:
@@ -118,20 +150,32 @@ def _draw(sizes: DataFrame, examples: int, room: int) -> list[tuple[int, int]]:
     return drawn
 
 
-def _count_gains(labelled: DataFrame, per_fold: Sequence[Dictionaries]) -> list[Counter[int]]:
-    """For each class, how many distinct texts have each gain under their fold's dictionaries.
+def _train(examples: Sequence[_Example]) -> Dictionaries:
+    return Dictionaries.train(*([e.text for e in examples if e.toxic == side] for side in CLASSES))
+
+
+def _gain(dictionaries: Dictionaries, text: Column) -> Column:
+    def measure(texts: pa.Array) -> pa.Array:
+        return pa.array(dictionaries.gains(map(plain, utf8(texts))))
+
+    return F.arrow_udf(measure, "long")(text)
 
-    A gain is a whole number that the size of a window bounds, so few counts are collected.
-    """
 
-    def measure(folds: pa.Array, texts: pa.Array) -> pa.Array:
-        gains = np.zeros(len(texts), np.int64)
-        for fold, dictionaries in enumerate(per_fold):
-            inside = folds.to_numpy() == fold
-            gains[inside] = dictionaries.gains(map(plain, utf8(texts.filter(inside))))
-        return pa.array(gains)
-
-    gain = F.arrow_udf(measure, "long")(F.expr(FOLD), "text").alias("gain")
-    measured = labelled.select("digest", "toxic", gain).distinct()
-    counts = measured.groupBy("toxic", "gain").count().collect()
-    return [Counter({gain: n for toxic, gain, n in counts if toxic == side}) for side in CLASSES]
+def _calibrated(
+    dictionaries: Dictionaries, sample: Sequence[_Example], labelled: DataFrame
+) -> CompressionClassifier:
+    """Count the distinct labelled texts by class and ``gain``, a number that a window bounds.
+
+    The dictionaries know the sample, so its texts are measured again without their own fold.
+    """
+    known = summary_table(labelled.sparkSession, [[e.digest] for e in sample], "digest LONG")
+    others = labelled.select("digest", "toxic", "gain").join(F.broadcast(known), "digest", "anti")
+    counts: dict[bool, Counter[int]] = {side: Counter() for side in CLASSES}
+    for toxic, gain, n in others.distinct().groupBy("toxic", "gain").count().collect():
+        counts[toxic][gain] = n
+    for fold in range(CALIBRATION_FOLDS):
+        trial = _train([e for e in sample if e.fold != fold])
+        for side, seen in counts.items():
+            held = (e.text for e in sample if e.fold == fold and e.toxic == side)
+            seen.update(trial.gains(held).tolist())
+    return CompressionClassifier.calibrated(dictionaries, counts[True], counts[False])

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from halfstar.llm.compression import Dictionaries, plain
-from halfstar.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import drop_toxic, fit_and_score, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import assert_rows, frame
 
@@ -72,10 +72,13 @@ def test_thresholds_follow_all_labels_and_not_only_the_sample(spark_without_broa
     labels = [(i, int(i % 5 == 0 or i % 50 == 1)) for i, _ in rows]
     copies = [(2_000 + i, rows[2][1]) for i in range(500)]
     labels += [(i, 0) for i, _ in copies]
-    fitted = fit_toxicity(documents(spark, rows + copies), frame(spark, labels, LABELS), 100, 200)
+    docs = with_clashing_columns(documents(spark, rows + copies + odd_rows(rng, 5_000)))
+    inputs = docs, frame(spark, labels, LABELS), 100, 200
+    fitted = fit_toxicity(*inputs)
     # 20 of the 800 distinct texts without an insult are labelled toxic.
     assert fitted.scores([b""])[0] == pytest.approx(20 / 800, abs=0.002)
     assert fitted.scores([b"grok snarfle"])[0] > 0.9
+    assert_rows(fit_and_score(*inputs), score_toxicity(docs, fitted).collect())
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
@@ -88,3 +91,4 @@ def test_without_both_classes_the_score_is_the_toxic_share(spark, labels, score)
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert drop_toxic(docs, fit_toxicity(docs, frame(spark, [(1, 1)], LABELS))).isEmpty()
+    assert fit_and_score(docs, frame(spark, [], LABELS)).isEmpty()
