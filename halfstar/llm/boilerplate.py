@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import xxhash
@@ -14,13 +15,14 @@ from halfstar.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# How widely a block repeats: hardly, on a good part of its host's pages, or on nearly all.
+# How widely a block repeats: not at all, on several of its host's pages, or on nearly all.
 UNIQUE, COMMON, EVERYWHERE = range(3)
 
 # A block repeats if repeated strings cover this share of its tokens. The rest may be a date.
 COVERED_SHARE = 2 / 3
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+TITLE_TOKEN = np.uint64(xxhash.xxh3_64_intdigest(b"<h1>"))
 
 
 def token_stream(blocks: Iterable[Block]) -> bytes:
@@ -43,12 +45,17 @@ class Streams:
         page = np.repeat(np.arange(len(hashed)), [len(tokens) for tokens in hashed])
         return cls(np.concatenate(hashed), page, np.repeat(np.arange(len(sizes)), sizes))
 
-    def repeated_strings(self, length: int, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
-        """The repeated strings of ``length`` tokens on ``min_pages`` or more, and on how many."""
+    def strings(self, length: int, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The name of every string of ``length`` tokens, and on how many ``counted`` pages it is.
+
+        Strings that occur only once are included, because another shard may have them too.
+        """
         suffixes, interval = self.suffix_array(length)
-        first, pages = self._distinct_pages(suffixes, interval)
-        frequent = pages >= min_pages
-        return self._names(suffixes[first[frequent]], length), pages[frequent]
+        first, pages = self._distinct_pages(suffixes, interval, counted)
+        starts = self._starts(length)
+        singles = starts[np.isin(starts, suffixes, invert=True, kind="table")]
+        names = self._names(np.concatenate([suffixes[first], singles]), length)
+        return names, np.concatenate([pages, counted[self.page[singles]]])
 
     def suffix_array(self, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes in the order of their first ``depth`` tokens, and their intervals' numbers.
@@ -73,34 +80,42 @@ class Streams:
             keys, span = rank[suffixes] * (len(rank) + 1) + rank[suffixes + step], span + step
         return suffixes, suffixes
 
-    def pages_with(self, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the named strings that occur here, and on how many pages each does."""
-        starts, which = self._occurrences(names, length)
-        first, pages = self._distinct_pages(starts, which)
-        return names[which[first]], pages
+    def pages_with(
+        self, prefixes: np.ndarray, bits: int, length: int, counted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`strings`, for the names whose top ``bits`` are among ``prefixes``."""
+        starts, _ = self._occurrences(prefixes, length, bits)
+        names, which = np.unique(self._names(starts, length), return_inverse=True)
+        return names, self._distinct_pages(starts, which, counted)[1]
+
+    def block_pages(self, names: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
+        """For each block, the most ``pages`` at which the named strings still cover it, or 1.
 
-    def block_spread(self, names: np.ndarray, spread: np.ndarray, length: int) -> np.ndarray:
-        """For each block, the widest ``spread`` at which the named strings still cover it."""
+        Other pages list a title in their links, so a title repeats only together with its tag.
+        """
         starts, which = self._occurrences(names, length)
+        cover, reach = np.ones(len(self.tokens), np.int64), pages[which]
+        for offset in range(length):
+            cover[starts + offset] = np.maximum(cover[starts + offset], reach)
         sizes = np.bincount(self.block)
-        widest = np.full(len(sizes), UNIQUE)
-        for level in (COMMON, EVERYWHERE):
-            covered = np.zeros(len(self.tokens), bool)
-            covered[starts[spread[which] >= level, None] + np.arange(length)] = True
-            counts = np.bincount(self.block[covered], minlength=len(sizes))
-            widest[counts >= COVERED_SHARE * sizes] = level
-        return widest
-
-    def _occurrences(self, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the named strings start, and the index of the name that each has."""
-        ends = self.page[length - 1 :] if len(names) else self.page[:0]
-        starts = np.flatnonzero(self.page[: len(ends)] == ends)
-        starting = self._names(starts, length)
+        ends, needed = np.cumsum(sizes), np.ceil(COVERED_SHARE * sizes).astype(np.int64)
+        widest, tags = np.sort((self.block << 32) | cover)[ends - needed] % 2**32, ends - sizes
+        return np.where(self.tokens[tags] == TITLE_TOKEN, np.minimum(widest, cover[tags]), widest)
+
+    def _starts(self, length: int) -> np.ndarray:
+        """The places from which ``length`` tokens lie on one page."""
+        ends = self.page[length - 1 :]
+        return np.flatnonzero(self.page[: len(ends)] == ends)
+
+    def _occurrences(self, keys: np.ndarray, length: int, bits: int = 64) -> tuple[np.ndarray, ...]:
+        """Where strings start whose name's top ``bits`` are a key, and the index of that key."""
+        starts = self._starts(length) if len(keys) else self.page[:0]
+        starting, rest = self._names(starts, length) >> (64 - bits), max(bits - 20, 0)
         # The top bits of a name rule out most places at less cost than a search.
-        hopeful = np.flatnonzero(np.isin(starting >> 44, names >> 44, kind="table"))
-        order = np.argsort(names)
-        which = order[np.searchsorted(names[order], starting[hopeful]) % max(len(names), 1)]
-        found = names[which] == starting[hopeful]
+        hopeful = np.flatnonzero(np.isin(starting >> rest, keys >> rest, kind="table"))
+        order = np.argsort(keys)
+        which = order[np.searchsorted(keys[order], starting[hopeful]) % max(len(keys), 1)]
+        found = keys[which] == starting[hopeful]
         return starts[hopeful[found]], which[found]
 
     def _names(self, starts: np.ndarray, length: int) -> np.ndarray:
@@ -108,27 +123,30 @@ class Streams:
         names = np.zeros(len(starts), np.uint64)
         for offset in range(length):
             names = (names + self.tokens[offset:][starts]) * MIXER
-        return names.view(np.int64)
+        return names
 
-    def _distinct_pages(self, starts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each group, the index of one of its starts and the number of pages they lie on."""
+    def _distinct_pages(
+        self, starts: np.ndarray, group: np.ndarray, counted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each group, the index of one of its starts and how many counted pages they lie on."""
         pairs, members = np.unique((group << 32) | self.page[starts], return_index=True)
-        _, first, pages = np.unique(pairs >> 32, return_index=True, return_counts=True)
-        return members[first], pages
+        _, first = np.unique(pairs >> 32, return_index=True)
+        return members[first], np.add.reduceat(counted[pairs % 2**32], first, dtype=np.int64)
 
 
-def main_text(blocks: Sequence[Block], spread: Sequence[int]) -> str:
+def main_text(blocks: Sequence[Block], spread: Sequence[int], pages: Sequence[int] = ()) -> str:
     """Join the blocks of a page that are neither repeated boilerplate nor declared furniture.
 
     If the page marks an article or a main part, only that and the title are considered. Articles
     get copied and quoted, so a block of the body goes only if nearly all pages repeat it, and not
     even then if that holds for most of the body. Without an article, the body is the family of
-    blocks with the most unique text, and a page that is a copy of another keeps its title too.
+    blocks with the most text of its own, a block's text being shared among the ``pages`` that have
+    it. A copied body keeps its title, and the headings and lists that are on no more pages than it.
     """
     core = max((block.zone for block in blocks), default=FURNITURE)
     considered = [
-        (block, level)
-        for block, level in zip(blocks, spread)
+        (block, level, n_pages)
+        for block, level, n_pages in zip(blocks, spread, pages or repeat(1))
         if block.zone != FURNITURE and (block.zone == core or block.tag == "h1")
     ]
 
@@ -136,13 +154,28 @@ def main_text(blocks: Sequence[Block], spread: Sequence[int]) -> str:
         return None if block.zone == ARTICLE else block.family
 
     sizes: dict[int | None, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for block, level in considered:
+    own: dict[int | None, list[float]] = defaultdict(lambda: [0, 0])
+    for block, level, n_pages in considered:
         sizes[part(block)][level] += len(block.text)
-    body = None if core == ARTICLE else max(sizes, key=sizes.get, default=None)
+        own[part(block)][level == EVERYWHERE] += len(block.text) / n_pages
+    body = None if core == ARTICLE else max(own, key=own.get, default=None)
     tolerated = EVERYWHERE if 2 * sizes[body][EVERYWHERE] > sum(sizes[body]) else COMMON
+    copies = _median([(n, len(block.text)) for block, _, n in considered if part(block) == body])
 
-    def stays(block: Block, level: int) -> bool:
+    def stays(block: Block, level: int, n_pages: int) -> bool:
         title_of_copy = block.tag == "h1" and not sizes[body][UNIQUE]
-        return level <= (tolerated if part(block) == body or title_of_copy else UNIQUE)
+        if part(block) == body or title_of_copy:
+            return level <= tolerated
+        return level <= (COMMON if n_pages <= copies else UNIQUE)
+
+    return "\n".join(block.text for block, *repeats in considered if stays(block, *repeats))
+
 
-    return "\n".join(block.text for block, level in considered if stays(block, level))
+def _median(weighted: Sequence[tuple[int, int]]) -> int:
+    """The lowest value up to which ``(value, weight)`` pairs have half their weight, or 1."""
+    remaining = sum(weight for _, weight in weighted) / 2
+    for value, weight in sorted(weighted):
+        remaining -= weight
+        if remaining <= 0:
+            return value
+    return 1

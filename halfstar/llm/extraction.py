@@ -1,9 +1,9 @@
 """Extracting the main text of web pages, by removing what the other pages of their host repeat.
 
 A large host is dealt into shards, and that doesn't change the result. Each shard's suffix array
-reports the strings that are frequent there, with their counts. A shard can withhold only small
-counts, so the reports rule out all but a bounded number of strings. All shards of the host count
-those, and the totals decide.
+counts the pages of all its strings, and the counts are added up over the host twice. The first sums
+go by a short prefix of each string's name. They move few bytes and can only be too high, so they
+rule out no string that repeats. The remaining strings are then added up exactly, by their names.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import slices, utf8
-from halfstar.llm.boilerplate import COMMON, EVERYWHERE, Streams, main_text, token_stream
+from halfstar.llm.boilerplate import COMMON, EVERYWHERE, UNIQUE, Streams, main_text, token_stream
 from halfstar.llm.markup import Block, page_blocks
 from halfstar.llm.rows import whole_text
+from halfstar.llm.tallies import TALLY_SCHEMA, host_totals, read_tallies, tally_rows
 from halfstar.llm.urls import host_of
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import use_all_cores
@@ -31,7 +34,9 @@ ship_with_tasks(__name__)
 
 SHARD_BYTES = 2 * 1024 * 1024
 SHARD = ("host", "shard")
-COUNT_SCHEMA = "host LONG, name LONG, pages LONG"
+
+# The name of the empty string. Every page has it, so its total is the number of a host's pages.
+EVERY_PAGE = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -39,19 +44,14 @@ class Repetition:
     """When a string of ``min_tokens`` is common on a host, and when it is everywhere on it."""
 
     min_tokens: int = 6
-    common_share: float = 0.1
     common_pages: int = 2
     everywhere_share: float = 0.8
     everywhere_pages: int = 8
 
-    @property
-    def margin(self) -> float:
-        """A quarter of the common share.
-
-        Shards withhold counts below two margins of their pages, and the strings that they see only
-        once add up to one more. A common string is thus reported on a margin of the pages at least.
-        """
-        return self.common_share / 4
+    def spread(self, pages: np.ndarray, n_pages: int) -> np.ndarray:
+        """How widely blocks repeat that are on so many ``pages`` of a host's ``n_pages``."""
+        everywhere = pages >= max(self.everywhere_share * n_pages, self.everywhere_pages)
+        return np.select([everywhere, pages >= self.common_pages], [EVERYWHERE, COMMON], UNIQUE)
 
 
 def extract_main_text(
@@ -65,7 +65,7 @@ def extract_main_text(
 
     Pages of any length are read whole, and null or empty HTML gives an empty text. URLs without a
     host count as one host. Every row is a page, even a repeated one or one without an id; copies
-    of a page keep their article. Other columns are ignored.
+    of a page count once and keep their article. Other columns are ignored.
     """
     rows = use_all_cores(pages).select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -73,110 +73,120 @@ def extract_main_text(
         F.xxhash64(host_of(whole_text("url"))).alias("host"),
         whole_text("html").alias("html"),
     )
-    length = repetition.min_tokens
-    hosts = _hosts(rows, shard_bytes, repetition.margin)
-    shards = _parsed_shards(rows, hosts)
+    length, fewest = repetition.min_tokens, repetition.common_pages
+    shards = _parsed_shards(rows, shard_bytes)
 
-    def count(shard: pa.Table, strings: pa.Table) -> pa.Table:
-        streams = Streams.concatenate(_streams(shard))
-        names, counts = streams.pages_with(strings["name"].to_numpy(), length)
-        return pa.table({"host": strings["host"][: len(names)], "name": names, "pages": counts})
+    def count(shard: pa.Table, candidates: pa.Table) -> pa.Table:
+        streams, bits = Streams.concatenate(_streams(shard)), shard["bits"][0].as_py()
+        prefixes, _ = read_tallies(candidates)
+        return _tallies(shard, *streams.pages_with(prefixes, bits, length, _counted(shard)))
 
     def extract(shard: pa.Table, strings: pa.Table) -> pa.Table:
-        texts = pa.array(_main_texts(shard, strings, length), pa.string())
+        texts = pa.array(_main_texts(shard, strings, repetition), pa.string())
         return shard.select(["page_id", "url"]).append_column("text", texts)
 
-    candidates = _candidates(shards, hosts, repetition)
-    counts = _in_every_shard(shards, candidates, count, COUNT_SCHEMA)
-    repeated = _per_host(counts, hosts).withColumn("spread", _spread(repetition)).dropna()
+    counts = _in_every_shard(shards, _candidates(shards, repetition), count, TALLY_SCHEMA)
+    repeated = host_totals(counts, fewest)
     return _in_every_shard(shards, repeated, extract, "page_id LONG, url STRING, text STRING")
 
 
-def _hosts(rows: DataFrame, shard_bytes: int, margin: float) -> DataFrame:
-    """Store ``(host, n_pages, n_shards)``. Shards are at most a ``margin`` of the pages."""
-    by_size = F.ceil(F.sum(F.octet_length("html")) / shard_bytes)
-    n_shards = F.greatest(F.least(by_size, F.floor(F.count("*") * margin)), F.lit(1))
-    sizes = F.count("*").alias("n_pages"), n_shards.alias("n_shards")
-    return materialize(rows.groupBy("host").agg(*sizes))
+def _with_host_sizes(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add the host's ``n_shards``, and the ``bits`` of a name that tell most strings apart."""
+    by_size = F.ceil(F.col("bytes") / shard_bytes)
+    sizes = F.sum(F.octet_length("html")).alias("bytes"), F.count("*").alias("n_pages")
+    large = materialize(rows.groupBy("host").agg(*sizes).where(by_size > 1))
+    bits = F.ceil(F.log2(F.coalesce("bytes", F.lit(shard_bytes)))) + 2
+    return lookup(rows, large, "host").select(
+        *rows.columns,
+        F.coalesce(F.least(by_size, "n_pages"), F.lit(1)).alias("n_shards"),
+        F.least(bits, F.lit(64)).alias("bits"),
+    )
 
 
-def _parsed_shards(rows: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The pages as compressed token streams. All three passes read this one shuffle."""
+def _parsed_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    """The pages as compressed token streams. All three passes read this one shuffle.
+
+    A stream's hash names its home shard. Each task sends its first copy of the stream there and
+    deals further ones to the following shards in turn, so that no shard gets all of them.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress, numbers = zstandard.ZstdCompressor().compress, pa.list_(pa.int32())
+        copies: dict[tuple[int, int], int] = {}
+
+        def place(stream: bytes, host: int, n_shards: int) -> tuple[int, bool]:
+            digest = xxhash.xxh3_64_intdigest(stream)
+            earlier = copies[host, digest] = copies.get((host, digest), -1) + 1
+            return (digest + earlier) % n_shards, earlier == 0
+
         for batch in slices(batches, "html"):
             parsed = [page_blocks(html.decode(errors="replace")) for html in utf8(batch["html"])]
+            streams = list(map(token_stream, parsed))
+            hosts = batch["host"].to_pylist(), batch["n_shards"].to_pylist()
+            shard, at_home = zip(*map(place, streams, *hosts))
             columns = {
-                **{name: batch[name] for name in (*SHARD, "page_id", "url")},
-                "stream": pa.array([compress(token_stream(blocks)) for blocks in parsed]),
+                **{name: batch[name] for name in ("host", "n_shards", "bits", "page_id", "url")},
+                "shard": pa.array(shard, pa.int64()),
+                "at_home": pa.array(at_home),
+                "stream": pa.array([compress(stream) for stream in streams]),
                 "zones": pa.array([[b.zone for b in blocks] for blocks in parsed], numbers),
                 "families": pa.array([[b.family for b in blocks] for blocks in parsed], numbers),
             }
             yield pa.record_batch(columns)
 
-    large = materialize(hosts.where("n_shards > 1").select("host", "n_shards"))
-    scattered = F.hash("page_id", "url").cast("long") + F.spark_partition_id()
-    shard = F.coalesce(F.pmod(scattered, "n_shards"), F.lit(0))
     schema = (
-        "host LONG, shard LONG, page_id LONG, url STRING, "
-        "stream BINARY, zones ARRAY<INT>, families ARRAY<INT>"
+        "host LONG, n_shards LONG, bits LONG, page_id LONG, url STRING, shard LONG, "
+        "at_home BOOLEAN, stream BINARY, zones ARRAY<INT>, families ARRAY<INT>"
     )
-    dealt = lookup(rows, large, "host").withColumn("shard", shard)
-    return dealt.mapInArrow(parse, schema).repartition(*SHARD)
+    return _with_host_sizes(rows, shard_bytes).mapInArrow(parse, schema).repartition(*SHARD)
 
 
-def _candidates(shards: DataFrame, hosts: DataFrame, repetition: Repetition) -> DataFrame:
-    """``(host, name, n_pages, n_shards)`` for each string that may be common on its host.
+def _candidates(shards: DataFrame, repetition: Repetition) -> DataFrame:
+    """For each shard, tallies of the prefixes of those of its strings that may repeat on the host.
 
-    Each is on a margin of the pages, so however large a host is, it has no more of them than
-    ``1 / margin`` average pages have tokens.
+    However large a host is, a shard thus hears of no more strings than it has itself.
     """
 
     def report(shard: pa.Table) -> pa.Table:
-        streams, fewest = Streams.concatenate(_streams(shard)), 2 * repetition.margin * len(shard)
-        names, pages = streams.repeated_strings(repetition.min_tokens, fewest)
-        host = pa.repeat(shard["host"][0], len(names))
-        return pa.table({"host": host, "name": names, "pages": pages})
-
-    reports = shards.groupBy(*SHARD).applyInArrow(report, COUNT_SCHEMA)
-    enough = F.col("pages") >= repetition.margin * F.col("n_pages")
-    return _per_host(reports, hosts).where(enough).drop("pages")
+        streams, bits = Streams.concatenate(_streams(shard)), shard["bits"][0].as_py()
+        return _tallies(shard, *streams.strings(repetition.min_tokens, _counted(shard)), bits)
 
-
-def _per_host(counts: DataFrame, hosts: DataFrame) -> DataFrame:
-    return counts.groupBy("host", "name").agg(F.sum("pages").alias("pages")).join(hosts, "host")
+    reports = shards.groupBy(*SHARD).applyInArrow(report, TALLY_SCHEMA)
+    return host_totals(reports, repetition.common_pages)
 
 
 def _in_every_shard(
-    shards: DataFrame, strings: DataFrame, work: Callable[..., pa.Table], schema: str
+    shards: DataFrame, tallies: DataFrame, work: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
-    """Give ``work`` the pages of each shard together with the ``strings`` of their host."""
-    every = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    sides = (side.toDF(*side.columns) for side in (shards, strings.withColumn("shard", every)))
-    pages, dealt = (side.groupBy(*SHARD) for side in sides)
+    """Give ``work`` the pages of each shard together with its ``tallies``."""
+    pages, dealt = (side.toDF(*side.columns).groupBy(*SHARD) for side in (shards, tallies))
     return pages.cogroup(dealt).applyInArrow(work, schema)
 
 
-def _spread(repetition: Repetition) -> Column:
-    def reaches(share: float, pages: int) -> Column:
-        return F.col("pages") >= F.greatest(share * F.col("n_pages"), F.lit(pages))
+def _tallies(shard: pa.Table, names: np.ndarray, pages: np.ndarray, bits: int = 64) -> pa.Table:
+    """The ``pages`` of a shard's strings and of the empty one, by the top ``bits`` of the names."""
+    origin = (shard[name][0].as_py() for name in (*SHARD, "n_shards"))
+    names, pages = np.append(names, EVERY_PAGE), np.append(pages, _counted(shard).sum())
+    return tally_rows(*origin, names >> (64 - bits), pages, bits)
+
 
-    everywhere = reaches(repetition.everywhere_share, repetition.everywhere_pages)
-    common = reaches(repetition.common_share, repetition.common_pages)
-    return F.when(everywhere, EVERYWHERE).when(common, COMMON)
+def _counted(shard: pa.Table) -> np.ndarray:
+    """Which pages count: of all the copies of a page, one in its home shard."""
+    pages = enumerate(zip(utf8(shard["stream"]), shard["at_home"].to_pylist()))
+    chosen = {stream: n for n, (stream, at_home) in pages if at_home}
+    return np.isin(np.arange(len(shard)), list(chosen.values()))
 
 
 def _streams(shard: pa.Table) -> list[bytes]:
-    """The token streams of a shard. One that was dealt no page has a single empty stream."""
-    return list(map(zstandard.ZstdDecompressor().decompress, utf8(shard["stream"]))) or [b""]
+    return list(map(zstandard.ZstdDecompressor().decompress, utf8(shard["stream"])))
 
 
-def _main_texts(shard: pa.Table, strings: pa.Table, length: int) -> Iterator[str]:
-    streams = _streams(shard)
-    names, levels = strings["name"].to_numpy(), strings["spread"].to_numpy()
-    spread = iter(Streams.concatenate(streams).block_spread(names, levels, length).tolist())
+def _main_texts(shard: pa.Table, strings: pa.Table, repetition: Repetition) -> Iterator[str]:
+    streams, (names, totals) = _streams(shard), read_tallies(strings)
+    counts = Streams.concatenate(streams).block_pages(names, totals, repetition.min_tokens)
+    levels = repetition.spread(counts, totals[names == EVERY_PAGE].sum())
+    repeats = iter(levels.tolist()), iter(counts.tolist())
     for stream, *marks in zip(streams, shard["zones"].to_pylist(), shard["families"].to_pylist()):
         lines = (line[1:].split("> ", 1) for line in stream.decode().split("\n"))
         blocks = [Block(tag, *mark, text) for *mark, (tag, text) in zip(*marks, lines)]
-        yield main_text(blocks, list(islice(spread, len(blocks))))
+        yield main_text(blocks, *(list(islice(values, len(blocks))) for values in repeats))

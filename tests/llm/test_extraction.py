@@ -8,6 +8,7 @@ from halfstar.llm import extraction
 from halfstar.llm.boilerplate import UNIQUE, Streams, main_text
 from halfstar.llm.extraction import extract_main_text
 from halfstar.llm.markup import page_blocks
+from halfstar.llm.tallies import read_tallies
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 
@@ -62,17 +63,44 @@ def test_what_every_shard_counts_stays_level_as_a_host_grows(spark, monkeypatch,
         return found[-1]
 
     monkeypatch.setattr(extraction, "_candidates", recorded)
-    # Every page has a refrain of its own. One offer is just common, and one is a page short of it.
+    # Every page has a refrain of its own. One offer is on a tenth of the pages, one on fewer.
     common, rare = prose(rng, 8), prose(rng, 8)
     rows = []
     for i in range(n_pages):
         story = " ".join([prose(rng, 10)] * 2)
         offer = {0: common, 1: rare if i > 1 else ""}.get(i % 10, "")
-        kept = f"{story}\n{rare}" if offer == rare else story
-        rows.append((i, "http://large.test/", f"<p>{story}</p><div>{offer}</div>", kept))
+        rows.append((i, "http://large.test/", f"<p>{story}</p><div>{offer}</div>", story))
     texts = extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), shard_bytes=1)
     assert_rows(texts, [(page_id, url, text) for page_id, url, _, text in rows])
-    assert found[0].count() == 2 * 4
+    # Four strings of each offer repeat widely, as does the empty one. A shard hears of its own.
+    prefixes, totals = read_tallies(found[0].toArrow())
+    assert len(set(prefixes[totals >= n_pages // 10 - 1])) == 2 * 4 + 1
+    assert len(prefixes) < 3 * n_pages
+
+
+@pytest.mark.parametrize("shard_bytes", [2**21, 2_000])
+def test_a_block_on_two_pages_goes_however_large_the_host(spark, shard_bytes):
+    rng = random.Random(5)
+    stories, offers = [prose(rng, 30) for _ in range(200)], [prose(rng, 9) for _ in range(100)]
+    notices = [prose(rng, 60) for _ in range(20)]
+    boxes = [(story, offers[i % 100], notices[i % 20]) for i, story in enumerate(stories)]
+    html = "<p>{}</p><div>{}</div><section>{}</section>"
+    rows = [(i, "http://large.test/", html.format(*texts)) for i, texts in enumerate(boxes)]
+    found = extract_main_text(frame(spark, rows, PAGES), shard_bytes=shard_bytes)
+    assert_rows(found.select("page_id", "text"), list(enumerate(stories)))
+
+
+@pytest.mark.parametrize("shard_bytes", [2**21, 2_000])
+def test_copied_and_listed_articles_keep_all_their_parts(spark, shard_bytes):
+    rng = random.Random(6)
+    html = "<h1>{}</h1><p>{}</p><ul><li>{}</ul><div>{}</div>" + f"<section>{prose(rng, 12)}"
+    parts = [[prose(rng, n) for n in (8, 60, 12, 7)] for _ in range(40)]
+    parts += [parts[0]] * 200 + [[*parts[1][:3], prose(rng, 7)]]
+    rows = [(i, "http://copies.test/", html.format(*texts)) for i, texts in enumerate(parts)]
+    index = "".join(f"<li><a href=/>{title}</a>" for title, *_ in parts[:40])
+    pages = frame(spark, [*rows, (None, "http://copies.test/", index)], PAGES)
+    found = extract_main_text(pages, shard_bytes=shard_bytes)
+    assert_rows(found.select("page_id", "text"), [*enumerate(map("\n".join, parts)), (None, "")])
 
 
 def test_no_pages(spark):
