@@ -24,6 +24,10 @@ WINDOW_WORDS = 13
 # A shorter item would be found in unrelated text.
 MIN_ITEM_WORDS = 8
 
+# A template window that is mostly slots tells its item from a list of values by so many different
+# words of its own.
+TELLING_WORDS = 4
+
 # Below 1, so that two of an item's many values may be equal by accident.
 MIN_CONSISTENCY = 0.8
 
@@ -78,9 +82,10 @@ def _leaks(
         widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()] or [width]
         found = _document_windows(_suspects(docs, wanted, widths), wanted, widths)
         hits = fetch_entries(found, wanted.drop("tokens"), "hash")
+        refilled = F.col("complete") & (F.col("consistency") >= min_consistency)
         leaks = (
             _alignments(hits)
-            .where(F.col("verbatim") | (F.col("consistency") >= min_consistency))
+            .where(F.col("verbatim") | refilled)
             .groupBy(*KEY)
             .agg(F.max("verbatim"), F.sum("n_windows"), F.min("item_id"))
         )
@@ -93,27 +98,42 @@ def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame
     """Store the distinct windows of the items, each credited to the first item that has it.
 
     A slot's role is the place at which the item first names its value. Items that differ only in
-    their values thus share their template windows, however many they are. A template window that
-    is mostly slots would match any list of numbers, and is left out.
+    their values thus share their template windows, however many they are.
+
+    A template window with hardly any wording would match unrelated lists of values. An item that
+    has only such windows is therefore matched by its whole template: all of them are ``needed``
+    together. One that is nothing but values has no wording to match once they are changed.
     """
 
     def role(token: Column, word: Column) -> Column:
         first_named = F.array_position("words", word)
         return F.when(is_slot(token), first_named).when(token == PRONOUN, FREE_ROLE)
 
+    def wording(window: Column) -> Column:
+        return F.filter(window["tokens"], lambda _, n: window["roles"][n].isNull())
+
+    def tells(window: Column) -> Column:
+        mostly_words = 2 * F.size(F.array_compact(window["roles"])) < F.size(window["tokens"])
+        return mostly_words | (F.size(F.array_distinct(wording(window))) >= TELLING_WORDS)
+
     text = whole_text()
     items = benchmark.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
     windows = _windows(F.least(F.size("tokens"), F.lit(width)), 1, "tokens", "roles")
+    whole = F.col("template").isNotNull()
+    worded = F.filter("windows", lambda window: F.size(wording(window)) > 0)
     first = F.min(F.struct("item_id", "item", F.col("start").alias("place"))).alias("first")
     return materialize(
         _forms(items)
         .where(F.size("tokens") >= min_words)
         .withColumn("roles", F.zip_with("tokens", "words", role))
-        .select("item_id", "item", F.inline(windows))
-        .where(2 * F.size(F.array_compact("roles")) < F.size("tokens"))
-        .groupBy("hash", "tokens", "roles")
+        .withColumn("windows", windows)
+        .withColumn("template", F.when(~F.exists("windows", tells), F.xxhash64("tokens", "roles")))
+        .withColumn("windows", F.when(whole, worded).otherwise(F.filter("windows", tells)))
+        .withColumn("needed", F.when(whole, F.size("windows")).otherwise(1))
+        .select("item_id", "item", "template", "needed", F.inline("windows"))
+        .groupBy("hash", "tokens", "roles", "needed", "template", F.when(whole, F.col("start")))
         .agg(first)
-        .select("hash", "tokens", "roles", "first.*")
+        .select("hash", "tokens", "roles", "needed", "first.*")
     )
 
 
@@ -145,11 +165,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
     ``consistency`` is 1 if the item's roles and the document's values correspond one to one, and
     falls with each that is paired a second time. A window without roles matches word for word.
+    An alignment is ``complete`` if it has as many windows as its item needs.
     """
     slots = F.filter(F.arrays_zip("roles", "words"), lambda pair: pair["roles"] != FREE_ROLE)
     aligned = hits.groupBy(*KEY, "item_id", "item", F.col("start") - F.col("place")).agg(
         F.max(F.array_max("roles").isNull()).alias("verbatim"),
         F.size(F.collect_set("start")).alias("n_windows"),
+        (F.size(F.collect_set("start")) >= F.min("needed")).alias("complete"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
     )
     values = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("roles", "words")]

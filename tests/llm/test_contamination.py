@@ -40,6 +40,32 @@ def test_other_values_are_caught_if_they_fill_the_slots_consistently(spark):
     assert_rows(found, [(i, *outcome) for i, (_, outcome) in enumerate(cases)])
 
 
+def test_items_that_are_mostly_values_are_caught_with_other_values(spark):
+    pace = "{0} runs {1} {2} in {3} minutes. How many minutes for {4} {5}?"
+
+    def listed(first):
+        return ", ".join(map(str, range(first, first + 16)))
+
+    items = [
+        (1, pace.format("Sam", 5, "miles", 40, 8, "miles")),
+        (2, f"Find {listed(1)} summed"),
+        (3, f"Find {listed(1)} multiplied"),
+        (4, listed(200)),
+    ]
+    cases = [
+        (pace.format("Lea", 7, "km", 30, 9, "km"), (True, False, 1)),
+        (pace.format("Lea", 7, "km", 7, 7, "feet"), (False, False, None)),
+        (f"Homework. Find {listed(50)} summed, please", (True, False, 2)),
+        (f"Find {listed(50)} multiplied", (True, False, 3)),
+        (f"Find {listed(50)} in the timetable", (False, False, None)),
+        (listed(50), (False, False, None)),
+        (listed(200), (True, True, 4)),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    found = find_contamination(docs, frame(spark, items, ITEMS)).drop("n_windows")
+    assert_rows(found, [(i, *outcome) for i, (_, outcome) in enumerate(cases)])
+
+
 def test_pronouns_may_change_along_with_a_name(spark):
     story = "{0} has {1} pears and {2} gives {3} aunt some, who thanks {4}. How many has {2} left?"
     unnamed = "{0} walks to {1} school and then {0} runs all the way home again"
