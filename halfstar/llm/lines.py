@@ -8,16 +8,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.rows import KEY, keyed, keyed_texts, whole_text
-from halfstar.llm.suffixes import earlier_repeats
+from halfstar.llm.rows import KEY, first_place, keyed, keyed_texts, whole_text
+from halfstar.llm.suffixes import PLACE, earlier_repeats
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import freeing_shuffles, materialize, release
 
 MIN_LINES = 1
 
-# Below this, a run such as "Yes." or "}" repeats by chance. It goes only as part of a longer run.
+# Below this, a run such as "Yes." or "}" may repeat by chance, so one earlier copy isn't enough.
 MIN_CHARS = 20
 
+# A shorter line is boilerplate if it occurs this many times as often as chance explains.
+TIMES_CHANCE = 10
+
 PADDING = " \t\r"
 
 
@@ -29,7 +32,8 @@ def deduplicate_lines(
     A line is deleted if it lies in a run of at least ``min_lines`` lines and ``min_chars``
     characters that also starts earlier, in its own document or in one with a lower id. Lines end
     at a line feed, and are compared and measured without the white space around them. Runs may be
-    of any length, never cross documents, and are judged on the input.
+    of any length, never cross documents, and are judged on the input. If single lines count as
+    runs, the later copies of a shorter line go too, where it is far more frequent than by chance.
 
     Null and empty texts stay as they are and have no lines. A null id comes last, and texts that
     share an id are ordered by their hash. Repeated rows are one document and get the same result.
@@ -66,10 +70,34 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     return materialize(lines.select(*KEY, "n", "line.*"))
 
 
+def _stock_lines(lines: DataFrame, min_chars: int) -> DataFrame:
+    """Store ``(doc, digest, n, lines, chars)`` for the later copies of very frequent short lines.
+
+    Prose carries about a bit per character, so chance gives a line of ``c`` characters one in
+    ``2 ** c`` of the lines of that length, and one at least. Blank lines and "}" never stand out.
+    """
+    short = lines.where(F.col("chars") < min_chars)
+    copies = short.distinct().groupBy("line_id", "chars")
+    counts = materialize(copies.agg(F.count("*").alias("copies"), first_place("n")))
+    by_length = counts.groupBy("chars").agg(F.sum("copies").alias("as_long"))
+    by_chance = F.greatest(F.col("as_long") / F.pow(2.0, "chars"), F.lit(1.0))
+    frequent = materialize(
+        counts.join(F.broadcast(by_length), "chars")
+        .where(F.col("copies") >= TIMES_CHANCE * by_chance)
+        .select("line_id", "first")
+    )
+    later = lookup(short, frequent, "line_id").where(F.col("first") != F.struct(*PLACE))
+    stored = materialize(later.selectExpr(*PLACE, "1 AS lines", "chars"))
+    release(counts, frequent)
+    return stored
+
+
 def _deleted_ranges(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Store each document's maximal repeated runs, as disjoint ranges of line numbers."""
     lines = numbered_lines(docs)
     runs = earlier_repeats(lines).where(f"lines >= {min_lines:d} AND chars >= {min_chars:d}")
+    if min_lines <= 1:
+        runs = runs.unionByName(_stock_lines(lines, min_chars))
     release(lines)
     before = Window.partitionBy(*KEY).orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     stop = F.col("n") + F.col("lines")

@@ -48,7 +48,8 @@ QUALIFY rank <= 5
 """
 
 # A repeated run is covered by the shortest runs of 20 characters that start or end at its lines,
-# so only those are compared. Different texts must have different ids.
+# so only those are compared. A shorter line is compared alone if it is ten times as frequent as by
+# chance. Different texts must have different ids.
 DEDUPLICATED_LINES = r"""
 WITH split AS (
     SELECT doc_id, string_split(text, chr(10)) AS lines,
@@ -62,10 +63,18 @@ WITH split AS (
 ), long_enough AS (
     SELECT a.doc_id, a.n AS head, b.n AS tail
     FROM places a JOIN places b ON a.doc_id = b.doc_id AND b.stop - a.start >= 20
+), stock AS (
+    SELECT doc_id, n AS head, n AS tail
+    FROM (SELECT doc_id, generate_subscripts(trimmed, 1) AS n, unnest(trimmed) AS line FROM split)
+    WHERE length(line) < 20
+    QUALIFY count(*) OVER (PARTITION BY line)
+            >= 10 * greatest(count(*) OVER (PARTITION BY length(line)) / pow(2, length(line)), 1)
 ), shortest AS (
     SELECT doc_id, head, min(tail) AS tail FROM long_enough GROUP BY doc_id, head
     UNION
     SELECT doc_id, max(head), tail FROM long_enough GROUP BY doc_id, tail
+    UNION
+    SELECT doc_id, head, tail FROM stock
 ), copies AS (
     SELECT doc_id, generate_series(head, tail) AS numbers
     FROM shortest JOIN split USING (doc_id)

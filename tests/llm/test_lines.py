@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,16 +10,25 @@ from tests.llm.corpus import documents, in_corpus_order, odd_rows, prose, with_c
 from tests.support import assert_rows
 
 
+def stock_lines(rows):
+    """The lines that are ten times as frequent as by chance, each as a run of its own."""
+    lines = [line.strip(" \t\r") for _, text in set(rows) if text for line in text.split("\n")]
+    as_long = Counter(map(len, lines))
+    by_chance = {chars: max(n / 2**chars, 1) for chars, n in as_long.items()}
+    return {(line,) for line, n in Counter(lines).items() if n >= 10 * by_chance[len(line)]}
+
+
 def slow_dedup(rows, min_lines, min_chars):
     """Try every run of up to 40 lines against all the runs that started before it."""
-    seen, outcome = set(), {}
+    seen, outcome, stock = set(), {}, stock_lines(rows)
     for doc_id, text in in_corpus_order(rows):
         lines, deleted = text.split("\n") if text else [], set()
         trimmed = [line.strip(" \t\r") for line in lines]
         for start in range(len(lines)):
             for stop in range(start + 1, min(start + 40, len(lines)) + 1):
                 run = tuple(trimmed[start:stop])
-                if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                telling = sum(map(len, run)) >= min_chars or run in stock
+                if run in seen and len(run) >= min_lines and telling:
                     deleted.update(range(start, stop))
                 seen.add(run)
         rest = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
@@ -79,5 +89,15 @@ def test_rows_keep_their_columns_and_emptied_ones_go(spark):
     assert_rows(kept.select("doc_id", "text", "lines"), [(*row, "lines") for row in expected])
 
 
+def test_a_short_line_goes_if_it_is_far_more_frequent_than_by_chance(spark):
+    rng = random.Random(4)
+    kept = [f"{prose(rng, 9)}\n}}\n\n{prose(rng, 9)}" for _ in range(30)]
+    kept[:3] = [f"Thank you.\n{text}" for text in kept[:3]]
+    rows = [(i, f"{text}\nRead more") for i, text in enumerate(kept)]
+    expected = [rows[0], *enumerate(kept[1:], 1)]
+    found = deduplicate_lines(documents(spark, rows + [rows[1]] * 20))
+    assert_rows(found.select("doc_id", "text"), expected + [expected[1]] * 20)
+
+
 def test_no_documents(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
