@@ -1,41 +1,48 @@
 """Exact top-k search by inner product, with branch and bound over a columnar layout.
 
-A task holds one block of candidates, stored dimension by dimension, and one block of queries.
-Scores are accumulated a few dimensions at a time. What the remaining dimensions can still add is
-at most the product of the two remaining norms, so candidates that can no longer reach the k-th
-best score are dropped, and later dimensions are read for the survivors only.
+Queries come to the candidates in batches of bounded size. A task lays its candidates out block by
+block, dimension by dimension, and accumulates scores a few dimensions at a time. What the remaining
+dimensions can still add is at most the product of the two remaining norms, so candidates that can
+no longer reach the k-th best score are dropped, and later dimensions are read for the survivors
+only. That score is carried from block to block.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.batches import slices
+from halfstar.llm.query_batches import query_batches
+from halfstar.operators.joins import union_all
+from halfstar.operators.partitioning import use_all_cores
 from halfstar.operators.ranking import top_per_group
 from halfstar.session import ship_with_tasks
+from halfstar.sources.scratch import freeing_shuffles, materialize
+from halfstar.sources.tables import summary_table
 
 ship_with_tasks(__name__)
 
-CANDIDATES_PER_BLOCK = 8_192
-QUERIES_PER_BLOCK = 4_096
+QUERY_BATCH_BYTES = 32 * 1024 * 1024
+COMPONENTS_PER_BLOCK = 1024 * 1024
 DIMENSIONS_PER_STEP = 16
 
-# After each step the leading candidates are scored in full. The k-th best of them sets the bar.
+# Until a query has k matches, the leaders after the first step are scored in full to set a bar.
 PROBES_PER_MATCH = 16
 
-# Sums of products up to the first size are exact in doubles, and up to the second in integers.
-EXACT_IN_DOUBLES = 2.0**52
-MAX_SQUARED_NORM = 9.2e18
-
-# Bounds are widened by this share of the largest possible score, to cover rounding.
+# Bounds are widened by this share of a pair's largest possible score, to cover rounding.
 SLACK = 1e-9
 
+LOWEST_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
+
 
 def quantize(vector: Column, scale: float) -> Column:
     """``floor(scale * x)`` for each component. One that is null or not finite becomes null."""
@@ -48,101 +55,123 @@ def top_matches(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    queries_per_block: int = QUERIES_PER_BLOCK,
-    candidates_per_block: int = CANDIDATES_PER_BLOCK,
+    batch_bytes: int = QUERY_BATCH_BYTES,
+    components_per_block: int = COMPONENTS_PER_BLOCK,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products.
 
     Both inputs are ``(vec_id, vector)`` with whole components; other columns are ignored. A query
     never matches its own id, ties go to the lower id, and with fewer than ``k`` candidates all are
-    returned. Rows take no part if their id, their vector or a component is null, or if the vector
-    is so long that its square exceeds 64 bits. Short vectors are padded with zeros. Each candidate
-    row counts, repeated or not, and of several queries with one id the lowest vector is searched.
-    """
-    query_blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    candidate_blocks = max(math.ceil(candidates.count() / candidates_per_block), 1)
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+    returned, so an empty input gives an empty result. Rows take no part if their id, their vector
+    or a component is null. Short vectors are padded with zeros. Each candidate row counts, repeated
+    or not, and of several queries with one id the lowest vector is searched.
 
+    Vectors may be of any norm. The job fails only if a score that it must return exceeds 64 bits.
+    """
+    spark, held = queries.sparkSession, _usable(use_all_cores(candidates))
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    asked = asked.withColumn("row", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)))
-    scattered = F.xxhash64("vec_id", "vector", F.spark_partition_id())
-    held = _usable(candidates).withColumn("column", F.pmod(scattered, F.lit(candidate_blocks)))
-    left = asked.withColumn("column", every(candidate_blocks)).groupBy("row", "column")
-    right = held.withColumn("row", every(query_blocks)).groupBy("row", "column")
-    found = left.cogroup(right).applyInArrow(
-        lambda asking, holding: _search_tile(asking, holding, k),
-        "query_id LONG, vec_id LONG, score LONG",
-    )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    results = [summary_table(spark, [], "query_id LONG, rank INT, vec_id LONG, score LONG")]
+    for batch in query_batches(asked, 8 * (F.size("vector") + 2 * k), batch_bytes):
+        shared = spark.sparkContext.broadcast(batch)
+        with freeing_shuffles(spark):
+            results.append(_match_batch(shared, held, k, components_per_block))
+        shared.destroy()
+    return union_all(results)
 
 
 @dataclass(frozen=True)
 class Columns:
-    """Vectors as ``values[step, dimension, vector]``, with their norms from each step onwards."""
+    """Vectors as ``values[step, dimension, vector]``, with their norms from each step onwards.
+
+    Bounds are worked out in doubles. The ``whole`` rows give the survivors their exact scores.
+    """
 
     ids: np.ndarray
+    whole: np.ndarray
     values: np.ndarray
     mass: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Columns:
-        values = np.ascontiguousarray(vectors.T).reshape(-1, DIMENSIONS_PER_STEP, len(ids))
-        energy = np.square(values, dtype=np.float64).sum(axis=1)
+        values = np.ascontiguousarray(vectors.T, float).reshape(-1, DIMENSIONS_PER_STEP, len(ids))
+        energy = np.square(values).sum(axis=1)
         remaining = np.vstack([np.cumsum(energy[::-1], axis=0)[::-1], np.zeros(len(ids))])
-        return cls(ids, values, np.sqrt(remaining))
+        return cls(ids, vectors, values, np.sqrt(remaining))
 
-    def survivors(self, queries: Columns, index: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the vectors that no bound rules out of one query's top ``k``."""
+    def survivors(self, queries: Columns, index: int, k: int, bar: float = -math.inf) -> np.ndarray:
+        """The vectors that no bound rules out of a query's top ``k``, or puts below ``bar``."""
         query, query_mass = queries.values[:, :, index], queries.mass[:, index]
-        slack = SLACK * query_mass[0] * self.mass[0].max()
+        slack = SLACK * query_mass[0] * self.mass[0]
         alive = np.flatnonzero(self.ids != queries.ids[index])
-        scores, bar = (query[0] @ self.values[0])[alive], -math.inf
-        for step in range(1, len(query)):
-            if len(alive) > k:
-                probes = min(PROBES_PER_MATCH * k, len(alive))
-                leaders = np.argpartition(scores, -probes)[-probes:]
-                rest = np.tensordot(query[step:], self.values[step:, :, alive[leaders]])
-                bar = max(bar, np.sort(scores[leaders] + rest)[-k])
-                hopeful = scores + query_mass[step] * self.mass[step, alive] + slack >= bar
-                alive, scores = alive[hopeful], scores[hopeful]
-            scores += query[step] @ self.values[step].take(alive, axis=1)
-        return self.ids[alive], scores.astype(np.int64)
+        scores = (query[0] @ self.values[0])[alive]
+        if bar == -math.inf and len(alive) > k:
+            probes = min(PROBES_PER_MATCH * k, len(alive))
+            leaders = alive[np.argpartition(scores, -probes)[-probes:]]
+            bar = np.sort(np.tensordot(query, self.values[:, :, leaders]) - slack[leaders])[-k]
+        for step in range(1, len(query) + 1):
+            hopeful = scores + query_mass[step] * self.mass[step, alive] + slack[alive] >= bar
+            alive, scores = alive[hopeful], scores[hopeful]
+            if step < len(query):
+                scores += query[step] @ self.values[step].take(alive, axis=1)
+        return alive
+
+    def best(self, queries: Columns, index: int, k: int, bar: float) -> list[tuple[int, int]]:
+        """``(-score, id)`` of the first ``k`` :meth:`survivors`, scored in whole numbers."""
+        alive = self.survivors(queries, index, k, bar)
+        largest = queries.mass[0, index] * self.mass[0, alive].max(initial=0)
+        kind = np.int64 if largest < HIGHEST_SCORE / 2 else object
+        losses = -(self.whole[alive].astype(kind) @ queries.whole[index].astype(kind))
+        first = np.lexsort((self.ids[alive], losses))[:k]
+        return list(zip(losses[first].tolist(), self.ids[alive[first]].tolist()))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("CAST(vec_id AS LONG)", "CAST(vector AS ARRAY<LONG>)")
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return typed.where(F.col("vec_id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-
+    return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        asked, held = _lay_out(queries, candidates)
-        for index, query_id in enumerate(asked.ids):
-            ids, scores = held.survivors(asked, index, k)
-            best = np.lexsort((ids, -scores))[:k]
-            found.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
-
-def _lay_out(*tables: pa.Table) -> list[Columns]:
+def _match_batch(queries: Broadcast[pa.Table], held: DataFrame, k: int, block: int) -> DataFrame:
+    found = held.mapInArrow(
+        lambda batches: _search(queries.value, slices(batches, "vector", block), k),
+        "query_id LONG, vec_id LONG, score LONG, fits BOOLEAN",
+    )
+    score = F.when(F.col("fits"), F.col("score")).otherwise(F.raise_error("a score exceeds 64 bits"))
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return materialize(best.select("query_id", "rank", "vec_id", score.alias("score")))
+
+
+def _search(
+    queries: pa.Table, blocks: Iterable[pa.RecordBatch], k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each query's top ``k`` among all the blocks of one task."""
+    tops: list[list[tuple[int, int]]] = [[] for _ in range(len(queries))]
+    for block in blocks:
+        asked, held = _lay_out(queries, block)
+        for index, top in enumerate(tops):
+            bar = -float(top[-1][0]) if len(top) == k else -math.inf
+            tops[index] = sorted(top + held.best(asked, index, k, bar))[:k]
+    matches = zip(queries["vec_id"].to_pylist(), tops)
+    if found := [(query_id, vec_id, -loss) for query_id, top in matches for loss, vec_id in top]:
+        query_ids, vec_ids, scores = zip(*found)
+        limited = [min(max(score, LOWEST_SCORE), HIGHEST_SCORE) for score in scores]
+        fits = [LOWEST_SCORE <= score <= HIGHEST_SCORE for score in scores]
+        columns = {"query_id": query_ids, "vec_id": vec_ids, "score": limited, "fits": fits}
+        yield pa.record_batch(columns)
+
+
+def _lay_out(*tables: pa.Table | pa.RecordBatch) -> list[Columns]:
     """Lay both sides out alike, the dimensions that carry the most weight first."""
     lengths = [pc.list_value_length(table["vector"]).to_numpy() for table in tables]
     longest = max(1, *(length.max() for length in lengths))
     width = math.ceil(longest / DIMENSIONS_PER_STEP) * DIMENSIONS_PER_STEP
-    matrices, weight, largest = [], np.ones(width), 0.0
+    matrices, weight = [], np.ones(width)
     for table, length in zip(tables, lengths):
         matrix = np.zeros((len(table), width), np.int64)
         matrix[np.arange(width) < length[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-        energy = np.square(matrix, dtype=np.float64)
-        weight, largest = weight * energy.sum(axis=0), max(largest, energy.sum(axis=1).max())
+        weight *= np.square(matrix, dtype=np.float64).sum(axis=0)
         matrices.append(matrix)
-    order, kind = np.argsort(-weight), np.float64 if largest < EXACT_IN_DOUBLES else np.int64
+    order = np.argsort(-weight)
     return [
-        Columns.of(table["vec_id"].to_numpy(), matrix[:, order].astype(kind))
+        Columns.of(table["vec_id"].to_numpy(), matrix[:, order])
         for table, matrix in zip(tables, matrices)
     ]

@@ -2,8 +2,10 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm.query_batches import query_batches
 from halfstar.llm.search import Columns, quantize, top_matches
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame
@@ -34,15 +36,35 @@ def test_blocks_and_bounds_equal_brute_force(spark):
     rows += [(None, [9] * 50), rows[20], (30, [-3] * 70)]
     queries = [row for row in rows if not (row[0] or 0) % 10]
     asked, held = (with_clashing_columns(frame(spark, r, VECTORS)) for r in (queries, rows))
-    assert_rows(top_matches(asked, held, 5, 20, 100), slow_matches(queries, rows, 5))
+    assert_rows(top_matches(asked, held, 5, 10_000, 2_000), slow_matches(queries, rows, 5))
 
 
 def test_scores_beyond_the_precision_of_doubles_stay_exact(spark):
     rows = [(i, [2**28 + i % 3] * 20 + [i]) for i in range(12)]
-    vectors = frame(spark, [*rows, (99, [2**40])], VECTORS)
+    vectors = frame(spark, rows, VECTORS)
     assert_rows(top_matches(vectors, vectors, 3), slow_matches(rows, rows, 3))
 
 
+def test_vectors_of_any_norm_take_part(spark):
+    rows = [(1, [256, 0]), (2, [256 * 20_000_000, 0]), (3, [5, 2**62]), (4, [-(2**62), 1])]
+    queries = [rows[0], (5, [1, -1])]
+    found = top_matches(frame(spark, queries, VECTORS), frame(spark, rows, VECTORS), 2)
+    assert_rows(found, slow_matches(queries, rows, 2))
+
+
+def test_a_returned_score_beyond_64_bits_fails_openly(spark):
+    vectors = frame(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
+    with pytest.raises(Exception, match="exceeds 64 bits"):
+        top_matches(vectors, vectors, 1)
+
+
+def test_batches_keep_to_their_size_and_hold_each_query_once(spark):
+    queries = spark.range(300).selectExpr("id % 200 AS size")
+    batches = [batch["size"].to_pylist() for batch in query_batches(queries, F.col("size"), 5_000)]
+    assert sorted(sum(batches, [])) == list(range(200))
+    assert max(map(sum, batches)) <= 5_000 and len(batches) <= 5
+
+
 def test_few_or_no_candidates(spark):
     two, none = frame(spark, [(1, [2]), (2, [-3])], VECTORS), frame(spark, [], VECTORS)
     assert_rows(top_matches(two, two, 5), [(1, 1, 2, -6), (2, 1, 1, -6)])
@@ -52,7 +74,7 @@ def test_few_or_no_candidates(spark):
 def test_bounds_rule_out_most_candidates():
     vectors = np.random.default_rng(0).normal(0, 30, (4_000, 64)).round()
     columns = Columns.of(np.arange(4_000), vectors)
-    assert 5 <= len(columns.survivors(columns, 0, 5)[0]) < 1_000
+    assert 5 <= len(columns.survivors(columns, 0, 5)) < 1_000
 
 
 def test_quantize_floors_and_drops_what_is_not_finite(spark):
