@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.codes import encode_vectors, train_quantizer
 from halfstar.llm.contamination import find_contamination
 from halfstar.llm.extraction import extract_main_text
+from halfstar.llm.lexical import rank_documents
 from halfstar.llm.lines import deduplicate_lines
 from halfstar.llm.search import quantize, top_matches
 from halfstar.llm.secrets import KNOWN_FORMS, find_secrets
@@ -16,6 +20,8 @@ from halfstar.llm.tokens import encode_documents
 from halfstar.llm.toxicity import REJECT_FROM, fit_and_score
 from halfstar.llm.urls import UNWANTED_WORDS, judge_urls, rule_table, site_rule, word_rule
 from halfstar.llm.vocabulary import Vocabulary
+from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.sources.scratch import materialize
 
 SITE_RULES = (
     site_rule("allow", "org"),
@@ -29,6 +35,10 @@ QUANTIZATION_SCALE = 256
 QUERY_ID_STEP = 50
 MATCHES_PER_QUERY = 5
 
+DOCUMENTS_PER_ITEM = 10
+
+CODING_SCALE = 4_096
+
 # A quarter of the labels is never learned from, so that the classifier can be judged on it.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
 
@@ -128,6 +138,30 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(read_corpus_table(spark, data_dir, "documents")).drop("ids")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, DOCUMENTS_PER_ITEM)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code and error, its label's total error, and a digest of the codebooks."""
+    vector = quantize(F.col("embedding"), CODING_SCALE).alias("vector")
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "label", vector)
+    quantizer = train_quantizer(vectors)
+    coded = materialize(encode_vectors(vectors, quantizer, keep=["label"]))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    labels = Lookup(materialize(coded.groupBy("label").agg(total)), ["label"], True)
+    components = ",".join(map(str, quantizer.entries.flat))
+    return lookup_all(coded, [labels]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's labels, without the held-out ones."""
     return read_corpus_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")

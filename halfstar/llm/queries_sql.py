@@ -88,3 +88,71 @@ SELECT doc_id,
        coalesce(len(lines), 0) AS n_lines, coalesce(len(numbers), 0) AS n_removed
 FROM documents LEFT JOIN split USING (doc_id) LEFT JOIN deleted USING (doc_id)
 """
+
+# Every document is scored for every item that shares a term with it. Ids must be unique.
+RANKED_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT side, id, term, count(*) AS tf
+    FROM (SELECT side, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM (SELECT 'document' AS side, doc_id AS id, text FROM documents
+                UNION ALL SELECT 'item', item_id, text FROM benchmark))
+    GROUP BY ALL
+), counted AS (
+    SELECT id AS doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER (PARTITION BY id) AS n, count(DISTINCT id) OVER () AS n_docs,
+           sum(tf) OVER () AS n_terms
+    FROM terms WHERE side = 'document'
+), scored AS (
+    SELECT item.id AS item_id, doc_id, sum(
+               item.tf * floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * counted.tf
+                  // (1000 * counted.tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM counted JOIN terms item ON item.side = 'item' AND item.term = counted.term
+    GROUP BY item.id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+
+def _coding_round(number: int) -> str:
+    """Assign every part by measuring all entries, and move the entries to their parts' means."""
+    return f"""assigned_{number} AS MATERIALIZED (
+    SELECT vec_id, part, arg_min(entry, (distance, entry)) AS entry, min(distance) AS distance
+    FROM (SELECT vec_id, part, entry, sum((x - y) * (x - y)) AS distance
+          FROM components JOIN book_{number} USING (part, place) GROUP BY vec_id, part, entry)
+    GROUP BY vec_id, part
+), book_{number + 1} AS MATERIALIZED (
+    SELECT part, entry, place, coalesce(floor(sum(x) / count(x))::BIGINT, y) AS y
+    FROM book_{number}
+        LEFT JOIN (FROM assigned_{number} JOIN components USING (vec_id, part))
+        USING (part, entry, place)
+    GROUP BY part, entry, place, y
+)"""
+
+
+# All vectors must be equally long, and their length a multiple of eight.
+EMBEDDING_CODES = f"""
+WITH kept AS (
+    FROM embeddings WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), components AS MATERIALIZED (
+    SELECT vec_id, (place - 1) * 8 // width AS part, place, floor(4096 * x::DOUBLE)::BIGINT AS x
+    FROM (SELECT vec_id, len(embedding) AS width, generate_subscripts(embedding, 1) AS place,
+                 unnest(embedding) AS x FROM kept)
+), book_0 AS (
+    SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS y
+    FROM components QUALIFY entry < 16
+), {", ".join(map(_coding_round, range(7)))}, coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(distance)::BIGINT AS error
+    FROM assigned_6 GROUP BY vec_id
+)
+SELECT vec_id, code, error, sum(error) OVER (PARTITION BY label)::BIGINT AS label_error,
+       (SELECT sha256(string_agg(y::VARCHAR, ',' ORDER BY part, entry, place)) FROM book_6)
+           AS codebooks_sha256
+FROM coded JOIN kept USING (vec_id)
+"""

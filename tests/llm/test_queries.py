@@ -30,6 +30,8 @@ QUERIES = [
     queries.deduplicated_substrings,
     queries.page_texts,
     queries.token_round_trips,
+    queries.ranked_documents,
+    queries.embedding_codes,
 ]
 
 
@@ -61,7 +63,7 @@ def sha256(content):
 @pytest.mark.parametrize("query", [q for q in QUERIES if sql_of(q)], ids=lambda q: q.__name__)
 def test_queries_match_their_sql(result, folder, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
+        for name in ("documents", "embeddings", "pages", "benchmark"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         assert_same_tables(result(query).toArrow(), connection.sql(sql_of(query)).to_arrow_table())
 
