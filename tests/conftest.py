@@ -1,6 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from halfstar.session import build_session
 from halfstar.sources.files import Location
 from tests import odd_tables
 from tests.support import QUICK_START_SETTINGS, write_tables
+from tests.traffic import UNLOGGED_EVENTS, measured_traffic
 
 
 def pytest_addoption(parser):
@@ -18,9 +19,19 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def event_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session")
+def spark(event_folder):
     settings = {
         **QUICK_START_SETTINGS,
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_folder.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         # On a local disk the default manager starts several processes for every rename.
@@ -46,6 +57,12 @@ def spark_without_broadcasts(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def traffic(spark, event_folder):
+    """``with traffic() as moved`` measures the bytes that the jobs of the block move."""
+    return partial(measured_traffic, spark, event_folder)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The supplied tables. Only the tests that use them ask for this."""
