@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import KEY, first_place, keyed, keyed_texts, whole_text
-from halfstar.llm.suffixes import PLACE, earlier_repeats
+from halfstar.llm.suffixes import LINE, PLACE, earlier_repeats
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import freeing_shuffles, materialize, release
 
@@ -37,7 +37,7 @@ def deduplicate_lines(
 
     Null and empty texts stay as they are and have no lines. A null id comes last, and texts that
     share an id are ordered by their hash. Repeated rows are one document and get the same result.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     return _cut(docs, min_lines, min_chars).select("row.doc_id", "text", "n_lines", "n_removed")
 
@@ -54,7 +54,7 @@ def drop_repeated_lines(
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """Store ``(doc, digest, n, line_id, chars)`` for each line of each row."""
+    """Store ``(doc, digest, n, line_id, line_check, chars)`` for each line of each row."""
 
     def trim(line: Column) -> Column:
         # Trimming a set of characters decodes the whole line, and few lines need it.
@@ -62,7 +62,8 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
         return F.when(reduce(or_, ends), F.btrim(line, F.lit(PADDING))).otherwise(line)
 
     def identify(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("line_id"), F.length(line).alias("chars"))
+        hashes = (F.xxhash64(F.lit(seed), line).alias(name) for seed, name in enumerate(LINE))
+        return F.struct(*hashes, F.length(line).alias("chars"))
 
     ids = F.transform(F.transform(F.split("text", "\n"), trim), identify)
     texts = keyed_texts(docs).where("text != ''")
@@ -77,16 +78,16 @@ def _stock_lines(lines: DataFrame, min_chars: int) -> DataFrame:
     ``2 ** c`` of the lines of that length, and one at least. Blank lines and "}" never stand out.
     """
     short = lines.where(F.col("chars") < min_chars)
-    copies = short.distinct().groupBy("line_id", "chars")
+    copies = short.distinct().groupBy(*LINE, "chars")
     counts = materialize(copies.agg(F.count("*").alias("copies"), first_place("n")))
     by_length = counts.groupBy("chars").agg(F.sum("copies").alias("as_long"))
     by_chance = F.greatest(F.col("as_long") / F.pow(2.0, "chars"), F.lit(1.0))
     frequent = materialize(
         counts.join(F.broadcast(by_length), "chars")
         .where(F.col("copies") >= TIMES_CHANCE * by_chance)
-        .select("line_id", "first")
+        .select(*LINE, "first")
     )
-    later = lookup(short, frequent, "line_id").where(F.col("first") != F.struct(*PLACE))
+    later = lookup(short, frequent, *LINE).where(F.col("first") != F.struct(*PLACE))
     stored = materialize(later.selectExpr(*PLACE, "1 AS lines", "chars"))
     release(counts, frequent)
     return stored

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import KEY, first_place
-from halfstar.operators.joins import keep_matching, union_all
+from halfstar.operators.joins import lookup, union_all
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, release
 
+# Two 64-bit hashes name a line, because among a trillion lines one alone would often collide.
+LINE = ("line_id", "line_check")
+
 PLACE = (*KEY, "n")
 SUFFIX = (*PLACE, "slot", "remaining")
 END_OF_STRETCH = -(2**63)
@@ -32,7 +35,7 @@ FEW_SUFFIXES = 20_000
 def earlier_repeats(lines: DataFrame) -> DataFrame:
     """For each line, the longest run that starts there and also at an earlier place.
 
-    ``lines`` is a stored table ``(doc, digest, n, line_id, chars)`` that numbers the lines of each
+    ``lines`` is a stored table ``(doc, digest, n, *LINE, chars)`` that numbers the lines of each
     document in ``n``. Returns ``(doc, digest, n, lines, chars)`` for the runs of a line or more.
     """
     levels = rank_levels(lines)
@@ -45,8 +48,9 @@ def earlier_repeats(lines: DataFrame) -> DataFrame:
 
 def rank_levels(lines: DataFrame) -> list[DataFrame]:
     """Store each level of the prefix doubling. A stretch drops out once a level spans it."""
-    repeated = materialize(lines.groupBy("line_id").count().where("count > 1"))
-    candidates = keep_matching(lines, repeated.drop("count")).distinct()
+    in_order = lines.groupBy(*LINE).count().where("count > 1").orderBy(*LINE)
+    repeated = materialize(in_order.select(*LINE, F.monotonically_increasing_id().alias("rank")))
+    candidates = lookup(lines, repeated, *LINE).dropna(subset="rank").drop(*LINE).distinct()
     levels = [_store_level(_in_stretches(candidates), 1)]
     release(repeated)
     last_level = F.length(F.bin(F.col("stretch") - 1))
@@ -89,8 +93,8 @@ def _in_stretches(lines: DataFrame) -> DataFrame:
         "chars",
         F.count("*").over(stretch).alias("stretch"),
         (F.max("n").over(stretch) - F.col("n") + 1).alias("remaining"),
-        F.col("line_id").alias("rank"),
-        F.array("line_id").alias("ranks"),
+        "rank",
+        F.array("rank").alias("ranks"),
     )
 
 
