@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -21,6 +22,12 @@ UNIQUE, COMMON, EVERYWHERE = range(3)
 # A block repeats if repeated strings cover this share of its tokens. The rest may be a date.
 COVERED_SHARE = 2 / 3
 
+# The elements in which authors write. Text in paragraphs is far likelier the body than any other.
+PROSE_TAGS = frozenset(
+    "article blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
+PARAGRAPH_WEIGHT = 10
+
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 TITLE_TOKEN = np.uint64(xxhash.xxh3_64_intdigest(b"<h1>"))
 
@@ -137,38 +144,60 @@ class Streams:
 def main_text(blocks: Sequence[Block], spread: Sequence[int], pages: Sequence[int] = ()) -> str:
     """Join the blocks of a page that are neither repeated boilerplate nor declared furniture.
 
-    If the page marks an article or a main part, only that and the title are considered. Articles
-    get copied and quoted, so a block of the body goes only if nearly all pages repeat it, and not
-    even then if that holds for most of the body. Without an article, the body is the family of
-    blocks with the most text of its own, a block's text being shared among the ``pages`` that have
-    it. A copied body keeps its title, and the headings and lists that are on no more pages than it.
+    If the page marks an article or a main part, only that and the title are considered. The body
+    is the family of blocks with the most text of its own. Articles get copied, so a block repeats
+    only if it is on more ``pages`` than the body. They also get quoted, so the prose of a marked
+    article always stays, and the body goes only where nearly all pages have it.
+
+    Other repeats go. Before the title and after the body they take their family along, because a
+    one-off advert stands in the same kind of box as the repeated ones.
     """
     core = max((block.zone for block in blocks), default=FURNITURE)
     considered = [
-        (block, level, n_pages)
+        _Counted(block, level, n_pages)
         for block, level, n_pages in zip(blocks, spread, pages or repeat(1))
         if block.zone != FURNITURE and (block.zone == core or block.tag == "h1")
     ]
+    body, story = _story(considered)
+    copies = _median([(n, len(block.text)) for block, _, n in considered if block.family == body])
+
+    def repeats(place: int, block: Block, level: int, n_pages: int) -> bool:
+        if level == UNIQUE or n_pages <= copies:
+            return False
+        if block.doubted:
+            return True
+        if block.zone == ARTICLE:
+            return level == EVERYWHERE and block.family != body and block.tag not in PROSE_TAGS
+        return level == EVERYWHERE or not (place in story and block.tag in PROSE_TAGS)
+
+    gone = {place for place, counted in enumerate(considered) if repeats(place, *counted)}
+    boxes = {considered[place].block.family for place in gone} - {body}
+    return "\n".join(
+        block.text
+        for place, (block, _, _) in enumerate(considered)
+        if place not in gone and (place in story or block.family not in boxes)
+    )
 
-    def part(block: Block) -> int | None:
-        return None if block.zone == ARTICLE else block.family
 
-    sizes: dict[int | None, list[int]] = defaultdict(lambda: [0, 0, 0])
-    own: dict[int | None, list[float]] = defaultdict(lambda: [0, 0])
+class _Counted(NamedTuple):
+    block: Block
+    level: int
+    pages: int
+
+
+def _story(considered: Sequence[_Counted]) -> tuple[int | None, range]:
+    """The body's family, and the places from the title or the body's start to the body's end.
+
+    A block's text is shared among the pages that have it, and counts last if nearly all do.
+    """
+    title = next((at for at, one in enumerate(considered) if one.block.tag == "h1"), None)
+    own: dict[int, list[float]] = defaultdict(lambda: [0, 0])
     for block, level, n_pages in considered:
-        sizes[part(block)][level] += len(block.text)
-        own[part(block)][level == EVERYWHERE] += len(block.text) / n_pages
-    body = None if core == ARTICLE else max(own, key=own.get, default=None)
-    tolerated = EVERYWHERE if 2 * sizes[body][EVERYWHERE] > sum(sizes[body]) else COMMON
-    copies = _median([(n, len(block.text)) for block, _, n in considered if part(block) == body])
-
-    def stays(block: Block, level: int, n_pages: int) -> bool:
-        title_of_copy = block.tag == "h1" and not sizes[body][UNIQUE]
-        if part(block) == body or title_of_copy:
-            return level <= tolerated
-        return level <= (COMMON if n_pages <= copies else UNIQUE)
-
-    return "\n".join(block.text for block, *repeats in considered if stays(block, *repeats))
+        weight = PARAGRAPH_WEIGHT if block.tag == "p" else block.tag != "h1"
+        own[block.family][level == EVERYWHERE] += weight * len(block.text) / n_pages
+    body = max(own, key=own.get, default=None)
+    places = [at for at, one in enumerate(considered) if one.block.family == body or at == title]
+    return body, range(min(places, default=0), max(places, default=-1) + 1)
 
 
 def _median(weighted: Sequence[tuple[int, int]]) -> int:

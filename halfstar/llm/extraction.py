@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
+from struct import iter_unpack, pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ SHARD = ("host", "shard")
 # The name of the empty string. Every page has it, so its total is the number of a host's pages.
 EVERY_PAGE = np.uint64(0)
 
+# How a block's zone, family and doubt are packed.
+MARK = "<bi?"
+
 
 @dataclass(frozen=True)
 class Repetition:
@@ -46,11 +50,10 @@ class Repetition:
     min_tokens: int = 6
     common_pages: int = 2
     everywhere_share: float = 0.8
-    everywhere_pages: int = 8
 
     def spread(self, pages: np.ndarray, n_pages: int) -> np.ndarray:
         """How widely blocks repeat that are on so many ``pages`` of a host's ``n_pages``."""
-        everywhere = pages >= max(self.everywhere_share * n_pages, self.everywhere_pages)
+        everywhere = pages >= max(self.everywhere_share * n_pages, self.common_pages)
         return np.select([everywhere, pages >= self.common_pages], [EVERYWHERE, COMMON], UNIQUE)
 
 
@@ -65,7 +68,8 @@ def extract_main_text(
 
     Pages of any length are read whole, and null or empty HTML gives an empty text. URLs without a
     host count as one host. Every row is a page, even a repeated one or one without an id; copies
-    of a page count once and keep their article. Other columns are ignored.
+    of a page count once and keep their article. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     rows = use_all_cores(pages).select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -111,7 +115,7 @@ def _parsed_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress, numbers = zstandard.ZstdCompressor().compress, pa.list_(pa.int32())
+        compress = zstandard.ZstdCompressor().compress
         copies: dict[tuple[int, int], int] = {}
 
         def place(stream: bytes, host: int, n_shards: int) -> tuple[int, bool]:
@@ -129,14 +133,13 @@ def _parsed_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
                 "shard": pa.array(shard, pa.int64()),
                 "at_home": pa.array(at_home),
                 "stream": pa.array([compress(stream) for stream in streams]),
-                "zones": pa.array([[b.zone for b in blocks] for blocks in parsed], numbers),
-                "families": pa.array([[b.family for b in blocks] for blocks in parsed], numbers),
+                "marks": pa.array([b"".join(pack(MARK, *b[1:-1]) for b in one) for one in parsed]),
             }
             yield pa.record_batch(columns)
 
     schema = (
         "host LONG, n_shards LONG, bits LONG, page_id LONG, url STRING, shard LONG, "
-        "at_home BOOLEAN, stream BINARY, zones ARRAY<INT>, families ARRAY<INT>"
+        "at_home BOOLEAN, stream BINARY, marks BINARY"
     )
     return _with_host_sizes(rows, shard_bytes).mapInArrow(parse, schema).repartition(*SHARD)
 
@@ -186,7 +189,8 @@ def _main_texts(shard: pa.Table, strings: pa.Table, repetition: Repetition) -> I
     counts = Streams.concatenate(streams).block_pages(names, totals, repetition.min_tokens)
     levels = repetition.spread(counts, totals[names == EVERY_PAGE].sum())
     repeats = iter(levels.tolist()), iter(counts.tolist())
-    for stream, *marks in zip(streams, shard["zones"].to_pylist(), shard["families"].to_pylist()):
+    for stream, marks in zip(streams, utf8(shard["marks"])):
         lines = (line[1:].split("> ", 1) for line in stream.decode().split("\n"))
-        blocks = [Block(tag, *mark, text) for *mark, (tag, text) in zip(*marks, lines)]
+        marked = zip(iter_unpack(MARK, marks), lines)
+        blocks = [Block(tag, *mark, text) for mark, (tag, text) in marked]
         yield main_text(blocks, *(list(islice(values, len(blocks))) for values in repeats))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -23,10 +24,13 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header label menu nav object select svg
-    template video""".split()
+    """aside audio button canvas dialog footer label menu nav object select svg template
+    video""".split()
 )
 
+# Furniture too, unless a page is wrapped in it.
+BOX_TAGS = frozenset(["form", "header"])
+
 # Elements that the next one of their kind closes.
 SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 
@@ -37,6 +41,13 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+
+# Words that only say where such an element stands or what shape it has.
+SHAPE_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container inline inner item left links
+    list main page post posts primary right section site slot top unit wrap wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -54,27 +65,50 @@ _LAYOUT_NAME = re.compile(r"\A(?:has|with|no|tag|category)[-_]|\Acontent[-_].*wr
 
 
 class Block(NamedTuple):
-    """A run of text. Blocks of one ``family`` are alike elements with the same parent."""
+    """A run of text. Blocks of one ``family`` are alike elements with the same parent.
+
+    A ``doubted`` block has a name like "related-work", which only hints that it is furniture.
+    """
 
     tag: str
     zone: int
     family: int
+    doubted: bool
     text: str
 
 
+class _Setting(NamedTuple):
+    """What surrounds a text. Its innermost ``article`` and ``box`` are element numbers, or 0.
+
+    A box is named as furniture, but may turn out to wrap the page's own text.
+    """
+
+    zone: int = PLAIN
+    article: int = 0
+    box: int = 0
+    doubted: bool = False
+
+
 class _Element(NamedTuple):
     tag: str
-    zone: int
+    setting: _Setting
     number: int
     block_tag: str
     family: int
 
 
+class _Run(NamedTuple):
+    owner: _Element
+    only_links: bool
+    text: str
+
+
 def page_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single spaces.
 
-    Scripts, styles and comments yield none. Unclosed and stray tags are tolerated. Outside an
-    article, a block that is all links counts as furniture.
+    Scripts, styles and comments yield none. Unclosed and stray tags are tolerated. Of several
+    articles one is the main one, and the others are furniture. So is a block that is all links,
+    if it is doubted or outside that article.
     """
     reader, parts = _Reader(), _MARKUP.split(html)
     reader.read_text(parts[0])
@@ -86,15 +120,47 @@ def page_blocks(html: str) -> list[Block]:
         if text:
             reader.read_text(text)
     reader.end_block()
-    return reader.blocks
+    home = _home(reader.runs)
+    return [_block(run, home) for run in reader.runs]
+
+
+def _home(runs: Sequence[_Run]) -> tuple[int, int]:
+    """The article and the box that hold the page's own text.
+
+    An article with a title goes first, and then the first that doesn't open with a link as teasers
+    do. One in a box, or a titled box itself, has to outweigh the text that is in neither.
+    """
+    parts: dict[tuple[int, int], list[_Run]] = defaultdict(list)
+    for run in runs:
+        if (setting := run.owner.setting).zone != FURNITURE:
+            parts[setting.article, setting.box].append(run)
+
+    def size(part: Sequence[_Run]) -> int:
+        return sum(len(r.text) for r in part if not r.only_links and r.owner.block_tag != "h1")
+
+    outside, merits = size(parts.pop((0, 0), [])), {}
+    for (article, box), part in parts.items():
+        titled = any(run.owner.block_tag == "h1" for run in part)
+        wraps = (article > box or titled and not article) and size(part) > outside
+        if not box or article > box and titled or wraps:
+            merits[article, box] = article > 0, titled, not part[0].only_links, not box
+    return max(merits, key=merits.get, default=(0, 0))
+
+
+def _block(run: _Run, home: tuple[int, int]) -> Block:
+    zone, *place, doubted = run.owner.setting
+    elsewhere = any(place) and tuple(place) != home
+    if elsewhere or run.only_links and (doubted or zone != ARTICLE):
+        zone = FURNITURE
+    return Block(run.owner.block_tag, zone, run.owner.family, doubted, run.text)
 
 
 class _Reader:
     """The open elements of a page, and the block that is being read."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self.stack = [_Element("", PLAIN, 0, "body", 0)]
+        self.runs: list[_Run] = []
+        self.stack = [_Element("", _Setting(), 0, "body", 0)]
         self.depth: Counter[str] = Counter()
         self.families: dict[tuple, int] = {(): 0}
         self.opened = 0
@@ -109,14 +175,16 @@ class _Reader:
             self.end_block()
         if tag in VOID_TAGS or attributes.endswith("/") and tag not in SELF_ENDING_TAGS:
             return
+        self.opened += 1
+        given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
         parent = self.stack[-1]
-        zone, names = _zone(tag, attributes, parent.zone)
+        setting = _inside(parent.setting, tag, given, self.opened)
         if tag in INLINE_TAGS:
-            element = _Element(tag, zone, *parent[2:])
+            element = _Element(tag, setting, *parent[2:])
         else:
-            self.opened += 1
-            family = self.families.setdefault((parent.number, tag, names), len(self.families))
-            element = _Element(tag, zone, self.opened, tag, family)
+            kind = parent.number, tag, given.get("class")
+            family = self.families.setdefault(kind, len(self.families))
+            element = _Element(tag, setting, self.opened, tag, family)
         self.stack.append(element)
         self.depth[tag] += 1
 
@@ -133,36 +201,51 @@ class _Reader:
         if text.isspace():
             if self.pieces:
                 self.pieces.append(text)
-        elif not self.pieces or self.owner.zone == FURNITURE != element.zone:
+        elif not self.pieces or _remoteness(element) < _remoteness(self.owner):
             self.owner, self.pieces, self.only_links = element, [unescape(text)], linked
-        elif element.zone != FURNITURE or self.owner.zone == FURNITURE:
+        elif _remoteness(element) == _remoteness(self.owner):
             self.pieces.append(unescape(text))
             self.only_links &= linked
 
     def end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            _, zone, _, tag, family = self.owner
-            is_menu = self.only_links and zone != ARTICLE
-            self.blocks.append(Block(tag, FURNITURE if is_menu else zone, family, text))
+            self.runs.append(_Run(self.owner, self.only_links, text))
         self.pieces = []
 
 
-def _zone(tag: str, attributes: str, around: int) -> tuple[int, str]:
-    """An element's zone and its classes."""
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    classes = given.get("class", "")
+def _remoteness(element: _Element) -> tuple[bool, int]:
+    zone, _, box, _ = element.setting
+    return (True, 0) if zone == FURNITURE else (False, box)
+
+
+def _inside(around: _Setting, tag: str, given: dict[str, str], number: int) -> _Setting:
+    """The setting within an element that has the ``given`` attributes."""
     if tag == "main" or given.get("role") == "main":
-        return max(around, MAIN), classes
-    if around == FURNITURE or tag in ("html", "body"):
-        return around, classes
-    words = {tag} & FURNITURE_TAGS
-    if given:
-        names = f"{classes} {given.get('id', '')} {given.get('role', '')}".split()
-        spoken = " ".join(name for name in names if not _LAYOUT_NAME.search(name))
-        words |= FURNITURE_WORDS.intersection(re.findall("[a-z]+", spoken))
-    if around == ARTICLE:
-        words -= {"header"}
-    if words or "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
-        return FURNITURE, classes
-    is_article = tag == "article" or given.get("itemprop") == "articlebody"
-    return ARTICLE if is_article else around, classes
+        return around if around.zone == ARTICLE else _Setting(MAIN)
+    if around.zone == FURNITURE or tag in ("html", "body"):
+        return around
+    declared, hinted = _announced(given, around.zone == ARTICLE) if given else (set(), False)
+    hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    if hidden or tag in FURNITURE_TAGS or declared & COMMENT_WORDS:
+        return around._replace(zone=FURNITURE)
+    if declared or tag in BOX_TAGS and (tag, around.zone) != ("header", ARTICLE):
+        return around._replace(box=number)
+    if tag == "article" or given.get("itemprop") == "articlebody" and around.zone != ARTICLE:
+        return _Setting(ARTICLE, number, around.box)
+    return around._replace(doubted=True) if hinted else around
+
+
+def _announced(given: dict[str, str], in_article: bool) -> tuple[set[str], bool]:
+    """The furniture words of the names that say nothing else, and whether any name has one.
+
+    In an article, an id is often made from a heading, so it can only declare a list of comments.
+    """
+    declared, hinted = set(), False
+    for attribute in ("class", "id", "role"):
+        decisive = COMMENT_WORDS if in_article and attribute == "id" else FURNITURE_WORDS
+        for name in given.get(attribute, "").split():
+            words = set(re.findall("[a-z]+", name)) - SHAPE_WORDS
+            if words & FURNITURE_WORDS and not _LAYOUT_NAME.search(name):
+                hinted = True
+                declared |= words if words <= decisive else set()
+    return declared, hinted

@@ -1,12 +1,13 @@
 """The pages, adverts and reader comments here are made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from halfstar.llm import extraction
-from halfstar.llm.boilerplate import UNIQUE, Streams, main_text
-from halfstar.llm.extraction import extract_main_text
+from halfstar.llm.boilerplate import UNIQUE, Streams, main_text, token_stream
+from halfstar.llm.extraction import Repetition, extract_main_text
 from halfstar.llm.markup import page_blocks
 from halfstar.llm.tallies import read_tallies
 from tests.llm.corpus import prose, with_clashing_columns
@@ -44,7 +45,7 @@ def test_articles_survive_copies_but_lose_a_notice_on_every_page(spark_without_b
     notice, copied, long_text = prose(rng, 10), prose(rng, 50), prose(rng, 60_000)
     stories = [copied] * 5 + [prose(rng, 50) for _ in range(6)] + [long_text]
     rows = [
-        (i, "http://news.test/", f"<article><p>{story}<p>{notice}</article>", story)
+        (i, "http://news.test/", f"<article><p>{story}</p><div>{notice}</article>", story)
         for i, story in enumerate(stories)
     ]
     rows += [(20, "http://mirror.test/", f"<h1>Title</h1><p>{copied}", f"Title\n{copied}")] * 10
@@ -103,6 +104,61 @@ def test_copied_and_listed_articles_keep_all_their_parts(spark, shard_bytes):
     assert_rows(found.select("page_id", "text"), [*enumerate(map("\n".join, parts)), (None, "")])
 
 
+def test_hosts_of_every_size_follow_one_rule(spark):
+    rng, step = random.Random(7), "Heat the oven and grease a baking tin well."
+    html = '<article><p>{}<p>{}</p><div>{}</div><p class="newsletter-plea">{}</article>'
+    notices, rows = [prose(rng, 9) for _ in range(2)], []
+    for size in (2, 7, 8, 60):
+        for story in (prose(rng, 40) for _ in range(size)):
+            page = html.format(story, step, *notices)
+            rows.append((len(rows), f"http://{size}.test/", page, f"{story}\n{step}"))
+    found = extract_main_text(frame(spark, [row[:3] for row in rows], PAGES))
+    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+def test_a_one_off_advert_goes_with_the_repeated_boxes_of_its_kind(spark):
+    rng = random.Random(8)
+    html = "<div>{}</div><section><h1>{}</h1><p>{}</section>" + f"<div>{prose(rng, 9)}</div>"
+    parts = [[prose(rng, n) for n in (30, 3, 8)] for _ in range(5)]
+    rows = [(i, "http://boxes.test/", html.format(*texts)) for i, texts in enumerate(parts)]
+    found = extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")
+    assert_rows(found, [(i, "\n".join(texts[1:])) for i, texts in enumerate(parts)])
+
+
+def slow_texts(pages):
+    """Count every string of six tokens over a host's distinct pages, and cover token by token."""
+    parsed = [page_blocks(page) for page in pages]
+    streams = [tuple(token_stream(blocks).split()) for blocks in parsed]
+    strings = {stream: [stream[at : at + 6] for at in range(len(stream) - 5)] for stream in streams}
+    on_pages = Counter(string for listed in strings.values() for string in set(listed))
+    for blocks, stream in zip(parsed, streams):
+        reach = [on_pages[string] for string in strings[stream]]
+        cover, counts = [max(reach[max(at - 5, 0) : at + 1]) for at in range(len(stream))], []
+        for size in (len(block.text.split()) + 1 for block in blocks):
+            own, cover = cover[:size], cover[size:]
+            counts.append(max(n for n in own if 3 * sum(other >= n for other in own) >= 2 * size))
+        levels = [int(Repetition().spread(n, len(strings))) for n in counts]
+        yield main_text(blocks, levels, counts)
+
+
+def test_sharded_counts_equal_a_plain_count_over_each_host(spark):
+    rng, rows = random.Random(9), []
+    stock = [prose(rng, rng.randint(3, 14)) for _ in range(90)]
+
+    def page():
+        tags = rng.choices(["p", "div", "section", "li"], k=6)
+        texts = (f"{rng.choice(stock)} {prose(rng, rng.randrange(8))}" for _ in tags)
+        return "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, texts))
+
+    for host, size in [("large", 70), ("small", 9)]:
+        pages = [page() for _ in range(size)]
+        pages += pages[:3]
+        rows += [(None, f"http://{host}.test/", *pair) for pair in zip(pages, slow_texts(pages))]
+    assert len({text.count("\n") for *_, text in rows}) > 3
+    found = extract_main_text(frame(spark, [row[:3] for row in rows], PAGES), shard_bytes=3_000)
+    assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
 def test_no_pages(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
 
@@ -121,8 +177,21 @@ def test_no_pages(spark):
         ('<li><a href=/>Home</a></li><p>see <a href="/">this</a><button>x</button>.', "see this."),
         ("<p hidden>x</p><table><tr><td>a<td>b</table><p>cut <a href='", "a\nb\ncut"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+        ('<div class="page sidebar-left"><article><p>a</article><p>s</div>', "a"),
+        ('<article class="post comments-open"><p>a</article>', "a"),
+        ("<form><article>a</article></form>", "a"),
+        ("<form><h1>T</h1><p>a</p><nav>n</nav></form>", "T\na"),
+        ('<article><h2 id="social-history">h</h2><section id="related-work">a', "h\na"),
+        ('<article><h2 id="cookies">h</h2><p>a</p><div class="ad">x</div>', "h\na"),
+        ('<article>a<p class="related-reading"><a href=/>x</a></article>', "a"),
+        ("<article>a</article><article>a much longer reply</article>", "a"),
+        ("<article>a<article>reply</article></article>", "a"),
+        ("<article><a href=/>teaser</a><p>t</article><article>a</article>", "a"),
+        ('<div class="sidebar"><article>t</article></div><p>a longer text', "a longer text"),
+        ('<p>a</p><ol class="comment-list"><article><h1>c</h1>a longer reply</ol>', "a"),
+        ('<div class="ad">x</div><article></article>', ""),
     ],
-    ids=range(11),
+    ids=range(24),
 )
 def test_markup(html, text):
     blocks = page_blocks(html)
