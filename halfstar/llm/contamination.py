@@ -1,27 +1,34 @@
 """Finding benchmark items in documents, even with other values in them, in Spark SQL alone.
 
-Texts are compared in two forms: as plain lower-case words, and as templates. Windows of either
-form are joined on their hash. A document leaks an item if a window matches word for word, or if
-template windows match and their slots are filled consistently: what the item calls by one value,
-the document does too, and the other way round.
+Texts are compared as plain lower-case words and as templates, and windows of either form are joined
+on their hash. A document leaks an item if a window matches word for word, or if template windows
+match and their slots are filled consistently: what the item calls by one value, the document does
+too, and the other way round. Very short items are compared in a third form, as whole sentences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import KEY, fetch_entries, keyed, keyed_texts, mark_listed, whole_text
-from halfstar.llm.templates import PRONOUN, is_slot, template_token, written_words
+from halfstar.llm.templates import (
+    PRONOUN,
+    is_slot,
+    plain_words,
+    sentences,
+    template,
+    written_phrases,
+)
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import use_all_cores
 from halfstar.sources.scratch import freeing_shuffles, materialize, release
 
 WINDOW_WORDS = 13
 
-# A shorter item would be found in unrelated text.
+# The words of a shorter item would turn up inside unrelated sentences.
 MIN_ITEM_WORDS = 8
 
 # A template window that is mostly slots tells its item from a list of values by so many different
@@ -34,6 +41,10 @@ MIN_CONSISTENCY = 0.8
 # The role of pronouns. They aren't compared, because "her" may become both "him" and "his".
 FREE_ROLE = 0
 
+# The forms in which texts are compared, and for some of them the widths of their windows.
+WORDS, TEMPLATE, SENTENCES = range(3)
+Widths = Mapping[int, Iterable[int]]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -44,12 +55,14 @@ def find_contamination(
 ) -> DataFrame:
     """``(doc_id, contaminated, verbatim, n_windows, item_id)`` for every row of ``(doc_id, text)``.
 
-    ``benchmark`` is ``(item_id, text)``. ``n_windows`` counts the matching windows, ``verbatim``
-    says whether any of them is unchanged, and ``item_id`` is the lowest item leaked. An item
-    shorter than a window has to occur whole. One below ``min_item_words``, or null, is ignored.
+    ``benchmark`` is ``(item_id, text)``. ``n_windows`` counts the matching windows of words or, if
+    they are more, of templates. ``verbatim`` says whether any window is unchanged, and ``item_id``
+    is the lowest item leaked. An item shorter than a window has to occur whole. One of fewer than
+    ``min_item_words`` has to occur unchanged, as whole sentences or lines.
 
-    Texts of any length are searched whole, and null or empty ones are clean. Ids may be null or
-    repeat, repeated rows get the same result, and other columns are ignored.
+    Texts of any length are searched whole. Null or empty ones are clean, and as items they match
+    nothing. Ids may be null or repeat, repeated rows get the same result, and other columns are
+    ignored. Without items every row is clean, and without documents the result is empty.
     """
     leaks = _leaks(docs, benchmark, window_words, min_item_words, min_consistency)
     return lookup(keyed(docs).select(*KEY, "row.doc_id"), leaks, *KEY).selectExpr(
@@ -79,15 +92,17 @@ def _leaks(
     """Store ``(doc, digest, verbatim, n_windows, item_id)`` for each contaminated document."""
     with freeing_shuffles(docs.sparkSession):
         wanted = _item_windows(benchmark, width, min_words)
-        widths = [row[0] for row in wanted.select(F.size("tokens")).distinct().collect()] or [width]
+        by_form = wanted.groupBy("form").agg(F.collect_set(F.size("tokens")))
+        widths = dict(by_form.collect()) or {WORDS: [width]}
         found = _document_windows(_suspects(docs, wanted, widths), wanted, widths)
         hits = fetch_entries(found, wanted.drop("tokens"), "hash")
-        refilled = F.col("complete") & (F.col("consistency") >= min_consistency)
+        changed, n_windows = F.col("form") == TEMPLATE, F.col("n_windows")
+        most = F.greatest(*(F.sum(F.when(side, n_windows)) for side in (changed, ~changed)))
         leaks = (
             _alignments(hits)
-            .where(F.col("verbatim") | refilled)
+            .where(F.col("complete") & (F.col("consistency") >= min_consistency))
             .groupBy(*KEY)
-            .agg(F.max("verbatim"), F.sum("n_windows"), F.min("item_id"))
+            .agg(F.bool_or(~changed), most, F.min("item_id"))
         )
         stored = materialize(leaks.toDF(*KEY, "verbatim", "n_windows", "item_id"))
     release(wanted, found)
@@ -97,17 +112,18 @@ def _leaks(
 def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame:
     """Store the distinct windows of the items, each credited to the first item that has it.
 
-    A slot's role is the place at which the item first names its value. Items that differ only in
-    their values thus share their template windows, however many they are.
+    A slot's role is the place at which the item first names its value, negated at the item's two
+    ends. Items that differ only in their values thus share their template windows.
 
     A template window with hardly any wording would match unrelated lists of values. An item that
     has only such windows is therefore matched by its whole template: all of them are ``needed``
     together. One that is nothing but values has no wording to match once they are changed.
     """
 
-    def role(token: Column, word: Column) -> Column:
-        first_named = F.array_position("words", word)
-        return F.when(is_slot(token), first_named).when(token == PRONOUN, FREE_ROLE)
+    def role(token: Column, place: Column) -> Column:
+        first_named = F.array_position("values", F.col("values")[place])
+        signed = F.when(place.between(1, F.size("tokens") - 2), first_named).otherwise(-first_named)
+        return F.when(is_slot(token), signed).when(token == PRONOUN, FREE_ROLE)
 
     def wording(window: Column) -> Column:
         return F.filter(window["tokens"], lambda _, n: window["roles"][n].isNull())
@@ -117,46 +133,48 @@ def _item_windows(benchmark: DataFrame, width: int, min_words: int) -> DataFrame
         return mostly_words | (F.size(F.array_distinct(wording(window))) >= TELLING_WORDS)
 
     text = whole_text()
-    items = benchmark.select("item_id", F.xxhash64(text).alias("item"), text.alias("text"))
+    items = benchmark.select(
+        "item_id",
+        F.xxhash64(text).alias("item"),
+        (F.size(plain_words(text)) < min_words).alias("short"),
+        text.alias("text"),
+    )
+    long_enough = ~F.col("short") & (F.size("tokens") >= min_words)
     windows = _windows(F.least(F.size("tokens"), F.lit(width)), 1, "tokens", "roles")
     whole = F.col("template").isNotNull()
     worded = F.filter("windows", lambda window: F.size(wording(window)) > 0)
-    first = F.min(F.struct("item_id", "item", F.col("start").alias("place"))).alias("first")
+    shared = "form", "hash", "tokens", "roles", "needed"
     return materialize(
-        _forms(items)
-        .where(F.size("tokens") >= min_words)
-        .withColumn("roles", F.zip_with("tokens", "words", role))
+        _forms(items, (WORDS, TEMPLATE, SENTENCES))
+        .where(F.when(F.col("form") == SENTENCES, F.col("short")).otherwise(long_enough))
+        .withColumn("roles", F.transform("tokens", role))
         .withColumn("windows", windows)
         .withColumn("template", F.when(~F.exists("windows", tells), F.xxhash64("tokens", "roles")))
         .withColumn("windows", F.when(whole, worded).otherwise(F.filter("windows", tells)))
         .withColumn("needed", F.when(whole, F.size("windows")).otherwise(1))
-        .select("item_id", "item", "template", "needed", F.inline("windows"))
-        .groupBy("hash", "tokens", "roles", "needed", "template", F.when(whole, F.col("start")))
-        .agg(first)
-        .select("hash", "tokens", "roles", "needed", "first.*")
+        .select("item_id", "item", "form", "template", "needed", F.inline("windows"))
+        .groupBy(*shared, "template", F.when(whole, F.col("start")))
+        .agg(F.min(F.struct("item_id", "item", F.col("start").alias("place"))).alias("first"))
+        .select(*shared, "first.*")
     )
 
 
-def _suspects(docs: DataFrame, wanted: DataFrame, widths: Iterable[int]) -> DataFrame:
+def _suspects(docs: DataFrame, wanted: DataFrame, widths: Widths) -> DataFrame:
     """The texts that can hold a wanted window, found at a fraction of the cost of all windows.
 
     If a text is cut into pieces of half a window, every window of it contains a whole piece.
     """
-
-    def pieces(forms: DataFrame, overlapping: bool, *kept: str) -> DataFrame:
-        halves = sorted({(width + 1) // 2 for width in widths})
-        cuts = [_windows(F.lit(half), 1 if overlapping else half) for half in halves]
-        return forms.select(*kept, F.inline(F.concat(*cuts))).select(*kept, "hash")
-
-    cut = pieces(_forms(keyed_texts(use_all_cores(docs))), False, *KEY)
-    suspects = mark_listed(cut, pieces(wanted, True)).where("listed").select(*KEY)
+    halves = {form: {(width + 1) // 2 for width in listed} for form, listed in widths.items()}
+    forms = _forms(keyed_texts(use_all_cores(docs)), widths)
+    pieces = forms.select(*KEY, _cut(halves, overlapping=False)).drop("start")
+    wanted_pieces = wanted.select(_cut(halves)).select("hash")
+    suspects = mark_listed(pieces, wanted_pieces).where("listed").select(*KEY)
     return mark_listed(keyed_texts(docs), suspects).where("listed").drop("listed")
 
 
-def _document_windows(texts: DataFrame, wanted: DataFrame, widths: Iterable[int]) -> DataFrame:
-    """Store ``(doc, digest, start, hash, words)`` for the windows that have a wanted hash."""
-    every = F.concat(*(_windows(F.lit(width), 1, "words") for width in widths))
-    windows = _forms(texts).select(*KEY, F.inline(every))
+def _document_windows(texts: DataFrame, wanted: DataFrame, widths: Widths) -> DataFrame:
+    """Store ``(doc, digest, start, hash, values)`` for the windows that have a wanted hash."""
+    windows = _forms(texts, widths).select(*KEY, _cut(widths, "values"))
     return materialize(mark_listed(windows, wanted.select("hash")).where("listed").drop("listed"))
 
 
@@ -164,35 +182,58 @@ def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows that put an item at one place of a document, and compare their slots.
 
     ``consistency`` is 1 if the item's roles and the document's values correspond one to one, and
-    falls with each that is paired a second time. A window without roles matches word for word.
-    An alignment is ``complete`` if it has as many windows as its item needs.
+    falls with each that is paired a second time. A value of several words at either end of the item
+    may have swallowed a neighbour, and isn't compared. An alignment is ``complete`` if it has as
+    many windows as its item needs.
     """
-    slots = F.filter(F.arrays_zip("roles", "words"), lambda pair: pair["roles"] != FREE_ROLE)
-    aligned = hits.groupBy(*KEY, "item_id", "item", F.col("start") - F.col("place")).agg(
-        F.max(F.array_max("roles").isNull()).alias("verbatim"),
+
+    def pair(role: Column, value: Column) -> Column:
+        compared = (role > FREE_ROLE) | (role < FREE_ROLE) & ~value.contains(" ")
+        return F.when(compared, F.struct(F.abs(role).alias("role"), value.alias("value")))
+
+    slots = F.array_compact(F.zip_with("roles", "values", pair))
+    aligned = hits.groupBy(*KEY, "item_id", "item", "form", F.col("start") - F.col("place")).agg(
         F.size(F.collect_set("start")).alias("n_windows"),
         (F.size(F.collect_set("start")) >= F.min("needed")).alias("complete"),
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("pairs"),
     )
-    values = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("roles", "words")]
-    one_to_one = F.try_divide(F.least(*values), F.size("pairs"))
+    distinct = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("role", "value")]
+    one_to_one = F.try_divide(F.least(*distinct), F.size("pairs"))
     return aligned.withColumn("consistency", F.coalesce(one_to_one, F.lit(1.0)))
 
 
-def _forms(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words``, and by one row of ``tokens`` for each form."""
-    kept = [name for name in texts.columns if name != "text"]
-    written = texts.select(*kept, written_words(F.col("text")).alias("written"))
-    lowered = written.withColumn("words", F.transform("written", lambda word: F.lower(word)))
-    both = F.array("words", F.zip_with("written", "words", template_token))
-    return lowered.select(*kept, "words", F.explode(both).alias("tokens"))
+def _forms(texts: DataFrame, forms: Iterable[int]) -> DataFrame:
+    """Replace ``text`` by a row of ``tokens`` for each ``form``. A template has ``values`` too."""
+    kept, text = [name for name in texts.columns if name != "text"], F.col("text")
+    tokens = {
+        WORDS: plain_words(text),
+        TEMPLATE: template(F.col("written"), F.col("values")),
+        SENTENCES: sentences(text),
+    }
+    rows = (F.struct(F.lit(form).alias("form"), tokens[form].alias("tokens")) for form in forms)
+    with_kinds = F.zip_with("tokens", "values", lambda token, value: F.concat(token, value))
+    return (
+        texts.withColumn("written", written_phrases(text))
+        .withColumn("values", F.transform("written", lambda phrase: F.lower(phrase)))
+        .select(*kept, "values", F.inline(F.array(*rows)))
+        .withColumn("values", F.when(F.col("form") == TEMPLATE, with_kinds))
+    )
+
+
+def _cut(widths: Widths, *carried: str, overlapping: bool = True) -> Column:
+    """A row for each of the :func:`_windows` of all the widths that the row's form has."""
+    chosen = F.lit(None)
+    for form, listed in widths.items():
+        cuts = (_windows(F.lit(width), 1 if overlapping else width, *carried) for width in listed)
+        chosen = F.when(F.col("form") == form, F.concat(*cuts)).otherwise(chosen)
+    return F.inline(chosen)
 
 
 def _windows(width: Column, step: int, *carried: str) -> Column:
     """``(start, hash, *carried)`` for every ``step``-th window of ``tokens``."""
 
     def window(start: Column) -> Column:
-        digest = F.xxhash64(F.slice("tokens", start, width))
+        digest = F.xxhash64("form", F.slice("tokens", start, width))
         parts = (F.slice(name, start, width).alias(name) for name in carried)
         return F.struct(start.alias("start"), digest.alias("hash"), *parts)
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LETTER = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]"
+
 # A run of letters, a number, or a single currency sign, percent sign, degree sign or ideograph.
-WORD = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}\p{N}\u3040-\u9fff]"
+WORD = LETTER + r"+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}\p{N}\u3040-\u9fff]"
+
+SENTENCE_END = r"""[\r\n。？！]|[.?!:;]["'”’)]*+(?:\s|\z)"""
 
 NUMBER, UNIT, NAME, PRONOUN = "<number>", "<unit>", "<name>", "<pronoun>"
 
@@ -17,7 +21,7 @@ PRONOUN_WORDS = "he him his himself she her hers herself".split()
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half quarter twice thrice
+    hundred thousand million billion dozen half quarter quarters thirds twice thrice ½ ¼ ¾
 """.split()
 
 # Units of length, mass, volume, time, speed, money, share and angle.
@@ -30,33 +34,80 @@ UNIT_WORDS = """
     mph kph $ € £ ¥ cent cents dollar dollars euro euros yen % percent ° degree degrees
 """.split()
 
-# Words that often open a sentence, and so aren't names however they are written.
+# Words that often open a sentence and are no names. Any other capitalised word fills a name slot.
 OPENING_WORDS = """
     a after all also an and any are as at because before but by calculate can choose compute
     consider determine did do does during each every explain find for from given here how however
     i if in is it its let my no not now of on or our since so solve some suppose that the their
-    then there these they this those to today was we were what when where which while who why will
-    with write yesterday you your
+    then there these they this those to today was we were what when where which while who why with
+    write yesterday you your
 """.split()
 
 
-def written_words(text: Column) -> Column:
-    """The text's words as they are written. Punctuation and white space play no part."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _any_of(words: list[str]) -> str:
+    return f"(?i:{'|'.join(words)})(?!{LETTER})"
+
+
+# One value however it is written: 1,200.5, 3/4, 1 1/2, 9:30, 3rd, 2 million, two hundred and five.
+_DIGITS = f"[0-9]++(?:[.,:][0-9]++)*+(?:(?: [0-9]++)?/[0-9]++|(?:st|nd|rd|th)(?!{LETTER}))?"
+_SPELLED = _any_of(NUMBER_WORDS)
+_NUMBER = f"(?:{_DIGITS}|{_SPELLED})(?:(?:[ -]|(?<=hundred|thousand) and ){_SPELLED})*+"
+
+# One name however long it is: Ann, Mary Ann, Jean-Luc, Mr. O'Brien.
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}"
+_NO_NAME = _any_of(OPENING_WORDS + NUMBER_WORDS + PRONOUN_WORDS)
+_NAME_PART = f"(?={_CAPITALISED})(?!{_NO_NAME}){_CAPITALISED}{LETTER}*+"
+_NAME = rf"(?=\p{{Lu}})(?:(?:Mr|Mrs|Ms|Dr)\. )?{_NAME_PART}(?:[ -]{_NAME_PART})*+"
+
+# The ending of "Tom's" is left out, because "Miles'" has none.
+_PHRASE = f"({_NUMBER}|{_NAME}|{WORD})(?:['’]s(?!{LETTER}))?"
+
+
+def plain_words(text: Column) -> Column:
+    """The text's words in lower case. Punctuation and white space play no part."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
 
+def sentences(text: Column) -> Column:
+    """The :func:`plain_words` of each sentence or line that has any, joined by spaces."""
+    joined = F.transform(F.split(text, SENTENCE_END), lambda s: F.array_join(plain_words(s), " "))
+    return F.array_remove(joined, "")
 
-def template_token(written: Column, lowered: Column) -> Column:
-    """A word's placeholder, or else the word in lower case. A name has only its initial upper."""
-    capitalised = (written != lowered) & written.rlike(r"\A\p{Lu}\p{Ll}")
-    return (
-        F.when(((lowered < ":") & (lowered >= "0")) | lowered.isin(NUMBER_WORDS), NUMBER)
-        .when(lowered.isin(UNIT_WORDS), UNIT)
-        .when(lowered.isin(PRONOUN_WORDS), PRONOUN)
-        .when(capitalised & ~lowered.isin(OPENING_WORDS), NAME)
-        .otherwise(lowered)
-    )
+
+def written_phrases(text: Column) -> Column:
+    """The text's words as they are written, with each number and each name in one piece.
+
+    A currency sign is moved behind its number, where other units stand.
+    """
+    reordered = F.regexp_replace(text, rf"([$€£¥]) ?({_NUMBER})", "$2 $1")
+    return F.regexp_extract_all(reordered, F.lit(_PHRASE), 1)
+
+
+def template(written: Column, values: Column) -> Column:
+    """For each of the :func:`written_phrases`, its placeholder or else its lower-case ``value``.
+
+    A capitalised unit is a name, as in "Miles runs", unless it follows a number.
+    """
+
+    def token(value: Column, place: Column) -> Column:
+        capitalised = (written[place] != value) & written[place].rlike(rf"\A{_CAPITALISED}")
+        measures = ~capitalised | _is_number(F.get(values, place - 1))
+        return (
+            F.when(_is_number(value), NUMBER)
+            .when(value.isin(UNIT_WORDS) & measures, UNIT)
+            .when(value.isin(PRONOUN_WORDS), PRONOUN)
+            .when(capitalised & ~value.isin(OPENING_WORDS), NAME)
+            .otherwise(value)
+        )
+
+    return F.transform(values, token)
 
 
 def is_slot(token: Column) -> Column:
     """Whether a template's token stands for a value. A pronoun only follows one."""
     return token.isin(NUMBER, UNIT, NAME)
+
+
+def _is_number(value: Column) -> Column:
+    compound = (value.contains(" ") | value.contains("-")) & value.rlike(rf"\A{_SPELLED}")
+    return ((value < ":") & (value >= "0")) | value.isin(NUMBER_WORDS) | compound

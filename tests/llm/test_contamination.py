@@ -1,6 +1,8 @@
 """The benchmark questions here are made up for the test."""
 
 import random
+import re
+from itertools import product
 
 import pytest
 
@@ -31,7 +33,8 @@ def test_other_values_are_caught_if_they_fill_the_slots_consistently(spark):
         (QUESTION.format("Omar", "Omar", "7", "7", "km"), (False, False, None)),
         (f"Quiz.\n{SHORT.lower()}", (True, True, 2)),
         (SHORT.replace("smallest", "largest"), (False, False, None)),
-        ("Is it so?", (False, False, None)),
+        ("Is it so?", (True, True, 3)),
+        ("Is it so cold?", (False, False, None)),
         ("9 8 7 6 5 4 3 2 1 0 1 2 3 4 and so", (False, False, None)),
         (numbers, (True, True, 5)),
     ]
@@ -76,6 +79,107 @@ def test_pronouns_may_change_along_with_a_name(spark):
     assert_rows(found.drop("n_windows"), expected)
 
 
+def test_short_items_are_found_as_whole_sentences_or_lines(spark):
+    moby, sums = "Who wrote the novel Moby Dick first?", "Add 2 and 3. Answer now."
+    cases = [
+        (moby, 1),
+        (f'Quiz: "{moby.upper()}" Nobody knew.', 1),
+        (f"menu\n{moby[:-1]}\r\nfooter", 1),
+        (f"Homework! {sums.replace('. ', '.' + chr(10))} Thanks", 2),
+        (f"I forget {moby.lower()}", None),
+        ("Add 2 and 3. Then rest. Answer now.", None),
+        ("...", None),
+    ]
+    items = frame(spark, [(1, moby), (2, sums), (3, "?"), (4, "")], ITEMS)
+    found = find_contamination(documents(spark, enumerate(text for text, _ in cases)), items)
+    expected = [(i, item is not None, item) for i, (_, item) in enumerate(cases)]
+    assert_rows(found.select("doc_id", "contaminated", "item_id"), expected)
+
+
+VALUES = {
+    "name": ["Tom", "Ann", "Will", "Miles", "May", "Mary Ann", "Jean-Luc", "Dr. O'Neil", "Émile"],
+    "number": ["5", "1,200.5", "3/4", "1 1/2", "two hundred", "twenty-five", "2 million", "seven"],
+    "unit": ["km", "miles", "kg", "dollars", "€", "hours"],
+}
+STORIES = [
+    "name1 buys number1 apples at the market and gives number2 of them to name2 . "
+    "How many apples are left?",
+    "If name1 drives number1 unit1 on the first trip and name2 adds number2 unit1 , "
+    "how far behind is name1 ?",
+    "A crate holds number1 unit1 of sand. After name1 takes number2 unit1 , what share remains?",
+    "What is the remainder when number1 is divided by number2 ?",
+]
+
+
+def filled(rng, story, slips=0):
+    """``(kind, text)`` per token. A slip fills one slot without regard to its role."""
+    dealt = {kind: rng.sample(values, 3) for kind, values in VALUES.items()}
+    tokens = [
+        (word[:-1], dealt[word[:-1]][int(word[-1])]) if word[:-1] in VALUES else (word, word)
+        for word in story.split()
+    ]
+    slots = [at for at, (kind, _) in enumerate(tokens) if kind in VALUES]
+    for at in rng.sample(slots, min(slips, len(slots))):
+        tokens[at] = tokens[at][0], rng.choice(dealt[tokens[at][0]])
+    return tokens
+
+
+def spoken(tokens):
+    return " ".join(text for _, text in tokens).replace(" .", ".").replace(" ,", ",")
+
+
+def test_all_planted_variants_are_caught_however_long_their_values(spark):
+    rng = random.Random(3)
+    items = frame(spark, [(i, spoken(filled(rng, s))) for i, s in enumerate(STORIES)], ITEMS)
+    variants = [spoken(filled(rng, STORIES[i % 4])) for i in range(200)]
+    variants.append("If Bo drives $3 on the first trip and Al adds $4, how far behind is Bo's?")
+    texts = [f"{prose(rng, 20)} Homework {variant} {prose(rng, 20)}" for variant in variants]
+    found = find_contamination(documents(spark, enumerate(texts)), items)
+    assert_rows(found.select("doc_id", "item_id"), [*((i, i % 4) for i in range(200)), (200, 1)])
+
+
+def slow_verdict(text, items, width=13):
+    """Lay every item over the tokens at every offset, and compare window by window."""
+
+    def word_windows(tokens):
+        row = re.findall(r"\d[\d.,]*|\w+|€", spoken(tokens).lower())
+        return {tuple(row[at : at + width]) for at in range(len(row) - width + 1)}
+
+    verbatim, refilled = any(word_windows(text) & word_windows(item) for item in items), False
+    for item, offset in product(items, range(-30, len(text))):
+        pairs, matched = set(), False
+        for at in range(max(-offset, 0), len(item) - width + 1):
+            ours, theirs = item[at : at + width], text[at + offset : at + offset + width]
+            if [kind for kind, _ in ours] == [kind for kind, _ in theirs]:
+                matched = True
+                pairs |= {(a, b) for a, b in zip(ours, theirs) if a[0] in VALUES}
+        one_to_one = min(len({a for a, _ in pairs}), len({b for _, b in pairs}))
+        refilled |= matched and 5 * one_to_one >= 4 * len(pairs)
+    return verbatim or refilled, verbatim
+
+
+def test_verdicts_equal_a_plain_matcher_on_random_texts(spark):
+    rng = random.Random(4)
+
+    def story():
+        slots = (f"{rng.choice(list(VALUES))}{rng.randrange(3)}" for _ in range(6))
+        return " ".join(f"{prose(rng, rng.randint(2, 4))} {slot}" for slot in slots) + " end"
+
+    def padding():
+        return [(word, word) for word in words(rng, rng.randint(1, 9))]
+
+    stories = [story() for _ in range(5)]
+    items, texts = [filled(rng, one) for one in stories], []
+    for i in range(300):
+        copy = items[i % 5] if i % 6 == 0 else filled(rng, stories[i % 5], slips=i % 4)
+        texts.append(padding() + copy[rng.randrange(8) :][: rng.randint(11, 25)] + padding())
+    expected = [(i, *slow_verdict(text, items)) for i, text in enumerate(texts)]
+    assert {row[1:] for row in expected} == {(True, True), (True, False), (False, False)}
+    docs, benchmark = (enumerate(map(spoken, rows)) for rows in (texts, items))
+    found = find_contamination(documents(spark, docs), frame(spark, benchmark, ITEMS))
+    assert_rows(found.select("doc_id", "contaminated", "verbatim"), expected)
+
+
 @pytest.mark.parametrize("limit", [1_000_000, -1])
 def test_every_window_is_found_wherever_it_lies(spark_without_broadcasts, monkeypatch, limit):
     monkeypatch.setattr(row_helpers, "MAX_BROADCAST_KEYS", limit)
