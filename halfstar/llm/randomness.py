@@ -37,20 +37,18 @@ CUTS = (0.1, 0.05, 0.02, 0.01, 0.005, 0.002, 0.001)
 def with_randomness(rows: DataFrame) -> DataFrame:
     """Add the ``encoding`` and the battery's ``p_value`` of each ``token``.
 
-    Rows go if no encoding covers their token, or if it has only one class of symbols, as plain
-    words and numbers do.
+    Rows go if no encoding covers their token.
     """
     token = F.col("token")
     fits = [F.when(token.rlike(rf"\A[{symbols}]+\z"), name) for name, symbols in ALPHABETS.items()]
     classes = [_count(token, symbols) for symbols in SYMBOL_CLASSES]
     typed = rows.withColumns({"encoding": F.coalesce(*fits), "classes": F.array(*classes)})
-    mixed = typed.where(F.array_max("classes") < F.length(token))
     shares = [
         (name, symbols, [len(set(symbols) & set(kind)) / len(symbols) for kind in SYMBOL_CLASSES])
         for name, symbols in ALPHABETS.items()
     ]
     schema = "encoding STRING, alphabet STRING, shares ARRAY<DOUBLE>"
-    known = mixed.join(F.broadcast(summary_table(rows.sparkSession, shares, schema)), "encoding")
+    known = typed.join(F.broadcast(summary_table(rows.sparkSession, shares, schema)), "encoding")
     tests = [_symbol_uniformity(), _class_uniformity(), _runs(), _serial_correlation()]
     surprise = -reduce(add, [F.log(F.greatest(p, F.lit(1e-100))) for p in tests])
     tested = known.withColumn("surprise", surprise)

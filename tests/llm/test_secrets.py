@@ -66,6 +66,11 @@ def test_random_tokens_are_added_and_ordinary_ones_are_not(spark):
     assert [text for i, text in rows[len(keys) :] if spans[i]] == []
 
 
+def test_a_key_without_a_digit_is_judged_by_the_battery(spark):
+    (spans,) = find_secrets(documents(spark, [(1, "QJZKWPMXRBTVNDHFYGLCSWUKAEOI")])).first()[1:]
+    assert [tuple(span) for span in spans] == [("random_base32", 0, 28)]
+
+
 def test_random_tokens_get_roughly_even_p_values(spark):
     rng = random.Random(3)
     tokens = [("".join(rng.choices(ALPHABETS["base62"], k=48)),) for _ in range(1_500)]
