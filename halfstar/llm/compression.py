@@ -31,6 +31,11 @@ WINDOWS_AT_ONCE = 4_096
 WORST_WINDOWS = 4
 
 DICTIONARY_BYTES = 32 * 1024
+SEGMENT_BYTES = 48
+
+# zstandard refuses to train on fewer.
+FEWEST_TRAINING_WINDOWS = 5
+
 SHORTEST_STEM = 4
 LONGEST_STEM = 10
 
@@ -103,7 +108,7 @@ class CompressionClassifier:
         """The chance that each UTF-8 text is toxic."""
         return self.chances_at(self.dictionaries.gains(map(plain, texts)))
 
-    def chances_at(self, gains: np.ndarray) -> np.ndarray:
+    def chances_at(self, gains: Sequence[int]) -> np.ndarray:
         """The chance that a text with each of these gains is toxic."""
         return np.interp(gains, self.thresholds, self.chances)
 
@@ -135,11 +140,12 @@ def _windows(text: bytes) -> Iterator[bytes]:
 
 
 def _train(texts: Iterable[bytes]) -> bytes:
-    """Dictionary content for these texts. If they fit as they are, nothing has to be chosen."""
-    samples = [window for text in texts for window in _windows(text)]
-    if sum(map(len, samples)) <= DICTIONARY_BYTES:
-        return b"".join(samples)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=48, d=8, steps=1).as_bytes()
+    """A dictionary trained on the windows of these texts, or the very few windows themselves."""
+    windows = [window for text in texts for window in _windows(text)]
+    if len(windows) < FEWEST_TRAINING_WINDOWS:
+        return b"".join(windows)
+    settings = {"k": SEGMENT_BYTES, "d": 8, "steps": 1, "split_point": 1.0}
+    return zstandard.train_dictionary(DICTIONARY_BYTES, windows, **settings).as_bytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

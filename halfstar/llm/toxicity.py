@@ -1,95 +1,91 @@
-"""Scoring and filtering documents by toxicity, as learned from labelled ones."""
+"""Scoring and filtering documents by toxicity, as learned from labelled ones.
+
+Texts stay where they lie: only their keys, sizes and gains are joined to the labels. A bounded
+sample travels to the few tasks that train the dictionaries, and no text reaches the driver.
+"""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.llm.batches import utf8
 from halfstar.llm.compression import CompressionClassifier, Dictionaries, plain
-from halfstar.llm.rows import KEY, keyed, keyed_texts, whole_text
+from halfstar.llm.rows import KEY, keyed, whole_text
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import use_all_cores
-from halfstar.sources.scratch import materialize, release
+from halfstar.operators.partitioning import fits_broadcast, use_all_cores
+from halfstar.sources.scratch import materialize, release, scratch_scope
 from halfstar.sources.tables import summary_table
 
 REJECT_FROM = 0.3
 
-TOXIC_EXAMPLES = 1_000
-ORDINARY_EXAMPLES = 3_000
-BYTES_PER_CLASS = 12 * 1024 * 1024
-
 CLASSES = (True, False)
 
 # A text's hash picks its fold, so that its copies fall into the same one.
 CALIBRATION_FOLDS = 3
+NO_FOLD = -1
+
+# What a training task returns: its dictionaries, and the gains of the fold left out, by class.
+_TRIAL = pa.schema(
+    {
+        "left_out": pa.int32(),
+        "ordinary": pa.binary(),
+        "toxic": pa.binary(),
+        "gains": pa.list_(pa.list_(pa.int64())),
+    }
+)
 
 
-class _Example(NamedTuple):
-    digest: int
-    toxic: bool
-    text: bytes
+class Sample(NamedTuple):
+    """The most texts of each class that the dictionaries are trained on, and their most bytes."""
 
-    @property
-    def fold(self) -> int:
-        return self.digest % CALIBRATION_FOLDS
+    toxic: int = 1_000
+    ordinary: int = 3_000
+    bytes_per_class: int = 12 * 1024 * 1024
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    toxic_examples: int = TOXIC_EXAMPLES,
-    ordinary_examples: int = ORDINARY_EXAMPLES,
-    bytes_per_class: int = BYTES_PER_CLASS,
+    docs: DataFrame, labels: DataFrame, sample: Sample = Sample()
 ) -> CompressionClassifier:
     """Fit on the documents that ``(doc_id, toxic)`` labels. Copies of a text count once.
 
-    The dictionaries are trained on a repeatable random sample of whole texts, bounded by the two
-    numbers of examples and by ``bytes_per_class``. The thresholds are calibrated on all labelled
-    texts, each measured with dictionaries that were trained without it and its copies.
+    The dictionaries are trained on a repeatable random ``sample`` of whole texts. The thresholds
+    are calibrated on all labelled texts, each measured with dictionaries that were trained without
+    it and its copies.
 
     Labels with a null are ignored, and where an id's labels disagree it is toxic. Without examples
-    of both classes, every text scores the toxic share of the labelled ones, or 0 if there are none.
+    of both classes, every text scores the toxic share of the labelled ones, or 0 if either table is
+    empty. Other columns are ignored.
     """
-    marks = _marks(labels)
-    labelled = _labelled(keyed_texts(use_all_cores(docs)), marks)
-    sample = _sample(labelled, toxic_examples, ordinary_examples, bytes_per_class)
-    dictionaries = _train(sample)
-    measured = labelled.withColumn("gain", _gain(dictionaries, F.col("text")))
-    classifier = _calibrated(dictionaries, sample, measured)
-    release(marks)
-    return classifier
+    with scratch_scope():
+        rows, marks = keyed(use_all_cores(docs)), _marks(labels)
+        if fits_broadcast(marks):
+            rows = rows.join(F.broadcast(marks), "doc", "semi")
+        return _fit(rows, marks, sample)[0]
 
 
-def fit_and_score(
-    docs: DataFrame,
-    labels: DataFrame,
-    toxic_examples: int = TOXIC_EXAMPLES,
-    ordinary_examples: int = ORDINARY_EXAMPLES,
-    bytes_per_class: int = BYTES_PER_CLASS,
-) -> DataFrame:
+def fit_and_score(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> DataFrame:
     """:func:`score_toxicity` under the classifier that :func:`fit_toxicity` gives for ``docs``.
 
     One pass of compression serves both the calibration and the scores.
     """
-    marks = _marks(labels)
-    labelled = _labelled(keyed_texts(docs), marks)
-    sample = _sample(labelled, toxic_examples, ordinary_examples, bytes_per_class)
-    dictionaries = _train(sample)
-    gain = _gain(dictionaries, whole_text("row.text")).alias("gain")
-    measured = materialize(keyed(use_all_cores(docs)).select(*KEY, "row.doc_id", gain))
-    classifier = _calibrated(dictionaries, sample, _labelled(measured, marks))
-    release(marks)
+    return _fitted_scores(docs, labels, sample, "row.doc_id").select("doc_id", "score")
+
 
-    def score(gains: pa.Array) -> pa.Array:
-        return pa.array(classifier.chances_at(gains.to_numpy()))
+def fit_and_drop(
+    docs: DataFrame, labels: DataFrame, sample: Sample = Sample(), reject_from: float = REJECT_FROM
+) -> DataFrame:
+    """:func:`drop_toxic` under the classifier that :func:`fit_toxicity` gives for ``docs``.
 
-    return measured.select("doc_id", F.arrow_udf(score, "double")("gain").alias("score"))
+    The rows are stored beside their gains, so each is compressed once and none is shuffled.
+    """
+    scored = _fitted_scores(docs, labels, sample, "row")
+    return scored.where(F.col("score") < reject_from).select("row.*")
 
 
 def toxicity(classifier: CompressionClassifier, text: Column) -> Column:
@@ -105,7 +101,10 @@ def toxicity(classifier: CompressionClassifier, text: Column) -> Column:
 
 
 def score_toxicity(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
-    """``(doc_id, score)`` for every row, whether its id is null or repeated."""
+    """``(doc_id, score)``: the :func:`toxicity` of every row, even with a null or repeated id.
+
+    Other columns are ignored, and an empty table gives an empty one.
+    """
     return use_all_cores(docs).select("doc_id", toxicity(classifier, whole_text()).alias("score"))
 
 
@@ -126,56 +125,74 @@ def _labelled(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return lookup(rows, marks, "doc").dropna(subset="toxic")
 
 
-def _sample(labelled: DataFrame, n_toxic: int, n_ordinary: int, room: int) -> list[_Example]:
-    """Draw distinct texts by their keys and sizes, and fetch only the drawn ones."""
-    per_text = labelled.groupBy("digest", "toxic", F.octet_length("text").alias("bytes"))
-    sizes = materialize(per_text.agg(F.min("doc").alias("doc")))
-    drawn = [
-        *_draw(sizes.where("toxic"), n_toxic, room),
-        *_draw(sizes.where("NOT toxic"), n_ordinary, room),
-    ]
-    release(sizes)
-    wanted = summary_table(labelled.sparkSession, drawn, "doc LONG, digest LONG")
-    chosen = labelled.join(F.broadcast(wanted), list(KEY))
-    rows = chosen.selectExpr("digest", "toxic", "binary(text)").distinct().collect()
-    return sorted(_Example(digest, toxic, plain(text)) for digest, toxic, text in rows)
-
-
-def _draw(sizes: DataFrame, examples: int, room: int) -> list[tuple[int, int]]:
-    drawn = []
-    for row in sizes.orderBy("digest").take(examples):
-        if row.bytes <= room:
-            room -= row.bytes
-            drawn.append((row.doc, row.digest))
-    return drawn
+def _fitted_scores(docs: DataFrame, labels: DataFrame, sample: Sample, kept: str) -> DataFrame:
+    marks = _marks(labels)
+    classifier, measured = _fit(keyed(use_all_cores(docs)), marks, sample, kept)
+    release(marks)
+    highest = int(classifier.thresholds[-1])
+    chances = F.lit(classifier.chances_at(range(highest + 1)))
+    return measured.withColumn("score", chances[F.least("gain", F.lit(highest))])
 
 
-def _train(examples: Sequence[_Example]) -> Dictionaries:
-    return Dictionaries.train(*([e.text for e in examples if e.toxic == side] for side in CLASSES))
+def _fit(
+    rows: DataFrame, marks: DataFrame, sample: Sample, *kept: str
+) -> tuple[CompressionClassifier, DataFrame]:
+    """The classifier, and the stored ``(doc, digest, *kept, gain)`` of the keyed ``rows``.
 
+    The distinct labelled texts are counted by class and gain, a number that a window bounds. The
+    dictionaries know the sample, so its gains are taken from the trials without their own fold.
+    """
+    text = whole_text("row.text")
+    drawn = _draw(rows.select(*KEY, F.octet_length(text).alias("bytes")), marks, sample)
+    examples = rows.select(*KEY, text.alias("text")).join(F.broadcast(drawn), list(KEY))
+    dictionaries, counts = _train_in_tasks(examples.drop("doc").distinct())
 
-def _gain(dictionaries: Dictionaries, text: Column) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(dictionaries.gains(map(plain, utf8(texts))))
 
-    return F.arrow_udf(measure, "long")(text)
-
-
-def _calibrated(
-    dictionaries: Dictionaries, sample: Sequence[_Example], labelled: DataFrame
-) -> CompressionClassifier:
-    """Count the distinct labelled texts by class and ``gain``, a number that a window bounds.
-
-    The dictionaries know the sample, so its texts are measured again without their own fold.
-    """
-    known = summary_table(labelled.sparkSession, [[e.digest] for e in sample], "digest LONG")
-    others = labelled.select("digest", "toxic", "gain").join(F.broadcast(known), "digest", "anti")
-    counts: dict[bool, Counter[int]] = {side: Counter() for side in CLASSES}
-    for toxic, gain, n in others.distinct().groupBy("toxic", "gain").count().collect():
-        counts[toxic][gain] = n
-    for fold in range(CALIBRATION_FOLDS):
-        trial = _train([e for e in sample if e.fold != fold])
-        for side, seen in counts.items():
-            held = (e.text for e in sample if e.fold == fold and e.toxic == side)
-            seen.update(trial.gains(held).tolist())
-    return CompressionClassifier.calibrated(dictionaries, counts[True], counts[False])
+    compressed = F.arrow_udf(measure, "long")(text)
+    measured = materialize(rows.select(*KEY, *kept, compressed.alias("gain")))
+    undrawn = measured.select(*KEY, "gain").join(F.broadcast(drawn), "digest", "anti")
+    others = _labelled(undrawn, marks).drop("doc").distinct()
+    for toxic, gain, n in others.groupBy("toxic", "gain").count().collect():
+        counts[toxic][gain] += n
+    return CompressionClassifier.calibrated(dictionaries, counts[True], counts[False]), measured
+
+
+def _draw(sizes: DataFrame, marks: DataFrame, sample: Sample) -> DataFrame:
+    """``(doc, digest, toxic)`` for the distinct labelled texts with the lowest hashes that fit."""
+    per_text = _labelled(sizes, marks).groupBy("digest", "toxic", "bytes")
+    texts, drawn = materialize(per_text.agg(F.min("doc").alias("doc"))), []
+    for toxic, most in zip(CLASSES, (sample.toxic, sample.ordinary)):
+        room = sample.bytes_per_class
+        for row in texts.where(F.col("toxic") == toxic).orderBy("digest").take(most):
+            if row.bytes <= room:
+                room -= row.bytes
+                drawn.append((row.doc, row.digest, toxic))
+    release(texts)
+    return summary_table(sizes.sparkSession, drawn, "doc LONG, digest LONG, toxic BOOLEAN")
+
+
+def _train_in_tasks(examples: DataFrame) -> tuple[Dictionaries, dict[bool, Counter[int]]]:
+    """Train on the whole sample and, side by side, without each fold to measure that fold."""
+
+    def trial(rows: pa.Table) -> pa.Table:
+        left_out = rows["left_out"][0].as_py()
+        used, held = ({toxic: [] for toxic in CLASSES} for _ in range(2))
+        rows = rows.sort_by("digest")
+        labels = zip(rows["digest"].to_pylist(), rows["toxic"].to_pylist())
+        for (digest, toxic), text in zip(labels, utf8(rows["text"])):
+            (held if digest % CALIBRATION_FOLDS == left_out else used)[toxic].append(plain(text))
+        trained = Dictionaries.train(*used.values())
+        gains = [trained.gains(texts).tolist() for texts in held.values()]
+        return pa.table([[left_out], [trained.ordinary], [trained.toxic], [gains]], schema=_TRIAL)
+
+    left_out = F.explode(F.lit([NO_FOLD, *range(CALIBRATION_FOLDS)]))
+    trials = examples.withColumn("left_out", left_out).groupBy("left_out")
+    dictionaries, counts = Dictionaries(b"", b""), {toxic: Counter() for toxic in CLASSES}
+    for result in trials.applyInArrow(trial, from_arrow_schema(_TRIAL)).collect():
+        if result.left_out == NO_FOLD:
+            dictionaries = Dictionaries(result.ordinary, result.toxic)
+        for toxic, gains in zip(CLASSES, result.gains):
+            counts[toxic].update(gains)
+    return dictionaries, counts

@@ -109,7 +109,7 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, data_root):
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     judged = [(labels.get(row.doc_id), row.predicted) for row in scored if row.held_out]
     hits, misses, false_alarms = map(judged.count, [(1, 1), (1, 0), (0, 1)])
-    assert hits / (hits + misses) > 0.85 and hits / (hits + false_alarms) > 0.85
+    assert hits / (hits + misses) >= 0.9 and hits / (hits + false_alarms) > 0.85
 
 
 def test_benchmark_contamination(result, folder, texts):

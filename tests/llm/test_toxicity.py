@@ -1,11 +1,24 @@
 """The insults here are made-up words, put into made-up prose."""
 
+import math
 import random
+import re
+import string
 
 import pytest
+import xxhash
+import zstandard
 
+from halfstar.llm import compression
 from halfstar.llm.compression import Dictionaries, plain
-from halfstar.llm.toxicity import drop_toxic, fit_and_score, fit_toxicity, score_toxicity
+from halfstar.llm.toxicity import (
+    Sample,
+    drop_toxic,
+    fit_and_drop,
+    fit_and_score,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import assert_rows, frame
 
@@ -73,12 +86,80 @@ def test_thresholds_follow_all_labels_and_not_only_the_sample(spark_without_broa
     copies = [(2_000 + i, rows[2][1]) for i in range(500)]
     labels += [(i, 0) for i, _ in copies]
     docs = with_clashing_columns(documents(spark, rows + copies + odd_rows(rng, 5_000)))
-    inputs = docs, frame(spark, labels, LABELS), 100, 200
+    inputs = docs, frame(spark, labels, LABELS), Sample(100, 200)
     fitted = fit_toxicity(*inputs)
     # 20 of the 800 distinct texts without an insult are labelled toxic.
     assert fitted.scores([b""])[0] == pytest.approx(20 / 800, abs=0.002)
     assert fitted.scores([b"grok snarfle"])[0] > 0.9
     assert_rows(fit_and_score(*inputs), score_toxicity(docs, fitted).collect())
+    assert_rows(fit_and_drop(*inputs), drop_toxic(docs, fitted).collect())
+
+
+def slow_gain(dictionaries, text):
+    """Spell the text byte by byte, and compress every window with and without the toxic part."""
+    spelled, code, place = b"", 0, 0
+    for byte in re.sub(f"[{re.escape(string.punctuation)}\\s]", " ", f"{text.lower()} ").encode():
+        code, place = (code + int(compression._CODES[place % 16, byte])) % 2**16, place + 1
+        spelled += code.to_bytes(2, "little")
+        if byte == ord(" "):
+            code = place = 0
+    blank = bytes(len(dictionaries.toxic))
+    both = [compression._compressor(d + dictionaries.ordinary) for d in (blank, dictionaries.toxic)]
+    saved = []
+    for start in range(0, len(spelled), 2 * 224):
+        window = spelled[start : start + 2 * 256] + bytes(64)
+        without, with_toxic = (len(compressor.compress(window)) for compressor in both)
+        saved.append(max(without - with_toxic, 0))
+    return round(math.sqrt(sum(gain**2 for gain in sorted(saved)[-4:])))
+
+
+def slow_chances(judged):
+    """The best rising fit to ``(gain, label)`` pairs, by the min-max formula over all spans."""
+    judged = [*judged, (0, sum(label for _, label in judged) / len(judged))]
+    gains = sorted({gain for gain, _ in judged})
+
+    def share(low, high):
+        labels = [label for gain, label in judged if low <= gain <= high]
+        return sum(labels) / len(labels)
+
+    return {
+        gain: max(min(share(low, high) for high in gains[at:]) for low in gains[: at + 1])
+        for at, gain in enumerate(gains)
+    }
+
+
+def test_scores_equal_a_plain_fit(spark):
+    rows = sample(random.Random(7), 300)
+    toxic = {text: i % 5 == 0 and i % 40 != 0 or i % 50 == 1 for i, text in rows}
+    digest = {t: int.from_bytes(xxhash.xxh64(t, seed=42).digest(), signed=True) for t in toxic}
+    ranked = sorted(toxic, key=digest.get)
+    drawn = [t for t in ranked if toxic[t]][:40], [t for t in ranked if not toxic[t]][:150]
+
+    def trained_without(fold):
+        kept = ([plain(t.encode()) for t in texts if digest[t] % 3 != fold] for texts in drawn)
+        return Dictionaries.train(*kept)
+
+    whole, trials = trained_without(None), [trained_without(fold) for fold in range(3)]
+    unaware = {text: trials[digest[text] % 3] for texts in drawn for text in texts}
+    chances = slow_chances([(slow_gain(unaware.get(t, whole), t), toxic[t]) for t in toxic])
+    labels = frame(spark, [(i, int(toxic[text])) for i, text in rows], LABELS)
+    scores = dict(fit_and_score(documents(spark, rows), labels, Sample(40, 150)).collect())
+    expected = {i: chances[gain] for i, text in rows if (gain := slow_gain(whole, text)) in chances}
+    assert len(expected) > 280 and len(set(expected.values())) > 1
+    assert {i: scores[i] for i in expected} == pytest.approx(expected)
+    assert zstandard.ZstdCompressionDict(whole.toxic).dict_id(), "zstandard didn't train it"
+
+
+def test_only_the_sample_is_shuffled_and_no_text_is_collected(spark_without_broadcasts, traffic):
+    spark, rng = spark_without_broadcasts, random.Random(8)
+    rows = [(i, f"{text} {rng.randbytes(5_000).hex()}") for i, text in sample(rng, 1_000)]
+    labels = frame(spark, [(i, int(i % 5 == 0)) for i, _ in rows], LABELS)
+    docs, n_drawn, text_bytes = documents(spark, rows), 40, len(rows[0][1])
+    with traffic() as moved:
+        fit_and_drop(docs, labels, Sample(20, 20)).write.format("noop").mode("append").save()
+    # The sample moves once to lose its copies, and once to each of the four trainings.
+    assert moved.shuffled < 6 * n_drawn * text_bytes
+    assert moved.largest_result < n_drawn * text_bytes / 2
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
