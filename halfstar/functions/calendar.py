@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+DAYS_PER_WEEK = 7
+DAYS_PER_YEAR = 365
 
 # A timestamp counts microseconds in 64 bits. Clocks beyond that give null instead of an error.
-_LAST_SECOND = (2**63 - 1) // MICROS_PER_SECOND - SECONDS_PER_DAY
+LAST_SECOND = (2**63 - 1) // MICROS_PER_SECOND - SECONDS_PER_DAY
 
 
 def _epoch() -> Column:
@@ -20,7 +22,7 @@ def _epoch() -> Column:
 
 
 def _representable(ts: Column) -> Column:
-    return F.when(ts.between(-_LAST_SECOND, _LAST_SECOND), ts)
+    return F.when(ts.between(-LAST_SECOND, LAST_SECOND), ts)
 
 
 def instant(ts: Column) -> Column:
@@ -33,6 +35,11 @@ def unix_micros(utc_time: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), utc_time)
 
 
+def unix_second(utc_time: Column) -> Column:
+    """The Unix second in which a timestamp without time zone that holds UTC lies."""
+    return F.floor(unix_micros(utc_time).cast("decimal(19)") / MICROS_PER_SECOND).cast("long")
+
+
 def wall_clock(ts: Column, zone: str) -> Column:
     """Shift a Unix time so that its UTC parts are what a clock in ``zone`` showed."""
     if zone == "UTC":

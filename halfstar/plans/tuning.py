@@ -24,7 +24,8 @@ from halfstar.operators.fitting import fit_candidates, fit_effects
 from halfstar.operators.joins import lookup_all, union_all
 from halfstar.plans.inputs import ratings_to_split, read_splits
 from halfstar.session import concurrently
-from halfstar.sources.growing import KeyedTable
+from halfstar.sources.origin import fingerprint, hold_to_origin
+from halfstar.sources.partitioned import KeyedTable, by_hash
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import summary_table
@@ -120,9 +121,11 @@ def tune_all_models(
     """Store the test error of every model and penalty, and flag each model's best.
 
     Started again with the same ``output_dir``, it reuses the stored split and evaluates only the
-    curves that are still missing.
+    curves that are still missing. A folder that was begun with other input files is refused.
     """
     output = output_folder(spark, output_dir)
+    inputs = fingerprint(spark, *(f"{data_dir}/{name}.parquet" for name in ("ratings", "movies")))
+    hold_to_origin(output / "tuning.json", inputs=inputs)
     train, test = SnapshotTable(output / "train"), SnapshotTable(output / "test")
     if not (train.exists() and test.exists()):
         splits = read_splits(spark, data_dir, genres=True)
@@ -132,7 +135,7 @@ def tune_all_models(
             lambda: test.read_or_build(lambda: splits.test),
         )
 
-    results = KeyedTable(output / "results", ["model", "lam"])
+    results = KeyedTable(output / "results", ["model", "lam"], by_hash("model", count=1))
     stored = set(results.read().select("model", "lam").collect()) if results.exists() else set()
     missing = [m for m in models if any((m.name, lam) not in stored for lam in m.grid)]
     for group in tuning.shared_fits(missing):

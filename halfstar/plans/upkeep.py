@@ -20,9 +20,10 @@ from halfstar.operators.partitioning import sized
 from halfstar.operators.profiles import rating_totals, with_mean
 from halfstar.plans.loading import MOVIE_COLUMNS, choose_catalogue, set_aside
 from halfstar.session import concurrently
-from halfstar.sources.growing import KeyedTable
+from halfstar.sources.files import Location
 from halfstar.sources.ledger import EventLedger
 from halfstar.sources.models import ModelStore
+from halfstar.sources.partitioned import KeyedTable, by_period
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import read_table, usable_ratings
@@ -111,6 +112,12 @@ def apply_once(
     target.upsert(changes(ledger.admit(feed, label)), label)
 
 
+def daily_profile_table(output: Location) -> KeyedTable:
+    """The stored totals per day. A day is one row, so a partition holds a year's worth of them."""
+    by_year = by_period(F.col("date"), calendar.DAYS_PER_YEAR)
+    return KeyedTable(output / "daily_profile", ["date"], by_year)
+
+
 def add_to_daily_profile(profile: KeyedTable, feed: DataFrame) -> None:
     """Add a delivery, however late its events, to stored totals per day."""
     apply_once(feed, profile, lambda events: profile.totals_with(_as_added(_daily_totals(events))))
@@ -124,7 +131,7 @@ def refresh_daily_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The count and mean rating per day after merging the feed, and how many events it added."""
-    profile = KeyedTable(output_folder(spark, output_dir) / "daily_profile", ["date"])
+    profile = daily_profile_table(output_folder(spark, output_dir))
     profile.read_or_build(lambda: _daily_totals(usable_ratings(spark, data_dir)))
     add_to_daily_profile(profile, read_table(spark, data_dir, "rating_feed"))
     days = _with_status(with_mean(profile.read()))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.joins import union_all
+from halfstar.sources.origin import fingerprint
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.text import read_lines, unpack_archive
 
@@ -36,16 +36,8 @@ class Archive:
         return self._lines(self.movies_path)
 
     def fingerprint(self) -> dict[str, int]:
-        """The number and size of the files, and a digest of their names, sizes and times."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = union_all(
-            reader.load(path).selectExpr(
-                "length", f"xxhash64({side}, _metadata.file_name, length, modificationTime) AS mark"
-            )
-            for side, path in enumerate([self.ratings_path, self.movies_path])
-        )
-        totals = "count(*) AS files", "sum(length) AS bytes", "bit_xor(mark) AS digest"
-        return files.selectExpr(*totals).first().asDict()
+        """What tells this archive's files from any others."""
+        return fingerprint(self.spark, self.ratings_path, self.movies_path)
 
     def _lines(self, path: str) -> DataFrame:
         if self.packed:

@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def _hadoop(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
 
@@ -28,14 +32,14 @@ class Location:
         path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def exists(self) -> bool:
+    def qualified(self) -> str:
+        """The absolute path with its file system, as a catalog needs it."""
         system, path = self._resolve()
-        return system.exists(path)
+        return system.makeQualified(path).toString()
 
-    def size(self) -> int:
-        """The bytes of all files in and below this location."""
+    def exists(self) -> bool:
         system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
+        return system.exists(path)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob; none if the folder is missing."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, is_usable
 from halfstar.sources.files import Location
-from halfstar.sources.growing import AppendTable
+from halfstar.sources.partitioned import AppendTable, by_period
 
 EVENT_COLUMNS = ("event_id", *RATING_COLUMNS, "received_at")
 
@@ -19,7 +19,7 @@ class EventLedger(AppendTable):
     """
 
     def __init__(self, location: Location) -> None:
-        super().__init__(location, F.unix_date(F.col("received_at").cast("date")))
+        super().__init__(location, by_period(F.col("received_at").cast("date")))
 
     def admit(self, delivery: DataFrame, label: str) -> DataFrame:
         """Record the delivery's new usable events, and return them as a stored table.

@@ -11,7 +11,7 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import Factor
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.growing import KeyedTable
+from halfstar.sources.partitioned import KeyedTable, by_hash
 from halfstar.sources.stored import Versions
 
 
@@ -55,4 +55,5 @@ class ModelStore:
 
 
 def _table(folder: Location, factor: Factor) -> KeyedTable:
-    return KeyedTable(folder / factor.name, [factor.column])
+    partitioning = by_hash(factor.column, count=None if factor.grows else 1)
+    return KeyedTable(folder / factor.name, [factor.column], partitioning)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from halfstar.operators.joins import union_all
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.growing import AppendTable
+from halfstar.sources.partitioned import AppendTable
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.text import good_and_rejected, judge_ratings, stream_lines
 from halfstar.streaming.replay import replay_rating_files, run_to_end

@@ -15,8 +15,8 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_effects
 from halfstar.sources.files import Location
-from halfstar.sources.growing import KeyedTable, day_locator
 from halfstar.sources.models import ModelStore
+from halfstar.sources.partitioned import KeyedTable, by_hash, by_period
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.replay import run_on_feed
@@ -35,7 +35,8 @@ class ErrorMonitor:
 
     def __init__(self, output: Location, model: EffectModel) -> None:
         self.output, self.model = output, model
-        self.windows = KeyedTable(output / "windows", ["window_start"])
+        unpartitioned = by_hash("window_start", count=1)
+        self.windows = KeyedTable(output / "windows", ["window_start"], unpartitioned)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of the feed."""
@@ -70,9 +71,9 @@ class DriftMonitor:
 
     def __init__(self, output: Location, model: EffectModel) -> None:
         self.output, self.model = output, model
-        by_day = day_locator(F.col("date"), "item_id")
-        self.totals = KeyedTable(output / "item_days", ["item_id", "date"], by_day)
-        self.flags = KeyedTable(output / "flags", ["item_id", "date"], by_day)
+        by_week = by_period(F.col("date"), calendar.DAYS_PER_WEEK)
+        self.totals = KeyedTable(output / "item_days", ["item_id", "date"], by_week)
+        self.flags = KeyedTable(output / "flags", ["item_id", "date"], by_week)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of the feed."""

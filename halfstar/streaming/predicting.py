@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.errors import DataCheckError
-from halfstar.functions.calendar import SECONDS_PER_DAY, date, unix_micros
+from halfstar.functions.calendar import DAYS_PER_WEEK, SECONDS_PER_DAY, date, unix_micros
 from halfstar.functions.penalties import shrink
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.effects import EffectModel
@@ -19,9 +19,9 @@ from halfstar.operators.partitioning import sized
 from halfstar.operators.ranking import totals_before
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.growing import AppendTable, KeyedTable, day_locator
 from halfstar.sources.ledger import EventLedger
 from halfstar.sources.models import ModelStore
+from halfstar.sources.partitioned import AppendTable, KeyedTable, PartitionedTable, by_period
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.stored import Versions
 from halfstar.sources.tables import usable_ratings
@@ -35,15 +35,15 @@ class RequestOutcomes:
 
     Either side may arrive first and any time later. A new request searches the logged events of
     its own day and the next. A new event is offered to the stored requests of its own day and the
-    one before, which keep the best answer so far. No other day is read.
+    one before, which keep the best answer so far. Only the weeks of those days are read.
     """
 
     def __init__(self, output: Location, model: EffectModel) -> None:
         self.output, self.model = output, model
-        by_day = day_locator(date(F.col("ts")), *PAIR)
+        by_week = by_period(date(F.col("ts")), DAYS_PER_WEEK)
         self.ledger = EventLedger(output / "ledger")
-        self.events = AppendTable(output / "events", by_day)
-        self.outcomes = KeyedTable(output / "outcomes", ["request_id"], by_day)
+        self.events = AppendTable(output / "events", by_week)
+        self.outcomes = KeyedTable(output / "outcomes", ["request_id"], by_week)
 
     def start(self, requests: DataFrame, feed: DataFrame) -> StreamingQuery:
         """Start or resume on a stream of requests and one of the feed."""
@@ -72,7 +72,7 @@ class RequestOutcomes:
         return self.outcomes.read().select("request_id", "pred", "answer.event_id", "answer.rating")
 
 
-def _same_pairs(table: AppendTable | KeyedTable, rows: DataFrame, shift: int) -> DataFrame:
+def _same_pairs(table: PartitionedTable, rows: DataFrame, shift: int) -> DataFrame:
     """The stored rows of the same pairs, from their own days and those ``shift`` seconds on."""
     times = rows.selectExpr(*PAIR, f"explode(array(ts, try_add(ts, {shift}))) AS ts")
     return keep_matching(table.near(times), sized(rows.select(*PAIR).distinct()))

@@ -14,9 +14,10 @@ from halfstar.functions import calendar
 from halfstar.functions.penalties import shrink
 from halfstar.operators.joins import union_all
 from halfstar.operators.profiles import centred, rating_totals, with_mean
+from halfstar.plans.upkeep import daily_profile_table
 from halfstar.session import concurrently
 from halfstar.sources.files import Location
-from halfstar.sources.growing import AppendTable, KeyedTable
+from halfstar.sources.partitioned import AppendTable, KeyedTable
 from halfstar.sources.scratch import materialize, output_folder
 from halfstar.sources.tables import usable_ratings
 from halfstar.streaming.replay import run_on_feed
@@ -56,7 +57,7 @@ class DailyProfile:
 
     def __init__(self, output: Location) -> None:
         self.output = output
-        self.days = KeyedTable(output / "daily_profile", ["date"])
+        self.days = daily_profile_table(output)
         self.late_events = AppendTable(output / "late_events")
 
     def start(self, feed: DataFrame) -> StreamingQuery:

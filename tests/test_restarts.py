@@ -58,14 +58,17 @@ def test_a_study_folder_cannot_be_resumed_with_other_settings_or_inputs(spark, o
         study.Study(raw, output)
 
 
-def test_tuning_resumes_with_the_missing_curves(spark, odd_dir, tmp_path, monkeypatch):
+def test_tuning_resumes_with_the_missing_curves(spark, odd_dir, empty_dir, tmp_path, monkeypatch):
     with stop_at_commit("/results/upsert-1/"):
         tuning.tune_all_models(spark, odd_dir, str(tmp_path))
     evaluated, sweep = [], tuning_operators.sweep
     monkeypatch.setattr(
         tuning_operators, "sweep", lambda *args: evaluated.extend(args[2]) or sweep(*args)
     )
-    results = tuning.tune_all_models(spark, "not read again", str(tmp_path))
+    monkeypatch.delattr(tuning, "read_splits")
+    with pytest.raises(ValueError, match="other inputs"):
+        tuning.tune_all_models(spark, empty_dir, str(tmp_path))
+    results = tuning.tune_all_models(spark, odd_dir, str(tmp_path))
     assert_matches_sql(results, sql_of(tuning.tune_all_models), odd_dir)
     assert set(evaluated) == set(tuning_operators.STAGED_MODELS)
 

@@ -5,7 +5,6 @@ from pyspark.errors import StreamingQueryException
 
 from halfstar.errors import DataCheckError
 from halfstar.operators.outcomes import with_next_rating
-from halfstar.sources import growing
 from halfstar.sources.tables import usable_ratings
 from halfstar.sources.text import stream_lines
 from halfstar.streaming import monitoring, predicting, profiles
@@ -115,9 +114,7 @@ def test_an_event_from_before_the_predicted_ones_fails_openly(spark, inbox, outp
 def test_requests_and_their_ratings_may_arrive_in_either_order_and_be_stopped(
     spark, inbox, output, odd_dir, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(growing, "BYTES_PER_PART", 1)
-    monkeypatch.setattr(growing, "MAX_PARTS", 16)
-    monkeypatch.setattr(growing, "PARTS_PER_DAY", 2)
+    monkeypatch.setattr(predicting, "DAYS_PER_WEEK", 1)
     asked, requests = Inbox(spark, tmp_path, "score_requests"), TABLES["score_requests"]
     job = predicting.RequestOutcomes(output, monitoring.stored_baseline(odd_dir, output))
     inbox.deliver(DELIVERIES[0])
