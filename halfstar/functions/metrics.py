@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The validation error that the study aims to get below.
 TARGET_RMSE = 0.8649
 
+# Errors are reported to this many places.
+ERROR_PLACES = 5
+
 # Scores are compared at this many places, so that the order of summation can't break a tie.
 RANKING_PLACES = 9
 

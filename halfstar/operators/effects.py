@@ -50,14 +50,14 @@ def effect_or_zero(factor: Factor) -> Column:
 
 @dataclass(frozen=True)
 class EffectModel:
-    """A fitted model. ``mu`` is None if it was fitted on no rows.
+    """A fitted model. ``mu`` is None without rows, and ``lam`` if each stage had its own.
 
     ``tables`` holds the stages in fitting order. Each has its factor's column, ``n``,
     ``resid_sum`` and ``effect``, and stays distributed.
     """
 
     mu: float | None
-    lam: float
+    lam: float | None
     tables: Mapping[Factor, DataFrame]
 
     def predict(self, rows: DataFrame, on_unseen: Literal["zero", "null"] = "null") -> DataFrame:
@@ -65,11 +65,15 @@ class EffectModel:
 
         An unseen level either makes the prediction null or adds 0. Predictions aren't clipped.
         """
+        return self.add_up(attach_effects(rows, self.tables), on_unseen)
+
+    def add_up(self, attached: DataFrame, on_unseen: Literal["zero", "null"]) -> DataFrame:
+        """Finish :meth:`predict` on rows that already have the effects of all stages."""
         if on_unseen not in ("zero", "null"):
             raise ValueError(f"on_unseen must be 'zero' or 'null', not {on_unseen!r}")
         effects = [f"b_{factor.name}" for factor in self.tables]
         terms = effects if on_unseen == "null" else [f"coalesce({b}, 0D)" for b in effects]
-        return attach_effects(rows, self.tables).withColumns(
+        return attached.withColumns(
             {
                 "n_unseen": F.expr(" + ".join(["0", *(f"int({b} IS NULL)" for b in effects)])),
                 "pred": F.expr(" + ".join([double(self.mu), *terms])),

@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
+from zoneinfo import ZoneInfo
 
 import numpy as np
 
@@ -23,6 +24,7 @@ LEVELS = {
     "week": lambda row: utc(row[3]).timetuple().tm_yday // 7 + 1,
     "weekday": lambda row: utc(row[3]).isoweekday() % 7 + 1,
     "hour": lambda row: utc(row[3]).hour,
+    "eastern_hour": lambda row: datetime.fromtimestamp(row[3], ZoneInfo("America/New_York")).hour,
 }
 
 
@@ -30,7 +32,7 @@ def mean_rating(rows):
     return sum(row[2] for row in rows) / len(rows)
 
 
-def draw(rows, seed, share=Fraction(1, 10)):
+def draw(rows, seed, share=Fraction(1, 10), identity=(0, 1, 3)):
     """Each row followed by its stratum and whether it is drawn."""
     q = np.quantile([row[2] for row in rows], [0, 0.25, 0.5, 0.75])
     strata = defaultdict(list)
@@ -38,7 +40,8 @@ def draw(rows, seed, share=Fraction(1, 10)):
         strata[sum(bool(row[2] > q[i] > q[i - 1]) for i in (1, 2, 3))].append(row)
 
     def order(row):
-        return hashlib.md5(f"{seed}|{row[0]}|{row[1]}|{row[3]}".encode()).hexdigest(), row[2]
+        hashed = "|".join(map(str, [seed, *(row[place] for place in identity)]))
+        return hashlib.md5(hashed.encode()).hexdigest(), row[2]
 
     return [
         (*row, stratum, place < math.ceil(len(members) * share))
@@ -47,9 +50,9 @@ def draw(rows, seed, share=Fraction(1, 10)):
     ]
 
 
-def split(rows, seed, factors):
+def split(rows, seed, factors, **how):
     """The undrawn rows, the drawn rows whose levels they all have, and the other drawn rows."""
-    marked = draw(rows, seed)
+    marked = draw(rows, seed, **how)
     undrawn = [row[:-2] for row in marked if not row[-1]]
     known = {factor: set(map(LEVELS[factor], undrawn)) for factor in factors}
     held, unseen = [], []
@@ -66,8 +69,8 @@ def study_splits(rows):
 
 
 class Model:
-    def __init__(self, rows, factors=(), lam=5.0):
-        self.rows, self.lam, self.mu, self.effects = rows, lam, mean_rating(rows), {}
+    def __init__(self, rows, factors=(), lam=5.0, mean_of=None):
+        self.rows, self.lam, self.mu, self.effects = rows, lam, mean_rating(mean_of or rows), {}
         for factor in factors:
             self.refit(factor)
 
