@@ -96,6 +96,7 @@ def strangers_dir(spark, tmp_path_factory):
     tables = odd_tables.build()
     tables["ratings"] = [(user, user % 3, 1.0 + user % 5, user * 9_000) for user in range(40)]
     tables["rating_lines"] = [("a.dat", "::".join(map(str, row))) for row in tables["ratings"]]
+    tables["orders"] = [(user, user, 9.5 * user, "LOW") for user in range(40)]
     return write_tables(spark, tmp_path_factory.mktemp("strangers"), **tables)
 
 

@@ -89,7 +89,7 @@ _ODD_TITLES = {
 
 
 def build() -> dict[str, list[tuple]]:
-    """The rows of all seven tables, the same on every call."""
+    """The rows of all tables, the same on every call."""
     rng = random.Random(SEED)
     ratings = _ratings(rng)
     movies = [
@@ -114,6 +114,7 @@ def build() -> dict[str, list[tuple]]:
         "movie_lines": [(rng.choice(files), line) for line in export],
         "rating_feed": feed,
         "score_requests": _requests(rng, ratings, feed),
+        "orders": _orders(rng),
     }
 
 
@@ -168,3 +169,11 @@ def _requests(rng: random.Random, ratings: list[tuple], feed: list[tuple]) -> li
     asked += [(user, item, ts) for user, item, _, ts in rng.sample(ratings, 20)]
     asked += [*asked[:10], (None, 1, 0), (1, None, 0), (1, 1, None), (None, None, None), (1, 85, 0)]
     return [(request_id, *row) for request_id, row in enumerate(asked)]
+
+
+def _orders(rng: random.Random) -> list[tuple]:
+    customers = [rng.choice([None, 1, rng.randrange(250)]) for _ in range(700)]
+    prices = [round(50 * ((who or 0) % 7) + rng.gauss(0, 220), 2) for who in customers]
+    prices[:24] = [None, float("nan"), float("inf"), -float("inf"), *[99.0] * 20]
+    priorities = rng.choices(["1-URGENT", "1-urgent", "5-LOW ", "5-LOW", "", None], k=len(prices))
+    return list(zip(range(-5, LARGEST_ID, 10**15), customers, prices, priorities))

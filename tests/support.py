@@ -25,6 +25,12 @@ from halfstar.sources.tables import SCHEMAS, summary_table
 
 TOLERANCE = 1e-8
 
+# The tables of a folder: those of the rating service, and one of a caller's own.
+TABLES = {
+    **SCHEMAS,
+    "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_totalprice DOUBLE, o_orderpriority STRING",
+}
+
 # Many tiny jobs spend their time compiling and starting up, not computing.
 QUICK_START_SETTINGS = {
     "spark.driver.extraJavaOptions": (
@@ -41,13 +47,13 @@ QUICK_START_SETTINGS = {
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "ratings") -> DataFrame:
     """A DataFrame of the given rows. ``schema`` is a table's name or a list of columns."""
-    return summary_table(spark, list(rows), SCHEMAS.get(schema, schema))
+    return summary_table(spark, list(rows), TABLES.get(schema, schema))
 
 
 def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write a folder with all the tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
-    for name in SCHEMAS:
+    for name in TABLES:
         write_rows(spark, folder / f"{name}.parquet", tables.get(name, []), name)
     return str(folder)
 
@@ -90,7 +96,7 @@ def plan_of(rows: DataFrame) -> str:
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in TABLES:
             connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 

@@ -9,13 +9,13 @@ import pytest
 from halfstar.errors import NotSettledError
 from halfstar.learning.regression import exact_weights
 from halfstar.operators.evaluation import rmse_interval
-from halfstar.operators.factors import BASELINE_STAGES
+from halfstar.operators.factors import FINAL_STAGES
 from halfstar.operators.iterative import backfit, fit_jointly
 from halfstar.operators.sketches import distinct_sketches, estimated_quantiles
 from halfstar.plans import diagnostics, estimates, learning, structure, tuning
 from tests import brute_force, odd_tables
 from tests.brute_force import LEVELS, Model
-from tests.support import assert_rows, frame
+from tests.support import TABLES, assert_rows, frame
 
 JOBS = [
     structure.backfit_rounds,
@@ -46,11 +46,11 @@ def test_backfitting_follows_plain_updates_for_ten_rounds(result):
     assert_rows(result(structure.backfit_rounds), expected)
 
 
-def test_backfitting_is_the_same_when_effects_are_stored_on_the_rows(spark_without_broadcasts):
-    rows = frame(spark_without_broadcasts, [row[:4] for row in ROWS])
-    _, second = backfit(rows, BASELINE_STAGES, rounds=2)
-    effects = Model(ROWS, ["item", "user"] * 2).effects
-    expected = [(f, str(level), b) for f in effects for level, b in effects[f].items()]
+def test_backfitting_is_the_same_on_bucketed_copies_of_the_rows(spark_without_broadcasts):
+    rows = frame(spark_without_broadcasts, ROWS, f"{TABLES['ratings']}, genres STRING")
+    _, second = backfit(rows, FINAL_STAGES[:3], rounds=2)
+    effects = Model(ROWS, FOUR[:3] * 2).effects
+    expected = [(f, x if x is None else str(x), b) for f in effects for x, b in effects[f].items()]
     assert_rows(second.to_frame().drop("n"), expected)
 
 
