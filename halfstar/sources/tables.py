@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -43,17 +44,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def conform(rows: DataFrame, name: str, **sources: str) -> DataFrame:
+def conform(rows: DataFrame, schema: str, /, **sources: str) -> DataFrame:
     """Give rows from any source a table's columns and types; a value that doesn't fit is null.
 
-    ``sources`` names the columns that are called differently, as in ``item_id="movie"``.
+    ``schema`` is the name of a known table or a list of columns in SQL. ``sources`` names the
+    columns that are called differently, as in ``item_id="movie"``.
     """
-    return rows.select(
-        *(
-            rows[sources.get(field.name, field.name)].try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(SCHEMAS[name])
-        )
-    )
+    columns = []
+    for field in StructType.fromDDL(SCHEMAS.get(schema, schema)):
+        source = sources.get(field.name, field.name).replace("`", "``")
+        columns.append(rows[f"`{source}`"].try_cast(field.dataType).alias(field.name))
+    return rows.select(*columns)
 
 
 def usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,17 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Non
     rows.write.format(file_format).options(**EXPORT_OPTIONS[file_format]).save(path)
 
 
+def read_exported(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Read back exactly what :func:`write_table` wrote. A damaged record fails the job."""
+    options = {**EXPORT_OPTIONS[file_format], "mode": "FAILFAST"}
+    if file_format == "csv":
+        # By default a quoted empty string would be null, and a quoted CR LF would lose its CR.
+        options |= {"nullValue": uuid.uuid4().hex, "multiLine": "true", "lineSep": "\n"}
+    return spark.read.schema(schema).options(**options).load(path, file_format)
+
+
 def summary_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few figures that Spark has already reduced to scalars."""
     fields = StructType.fromDDL(schema)

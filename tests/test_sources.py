@@ -1,4 +1,7 @@
+import csv
 import gzip
+import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,14 +10,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from halfstar.plans.upkeep import add_to_daily_profile, daily_profile_table, refresh_daily_profile
 from halfstar.session import concurrently
-from halfstar.sources import growing
+from halfstar.sources.exports import TEXT_FORMATS, Export
 from halfstar.sources.files import Location
-from halfstar.sources.growing import AppendTable, KeyedTable
 from halfstar.sources.ledger import EventLedger
+from halfstar.sources.partitioned import AppendTable, KeyedTable, by_hash
 from halfstar.sources.scratch import materialize, release, scratch_scope, shared_root
 from halfstar.sources.stored import SnapshotTable, Versions
-from halfstar.sources.tables import EXPORT_OPTIONS, conform, read_table, write_table
+from halfstar.sources.tables import EXPORT_OPTIONS, conform, read_exported, read_table, write_table
 from halfstar.sources.text import (
     good_and_rejected,
     judge_ratings,
@@ -23,8 +27,8 @@ from halfstar.sources.text import (
     unpack_archive,
 )
 from tests.brute_force import utc
-from tests.odd_tables import BAD_RATING_LINES, DAY, GOOD_RATING_LINES, MOVIE_LINES
-from tests.support import assert_rows, frame
+from tests.odd_tables import BAD_RATING_LINES, DAY, GOOD_RATING_LINES, MOVIE_LINES, NEW_YEAR
+from tests.support import assert_rows, frame, plan_of, stop_at_commit
 
 COUNTS = "key BIGINT, n BIGINT"
 
@@ -38,7 +42,11 @@ def on_disk(rows):
 
 
 def parts_read(rows):
-    return {Path(name).parent.name for name in rows.inputFiles() if growing.PART in name}
+    return {Path(name).parent.name for (name,) in rows.select(F.input_file_name()).collect()}
+
+
+def is_pruned_by_spark(rows):
+    return re.search(r"PartitionFilters: \[[^]]*part#", plan_of(rows)) is not None
 
 
 def failing_rows(spark):
@@ -92,8 +100,32 @@ def test_exports_read_back_and_never_overwrite(spark, tmp_path, file_format):
     write_table(movies, path, file_format)
     with pytest.raises(PySparkException, match="already exists"):
         write_table(movies.limit(0), path, file_format)
-    reader = spark.read.schema(movies.schema).options(**EXPORT_OPTIONS[file_format])
-    assert_rows(reader.load(path, file_format), rows)
+    assert_rows(read_exported(spark, path, movies.schema, file_format), rows)
+
+
+def test_exported_text_is_the_same_for_spark_and_for_other_tools(spark, output):
+    texts = ["", None, " ", '""', '"', "a,b", "\\", '\\"', "a\nb", "a\rb", "\r\n", "end\r", "\n"]
+    texts += ["\tpad ", "#remark", "null", "\\N", "\ufeffmark", "nul\0", "雲 🎬", "x" * 9_000]
+    rows, export = list(zip(texts, range(99), texts)), Export(output)
+    folder = Path(export.replace({"t": frame(spark, rows, "a STRING, n INT, b STRING")}).path)
+    for file_format in TEXT_FORMATS:
+        assert_rows(export.read("t", file_format), rows)
+    files = {f: [p.open(newline="") for p in folder.glob(f"{f}/t/part-*")] for f in TEXT_FORMATS}
+    records = [record for file in files["csv"] for record in csv.DictReader(file)]
+    assert {(r["a"], int(r["n"]), r["b"]) for r in records} == {
+        (text or "", n, text or "") for text, n, _ in rows
+    }
+    assert {tuple(json.loads(line).values()) for f in files["json"] for line in f} == set(rows)
+
+
+def test_an_export_is_replaced_as_a_whole_or_not_at_all(spark, output):
+    export = Export(output)
+    export.replace({"t": frame(spark, [(1, 1)], COUNTS)})
+    with stop_at_commit("/export/"):
+        export.replace({"t": frame(spark, [(2, 2)], COUNTS)})
+    assert_rows(export.read("t", "csv"), [(1, 1)])
+    assert export.replace({"t": frame(spark, [(3, 3)], COUNTS)}) == export.folder()
+    assert_rows(export.read("t", "json"), [(3, 3)])
 
 
 def test_a_snapshot_is_replaced_as_a_whole_or_not_at_all(spark, output):
@@ -130,36 +162,51 @@ def test_a_batch_is_appended_only_once(spark, output):
     assert_rows(table.read(), [(1, 1), (1, 2)])
 
 
-def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(growing, "MAX_LAYERS_PER_PART", 3)
-    table, expected = KeyedTable(output, ["key"]), {}
-    for rows in [[(1, 1), (2, 2)], [(2, 20), (3, 30)], [(3, None)], [(1, 100)], [(4, 4)]]:
+@pytest.mark.parametrize("count", [1, 3])
+def test_the_last_upsert_of_a_key_wins(spark, output, count):
+    table, expected = KeyedTable(output, ["key"], by_hash("key", count=count)), {}
+    for rows in [[], [(1, 1), (2, 2)], [(2, 20), (3, 30)], [(3, None)], [(1, 100)], [], [(4, 4)]]:
         table.upsert(frame(spark, rows, COUNTS))
         expected.update(rows)
         assert_rows(table.read(), expected.items())
-    assert table.has(growing.MERGED)
+    assert "Join" not in plan_of(table.read())
 
 
-def test_a_small_delivery_reads_and_merges_only_its_own_parts(spark, output, monkeypatch):
-    monkeypatch.setattr(growing, "BYTES_PER_PART", 5_000)
-    monkeypatch.setattr(growing, "MAX_LAYERS_PER_PART", 2)
-    table, expected = KeyedTable(output, ["key"]), {key: key for key in range(3_000)}
-    table.upsert(frame(spark, expected.items(), COUNTS), "history")
+def test_a_small_delivery_reads_and_rewrites_only_its_own_partitions(spark, output):
+    expected = {key: key for key in range(3_000)}
+    history = frame(spark, expected.items(), COUNTS)
+    KeyedTable(output, ["key"], by_hash("key", count=16)).upsert(history, "history")
+    table = KeyedTable(output, ["key"])
     assert len(parts_read(table.read())) == 16
-    for number, key in enumerate([7, 8, 7, 7, 9_999]):
+    for number, key in enumerate([7, 8, 7, 9_999]):
         delivery = frame(spark, [(key, 1)], COUNTS)
-        assert len(parts_read(table.matching(delivery))) == 1
+        assert len(parts_read(table.near(delivery))) == 1
+        assert is_pruned_by_spark(table.matching(delivery))
         table.add(delivery, f"delivery-{number}")
+        assert len(parts_read(table.written(f"delivery-{number}"))) == 1
         expected[key] = expected.get(key, 0) + 1
-    assert len(parts_read(table.written(growing.MERGED))) == 1
     assert_rows(table.read(), expected.items())
-    unused = [folder.path for folder in table.unused_folders()]
-    assert any("/history/" in path for path in unused)
+    unused = [f"{folder.path}/" for folder in table.unused_folders()]
+    assert len(unused) == 4
     assert not any(path in name for path in unused for name in table.read().inputFiles())
 
 
-def test_redeliveries_are_looked_for_only_under_their_own_days(spark, output, monkeypatch):
-    monkeypatch.setattr(growing, "BYTES_PER_PART", 4_000)
+def test_a_late_day_rewrites_one_partition_and_its_replay_none(spark, odd_dir, output):
+    refresh_daily_profile(spark, odd_dir, output.path)
+    profile = daily_profile_table(output)
+    late = frame(spark, [(9_000, 1, 1, 4.0, NEW_YEAR[2022] + 3 * DAY, utc(0))], "rating_feed")
+    states = [profile.read()]
+    for _ in range(2):
+        add_to_daily_profile(profile, late)
+        states.append(profile.read())
+    before, after, replayed = ({Path(name).parent for name in s.inputFiles()} for s in states)
+    assert len(before) > 3 and len(after - before) == len(before - after) == 1
+    assert replayed == after
+    first, *later = (state.agg(F.sum("n")).first()[0] for state in states)
+    assert later == [first + 1, first + 1]
+
+
+def test_redeliveries_are_looked_for_only_under_their_own_days(spark, output):
     ledger, events = EventLedger(output), [(i, 1, 1, 3.0, 0, utc(i * 900)) for i in range(960)]
     assert ledger.admit(frame(spark, events * 2, "rating_feed"), "first").count() == 960
     new = (5_000, 1, 1, 3.0, 0, utc(3 * DAY))
@@ -185,7 +232,7 @@ def test_amounts_are_added_once_per_label(spark, output):
     for label, rows in [("a", [(1, 1), (2, 2)]), ("b", [(2, 5), (3, 3)]), ("b", [(2, 5), (3, 3)])]:
         table.add(frame(spark, rows, COUNTS), label)
     assert_rows(table.read(), [(1, 1), (2, 7), (3, 3)])
-    assert_rows(table.written("b"), [(2, 7), (3, 3)])
+    assert_rows(table.written("a"), [(1, 1), (2, 2)])
 
 
 def test_a_label_cannot_name_a_path(spark, output):
