@@ -80,15 +80,18 @@ def enrich(rows: DataFrame, movies: DataFrame, *columns: str) -> DataFrame:
     return lookup(rows, movies.select("item_id", *(columns or ("title", "genres"))), "item_id")
 
 
-def mark_unseen(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``new_<column>`` for each column: whether its value is null or absent from ``known``.
+def mark_unseen(
+    rows: DataFrame, known: DataFrame, columns: Sequence[str], null_is_value: bool = False
+) -> DataFrame:
+    """Add ``new_<column>`` for each column: whether its value is absent from ``known``.
 
-    The columns are checked one by one, so their values need not occur together.
+    The columns are checked one by one, so their values need not occur together. Null is always
+    absent, unless it is a value.
     """
-    lookups = [
-        Lookup(sized(known.select(name).distinct()).withColumn(f"new_{name}", F.lit(False)), [name])
-        for name in columns
-    ]
+    lookups = []
+    for name in columns:
+        seen = sized(known.select(name).distinct()).withColumn(f"new_{name}", F.lit(False))
+        lookups.append(Lookup(seen, [name], null_is_value))
     return lookup_all(rows, lookups).fillna(True, [f"new_{name}" for name in columns])
 
 

@@ -1,4 +1,4 @@
-"""A repeatable draw of an exact share of each rating stratum.
+"""A repeatable draw of an exact share of each stratum of a numeric column, by default the rating.
 
 Within a stratum, rows are drawn in the order of a seeded hash. They are never sorted: the
 hash of the last drawn row is found by counting, and every other row is compared with it.
@@ -7,7 +7,7 @@ hash of the last drawn row is found by counting, and every other row is compared
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -30,10 +30,25 @@ QUARTILES = (0.0, 0.25, 0.5, 0.75)
 TICKET_DIGITS = 7
 
 
+@dataclass(frozen=True)
+class DrawColumns:
+    """The finite numeric column that is stratified, and those whose values give a row its hash."""
+
+    target: str
+    identity: tuple[str, ...]
+
+    def digest(self, seed: int) -> Column:
+        return F.md5(F.concat_ws("|", F.lit(str(seed)), *self.identity))
+
+
+RATING_DRAW = DrawColumns("rating", ("user_id", "item_id", "ts"))
+
+
 @dataclass(frozen=True)
 class Strata:
-    """Right-closed rating intervals: the cuts between them and the rows in each."""
+    """Right-closed intervals of the ``target``: the cuts between them and the rows in each."""
 
+    target: str
     cuts: tuple[float, ...]
     sizes: tuple[int, ...]
 
@@ -45,20 +60,21 @@ class Strata:
         """The value given for the row's stratum, or -1."""
         chosen = str(values.get(len(self.cuts), -1))
         for stratum, cut in reversed(list(enumerate(self.cuts))):
-            chosen = f"if(rating <= {double(cut)}, {values.get(stratum, -1)}, {chosen})"
+            chosen = f"if(`{self.target}` <= {double(cut)}, {values.get(stratum, -1)}, {chosen})"
         return F.expr(chosen)
 
 
-def quartile_strata(rows: DataFrame) -> Strata:
-    """Cut the ratings at their exact, linearly interpolated quartiles. Equal cuts merge."""
+def quartile_strata(rows: DataFrame, target: str = "rating") -> Strata:
+    """Cut a column at its exact, linearly interpolated quartiles. Equal cuts merge."""
 
     def ranks(n: Column) -> list[Column]:
         return [side((n - 1) * share) for share in QUARTILES for side in (F.floor, F.ceil)]
 
-    unrated, scale = F.isnull("rating").cast("int"), (LOWEST_RATING, HIGHEST_RATING)
-    at_rank = order_statistics(rows, unrated, F.col("rating"), ranks, {0: scale}).get(0)
+    unrated, scale = F.isnull(target).cast("int"), (LOWEST_RATING, HIGHEST_RATING)
+    values = F.col(target).cast("double")
+    at_rank = order_statistics(rows, unrated, values, ranks, {0: scale}).get(0)
     if at_rank is None:
-        return Strata((), ())
+        return Strata(target, (), ())
 
     cuts, ends, n, previous = [], [], at_rank[0].n, at_rank[0].value
     for position in ((n - 1) * share for share in QUARTILES):
@@ -69,7 +85,7 @@ def quartile_strata(rows: DataFrame) -> Strata:
             ends.append(below.stop)
         previous = quartile
     sizes = [end - start for start, end in pairwise([0, *ends, n])]
-    return Strata(tuple(cuts), tuple(sizes))
+    return Strata(target, tuple(cuts), tuple(sizes))
 
 
 def draw_size(n: Column, share: Fraction = HELD_SHARE) -> Column:
@@ -83,13 +99,15 @@ def ticket_column(seed: int) -> str:
     return f"_ticket_{seed}".replace("-", "minus_")
 
 
-def with_tickets(rows: DataFrame, *seeds: int) -> DataFrame:
+def with_tickets(rows: DataFrame, *seeds: int, columns: DrawColumns = RATING_DRAW) -> DataFrame:
     """Add the tickets for several draws. Once the rows are stored, no draw has to copy them."""
-    digits = {ticket_column(seed): F.substring(_digest(seed), 1, TICKET_DIGITS) for seed in seeds}
+    digits = {ticket_column(s): F.substring(columns.digest(s), 1, TICKET_DIGITS) for s in seeds}
     return rows.withColumns({name: F.conv(d, 16, 10).cast("int") for name, d in digits.items()})
 
 
-def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) -> DataFrame:
+def stratified_draw(
+    rows: DataFrame, seed: int, share: Fraction = HELD_SHARE, columns: DrawColumns = RATING_DRAW
+) -> DataFrame:
     """Add ``stratum`` and ``held``, which is true for exactly ceil(share * n) rows per stratum.
 
     The draw depends only on the rows' values, not on their order or partitioning. ``rows`` is
@@ -98,8 +116,8 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
     if not 0 < share <= 1:
         raise ValueError(f"the share to draw must be above 0 and at most 1, not {share}")
     if ticket_column(seed) not in rows.columns:
-        rows = materialize(with_tickets(rows, seed))
-    strata = quartile_strata(rows)
+        rows = materialize(with_tickets(rows, seed, columns=columns))
+    strata = quartile_strata(rows, columns.target)
     rows = rows.withColumn("stratum", strata.number())
     ticket = F.col(ticket_column(seed))
 
@@ -118,28 +136,25 @@ def stratified_draw(rows: DataFrame, seed: int, share: Fraction = HELD_SHARE) ->
     drawn = rows.withColumn("held", ticket <= strata.choose(cutoffs))
     if places:
         tied = ticket == strata.choose(shared_cutoffs)
-        settled = _settle_ties(rows.where(tied), seed, strata.choose(places))
+        order = [columns.digest(seed), F.col(columns.target)]
+        settled = _settle_ties(rows.where(tied), order, strata.choose(places))
         drawn = drawn.where(~tied).unionByName(settled)
     return drawn.drop(ticket_column(seed))
 
 
-def _digest(seed: int) -> Column:
-    return F.md5(F.concat_ws("|", F.lit(str(seed)), "user_id", "item_id", "ts"))
-
-
 def _likely_cutoff(n: int, share: Fraction) -> Span:
     """Tickets are uniform, so the last drawn one lies within a few deviations of the share."""
     margin = 4 * math.sqrt(share * (1 - share) / n) + 4 / n
     return (share - margin) * 16**TICKET_DIGITS, (share + margin) * 16**TICKET_DIGITS
 
 
-def _settle_ties(tied: DataFrame, seed: int, places: Column) -> DataFrame:
+def _settle_ties(tied: DataFrame, order: Sequence[Column], places: Column) -> DataFrame:
     """Fill each stratum's last ``places`` from the rows that share its last ticket.
 
     Copies of a row are ranked as one counted row, so any number of them can lie on the cut.
     """
     copies = F.col("_copies")
-    in_order = Window.partitionBy("stratum").orderBy(_digest(seed), "rating", *tied.columns)
+    in_order = Window.partitionBy("stratum").orderBy(*order, *tied.columns)
     before = F.sum(copies).over(in_order) - copies
     n_held = F.greatest(F.lit(0), F.least(copies, places - before))
     sides = (

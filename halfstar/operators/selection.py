@@ -42,14 +42,14 @@ def order_statistics(
     """
     values = rows.select(group.alias("grp"), value.alias("value"))
     found: dict[int, dict[int, Statistic]] = {}
-    spans = dict(guesses)
+    spans, narrowest = dict(guesses), {}
     while spans:
-        buckets, spans = sorted(_buckets_at(values, ranks, spans).collect()), {}
-        for key, rank, lo, hi, start, stop, n in buckets:
+        for key, rank, lo, hi, start, stop, n in _buckets_at(values, ranks, spans).collect():
             if lo == hi:
                 found.setdefault(key, {})[rank] = Statistic(lo, rank, start, stop, n)
-            elif rank not in found.get(key, {}):
-                spans.setdefault(key, (lo, hi))
+            known = narrowest.get((key, rank), (lo, hi))
+            narrowest[key, rank] = min((lo, hi), known, key=lambda span: span[1] - span[0])
+        spans = {key: at for (key, rank), at in narrowest.items() if rank not in found.get(key, {})}
     return found
 
 

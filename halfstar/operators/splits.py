@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import any_unseen, mark_unseen, union_all
-from halfstar.operators.sampling import HELD_SHARE, stratified_draw, ticket_column, with_tickets
+from halfstar.operators.sampling import (
+    HELD_SHARE,
+    RATING_DRAW,
+    DrawColumns,
+    stratified_draw,
+    ticket_column,
+    with_tickets,
+)
 from halfstar.sources.scratch import materialize
 
 # The seeds of the study's outer and inner draw.
@@ -43,10 +50,46 @@ class StudySplits:
     test: DataFrame
 
 
+@dataclass(frozen=True)
+class SplitRule:
+    """How a table is drawn from, and which keys of a held row the fitted side must have too."""
+
+    columns: DrawColumns
+    holdout_keys: Sequence[str]
+    tuning_keys: Sequence[str]
+    null_is_key: bool = False
+
+    def holdout(
+        self, rows: DataFrame, seed: int = HOLDOUT_SEED, share: Fraction = HELD_SHARE
+    ) -> Split:
+        """Split into dev and validation. Drawn rows with a new key go back to dev."""
+        split = self._checked_draw(rows, self.holdout_keys, seed, share)
+        return replace(split, fit=split.fit.unionByName(split.unseen.select(*split.fit.columns)))
+
+    def tuning(
+        self, dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD_SHARE
+    ) -> Split:
+        """Split into train and test. Drawn rows with a new key are on neither side."""
+        return self._checked_draw(dev, self.tuning_keys, seed, share)
+
+    def _checked_draw(
+        self, rows: DataFrame, keys: Sequence[str], seed: int, share: Fraction
+    ) -> Split:
+        """Only the drawn rows are joined and stored; the others remain a filter on the input."""
+        flagged = stratified_draw(rows, seed, share, self.columns).drop("stratum")
+        undrawn, chosen = (flagged.where(side).drop("held") for side in ("NOT held", "held"))
+        drawn = materialize(mark_unseen(chosen, undrawn, keys, self.null_is_key))
+        is_unseen = any_unseen(keys)
+        held = drawn.where(~is_unseen).select(*undrawn.columns)
+        return Split(undrawn, held, drawn.where(is_unseen))
+
+
+RATING_RULE = SplitRule(RATING_DRAW, PAIR, [*PAIR, "date"])
+
+
 def holdout_split(rows: DataFrame, seed: int = HOLDOUT_SEED, share: Fraction = HELD_SHARE) -> Split:
     """Split into dev and validation. Drawn rows with a new user or item go back to dev."""
-    split = _checked_draw(rows, PAIR, seed, share)
-    return replace(split, fit=split.fit.unionByName(split.unseen.select(*split.fit.columns)))
+    return RATING_RULE.holdout(rows, seed, share)
 
 
 def tuning_split(dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD_SHARE) -> Split:
@@ -54,8 +97,7 @@ def tuning_split(dev: DataFrame, seed: int = TUNING_SEED, share: Fraction = HELD
 
     Drawn rows with a new user, item or date are dropped: they are on neither side.
     """
-    dated = dev.withColumn("date", calendar.date(F.col("ts")))
-    return _checked_draw(dated, [*PAIR, "date"], seed, share)
+    return RATING_RULE.tuning(dev.withColumn("date", calendar.date(F.col("ts"))), seed, share)
 
 
 def nested_splits(
@@ -92,13 +134,3 @@ def coverage(fit: DataFrame, held: DataFrame) -> tuple[int, int]:
         "sum(n) FILTER (WHERE key = 'user_id')", "count_if(unseen)"
     ).first()
     return n_rows or 0, n_unseen
-
-
-def _checked_draw(rows: DataFrame, keys: Sequence[str], seed: int, share: Fraction) -> Split:
-    """Only the drawn rows are joined and stored; the others remain a filter on the input."""
-    flagged = stratified_draw(rows, seed, share).drop("stratum")
-    undrawn = flagged.where("NOT held").drop("held")
-    drawn = materialize(mark_unseen(flagged.where("held").drop("held"), undrawn, keys))
-    is_unseen = any_unseen(keys)
-    held = drawn.where(~is_unseen).select(*undrawn.columns)
-    return Split(undrawn, held, drawn.where(is_unseen))

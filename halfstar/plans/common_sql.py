@@ -59,12 +59,14 @@ TAGS = """tags AS (
     WHERE trim(piece, ' ') != '')"""
 
 
-def draw(name: str, source: str, seed: int, one_in: int) -> str:
+def draw(
+    name: str, source: str, seed: int, one_in: int, identity: str = "user_id, item_id, ts"
+) -> str:
     """``source`` with each row's ``stratum`` and whether it is among the ``held`` share."""
     steps = " + ".join(f"(rating > q[{i + 1}] AND q[{i + 1}] > q[{i}])::INT" for i in (1, 2, 3))
     return f"""{name} AS (
     SELECT *, row_number() OVER (
-            PARTITION BY stratum ORDER BY md5(concat_ws('|', {seed}, user_id, item_id, ts)), rating
+            PARTITION BY stratum ORDER BY md5(concat_ws('|', {seed}, {identity})), rating
         ) <= ceil(count(*) OVER (PARTITION BY stratum) / {one_in}) AS held
     FROM (
         SELECT * EXCLUDE (q), {steps} AS stratum

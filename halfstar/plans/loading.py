@@ -6,14 +6,14 @@ archive is kept line by line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.errors import DataCheckError
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators.joins import enrich, lookup
 from halfstar.session import concurrently
 from halfstar.sources.archive import Archive
+from halfstar.sources.audit import Tally, materialize_tallied, row_mark
 from halfstar.sources.files import Location
 from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.stored import SnapshotTable
@@ -26,13 +26,25 @@ MOVIE_COLUMNS = ("item_id", "title", "genres")
 def ingest_ratings(archive: Archive, output: Location) -> DataFrame:
     """Store the good lines as ``ratings`` and the others under ``quarantine``, by reason."""
     with scratch_scope():
-        return SnapshotTable(output / "ratings").replace(_good_ratings(archive, output))
+        good, tally = _good_ratings(archive, output)
+        return rating_table(output / "ratings").replace(good, expected=tally)
 
 
-def _good_ratings(archive: Archive, output: Location) -> DataFrame:
-    good, rejected = good_and_rejected(materialize(judge_ratings(archive.rating_lines())))
+def rating_table(location: Location) -> SnapshotTable:
+    """A table that tallies the four rating columns of what is written to it."""
+    return SnapshotTable(location, row_mark(*RATING_COLUMNS))
+
+
+def good_line_mark() -> Column:
+    """The mark by which judged lines tally like a :func:`rating_table` of the good ones."""
+    return F.when(F.isnull("reason"), row_mark(*RATING_COLUMNS))
+
+
+def _good_ratings(archive: Archive, output: Location) -> tuple[DataFrame, Tally]:
+    judged, tally = materialize_tallied(judge_ratings(archive.rating_lines()), good_line_mark())
+    good, rejected = good_and_rejected(judged)
     set_aside(rejected, output, "rating_lines")
-    return good.select(*RATING_COLUMNS)
+    return good.select(*RATING_COLUMNS), tally
 
 
 def usable_catalogue(archive: Archive, output: Location) -> DataFrame:
@@ -66,19 +78,13 @@ def ingest_archive(archive: Archive, output: Location) -> DataFrame:
 
     The table is put into use only if the catalogue neither added nor removed a rating.
     """
-
-    def check(enriched: DataFrame) -> None:
-        expected, found = concurrently(output.spark, ratings.count, enriched.count)
-        if found != expected:
-            raise DataCheckError(f"{expected} good rating lines became {found} enriched rows")
-
     with scratch_scope():
-        ratings, movies = concurrently(
+        (ratings, tally), movies = concurrently(
             output.spark,
             lambda: _good_ratings(archive, output),
             lambda: usable_catalogue(archive, output),
         )
-        return SnapshotTable(output / "enriched").replace(enrich(ratings, movies), check=check)
+        return rating_table(output / "enriched").replace(enrich(ratings, movies), expected=tally)
 
 
 def load_rating_lines(

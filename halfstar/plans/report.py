@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import ERROR_PLACES
 from halfstar.operators import profiles
 from halfstar.operators.joins import union_all
 from halfstar.operators.splits import labelled
-from halfstar.plans.study import ERROR_PLACES, Settings, Study, archived_study
+from halfstar.plans.study import Settings, Study, archived_study
 from halfstar.session import concurrently
 from halfstar.sources.archive import Archive
 from halfstar.sources.files import Location

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from fractions import Fraction
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.errors import DataCheckError
 from halfstar.functions import calendar
-from halfstar.functions.metrics import rmse
+from halfstar.functions.metrics import ERROR_PLACES, rmse
 from halfstar.functions.penalties import SINGLE_GRID, STAGED_GRID, penalty_grid
 from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators import tuning
@@ -30,18 +30,17 @@ from halfstar.operators.splits import (
     holdout_split,
     tuning_split,
 )
-from halfstar.plans.loading import set_aside, usable_catalogue
+from halfstar.plans.loading import good_line_mark, rating_table, set_aside, usable_catalogue
 from halfstar.session import concurrently
 from halfstar.sources.archive import Archive
+from halfstar.sources.audit import Tally
 from halfstar.sources.files import Location
 from halfstar.sources.models import ModelStore
+from halfstar.sources.origin import hold_to_origin
 from halfstar.sources.scratch import output_folder, scratch_scope
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.text import good_and_rejected, judge_ratings
 
-# Errors are reported to this many places.
-ERROR_PLACES = 5
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -101,21 +100,18 @@ class Study:
     def __init__(self, archive: Archive, output: Location, settings: Settings = Settings()) -> None:
         self.archive, self.output, self.settings = archive, output, settings
         self.spark = output.spark
-        origin = {"settings": settings.as_json(), "inputs": archive.fingerprint()}
+        self._lines = SnapshotTable(output / "rating_lines", good_line_mark())
         record = output / "study.json"
-        if not record.exists():
-            record.write_json(origin)
-        for name, recorded in record.read_json().items():
-            if recorded != origin[name]:
-                raise ValueError(f"{output.path} holds a study of other {name}; use a new folder")
+        hold_to_origin(record, settings=settings.as_json(), inputs=archive.fingerprint())
 
     @cached_property
     def ratings(self) -> DataFrame:
         """The good rating lines, with their tickets for both draws. Lines are parsed only once."""
         seeds = self.settings.holdout_seed, self.settings.tuning_seed
-        judged = self._stage(
-            "rating_lines", lambda: with_tickets(judge_ratings(self.archive.rating_lines()), *seeds)
-        )
+        with scratch_scope():
+            judged = self._lines.read_or_build(
+                lambda: with_tickets(judge_ratings(self.archive.rating_lines()), *seeds)
+            )
         good, rejected = good_and_rejected(judged)
         if not self._table("quarantine/rating_lines").exists():
             set_aside(rejected, self.output, "rating_lines")
@@ -134,7 +130,7 @@ class Study:
     @cached_property
     def splits(self) -> StudySplits:
         """The four checked row sets, with title, genres and the UTC ``date`` of each rating."""
-        tables = [self._table(name) for name in ("dev", "validation", "train", "test")]
+        tables = [rating_table(self.output / field.name) for field in fields(StudySplits)]
         if not all(table.exists() for table in tables):
             with scratch_scope():
                 self._split(tables)
@@ -199,7 +195,7 @@ class Study:
         )
         concurrently(
             self.spark,
-            lambda: self._store_split(outer, dev, validation, n_expected=self.ratings.count()),
+            lambda: self._store_split(outer, dev, validation, self._lines.tally()),
             lambda: split_dev(outer.fit),
         )
 
@@ -208,19 +204,17 @@ class Study:
         split: Split,
         fit_table: SnapshotTable,
         held_table: SnapshotTable,
-        n_expected: int | None = None,
+        parent: Tally | None = None,
     ) -> None:
         """The held side is stored last and only if it passes, so it marks a finished split."""
         fit = fit_table.read_or_build(lambda: self._described(split.fit))
 
         def check(held: DataFrame) -> None:
-            n_rows, n_unseen = coverage(fit, held)
-            if n_unseen:
+            if n_unseen := coverage(fit, held)[1]:
                 raise DataCheckError(f"{n_unseen} held-out users and items can't be fitted")
-            if n_expected not in (None, n_rows):
-                raise DataCheckError(f"{n_expected} rows were split into {n_rows}")
 
-        held_table.replace(self._described(split.held), check=check)
+        rest = parent and parent - fit_table.tally()
+        held_table.replace(self._described(split.held), check=check, expected=rest)
 
     def _described(self, rows: DataFrame) -> DataFrame:
         enriched = enrich(rows.select(*RATING_COLUMNS), self.movies)
@@ -261,9 +255,11 @@ def configured_study(
 ) -> DataFrame:
     """The study with the caller's shares, grids, zone and final model, and its held-out sizes."""
     study = archived_study(spark, data_dir, output_dir, settings)
-    held = {"n_test": study.splits.test, "n_validation": study.splits.validation}
-    sizes = {name: F.lit(rows.count()).cast("long") for name, rows in held.items()}
-    return study.leaderboard.withColumns(sizes)
+    board = study.leaderboard
+    for name in ("test", "validation"):
+        size = rating_table(study.output / name).tally().n
+        board = board.withColumn(f"n_{name}", F.lit(size).cast("long"))
+    return board
 
 
 def rating_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

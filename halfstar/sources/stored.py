@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from halfstar.operators.partitioning import partitioned_writer
+from halfstar.sources.audit import Tally, Watched
 from halfstar.sources.files import Location
 
 LOG = "_log"
@@ -84,10 +85,10 @@ class Versions:
 
 
 class SnapshotTable:
-    """A table that each run replaces as a whole."""
+    """A table that each run replaces as a whole. Given a row's ``mark``, it tallies its writes."""
 
-    def __init__(self, location: Location) -> None:
-        self.location = location
+    def __init__(self, location: Location, mark: Column | None = None) -> None:
+        self.location, self._mark = location, mark
         self._versions = Versions(location)
 
     def exists(self) -> bool:
@@ -98,22 +99,33 @@ class SnapshotTable:
         _, folder, facts = self._versions.newest()
         return _scan(folder, StructType.fromJson(facts["schema"]))
 
+    def tally(self) -> Tally:
+        """What the latest complete write counted. No row is read."""
+        return Tally(**self._versions.newest().facts["tally"])
+
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        expected: Tally | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's content and read it back.
 
-        ``check`` sees the written rows before anyone else, and can refuse them by raising.
+        ``check`` sees the written rows before anyone else, and can refuse them by raising. They are
+        also refused if their tally isn't the ``expected`` one.
         """
-        folder = self._versions.begin(WHOLE)
-        partitioned_writer(rows, *partition_by).parquet(folder.path)
+        folder, facts = self._versions.begin(WHOLE), {"schema": rows.schema.jsonValue()}
+        watched = None if self._mark is None else Watched(rows, self._mark)
+        partitioned_writer(watched.rows if watched else rows, *partition_by).parquet(folder.path)
+        if watched:
+            facts["tally"] = vars(watched.tally())
+        if expected is not None:
+            watched.tally().confirm(expected, self.location.name)
         written = _scan(folder, rows.schema)
         if check is not None:
             check(written)
-        Versions.commit(folder, {"schema": rows.schema.jsonValue()})
+        Versions.commit(folder, facts)
         return written
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.operators import partitioning, selection
-from halfstar.operators.sampling import quartile_strata, stratified_draw
+from halfstar.operators.sampling import DrawColumns, quartile_strata, stratified_draw
 from halfstar.operators.splits import coverage, study_splits
 from tests import brute_force, odd_tables
 from tests.support import assert_rows, frame, plan_of
@@ -92,3 +92,10 @@ def test_nested_splits_return_or_drop_unseen_rows_and_carry_other_columns(spark)
 def test_coverage_tells_a_user_from_an_item_of_the_same_number(spark):
     fit, held = frame(spark, [(1, 2, 3.0, 0)]), frame(spark, [(2, 1, 3.0, 0), (2, 2, 3.0, 0)])
     assert coverage(fit, held) == (3, 2)
+
+
+def test_any_numeric_column_can_be_stratified(spark):
+    rows = [(0, 0, (-1) ** key * 7 ** (key % 19) + key, key) for key in range(203)]
+    table = frame(spark, rows, "a INT, b INT, `net amount` BIGINT, key INT")
+    drawn = stratified_draw(table, 3, columns=DrawColumns("net amount", ("key",)))
+    assert_rows(drawn, brute_force.draw(rows, 3, identity=[3]))
