@@ -135,7 +135,8 @@ def _match_batch(queries: Broadcast[pa.Table], held: DataFrame, k: int, block: i
         lambda batches: _search(queries.value, slices(batches, "vector", block), k),
         "query_id LONG, vec_id LONG, score LONG, fits BOOLEAN",
     )
-    score = F.when(F.col("fits"), F.col("score")).otherwise(F.raise_error("a score exceeds 64 bits"))
+    overflow = F.raise_error("a score exceeds 64 bits")
+    score = F.when(F.col("fits"), F.col("score")).otherwise(overflow)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return materialize(best.select("query_id", "rank", "vec_id", score.alias("score")))
 

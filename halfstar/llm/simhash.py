@@ -58,7 +58,8 @@ def near_duplicate_groups(
     Fingerprints, which are signed 64-bit numbers here, link at ``max_distance`` or fewer differing
     bits. ``component_id`` is the lowest id that links reach, and null only if all of those are.
     Null and empty texts have the fingerprint zero and link like any other. Texts of any length are
-    read whole, a repeated row is returned as often as it came, and other columns are ignored.
+    read whole, a repeated row is returned as often as it came, and other columns are ignored. An
+    empty table gives an empty one.
     """
     prints = _fingerprints(docs, shingle_words)
     members = _members(prints, max_distance, shard_size)

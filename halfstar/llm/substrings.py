@@ -46,7 +46,7 @@ def remove_repeated_substrings(
 
     Texts may be of any length, and null is empty. A null id comes last, and texts that share an id
     are ordered by their hash. Repeated rows are one document and get the same result. Other columns
-    are ignored.
+    are ignored, and an empty table gives an empty one.
     """
     parser = Parser.create(min_bytes, math.ceil(min_bytes / 3))
     with freeing_shuffles(docs.sparkSession):

@@ -18,7 +18,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decoded: bool = Fa
     """``(doc_id, ids)`` for every row of ``(doc_id, text)``, and on request the ``decoded`` ids.
 
     Texts are encoded whole, without truncation or padding, and a null or empty one has no ids. Rows
-    are independent, so ids may be null or repeat. Other columns are ignored.
+    are independent, so ids may be null or repeat. Other columns are ignored, and an empty table
+    gives an empty one.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

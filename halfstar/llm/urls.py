@@ -78,7 +78,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ``rule`` names the matching rule of the highest priority. Ties go to "block" over "allow", then
     to the last name. Without a match it is null and the verdict is ``default``. A null URL, or one
     without ``://``, has an empty host and path. Rules without a pattern or verdict are skipped,
-    repeated rows are judged alike, and other columns are ignored.
+    repeated rows are judged alike, and other columns are ignored. URLs of any length are read
+    whole, and an empty table gives an empty one.
     """
     url = whole_text("url")
     parts = host_of(url).alias("host"), F.regexp_extract(url, URL_PARTS, 2).alias("path")

@@ -33,7 +33,8 @@ def slow_fingerprint(text, kind=MinHash()):
     """Fill the bins, and let each empty one probe until it meets a filled one."""
     lowest, packed = {}, 0
     for shingle in shingles(text, kind.shingle_words):
-        digest = mix(sum(xxhash.xxh3_64_intdigest(w) * STEP**i for i, w in enumerate(shingle[::-1])))
+        hashes = map(xxhash.xxh3_64_intdigest, shingle[::-1])
+        digest = mix(sum(one * STEP**i for i, one in enumerate(hashes)))
         lowest[digest % kind.bins] = min(digest, lowest.get(digest % kind.bins, digest))
     for own in range(kind.bins if lowest else 0):
         probes = (mix(own + n * kind.bins) % kind.bins if n else own for n in count())
