@@ -9,7 +9,14 @@ import pytest
 from halfstar.plans.timelines import DailySummaries, point_in_time_scores
 from tests.brute_force import utc
 from tests.odd_tables import DAY
-from tests.support import assert_rows, frame, stop_at_commit, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    sql_of,
+    stop_at_commit,
+    write_tables,
+)
 
 # Neighbours across the edges of bitmaps, and ids that agree in all their low bits.
 IDS = [-(2**63), -32_769, -32_768, -1, 0, 1, 32_767, 32_768, 2**32, 2**47, 2**63 - 2, 2**63 - 1]
@@ -68,3 +75,11 @@ def test_a_rating_counts_from_the_instant_after_it_became_known(spark, tmp_path)
             (4, 3, 3.0, 2, -1 / 7, 2, 2 / 7, 3 + 1 / 7),
         ],
     )
+
+
+def test_totals_carry_across_the_tasks_that_share_a_time_line(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "23")
+    scores = point_in_time_scores(session, odd_dir)
+    assert_matches_sql(scores, sql_of(point_in_time_scores), odd_dir)
