@@ -6,13 +6,16 @@ document is a set of stretches of repeated lines, and every line of a stretch st
 Level ``k`` ranks the suffixes by their first ``2 ** k`` lines. Ranking the pairs of a suffix's rank
 and the rank ``2 ** k`` lines on gives the next level, until no stretch is longer. Suffixes with a
 common prefix are then neighbours in the array, and form that prefix's interval.
+
+Both sides of a step's joins grow with the corpus, so they are merged and never broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import KEY, first_place
@@ -57,9 +60,7 @@ def rank_levels(lines: DataFrame) -> list[DataFrame]:
     ending_at = dict(levels[0].where("stretch > 1").groupBy(last_level).count().collect())
     for k in range(max(ending_at, default=0)):
         span, n_active = 2**k, sum(n for last, n in ending_at.items() if last > k)
-        active = levels[k].where(F.col("stretch") > span)
-        if n_active <= FEW_SUFFIXES:
-            active = active.repartition(1)
+        active = _gathered_if_few(levels[k].where(F.col("stretch") > span), n_active)
         doubled = _ranked(active, ["rank", "next"]).selectExpr(
             *PLACE,
             "chars + next_chars AS chars",
@@ -113,25 +114,36 @@ def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame]) -> Data
     This is a binary search on the length of the common prefix: after the first line, each level
     from the top down tries to add its span.
     """
-    shared = distinct.select(F.posexplode("ranks")).groupBy("pos", "col").count().where("count > 1")
-    top = shared.agg(F.max("pos")).first()[0]
+    shared = distinct.select(F.posexplode("ranks")).groupBy("pos", "col").count()
+    top, n_moving = shared.selectExpr(
+        "max(pos) FILTER (WHERE count > 1)", "sum(count) FILTER (WHERE pos = 0)"
+    ).first()
     start = "0L AS interval", "0 AS lines", "0 AS chars", "true AS searching"
     state = distinct.selectExpr(*SUFFIX, *start)
-    for k in [] if top is None else [0, *range(top, -1, -1)]:
-        has_room = F.col("remaining") >= F.col("lines") + 2**k
-        narrowed = _narrow(_with_lines_ahead(state.where(has_room), levels[k]), 2**k)
-        previous, state = state, materialize(narrowed.unionByName(state.where(~has_room)))
+    for k, following in pairwise([] if top is None else [0, *range(top, -2, -1)]):
+        moving = _with_lines_ahead(state.where(_has_room(k)), levels[k])
+        narrowed = _narrow(_gathered_if_few(moving, n_moving), 2**k)
+        outlook, previous = Observation(), state
+        rows = narrowed.unionByName(state.where(~_has_room(k)))
+        state = materialize(rows.observe(outlook, F.count_if(_has_room(following)).alias("moving")))
+        n_moving = outlook.get["moving"]
         release(previous)
     return state.where("searching AND lines > 0").select(*PLACE, "lines", "chars")
 
 
+def _has_room(level: int) -> Column:
+    return F.col("remaining") >= F.col("lines") + 2**level
+
+
+def _gathered_if_few(suffixes: DataFrame, count: int) -> DataFrame:
+    return suffixes.repartition(1) if count <= FEW_SUFFIXES else suffixes
+
+
 def _with_lines_ahead(suffixes: DataFrame, level: DataFrame) -> DataFrame:
     """Add the level's ``rank`` and ``more_chars`` of what follows each suffix's common prefix."""
     ahead = level.selectExpr(*KEY, "n AS probe", "rank", "chars AS more_chars")
     probing = suffixes.withColumn("probe", F.col("n") + F.col("lines"))
-    if suffixes.count() <= FEW_SUFFIXES:
-        return F.broadcast(probing).join(ahead, [*KEY, "probe"]).repartition(1)
-    return probing.join(ahead, [*KEY, "probe"])
+    return probing.join(ahead.hint("merge"), [*KEY, "probe"])
 
 
 def _narrow(suffixes: DataFrame, span: int) -> DataFrame:
@@ -175,5 +187,5 @@ def _salted(rows: DataFrame) -> DataFrame:
 
 def _joined(salted: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give each row its group's columns, and tell whether it is the group's ``earliest``."""
-    joined = salted.join(groups, [*key, "salt"])
+    joined = salted.join(groups.hint("merge"), [*key, "salt"])
     return joined.withColumn("earliest", F.col("first") == F.struct(*PLACE)).drop("salt", "first")
