@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import KEY, first_place, keyed, keyed_texts, whole_text
-from halfstar.llm.suffixes import LINE, PLACE, earlier_repeats
+from halfstar.llm.suffixes import LINE, PLACE, RunSize, earlier_repeats
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import freeing_shuffles, materialize, release
 
@@ -96,7 +96,8 @@ def _stock_lines(lines: DataFrame, min_chars: int) -> DataFrame:
 def _deleted_ranges(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """Store each document's maximal repeated runs, as disjoint ranges of line numbers."""
     lines = numbered_lines(docs)
-    runs = earlier_repeats(lines).where(f"lines >= {min_lines:d} AND chars >= {min_chars:d}")
+    repeats = earlier_repeats(lines, enough=RunSize(min_lines, min_chars))
+    runs = repeats.where(f"lines >= {min_lines:d} AND chars >= {min_chars:d}")
     if min_lines <= 1:
         runs = runs.unionByName(_stock_lines(lines, min_chars))
     release(lines)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -35,16 +36,27 @@ END_OF_STRETCH = -(2**63)
 FEW_SUFFIXES = 20_000
 
 
-def earlier_repeats(lines: DataFrame) -> DataFrame:
+class RunSize(NamedTuple):
+    """The lines and the characters that a run must both reach."""
+
+    lines: int
+    chars: int
+
+
+def earlier_repeats(lines: DataFrame, enough: RunSize | None = None) -> DataFrame:
     """For each line, the longest run that starts there and also at an earlier place.
 
     ``lines`` is a stored table ``(doc, digest, n, *LINE, chars)`` that numbers the lines of each
     document in ``n``. Returns ``(doc, digest, n, lines, chars)`` for the runs of a line or more.
+
+    If only runs of ``enough`` matter, the search ends at the depth from which all runs reach that.
+    A longer run may then come in overlapping pieces, each of which is long enough.
     """
     levels = rank_levels(lines)
     suffixes = suffix_array(levels)
     whole = suffixes.where("NOT earliest").selectExpr(*PLACE, "remaining AS lines", "chars")
-    partial = _deepest_intervals(suffixes.where("earliest"), levels)
+    highest = len(levels) - 1 if enough is None else _highest_doubtful_level(levels, enough)
+    partial = _deepest_intervals(suffixes.where("earliest"), levels, highest)
     release(*levels)
     return whole.unionByName(partial)
 
@@ -108,11 +120,22 @@ def _store_level(suffixes: DataFrame, span: int) -> DataFrame:
     return materialize(suffixes.withColumns(ahead))
 
 
-def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+def _highest_doubtful_level(levels: Sequence[DataFrame], enough: RunSize) -> int:
+    """The last level with a full span of lines that falls short of ``enough``, or -1."""
+    spans = union_all(
+        level.selectExpr(f"{k} AS level", f"{2**k} AS span", "remaining", "chars")
+        for k, level in enumerate(levels)
+    )
+    falls_short = (F.col("span") < enough.lines) | (F.col("chars") < enough.chars)
+    short = spans.where("remaining >= span").where(falls_short)
+    return short.selectExpr("coalesce(max(level), -1)").first()[0]
+
+
+def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame], highest: int) -> DataFrame:
     """For each distinct suffix, the depth of its deepest interval that holds an earlier suffix.
 
     This is a binary search on the length of the common prefix: after the first line, each level
-    from the top down tries to add its span.
+    from the ``highest`` down tries to add its span.
     """
     shared = distinct.select(F.posexplode("ranks")).groupBy("pos", "col").count()
     top, n_moving = shared.selectExpr(
@@ -120,7 +143,7 @@ def _deepest_intervals(distinct: DataFrame, levels: Sequence[DataFrame]) -> Data
     ).first()
     start = "0L AS interval", "0 AS lines", "0 AS chars", "true AS searching"
     state = distinct.selectExpr(*SUFFIX, *start)
-    for k, following in pairwise([] if top is None else [0, *range(top, -2, -1)]):
+    for k, following in pairwise([] if top is None else [0, *range(min(top, highest), -2, -1)]):
         moving = _with_lines_ahead(state.where(_has_room(k)), levels[k])
         narrowed = _narrow(_gathered_if_few(moving, n_moving), 2**k)
         outlook, previous = Observation(), state
