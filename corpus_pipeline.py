@@ -1,8 +1,9 @@
 """From raw documents to token ids for training.
 
 Each stage takes all the documents that the one before kept. All but the last return the columns
-that they were given, whatever those are. Nulls, empty and long texts, repeated rows and empty
-tables are treated as each stage's operator describes.
+that they were given, whatever those are. Every stage reads texts of any length whole, accepts null
+and repeated ids, and turns an empty table into an empty one. Repeated rows are treated alike,
+except that only one of them outlasts the near duplicates. Of two copies the lower id wins.
 """
 
 from __future__ import annotations
@@ -14,17 +15,20 @@ from halfstar.llm.contamination import drop_contaminated
 from halfstar.llm.lines import drop_repeated_lines
 from halfstar.llm.queries import read_corpus_table, tokenized, training_labels
 from halfstar.llm.simhash import drop_near_duplicates
-from halfstar.llm.toxicity import drop_toxic, fit_toxicity
+from halfstar.llm.toxicity import fit_and_drop
 from halfstar.sources.scratch import scratch_folder, scratch_scope
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier fitted on the folder's labels rejects. A null text is empty."""
-    return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
+    return fit_and_drop(docs, training_labels(spark, sf_dir))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop documents left blank, and update ``n_chars``."""
+    """Delete later copies of runs of lines, drop documents left blank, and update ``n_chars``.
+
+    Null and empty texts have no lines, and stay as they are.
+    """
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -42,7 +46,10 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, their number, and digests of them and of their decoded text."""
+    """Each document's ``ids``, their number, and digests of them and of their decoded text.
+
+    A null or empty text has no ids.
+    """
     return tokenized(docs)
 
 
