@@ -24,15 +24,17 @@ from halfstar.llm.batches import slices, utf8
 from halfstar.llm.boilerplate import COMMON, EVERYWHERE, UNIQUE, Streams, main_text, token_stream
 from halfstar.llm.markup import Block, page_blocks
 from halfstar.llm.rows import whole_text
-from halfstar.llm.tallies import TALLY_SCHEMA, host_totals, read_tallies, tally_rows
+from halfstar.llm.tallies import TALLY_SCHEMA, host_totals, range_count, read_tallies, tally_rows
 from halfstar.llm.urls import host_of
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import use_all_cores
-from halfstar.session import ship_with_tasks
+from halfstar.operators.partitioning import estimated_bytes, use_all_cores
+from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+# Between these sizes, a shard is no larger than an even share of the pages per partition.
+MIN_SHARD_BYTES = 64 * 1024
 SHARD_BYTES = 2 * 1024 * 1024
 SHARD = ("host", "shard")
 
@@ -78,12 +80,15 @@ def extract_main_text(
         whole_text("html").alias("html"),
     )
     length, fewest = repetition.min_tokens, repetition.common_pages
-    shards = _parsed_shards(rows, shard_bytes)
+    partitions = shuffle_partitions(pages.sparkSession)
+    even_share = max(estimated_bytes(pages) // partitions, MIN_SHARD_BYTES)
+    shards = _parsed_shards(rows, min(shard_bytes, even_share))
 
     def count(shard: pa.Table, candidates: pa.Table) -> pa.Table:
         streams, bits = Streams.concatenate(_streams(shard)), shard["bits"][0].as_py()
         prefixes, _ = read_tallies(candidates)
-        return _tallies(shard, *streams.pages_with(prefixes, bits, length, _counted(shard)))
+        strings = streams.pages_with(prefixes, bits, length, _counted(shard))
+        return _tallies(shard, partitions, *strings)
 
     def extract(shard: pa.Table, strings: pa.Table) -> pa.Table:
         texts = pa.array(_main_texts(shard, strings, repetition), pa.string())
@@ -149,10 +154,12 @@ def _candidates(shards: DataFrame, repetition: Repetition) -> DataFrame:
 
     However large a host is, a shard thus hears of no more strings than it has itself.
     """
+    partitions = shuffle_partitions(shards.sparkSession)
 
     def report(shard: pa.Table) -> pa.Table:
         streams, bits = Streams.concatenate(_streams(shard)), shard["bits"][0].as_py()
-        return _tallies(shard, *streams.strings(repetition.min_tokens, _counted(shard)), bits)
+        strings = streams.strings(repetition.min_tokens, _counted(shard))
+        return _tallies(shard, partitions, *strings, bits)
 
     reports = shards.groupBy(*SHARD).applyInArrow(report, TALLY_SCHEMA)
     return host_totals(reports, repetition.common_pages)
@@ -166,11 +173,13 @@ def _in_every_shard(
     return pages.cogroup(dealt).applyInArrow(work, schema)
 
 
-def _tallies(shard: pa.Table, names: np.ndarray, pages: np.ndarray, bits: int = 64) -> pa.Table:
+def _tallies(
+    shard: pa.Table, partitions: int, names: np.ndarray, pages: np.ndarray, bits: int = 64
+) -> pa.Table:
     """The ``pages`` of a shard's strings and of the empty one, by the top ``bits`` of the names."""
-    origin = (shard[name][0].as_py() for name in (*SHARD, "n_shards"))
+    *origin, n_shards = (shard[name][0].as_py() for name in (*SHARD, "n_shards"))
     names, pages = np.append(names, EVERY_PAGE), np.append(pages, _counted(shard).sum())
-    return tally_rows(*origin, names >> (64 - bits), pages, bits)
+    return tally_rows(*origin, range_count(n_shards, partitions), names >> (64 - bits), pages, bits)
 
 
 def _counted(shard: pa.Table) -> np.ndarray:

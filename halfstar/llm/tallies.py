@@ -20,17 +20,24 @@ ship_with_tasks(__name__)
 
 TALLY_SCHEMA = "host LONG, shard LONG, key_range LONG, tally BINARY"
 
-# A range holds about as many keys as this many shards do.
-SHARDS_PER_RANGE = 4
+# A range holds the keys of a quarter of a shard, until a host has a range in every partition.
+# Its ranges then grow, but not beyond the keys of this many shards.
+RANGES_PER_SHARD = 4
+MAX_SHARDS_PER_RANGE = 16
+
+
+def range_count(n_shards: int, partitions: int) -> int:
+    """Into how many ranges the keys of a host are cut."""
+    fewest = math.ceil(n_shards / MAX_SHARDS_PER_RANGE)
+    return max(min(RANGES_PER_SHARD * n_shards, partitions), fewest)
 
 
 def tally_rows(
-    host: int, shard: int, n_shards: int, keys: np.ndarray, counts: np.ndarray, bits: int = 64
+    host: int, shard: int, n_ranges: int, keys: np.ndarray, counts: np.ndarray, bits: int = 64
 ) -> pa.Table:
     """A shard's ``counts`` of unsigned keys of so many ``bits``, as rows of ``TALLY_SCHEMA``."""
     keys, sums, _ = _summed(keys, counts)
-    width = (2**bits - 1) // math.ceil(n_shards / SHARDS_PER_RANGE)
-    ranges, starts = np.unique(keys // max(width, 1), return_index=True)
+    ranges, starts = np.unique(keys // max((2**bits - 1) // n_ranges, 1), return_index=True)
     packed = map(_packed, np.split(keys, starts)[1:], np.split(sums, starts)[1:])
     columns = {
         "host": np.full(len(ranges), host, np.int64),
