@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +24,12 @@ PRONOUN_WORDS = "he him his himself she her hers herself".split()
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half quarter quarters thirds twice thrice ½ ¼ ¾
+    hundred thousand million billion dozen half quarter quarters thirds twice thrice
 """.split()
 
+FRACTION_SIGNS = "½¼¾"
+CURRENCY_SIGNS = "$€£¥"
+
 # Units of length, mass, volume, time, speed, money, share and angle.
 UNIT_WORDS = """
     mm cm m km millimeters centimeter centimeters meter meters metre metres kilometer kilometers
@@ -45,12 +51,14 @@ OPENING_WORDS = """
 
 
 def _any_of(words: list[str]) -> str:
-    return f"(?i:{'|'.join(words)})(?!{LETTER})"
+    """A look at the first letters spares most words the trial of every alternative."""
+    heads = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words))
+    return f"(?i:(?={heads})(?:{'|'.join(words)}))(?!{LETTER})"
 
 
 # One value however it is written: 1,200.5, 3/4, 1 1/2, 9:30, 3rd, 2 million, two hundred and five.
 _DIGITS = f"[0-9]++(?:[.,:][0-9]++)*+(?:(?: [0-9]++)?/[0-9]++|(?:st|nd|rd|th)(?!{LETTER}))?"
-_SPELLED = _any_of(NUMBER_WORDS)
+_SPELLED = f"(?:{_any_of(NUMBER_WORDS)}|[{FRACTION_SIGNS}])"
 _NUMBER = f"(?:{_DIGITS}|{_SPELLED})(?:(?:[ -]|(?<=hundred|thousand) and ){_SPELLED})*+"
 
 # One name however long it is: Ann, Mary Ann, Jean-Luc, Mr. O'Brien.
@@ -62,10 +70,13 @@ _NAME = rf"(?=\p{{Lu}})(?:(?:Mr|Mrs|Ms|Dr)\. )?{_NAME_PART}(?:[ -]{_NAME_PART})*
 # The ending of "Tom's" is left out, because "Miles'" has none.
 _PHRASE = f"({_NUMBER}|{_NAME}|{WORD})(?:['’]s(?!{LETTER}))?"
 
+# Taking these along with a word saves a failed match at each of them.
+_SEPARATORS = r"[ ,.\n]*+"
+
 
 def plain_words(text: Column) -> Column:
     """The text's words in lower case. Punctuation and white space play no part."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"({WORD}){_SEPARATORS}"), 1)
 
 
 def sentences(text: Column) -> Column:
@@ -79,8 +90,9 @@ def written_phrases(text: Column) -> Column:
 
     A currency sign is moved behind its number, where other units stand.
     """
-    reordered = F.regexp_replace(text, rf"([$€£¥]) ?({_NUMBER})", "$2 $1")
-    return F.regexp_extract_all(reordered, F.lit(_PHRASE), 1)
+    has_sign = reduce(or_, map(text.contains, CURRENCY_SIGNS))
+    moved = F.when(has_sign, F.regexp_replace(text, f"([{CURRENCY_SIGNS}]) ?({_NUMBER})", "$2 $1"))
+    return F.regexp_extract_all(moved.otherwise(text), F.lit(_PHRASE + _SEPARATORS), 1)
 
 
 def template(written: Column, values: Column) -> Column:
