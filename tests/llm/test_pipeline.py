@@ -27,8 +27,7 @@ def write_folder(spark, folder, rows, labels, items):
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, tmp_path_factory):
-    """The pipeline's input and what each of its stages returns."""
+def folder(spark, tmp_path_factory):
     rng = random.Random(1)
     rows = [(i, insulting(rng, 60) if i in TOXIC_IDS else prose(rng, 60)) for i in range(300)]
     item, essay = prose(rng, 20), prose(rng, 3_000)
@@ -41,7 +40,17 @@ def outputs(spark, tmp_path_factory):
         *odd_rows(rng),
     ]
     labels = [(i, int(i in TOXIC_IDS)) for i in range(250)]
-    folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(1, item)])
+    return write_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(1, item)])
+
+
+@pytest.fixture(scope="module")
+def whole_run(spark, folder, pool):
+    return pool.submit(corpus_pipeline.run, spark.newSession(), folder)
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, folder, whole_run):
+    """The pipeline's input and what each of its stages returns."""
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(materialize(stage(spark, tables[-1], folder)))
@@ -66,5 +75,10 @@ def test_every_remaining_document_is_tokenized_once(outputs):
     assert [(row.n_tokens, len(row.ids)) for row in tokens[:2]] == [(6, 6), (0, 0)]
 
 
+def test_a_run_applies_the_stages_in_order(outputs, whole_run):
+    found, expected = whole_run.result().collect(), outputs[-1].collect()
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [], [])).isEmpty()
