@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions import calendar
@@ -78,6 +78,31 @@ def range_densities(ranges: DataFrame, summaries_of: Callable[[DataFrame], DataF
     return complete.withColumn("density", F.try_divide("n_ratings", cells))
 
 
+def turnover(summaries: DataFrame, period: Column) -> DataFrame:
+    """``(period, entity, n_active, n_new, n_retained, n_returned)`` from :func:`daily_bitmaps`.
+
+    ``period`` gives consecutive whole numbers to consecutive spans of ``date``. An active user or
+    item is new if no earlier period has it, retained if the one just before does, and otherwise
+    returned. A period without ratings has no row, and nothing is retained from it.
+
+    Each bucket keeps a running union of its own, so the work grows with the number of periods and
+    not with its square, and a window holds one bitmap per period however active an id is.
+    """
+    in_order = Window.partitionBy(*BITMAP).orderBy("period")
+    with_previous = in_order.rangeBetween(-1, Window.currentRow)
+    active, union = F.bitmap_count("bitmap"), F.bitmap_or_agg("bitmap")
+    in_both = F.sum(active).over(with_previous) - F.bitmap_count(union.over(with_previous))
+    so_far = F.bitmap_count(union.over(in_order))
+    return (
+        _merged(summaries.withColumn("period", period), "period")
+        .withColumns({"n_active": active, "n_retained": in_both, "n_so_far": so_far})
+        .withColumn("n_new", F.col("n_so_far") - F.lag("n_so_far", 1, 0).over(in_order))
+        .groupBy("period", "entity")
+        .agg(*(F.sum(name).alias(name) for name in ("n_active", "n_new", "n_retained")))
+        .withColumn("n_returned", F.expr("n_active - n_new - n_retained"))
+    )
+
+
 def _merged(bitmaps: DataFrame, *group: str) -> DataFrame:
     totals = F.sum("n").alias("n"), F.bitmap_or_agg("bitmap").alias("bitmap")
     return bitmaps.groupBy(*group, *BITMAP).agg(*totals)

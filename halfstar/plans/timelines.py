@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import unix_second
 from halfstar.functions.ratings import is_usable
-from halfstar.operators.bitmaps import SUMMARY_KEY, daily_bitmaps, range_densities
+from halfstar.operators.bitmaps import SUMMARY_KEY, daily_bitmaps, range_densities, turnover
 from halfstar.operators.joins import union_all
 from halfstar.operators.point_in_time import scores_as_of
 from halfstar.plans.upkeep import apply_once
@@ -48,6 +48,10 @@ class DailySummaries:
         """Add the exact size and density of the matrix to rows of ``(first_date, last_date)``."""
         return range_densities(ranges, self.table.near)
 
+    def turnover(self, period: Column) -> DataFrame:
+        """The active, new, retained and returned users and items of each numbered ``period``."""
+        return turnover(self.table.read(), period)
+
     def month_ends(self) -> DataFrame:
         """The ``last_date`` of each month that has a rating."""
         return self.table.read().select(F.last_day("date").alias("last_date")).distinct()
@@ -57,14 +61,26 @@ def date_range_density(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The exact size and density of the matrix in the week, month and year to each month's end."""
-    summaries = DailySummaries(output_folder(spark, output_dir) / "daily_summaries")
-    summaries.create(lambda: usable_ratings(spark, data_dir))
-    summaries.merge(read_table(spark, data_dir, "rating_feed"))
+    summaries = _current_summaries(spark, data_dir, output_dir)
     lengths = summaries.month_ends().withColumn("n_days", F.explode(F.lit(REPORTED_DAYS)))
     ranges = lengths.withColumn("first_date", F.date_sub("last_date", F.col("n_days") - 1))
     return summaries.densities(ranges).drop("first_date")
 
 
+def monthly_turnover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How many of each month's users and items are new, stayed on, or came back after a pause.
+
+    The new ones are those for which a model fitted before the month has no effect. The counts are
+    exact, and come from the same stored summaries as :func:`date_range_density`.
+    """
+    summaries = _current_summaries(spark, data_dir, output_dir)
+    months = summaries.turnover(F.expr("12 * year(date) + month(date) - 1"))
+    first_day = F.expr("make_date(int(floor(period / 12)), pmod(period, 12) + 1, 1)")
+    return months.select(first_day.alias("month"), *months.columns[1:])
+
+
 def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's counts, effects and prediction from the ratings that were known before it.
 
@@ -75,3 +91,12 @@ def point_in_time_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     received = events.withColumn("known_at", unix_second(F.col("received_at")))
     requests = read_table(spark, data_dir, "score_requests")
     return scores_as_of(requests, union_all([history, received]))
+
+
+def _current_summaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DailySummaries:
+    summaries = DailySummaries(output_folder(spark, output_dir) / "daily_summaries")
+    summaries.create(lambda: usable_ratings(spark, data_dir))
+    summaries.merge(read_table(spark, data_dir, "rating_feed"))
+    return summaries

@@ -19,6 +19,21 @@ DATE_RANGE_DENSITY = statement(
     GROUP BY last_date, n_days""",
 )
 
+MONTHLY_TURNOVER = statement(
+    RATED,
+    EVENTS,
+    _USED,
+    """active AS (
+        SELECT date_trunc('month', date)::DATE AS month, 'user_id' AS entity, user_id AS id
+        FROM used UNION SELECT date_trunc('month', date)::DATE, 'item_id', item_id FROM used)""",
+    """gaps AS (
+        SELECT *, date_diff('month', lag(month) OVER own, month) AS gap
+        FROM active WINDOW own AS (PARTITION BY entity, id ORDER BY month))""",
+    """SELECT month, entity, count(*) AS n_active, count(*) FILTER (gap IS NULL) AS n_new,
+        count(*) FILTER (gap = 1) AS n_retained, count(*) FILTER (gap > 1) AS n_returned
+    FROM gaps GROUP BY month, entity""",
+)
+
 
 def _known(name: str, key: str) -> str:
     """Define ``name`` as each request's count and sum of the earlier ratings with its ``key``."""

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.plans.timelines import DailySummaries, point_in_time_scores
 from tests.brute_force import utc
@@ -55,6 +56,23 @@ def test_any_range_equals_a_fresh_count_however_the_feed_comes(spark, output):
     assert_rows(summaries.densities(asked), expected)
 
 
+def test_weekly_turnover_equals_the_algebra_of_sets(spark, output):
+    rng, weeks = random.Random(2), [-3, -2, -1, 0, 1, 3, 4, 9]
+    times = [(7 * week + rng.randrange(7)) * DAY for week in weeks for _ in range(6)]
+    rows, expected = [(*rng.choices(IDS, k=2), 3.0, ts) for ts in times] * 2, []
+    for side, entity in enumerate(["user_id", "item_id"]):
+        active = {week: {row[side] for row in rows if row[3] // DAY // 7 == week} for week in weeks}
+        seen = set()
+        for week, ids in active.items():
+            before = active.get(week - 1, set())
+            kinds = ids, ids - seen, ids & before, (ids & seen) - before
+            expected.append((week, entity, *map(len, kinds)))
+            seen |= ids
+    summaries = DailySummaries(output)
+    summaries.create(lambda: frame(spark, rows))
+    assert_rows(summaries.turnover(F.floor(F.unix_date("date") / 7)), expected)
+
+
 def test_a_rating_counts_from_the_instant_after_it_became_known(spark, tmp_path):
     early, on_time = (1, 2, 7, 1.0, 999, utc(19.999999)), (2, 1, 8, 4.0, -5, utc(20))
     data_dir = write_tables(
