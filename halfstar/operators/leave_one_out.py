@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
-from halfstar.operators.factors import level_sums
-from halfstar.operators.joins import union_all
+from halfstar.functions.metrics import for_ranking
+from halfstar.operators.factors import Factor, HotLevels, level_sums, with_levels
+from halfstar.operators.joins import lookup_all, union_all
 from halfstar.operators.tuning import ModelSpec
 from halfstar.sources.tables import summary_table
 
@@ -26,22 +27,60 @@ def leave_one_out_curves(rows: DataFrame, models: Sequence[ModelSpec]) -> DataFr
 
     Copies of a rating stay among the others. With fewer than two rows the error is null.
     """
-    if any(len(model.factors) != 1 for model in models):
-        raise ValueError("leaving one out has a closed form only for models of one effect")
-    n_rows, mu = rows.agg(F.count("*"), F.avg("rating")).first()
+    n_rows, _, sums = _centred_sums(rows, models)
     if n_rows < 2:
         points = [(model.name, lam, n_rows, None) for model in models for lam in model.penalties]
         schema = "model STRING, lam DOUBLE, n BIGINT, rmse DOUBLE"
         return summary_table(rows.sparkSession, points, schema)
-    x = f"(rating - {double(mu)})"
-    sums = level_sums(rows, {model.factors[0]: [x, f"{x} * {x}"] for model in models})
     return union_all(_curve(sums[model.factors[0]], model, n_rows) for model in models)
 
 
+def predict_left_out(rows: DataFrame, models: Sequence[ModelSpec]) -> DataFrame:
+    """Add ``<model>_lam`` and ``<model>_pred``: what a model fitted on all other rows predicts.
+
+    Each model of one effect takes its penalty of the lowest leave-one-out error, the smallest of
+    equal ones. Under that penalty a row's own rating has no part in its prediction, so the column
+    can feed another model. Copies stay among the others; with fewer than two rows both are null.
+    """
+    n_rows, mu, sums = _centred_sums(rows, models)
+    if n_rows < 2:
+        names = [f"{model.name}_{part}" for model in models for part in ("lam", "pred")]
+        return rows.withColumns(dict.fromkeys(names, F.expr(double(None))))
+    hot, lookups, added = HotLevels(), [], []
+    for model in models:
+        (factor,), n, s = model.factors, f"_n_{model.name}", f"_s_{model.name}"
+        curve = _curve(sums[factor], model, n_rows)
+        lam = F.lit(curve.orderBy(for_ranking(F.col("rmse")), "lam").first().lam)
+        lookups.append(hot.lookup(factor, sums[factor], f"n AS {n}", f"sum_0 AS {s}"))
+        a, w = _weights(F.col(n), lam, n_rows)
+        pred = F.col("rating") - a * (F.col("rating") - mu) + w * F.col(s)
+        added += [lam.alias(f"{model.name}_lam"), pred.alias(f"{model.name}_pred")]
+    return lookup_all(with_levels(rows, sums), lookups).select(*rows.columns, *added)
+
+
+def _centred_sums(
+    rows: DataFrame, models: Sequence[ModelSpec]
+) -> tuple[int, float | None, dict[Factor, DataFrame]]:
+    """The number of rows, their mean and, from two rows on, each level's sums of x and x²."""
+    if any(len(model.factors) != 1 for model in models):
+        raise ValueError("leaving one out has a closed form only for models of one effect")
+    n_rows, mu = rows.agg(F.count("*"), F.avg("rating")).first()
+    if n_rows < 2:
+        return n_rows, mu, {}
+    x = f"(rating - {double(mu)})"
+    return n_rows, mu, level_sums(rows, {model.factors[0]: [x, f"{x} * {x}"] for model in models})
+
+
+def _weights(n: Column, lam: Column, n_rows: int) -> tuple[Column, Column]:
+    """The a and w of a level with ``n`` rows."""
+    m, c = n - 1, 1 / (n_rows - 1)
+    w = F.when(m > 0, 1 / (m + lam)).otherwise(0.0)
+    return 1 + c + w * (1 - m * c), w
+
+
 def _curve(sums: DataFrame, model: ModelSpec, n_rows: int) -> DataFrame:
-    n, m, c = F.col("n"), F.col("n") - 1, 1 / (n_rows - 1)
-    w = F.when(m > 0, 1 / (m + F.col("lam"))).otherwise(0.0)
-    a = 1 + c + w * (1 - m * c)
+    n = F.col("n")
+    a, w = _weights(n, F.col("lam"), n_rows)
     squared_errors = a * a * F.col("squares") + w * (n * w - 2 * a) * F.col("squared_sums")
     return (
         sums.groupBy("n")

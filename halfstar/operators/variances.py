@@ -67,6 +67,10 @@ class Likelihood:
         """The likeliest variance of a rating about its level's true effect."""
         return (self.within + self.squared_sums @ (lam / (self.n * (self.n + lam)))) / self.n_rows
 
+    def fitted_levels(self, lam: float) -> float:
+        """The effective number of parameters: a shrunken level counts as less than one."""
+        return self.levels @ (self.n / (self.n + lam))
+
     def likeliest_penalty(self) -> float:
         """The penalty with the highest likelihood. Of equally likely ones it is the largest."""
         if not math.isfinite(widest := self.noise_variance(HIGHEST_PENALTY)):
@@ -88,8 +92,7 @@ class Likelihood:
     def _improves_above(self, lam: float) -> bool:
         """The sign of the slope, which tells penalties apart long after the deviance can't."""
         squared_effects = self.squared_sums @ (self.n + lam) ** -2
-        fitted_levels = self.levels @ (self.n / (self.n + lam))
-        return lam * squared_effects < self.noise_variance(lam) * fitted_levels
+        return lam * squared_effects < self.noise_variance(lam) * self.fitted_levels(lam)
 
     def _peak(self, low: float, high: float) -> float:
         for _ in range(MAX_BISECTIONS):
@@ -102,12 +105,21 @@ class Likelihood:
 
 @dataclass(frozen=True)
 class EstimatedStage:
-    """A stage's penalty and noise variance, and its effect table with a ``std_error`` per level."""
+    """A stage's penalty and noise variance, and its effect table with a ``std_error`` per level.
+
+    ``fitted_share`` is the stage's effective number of parameters per row, which is below 1.
+    """
 
     lam: float
     noise_variance: float
+    fitted_share: float
     table: DataFrame
 
+    @property
+    def effect_variance(self) -> float:
+        """How widely the true effects of the levels are spread."""
+        return self.noise_variance / self.lam
+
 
 @dataclass(frozen=True)
 class EstimatedFit:
@@ -160,4 +172,5 @@ def _estimated_stage(sums: DataFrame, factor: Factor) -> EstimatedStage:
     noise = float(likelihood.noise_variance(lam))
     effects = effect_table(sums, factor, "resid_sum", lam)
     std_error = F.sqrt(noise / (F.col("n") + lam))
-    return EstimatedStage(lam, noise, effects.withColumn("std_error", std_error))
+    share = float(likelihood.fitted_levels(lam) / likelihood.n_rows)
+    return EstimatedStage(lam, noise, share, effects.withColumn("std_error", std_error))

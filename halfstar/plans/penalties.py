@@ -1,4 +1,4 @@
-"""Jobs that find good penalties without trying them on held-out rows."""
+"""Jobs that find good penalties without trying them on held-out rows, and predict with them."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
 from halfstar.functions.metrics import for_ranking, rmse
-from halfstar.operators.joins import union_all
-from halfstar.operators.leave_one_out import leave_one_out_curves
+from halfstar.operators.intervals import predict_with_intervals
+from halfstar.operators.joins import enrich, union_all
+from halfstar.operators.leave_one_out import leave_one_out_curves, predict_left_out
 from halfstar.operators.tuning import FINAL_MODEL, SINGLE_EFFECT_MODELS, sweep
 from halfstar.operators.variances import fit_with_estimated_penalties
-from halfstar.plans.inputs import read_splits
+from halfstar.plans.inputs import ratings_with_genres, read_splits
 from halfstar.session import concurrently
 from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import SnapshotTable
-from halfstar.sources.tables import summary_table, usable_ratings
+from halfstar.sources.tables import read_table, summary_table, usable_ratings
 
 ESTIMATES_SCHEMA = (
     "factor STRING, n_levels BIGINT, lam DOUBLE, noise_var DOUBLE, mean_std_error DOUBLE, "
@@ -66,8 +67,25 @@ def estimate_penalties(
     )
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's prediction, its standard error, and a range that holds 95% of such ratings.
+
+    The four effects are fitted on the whole history, each under its likeliest penalty. Thinly
+    rated and unknown users and movies get wider ranges, so a service can hold back a mere guess.
+    """
+    fit = fit_with_estimated_penalties(ratings_with_genres(spark, data_dir), FINAL_MODEL.factors)
+    requests, movies = (read_table(spark, data_dir, name) for name in ("score_requests", "movies"))
+    scored = predict_with_intervals(fit, enrich(requests, movies, "genres"))
+    return scored.select("request_id", "pred", "std_error", "low", "high")
+
+
 def leave_one_out_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact leave-one-out error of the item model and the user model under 41 penalties."""
     curves = leave_one_out_curves(usable_ratings(spark, data_dir), SINGLE_EFFECT_MODELS)
     best_first = Window.partitionBy("model").orderBy(for_ranking(F.col("rmse")), "lam")
     return curves.withColumn("is_best", F.isnotnull("rmse") & (F.rank().over(best_first) == 1))
+
+
+def leave_one_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with what the best item model and user model predict from all the others."""
+    return predict_left_out(usable_ratings(spark, data_dir), SINGLE_EFFECT_MODELS)

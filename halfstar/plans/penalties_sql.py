@@ -4,6 +4,8 @@ from halfstar.plans.common_sql import (
     FOUR_STAGES,
     RATED,
     SPLITS,
+    TWO_STAGES,
+    UTC_TIME,
     WIDE_GRID,
     level_column,
     statement,
@@ -71,6 +73,39 @@ ESTIMATE_PENALTIES = statement(
     FROM ({_ESTIMATES}) WHERE EXISTS (FROM test)""",
 )
 
+
+def _asked(k: int, factor: str) -> str:
+    """Add a stage's effect and its variance to the requests ``asked_<k>``."""
+    return f"""asked_{k + 1} AS (
+        SELECT earlier.* REPLACE (
+            pred + coalesce(effect, 0) AS pred,
+            doubt + noise / (coalesce(n, 0) + penalty) AS doubt)
+        FROM asked_{k} earlier
+        LEFT JOIN effects_{k} ON {level_column(factor)} IS NOT DISTINCT FROM level,
+            (SELECT max(noise_var) AS noise, max(lam) AS penalty FROM effects_{k}))"""
+
+
+_RATING_NOISE = "(SELECT max(noise_var) FROM effects_3)" + "".join(
+    f" / (SELECT 1 - sum(n / (n + lam)) / sum(n) FROM effects_{k})" for k in range(3)
+)
+
+# 95% of a normal distribution lies within so many standard deviations of its mean.
+_DEVIATIONS = "1.959963984540054::DOUBLE"
+
+PREDICTION_INTERVALS = statement(
+    RATED,
+    "left_0 AS (SELECT *, 'train' AS split, rating - avg(rating) OVER () AS r FROM rated)",
+    *(_stage(k, factor) for k, factor in enumerate(FOUR_STAGES)),
+    f"""asked_0 AS (
+        SELECT request_id, user_id, item_id, genres, {UTC_TIME}::DATE AS date,
+            (SELECT avg(rating) FROM rated) AS pred, 0::DOUBLE AS doubt
+        FROM score_requests LEFT JOIN movies USING (item_id))""",
+    *(_asked(k, factor) for k, factor in enumerate(FOUR_STAGES)),
+    f"""SELECT request_id, pred, sqrt(doubt) AS std_error,
+        pred - margin AS low, pred + margin AS high
+    FROM (SELECT *, {_DEVIATIONS} * sqrt(doubt + {_RATING_NOISE}) AS margin FROM asked_4)""",
+)
+
 _LEFT_OUT_CURVES = union(
     f"""SELECT 'reg_{factor}' AS model, lam, count(rating) AS n,
         sqrt(avg(pow(rating - mu - if(m = 0, 0, (rest - m * mu) / (m + lam)), 2))) AS rmse
@@ -88,3 +123,24 @@ LEAVE_ONE_OUT_ERRORS = statement(
         AND row_number() OVER (PARTITION BY model ORDER BY round(rmse, 9), lam) = 1 AS is_best
     FROM ({_LEFT_OUT_CURVES})""",
 )
+
+_LEFT_OUT_PREDICTIONS = ",\n".join(
+    f"""{f}_lam AS reg_{f}_lam, mu + if(count(*) OVER same_{f} = 1, 0,
+        (sum(rating) OVER same_{f} - rating - (count(*) OVER same_{f} - 1) * mu)
+            / (count(*) OVER same_{f} - 1 + {f}_lam)) AS reg_{f}_pred"""
+    for f in TWO_STAGES
+)
+
+LEAVE_ONE_OUT_PREDICTIONS = statement(
+    RATED,
+    f"""best AS (
+        SELECT model, first(lam ORDER BY round(rmse, 9), lam) AS lam
+        FROM ({_LEFT_OUT_CURVES}) WHERE rmse IS NOT NULL GROUP BY model)""",
+    """left_out AS (
+        SELECT *, (sum(rating) OVER () - rating) / nullif(count(*) OVER () - 1, 0) AS mu,
+            (SELECT lam FROM best WHERE model = 'reg_item') AS item_lam,
+            (SELECT lam FROM best WHERE model = 'reg_user') AS user_lam
+        FROM rated)""",
+    f"""SELECT user_id, item_id, rating, ts, {_LEFT_OUT_PREDICTIONS} FROM left_out
+    WINDOW same_item AS (PARTITION BY item_id), same_user AS (PARTITION BY user_id)""",
+)
