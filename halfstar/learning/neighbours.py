@@ -27,6 +27,9 @@ BLOCK_SIZE = 2_000
 # Pivots are sent to every task, so their number is bounded. Larger cells just get more blocks.
 MAX_PIVOTS = 16_384
 
+# A block is measured against the borders of so many cells in one matrix product.
+BORDERS_AT_ONCE = 1_024
+
 # Distances closer than this are ties, which may fall either way.
 TIE = 1e-7
 
@@ -106,16 +109,25 @@ def _visits(block: tuple, pivots: np.ndarray, parts: dict[int, int], k: int) ->
     # The border between two cells is the plane halfway between their pivots.
     normals = pivots[block.cell] - pivots
     normals /= np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), TIE)
-    visits = []
-    for cell, n_parts in parts.items():
-        near = units @ normals[cell] < reach
-        for part in range(n_parts):
-            going = near | ((cell, part) == (block.cell, block.part))
-            if going.any():
-                visits.append((cell, part, block.ids[going], units[going].ravel(), floors[going]))
+    home = block.cell, block.part
+    visits = [(*home, block.ids, block.units, floors)]
+    for cell, going in _cells_in_reach(units, reach, normals):
+        guests = block.ids[going], units[going].ravel(), floors[going]
+        hosts = ((cell, part) for part in range(parts.get(cell, 0)))
+        visits += [(*host, *guests) for host in hosts if host != home]
     return pd.DataFrame(visits, columns=["cell", "part", "guest_ids", "guests", "floors"])
 
 
+def _cells_in_reach(
+    units: np.ndarray, reach: np.ndarray, normals: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Only the cells whose border some member can reach, each with a mask of those members."""
+    for first in range(0, len(normals), BORDERS_AT_ONCE):
+        near = normals[first : first + BORDERS_AT_ONCE] @ units.T < reach
+        reached = np.flatnonzero(near.any(axis=1))
+        yield from zip((first + reached).tolist(), near[reached])
+
+
 def _matches(visit: tuple, k: int) -> pd.DataFrame:
     """Each guest's best ``k`` members of the visited block that reach its floor."""
     guests = visit.guests.reshape(len(visit.guest_ids), -1)
