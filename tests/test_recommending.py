@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.learning import neighbourhood
+from halfstar.learning import neighbourhood, neighbours
 from halfstar.learning.neighbours import nearest_by_taste
 from halfstar.learning.segments import personal_top
 from halfstar.operators import similarity
@@ -122,7 +122,9 @@ def test_users_who_rate_everything_are_searched_and_not_paired():
     assert sorted(items[matches]) == [7] * 5 + [9] * 5
 
 
-def test_taste_neighbours_equal_an_exhaustive_search(spark):
+@pytest.mark.parametrize("borders_at_once", [5, neighbours.BORDERS_AT_ONCE])
+def test_taste_neighbours_equal_an_exhaustive_search(spark, monkeypatch, borders_at_once):
+    monkeypatch.setattr(neighbours, "BORDERS_AT_ONCE", borders_at_once)
     rng = np.random.default_rng(4)
     vectors = np.vstack([rng.normal(size=(300, 3)), np.outer(range(1, 151), [1, 2, 3])])
     rows = [*enumerate(vectors.tolist()), (-1, [0.0, 0.0, 0.0])]
