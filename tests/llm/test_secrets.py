@@ -30,7 +30,7 @@ ORDINARY_TOKENS = [
 
 def slow_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, shortest) in enumerate(FORMS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -54,6 +54,12 @@ def test_known_forms_equal_a_plain_scan(spark_without_broadcasts):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    text = f"😀 Token = '{'a' * 32}' password=1234567"
+    (spans,) = find_secrets(documents(spark, [(1, text)])).first()[1:]
+    assert [tuple(span) for span in spans] == [("assign", 2, 43), ("hex", 11, 43)]
+
+
 def test_random_tokens_are_added_and_ordinary_ones_are_not(spark):
     rng = random.Random(2)
     keys = ["".join(rng.choices(symbols, k=28)) for symbols in list(ALPHABETS.values()) * 25]
