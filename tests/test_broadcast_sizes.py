@@ -27,3 +27,12 @@ def test_the_folds_of_a_large_history_take_turns(spark_without_broadcasts):
 
     _examples_and_targets(history, history, describe, 4)
     assert threads == [threading.get_ident()] * 5
+
+
+def test_a_million_titles_are_not_broadcast_but_their_genres_are(spark):
+    columns = "xxhash64(id) AS item_id", "repeat('Harbor ', 5) AS title", "'Drama' AS genres"
+    movies = materialize(spark.range(1_200_000).selectExpr(*columns))
+    rows = spark.range(9).toDF("item_id")
+    assert looks_small(movies)
+    assert "Broadcast" not in plan_of(enrich(rows, movies))
+    assert "Broadcast" in plan_of(enrich(rows, movies, "genres"))
