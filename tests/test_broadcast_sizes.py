@@ -36,3 +36,11 @@ def test_a_million_titles_are_not_broadcast_but_their_genres_are(spark):
     assert looks_small(movies)
     assert "Broadcast" not in plan_of(enrich(rows, movies))
     assert "Broadcast" in plan_of(enrich(rows, movies, "genres"))
+
+
+def test_empty_columns_of_other_factors_do_not_hide_millions_of_users(spark):
+    empty = [f"string(NULL) AS {factor.column}" for factor in (ITEM, GENRES, *CALENDAR_FACTORS)]
+    columns = "xxhash64(id) AS user_id", "sqrt(id) AS effect", *empty
+    users = USER.lookup(materialize(spark.range(2_500_000).selectExpr(*columns)), "effect")
+    assert looks_small(users.table)
+    assert "Broadcast" not in plan_of(lookup_all(spark.range(9).toDF("user_id"), [users]))
