@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clip_to_scale
 from halfstar.operators.effects import EffectModel
-from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER, Factor, HotLevels
+from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER, HotLevels
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import lookup_all
-from halfstar.operators.partitioning import has_many_splits
+from halfstar.operators.passes import repeated_passes
 from halfstar.operators.tastes import pair_residuals
 from halfstar.sources.scratch import materialize, release
 
@@ -59,19 +59,17 @@ def fit_latent(
     residuals = pair_residuals(rows, baseline, hot)
     start = ", ".join(f"xxhash64({seed}, {i}, item_id) / pow(2, 64)" for i in range(rank))
     tastes = {ITEM: baseline.tables[ITEM].selectExpr("item_id", "n", f"array({start}) AS taste")}
-    for solved, fixed in [(USER, ITEM), (ITEM, USER)] * iterations:
-        joined = lookup_all(residuals, [hot.lookup(fixed, tastes[fixed], "taste")])
-        if has_many_splits(residuals):
-            # Summing before the shuffle would save no rows, but widen each to a whole matrix.
-            joined = hot.of(solved, baseline.tables[solved]).bring_together(joined)
-        stale = [tastes[solved]] if solved in tastes else []
-        tastes[solved] = materialize(_solve(joined, solved, rank, regularization))
-        release(*stale)
+    with repeated_passes(residuals, hot) as passes:
+        for solved, fixed in [(USER, ITEM), (ITEM, USER)] * iterations:
+            joined = passes.join([passes.lookup(fixed, tastes[fixed], "taste")])
+            stale = [tastes[solved]] if solved in tastes else []
+            tastes[solved] = passes.store(_solve(joined, passes.key(solved), rank, regularization))
+            release(*stale)
     release(residuals)
-    return LatentModel(baseline, tastes[USER], tastes[ITEM], rank)
+    return LatentModel(baseline, tastes[USER].select("user_id", "n", "taste"), tastes[ITEM], rank)
 
 
-def _solve(joined: DataFrame, factor: Factor, rank: int, regularization: float) -> DataFrame:
+def _solve(joined: DataFrame, key: list[str], rank: int, regularization: float) -> DataFrame:
     """Each level's ridge regression of ``residual`` on the other side's ``taste``."""
     rows, columns = np.triu_indices(rank)
     sums = [f"taste[{i}] * taste[{j}]" for i, j in zip(rows, columns)]
@@ -86,6 +84,6 @@ def _solve(joined: DataFrame, factor: Factor, rank: int, regularization: float)
         return pa.ListArray.from_arrays(np.arange(0, len(tastes) + 1, rank, np.int32), tastes)
 
     totals = F.expr(f"array({', '.join(f'sum({term})' for term in sums)}) AS totals")
-    equations = joined.groupBy(factor.column).agg(F.count("*").alias("n"), totals)
+    equations = joined.groupBy(*key).agg(F.count("*").alias("n"), totals)
     taste = F.arrow_udf(solve, "array<double>")("n", "totals")
-    return equations.select(factor.column, "n", taste.alias("taste"))
+    return equations.select(*key, "n", taste.alias("taste"))

@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import sized
+from halfstar.operators.partitioning import partitions_for, sized
 from halfstar.operators.ranking import TOP_K, top_per_group
 from halfstar.session import ship_with_tasks, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 BLOCK_SIZE = 2_000
 
+# Matches are sorted to be ranked, so a task takes those of only so many items.
+ITEMS_PER_TASK = 50_000
+
 # Pivots are sent to every task, so their number is bounded. Larger cells just get more blocks.
 MAX_PIVOTS = 16_384
 
@@ -71,6 +74,7 @@ def nearest_by_taste(items: DataFrame, k: int = TOP_K, block_size: int = BLOCK_S
     visits = blocks.repartition(tasks, "cell", "part").mapInPandas(plan_visits, VISIT_SCHEMA)
     hosted = lookup(materialize(visits), blocks, "cell", "part")
     matches = hosted.mapInPandas(compare, MATCH_SCHEMA)
+    matches = matches.repartition(partitions_for(items, ITEMS_PER_TASK), "item_id")
     nearest = top_per_group(matches, ["item_id"], [F.desc("similarity"), "neighbour_id"], k)
     return nearest.select("item_id", "rank", "neighbour_id", "similarity")
 
