@@ -45,3 +45,10 @@ def test_blocks_keep_their_size_and_change_no_taste(spark, spark_without_broadca
         for part in (rows, ratings(spark))
     )
     np.testing.assert_allclose(found, expected, atol=1e-10)
+
+
+def test_further_rounds_of_backfitting_move_no_ratings(spark_without_broadcasts, traffic):
+    rows = ratings(spark_without_broadcasts, "id DIV 4")
+    with traffic() as moved:
+        backfit(rows, [ITEM, USER], rounds=5)
+    assert moved.shuffled < 70 * rows.count()
