@@ -9,18 +9,21 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.literals import double
+from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import STAGED_GRID
 from halfstar.operators.factors import BASELINE_STAGES
 from halfstar.operators.fitting import fit_grid
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import HotKeys, has_many_splits
+from halfstar.operators.partitioning import HotKeys, partitions_for
 from halfstar.operators.tuning import rmse_per_penalty
 from halfstar.sources.scratch import materialize
 
 # Each node makes the interpolated error curve over 0 to 20 about four times more exact.
 CURVE_NODES = 20
 
+# A task keeps sums for each of its users, folds and penalties, so it gets only this many ratings.
+RATINGS_PER_TASK = 100_000
+
 
 def baseline_curve(
     train: DataFrame, test: DataFrame, penalties: Sequence[float] = STAGED_GRID
@@ -62,8 +65,8 @@ def cross_validated_curve(
 
     One pass gives the item stage of every fold, and a second one all user stages and all errors.
     """
-    rows = materialize(rows.withColumn("fold", fold_of_rating(folds)))
-    errors = _fold_errors(_in_every_trial(rows, folds), penalties)
+    rows = materialize(rows.withColumn("fold", fold_of_rating(folds)).drop("ts"))
+    errors = _fold_errors(_user_sums(rows, penalties, folds), penalties, folds)
     points = ", ".join(
         f"struct({double(lam)} AS lam, avg({name}) AS mean_rmse, stddev_samp({name}) AS sd_rmse)"
         for lam, name in zip(penalties, errors.columns[1:])
@@ -71,8 +74,12 @@ def cross_validated_curve(
     return errors.selectExpr(f"array({points}) AS curve").select(F.inline("curve"))
 
 
-def _in_every_trial(rows: DataFrame, folds: int) -> DataFrame:
-    """Each rating once per held-out fold, with its item's ``n`` and ``resid_sum`` outside it."""
+def _user_sums(rows: DataFrame, penalties: Sequence[float], folds: int) -> DataFrame:
+    """Per user and ``lam``, sums of what the item stage leaves when fold ``k`` is held out.
+
+    They are ``fit_<k>`` over the other folds, and ``held_<k>`` and ``squares_<k>`` over the fold's
+    ``m_<k>`` ratings. They far outweigh the ratings, and so are made after the shuffle.
+    """
     items = materialize(
         rows.groupBy("item_id").agg(
             *(F.expr(f"count_if(fold != {k}) AS n_{k}") for k in range(folds)),
@@ -80,37 +87,45 @@ def _in_every_trial(rows: DataFrame, folds: int) -> DataFrame:
         )
     )
     means = items.selectExpr(*(f"try_divide(sum(sum_{k}), sum(n_{k}))" for k in range(folds)))
-    trials = ", ".join(
-        f"{k}, fold != {k}, rating - {mu}, n_{k}, sum_{k} - n_{k} * {mu}"
-        for k, mu in enumerate(map(double, means.first()))
-    )
-    joined = lookup(rows.drop("ts"), items, "item_id")
-    if has_many_splits(rows):
-        # Summing before the shuffle would save no rows, but widen each by its sums per penalty.
-        joined = HotKeys.in_rows(rows, [["user_id"]])[0].bring_together(joined)
-    stacked = f"stack({folds}, {trials}) AS (trial, fitted, centred, n, resid_sum)"
-    return joined.selectExpr("user_id", stacked)
+    rests, sums = [], ["count(*) AS n"]
+    for k, mu in enumerate(map(double, means.first())):
+        effect = f"if(n_{k} > 0, (sum_{k} - n_{k} * {mu}) / (n_{k} + lam), 0D)"
+        rests.append(f"rating - {mu} - {effect} AS rest_{k}")
+        sums += [
+            f"count_if(fold = {k}) AS m_{k}",
+            f"sum(if(fold = {k}, 0D, rest_{k})) AS fit_{k}",
+            f"sum(if(fold = {k}, rest_{k}, 0D)) AS held_{k}",
+            f"sum(if(fold = {k}, rest_{k} * rest_{k}, 0D)) AS squares_{k}",
+        ]
 
+    def summed(part: DataFrame) -> DataFrame:
+        repeated = part.selectExpr("*", f"explode(array_distinct({doubles(penalties)})) AS lam")
+        left = repeated.selectExpr("user_id", "lam", "fold", *rests)
+        return left.groupBy("user_id", "lam").agg(*map(F.expr, sums))
 
-def _fold_errors(trials: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    (hot,) = HotKeys.in_rows(rows, [["user_id"]])
+    joined = lookup(rows, items, "item_id")
+    return hot.per_key(joined, partitions_for(rows, RATINGS_PER_TASK), summed)
+
+
+def _fold_errors(users: DataFrame, penalties: Sequence[float], folds: int) -> DataFrame:
     """Per ``trial``, a column with the error under each penalty; null for an empty fold.
 
     The squares of ``rest - b`` expand to sums over ``rest``, so the user effect ``b`` doesn't have
     to be joined back to the rows.
     """
-    sums, errors = ["count_if(fitted) AS n_fit", "count_if(NOT fitted) AS m"], []
-    for i, lam in enumerate(map(double, penalties)):
-        rest = f"(centred - if(n > 0, resid_sum / (n + {lam}), 0D))"
-        sums += [
-            f"sum(if(fitted, {rest}, 0D)) AS fit_{i}",
-            f"sum(if(fitted, 0D, {rest})) AS held_{i}",
-            f"sum(if(fitted, 0D, {rest} * {rest})) AS squares_{i}",
-        ]
-        b = f"if(n_fit > 0, fit_{i} / (n_fit + {lam}), 0D)"
-        squares = f"abs(sum(squares_{i} - {b} * (2 * held_{i} - m * {b})))"
-        errors.append(f"sqrt(try_divide({squares}, sum(m))) AS rmse_{i}")
-    users = trials.groupBy("user_id", "trial").agg(*map(F.expr, sums))
-    return users.groupBy("trial").agg(*map(F.expr, errors))
+    errors = []
+    for k in range(folds):
+        b = f"if(n > m_{k}, fit_{k} / (n - m_{k} + lam), 0D)"
+        squares = f"abs(sum(squares_{k} - {b} * (2 * held_{k} - m_{k} * {b})))"
+        errors.append(F.expr(f"sqrt(try_divide({squares}, sum(m_{k})))"))
+    by_penalty = users.groupBy("lam").agg(F.array(*errors).alias("errors"))
+    trials = by_penalty.select("lam", F.posexplode("errors").alias("trial", "rmse"))
+    columns = [
+        F.expr(f"max(if(lam = {double(lam)}, rmse, NULL)) AS rmse_{i}")
+        for i, lam in enumerate(penalties)
+    ]
+    return trials.groupBy("trial").agg(*columns)
 
 
 def best_real_penalty(train: DataFrame, test: DataFrame, highest: float = 20.0) -> float | None:
