@@ -16,7 +16,7 @@ from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import lookup_all
 from halfstar.operators.passes import repeated_passes
 from halfstar.operators.tastes import pair_residuals
-from halfstar.sources.scratch import materialize, release
+from halfstar.sources.scratch import release
 
 # Chosen by fitting on train and scoring test, both parts of dev.
 RANK = 4
