@@ -12,10 +12,11 @@ from halfstar.functions.literals import double
 from halfstar.functions.metrics import rmse
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import attach_effects, effect_or_zero
-from halfstar.operators.factors import Factor, level_sums, with_levels
+from halfstar.operators.factors import Factor, with_levels
 from halfstar.operators.fitting import fit_candidates
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.operators.partitioning import fits_broadcast
+from halfstar.operators.passes import repeated_passes
 from halfstar.operators.profiles import mean_rating
 from halfstar.sources.scratch import materialize
 
@@ -91,26 +92,27 @@ def order_errors(
     def residual(prefix: Order) -> str:
         return " - ".join([centred, *(effect(prefix[: i + 1]) for i in range(len(prefix)))])
 
-    def lookup_of(factor: Factor, sums: DataFrame, prefixes: list[Order], depth: int) -> Lookup:
-        effects = [
+    def effects_of(factor: Factor, depth: int) -> list[str]:
+        return [
             f"sum_{i} / (n + {double(lam if len(prefix) == depth else 0)}) AS {effect(prefix)}"
-            for i, prefix in enumerate(prefixes)
+            for i, prefix in enumerate(ending_in[factor])
         ]
-        return factor.lookup(sums, *effects)
 
     # A level's earlier effects ride along as averages, so each factor stays a single lookup.
     fitted: list[Lookup] = []
     ending_in: dict[Factor, list[Order]] = {factor: [] for factor in factors}
-    for depth in range(1, len(factors) + 1):
-        for prefix in permutations(factors, depth):
-            ending_in[prefix[-1]].append(prefix)
-        values = {
-            factor: [residual(p[:-1]) if len(p) == depth else effect(p) for p in prefixes]
-            for factor, prefixes in ending_in.items()
-        }
-        sums = level_sums(lookup_all(train, fitted), values)
-        fitted = [lookup_of(f, sums[f], ending_in[f], depth) for f in factors]
-
+    with repeated_passes(train.select("rating", *(f.column for f in factors))) as passes:
+        for depth in range(1, len(factors) + 1):
+            for prefix in permutations(factors, depth):
+                ending_in[prefix[-1]].append(prefix)
+            values = {
+                factor: [residual(p[:-1]) if len(p) == depth else effect(p) for p in prefixes]
+                for factor, prefixes in ending_in.items()
+            }
+            sums = passes.sums(fitted, values)
+            fitted = [passes.lookup(f, sums[f], *effects_of(f, depth)) for f in factors]
+
+    fitted = [f.lookup(sums[f], *effects_of(f, len(factors))) for f in factors]
     errors = lookup_all(test, fitted).agg(
         *(
             rmse(F.expr(residual(order))).alias(">".join(factor.name for factor in order))

@@ -52,3 +52,12 @@ def test_further_rounds_of_backfitting_move_no_ratings(spark_without_broadcasts,
     with traffic() as moved:
         backfit(rows, [ITEM, USER], rounds=5)
     assert moved.shuffled < 70 * rows.count()
+
+
+def test_all_orders_of_the_factors_move_the_ratings_once(spark_without_broadcasts, traffic):
+    session = spark_without_broadcasts.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "5kb")
+    rows = ratings(session, "id DIV 8").withColumn("genres", F.lit("Drama"))
+    with traffic() as moved:
+        order_errors(rows, rows.where("user_id < 9"), [ITEM, USER, GENRES]).collect()
+    assert moved.shuffled < 28 * rows.count()
