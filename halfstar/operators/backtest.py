@@ -1,8 +1,8 @@
 """Predicting each year by an item and user model that is fitted on all earlier years.
 
 All years are fitted in the same passes. An item's effects for all of them come from its totals per
-year and are joined to a rating at once. Only then is the rating repeated, for each tested year
-that it precedes or belongs to.
+year and are joined to a rating at once. Only when a user's ratings lie together are they repeated,
+for each tested year that they precede or belong to.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar
 from halfstar.functions.penalties import DEFAULT_PENALTY, shrink
 from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import HotKeys, partitions_for
 from halfstar.operators.profiles import MIN_SUPPORT, rating_totals, roll_up
 from halfstar.sources.scratch import materialize
 
+# A task keeps sums for each of its users and each year, so it gets only this many ratings.
+RATINGS_PER_TASK = 500_000
+
 
 def yearly_backtest(
     rows: DataFrame, lam: float = DEFAULT_PENALTY, min_rows: int = MIN_SUPPORT
@@ -33,15 +37,17 @@ def yearly_backtest(
     effect = shrink(F.sum(F.expr("rating_sum - n * mu")), F.sum("n"), lam).alias("effect")
     by_year = F.map_from_entries(F.collect_list(F.struct("year", "effect"))).alias("effects")
     items = earlier.groupBy("item_id", "year").agg(effect).groupBy("item_id").agg(by_year)
-    repeated = lookup(rows, materialize(items), "item_id").select("*", each_year)
-    repeated = repeated.where("rated_in <= year").selectExpr(
-        "year",
-        "user_id",
-        "rated_in < year AS fitted",
-        "rating - mu AS centred",
-        "effects[year] AS b_item",
-    )
-    errors = _error_totals(repeated, lam)
+
+    def user_sums(part: DataFrame) -> DataFrame:
+        repeated = part.select("*", each_year).where("rated_in <= year")
+        columns = "rated_in < year AS fitted", "rating - mu AS centred", "effects[year] AS b_item"
+        return _user_sums(repeated.selectExpr("year", "user_id", *columns))
+
+    needed = F.map_filter("effects", lambda year, _: year >= F.col("rated_in"))
+    joined = lookup(rows, materialize(items), "item_id").withColumn("effects", needed)
+    (hot,) = HotKeys.in_rows(rows, [["user_id"]])
+    users = hot.per_key(joined, partitions_for(rows, RATINGS_PER_TASK), user_sums)
+    errors = _error_totals(users, lam)
     return errors.join(years, "year").selectExpr(
         "year",
         "n_fit",
@@ -64,13 +70,8 @@ def _years(totals: DataFrame) -> DataFrame:
     )
 
 
-def _error_totals(repeated: DataFrame, lam: float) -> DataFrame:
-    """Fit the users and sum each year's squared errors in one aggregation.
-
-    The squares of ``rest - b`` expand to sums over ``rest``, so the user effect ``b`` doesn't have
-    to be joined back to the rows.
-    """
-    n = F.col("n")
+def _user_sums(repeated: DataFrame) -> DataFrame:
+    """Per year and user, the sums over the fitted ratings and those over the scored ones."""
     return (
         repeated.withColumn("rest", F.expr("centred - coalesce(b_item, 0D)"))
         .groupBy("year", "user_id")
@@ -83,7 +84,18 @@ def _error_totals(repeated: DataFrame, lam: float) -> DataFrame:
             F.expr("sum(if(fitted, 0D, rest * rest)) AS rest_squares"),
             F.expr("sum(if(fitted, 0D, centred * centred)) AS centred_squares"),
         )
-        .withColumn("b", F.when(n > 0, shrink(F.col("resid_sum"), n, lam)).otherwise(0.0))
+    )
+
+
+def _error_totals(users: DataFrame, lam: float) -> DataFrame:
+    """Fit the users and sum each year's squared errors.
+
+    The squares of ``rest - b`` expand to sums over ``rest``, so the user effect ``b`` doesn't have
+    to be joined back to the rows.
+    """
+    n = F.col("n")
+    return (
+        users.withColumn("b", F.when(n > 0, shrink(F.col("resid_sum"), n, lam)).otherwise(0.0))
         .groupBy("year")
         .agg(
             F.expr("sum(if(n = 0, m, new_items)) AS n_unseen"),

@@ -30,3 +30,9 @@ def test_cross_validation_shuffles_ratings_and_not_sums_per_penalty(spark, traff
     with traffic() as moved:
         cross_validated_curve(rows).collect()
     assert moved.shuffled < 80 * ROWS
+
+
+def test_the_backtest_gives_a_task_a_bounded_share_of_the_users(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.backtest.RATINGS_PER_TASK", ROWS // 30)
+    plan = plan_of(yearly_backtest(ratings(spark)))
+    assert re.findall(r"hashpartitioning\([^)]*user_id[^)]* (\d+)\)", plan) == ["30"]
