@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
-from halfstar.operators.factors import Factor, HotLevels, level_sums, with_levels
+from halfstar.operators.factors import Factor, HotLevels, count_and_sums, level_sums, with_levels
 from halfstar.operators.joins import lookup_all
-from halfstar.operators.partitioning import HotKeys, has_many_splits
-from halfstar.sources.scratch import materialize
+from halfstar.operators.partitioning import (
+    HotKeys,
+    fits_broadcast,
+    has_many_splits,
+    is_large,
+    partitions_for,
+)
+from halfstar.sources.scratch import materialize, materialize_buckets
 
 
 @dataclass(frozen=True)
@@ -126,6 +132,8 @@ def fit_grid(
     fit = fit_separately(rows, factors[:1], penalties, mu)
     remaining = list(factors[1:])
     while any(factor.grows for factor in remaining):
+        if _pays_to_gather(fit, rows, remaining):
+            return _add_gathered(fit, rows, remaining)
         fit = _add_stages(fit, rows, [remaining.pop(0)])
     return _add_stages(fit, rows, remaining) if remaining else fit
 
@@ -149,7 +157,55 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
         # Summing before the shuffle would save no rows, but widen each by a sum per penalty.
         (hot,) = HotKeys.in_rows(rows, [[factors[0].column]])
         joined = hot.bring_together(joined)
-    shared = level_sums(joined, {factor: residuals for factor in factors})
+    return _with_shared(fit, rows, level_sums(joined, {factor: residuals for factor in factors}))
+
+
+def _pays_to_gather(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> bool:
+    """Whether only the first factor grows, its sums are costly to move, and no level is hot."""
+    first, *later = factors
+    if any(factor.grows for factor in later) or not (later or len(fit.penalties) > 1):
+        return False
+    if not is_large(rows):
+        return False
+    for factor, sums in fit.sums.items():
+        fit.hot.of(factor, sums)
+    return not fit.hot.in_rows(first, rows).digests
+
+
+def _add_gathered(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> GridFit:
+    """Append a growing stage and the small ones after it, shuffling the rows by its level once.
+
+    Under one penalty, a window takes the level's effect off its rows. Under a grid, a level's sums
+    outweigh its rows. So the rows are stored instead, and are summed in place wherever needed.
+    """
+    first, *later = factors
+    count, centred = partitions_for(rows), f"rating - {double(fit.mu)}"
+    # Broadcast effects are joined after the shuffle, which keeps the shuffled rows narrow.
+    by_broadcast = all(map(fits_broadcast, fit.sums.values()))
+    source = rows.repartition(count, first.column) if by_broadcast else rows
+    joined, residuals = fit.subtract(source, centred, list(fit.sums))
+    joined = joined.drop(*set(rows.columns) - {"rating", *(factor.column for factor in factors)})
+    gathered = joined if by_broadcast else joined.repartition(count, first.column)
+    if len(fit.penalties) == 1:
+        (residual,), over = residuals, f"OVER (PARTITION BY {first.column})"
+        effect = F.expr(f"sum({residual}) {over} / (count(*) {over} + {double(fit.penalties[0])})")
+        has_level = F.col(first.column).isNotNull() | F.lit(first.null_is_level)
+        values = {first: residuals, **{factor: [f"{residual} - _effect"] for factor in later}}
+        shared = level_sums(gathered.withColumn("_effect", F.when(has_level, effect)), values)
+        return _with_shared(fit.with_stage(first, shared.pop(first)), rows, shared)
+
+    filed = materialize_buckets(gathered, first.column, count)
+    fit = fit.with_stage(first, filed.groupBy(first.column).agg(*count_and_sums(residuals)))
+    if not later:
+        return fit
+    joined, changes = fit.subtract(filed, "0D", [first])
+    left = [f"{residual} + ({change})" for residual, change in zip(residuals, changes)]
+    return _with_shared(fit, rows, level_sums(joined, {factor: left for factor in later}))
+
+
+def _with_shared(fit: GridFit, rows: DataFrame, shared: Mapping[Factor, DataFrame]) -> GridFit:
+    """Append stages whose sums were all taken over what ``fit`` leaves of the ratings."""
+    factors = list(shared)
     fit = fit.with_stage(factors[0], shared[factors[0]])
     for position, factor in enumerate(factors[1:], start=1):
         fit = fit.with_stage(factor, _net_of(fit, rows, factors[:position], factor, shared[factor]))

@@ -104,7 +104,8 @@ def nested_splits(
     rows: DataFrame, holdout_seed: int = HOLDOUT_SEED, tuning_seed: int = TUNING_SEED
 ) -> tuple[Split, Split]:
     """The holdout split of ``rows`` and the tuning split of its dev side, from one stored copy."""
-    outer = holdout_split(materialize(with_tickets(rows, holdout_seed, tuning_seed)), holdout_seed)
+    stored = materialize(with_tickets(rows, holdout_seed, tuning_seed), "zstd")
+    outer = holdout_split(stored, holdout_seed)
     sides = (side.drop(ticket_column(tuning_seed)) for side in vars(outer).values())
     return Split(*sides), tuning_split(outer.fit, tuning_seed)
 

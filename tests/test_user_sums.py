@@ -36,3 +36,21 @@ def test_the_backtest_gives_a_task_a_bounded_share_of_the_users(spark, monkeypat
     monkeypatch.setattr("halfstar.operators.backtest.RATINGS_PER_TASK", ROWS // 30)
     plan = plan_of(yearly_backtest(ratings(spark)))
     assert re.findall(r"hashpartitioning\([^)]*user_id[^)]* (\d+)\)", plan) == ["30"]
+
+
+def test_a_grid_fit_shuffles_ratings_and_not_sums_per_penalty(spark, traffic):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
+    rows = ratings(session)
+    with traffic() as moved:
+        baseline_curve(rows, rows.where("user_id < 100")).collect()
+    assert moved.shuffled < 30 * ROWS
+
+
+@pytest.mark.parametrize("penalties", [[2.0], [1.0, 2.0]])
+def test_gathering_the_users_changes_no_effect(spark, spark_without_broadcasts, penalties):
+    found, expected = (
+        fit_grid(ratings(session), FINAL_STAGES, penalties).at(2.0).to_frame().toArrow()
+        for session in (spark_without_broadcasts, spark)
+    )
+    assert_same_tables(found, expected)
