@@ -61,3 +61,10 @@ def test_all_orders_of_the_factors_move_the_ratings_once(spark_without_broadcast
     with traffic() as moved:
         order_errors(rows, rows.where("user_id < 9"), [ITEM, USER, GENRES]).collect()
     assert moved.shuffled < 28 * rows.count()
+
+
+def test_a_joint_fit_moves_the_ratings_once(spark_without_broadcasts, traffic):
+    rows = ratings(spark_without_broadcasts)
+    with traffic() as moved:
+        fit_jointly(rows)
+    assert moved.shuffled < 25 * rows.count()
