@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from halfstar.functions import calendar
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import HotKeys, partitions_for
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
 # The size of Spark's bitmaps.
 POSITION_BITS = 15
 
+# A bitmap takes 4 KB in a sort however well it compresses, so tasks are sized by their number.
+BITMAPS_PER_TASK = 16_384
+
 BITMAP = ("entity", "bucket")
 SUMMARY_KEY = ("date", *BITMAP)
 RANGE = ("first_date", "last_date")
@@ -29,20 +33,17 @@ RANGE = ("first_date", "last_date")
 def daily_bitmaps(rows: DataFrame) -> DataFrame:
     """``(date, entity, bucket, n, bitmap)``: the user or item ids of a day, and their ratings.
 
-    The ids are counted and brought together first. Building bitmaps before the shuffle would send
-    4 KB for nearly every rating of a large table.
+    The ids are brought together first. Building bitmaps before the shuffle would send 4 KB for
+    nearly every rating of a large table.
     """
     dated = rows.withColumn("date", calendar.date(F.col("ts"))).dropna(subset="date")
-    position = F.pmod("id", 2**POSITION_BITS)
-    return (
-        dated.unpivot("date", PAIR, "entity", "id")
-        .groupBy("date", "entity", "id")
-        .count()
-        .withColumn("bucket", F.shiftright("id", POSITION_BITS))
-        .repartition(*SUMMARY_KEY)
-        .groupBy(*SUMMARY_KEY)
-        .agg(F.sum("count").alias("n"), F.bitmap_construct_agg(position).alias("bitmap"))
-    )
+    ids = dated.unpivot("date", PAIR, "entity", "id")
+    ids = ids.withColumn("bucket", F.shiftright("id", POSITION_BITS))
+    bitmap = F.bitmap_construct_agg(F.pmod("id", 2**POSITION_BITS))
+    totals = F.count("*").alias("n"), bitmap.alias("bitmap")
+    (hot,) = HotKeys.in_rows(ids, [SUMMARY_KEY])
+    tasks = partitions_for(ids)
+    return hot.per_key(ids, tasks, lambda part: part.groupBy(*SUMMARY_KEY).agg(*totals))
 
 
 def range_densities(ranges: DataFrame, summaries_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -94,7 +95,7 @@ def turnover(summaries: DataFrame, period: Column) -> DataFrame:
     in_both = F.sum(active).over(with_previous) - F.bitmap_count(union.over(with_previous))
     so_far = F.bitmap_count(union.over(in_order))
     return (
-        _merged(summaries.withColumn("period", period), "period")
+        _merged(summaries.withColumn("period", period), "period", by_bucket=True)
         .withColumns({"n_active": active, "n_retained": in_both, "n_so_far": so_far})
         .withColumn("n_new", F.col("n_so_far") - F.lag("n_so_far", 1, 0).over(in_order))
         .groupBy("period", "entity")
@@ -103,6 +104,9 @@ def turnover(summaries: DataFrame, period: Column) -> DataFrame:
     )
 
 
-def _merged(bitmaps: DataFrame, *group: str) -> DataFrame:
+def _merged(bitmaps: DataFrame, *group: str, by_bucket: bool = False) -> DataFrame:
+    """One bitmap per group and bucket. ``by_bucket`` keeps the groups of a bucket in one task."""
     totals = F.sum("n").alias("n"), F.bitmap_or_agg("bitmap").alias("bitmap")
-    return bitmaps.groupBy(*group, *BITMAP).agg(*totals)
+    key = BITMAP if by_bucket else (*group, *BITMAP)
+    dealt = bitmaps.repartition(partitions_for(bitmaps, BITMAPS_PER_TASK), *key)
+    return dealt.groupBy(*group, *BITMAP).agg(*totals)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.calendar import unix_second
 from halfstar.functions.ratings import is_usable
-from halfstar.operators.bitmaps import SUMMARY_KEY, daily_bitmaps, range_densities, turnover
+from halfstar.operators.bitmaps import (
+    BITMAPS_PER_TASK,
+    SUMMARY_KEY,
+    daily_bitmaps,
+    range_densities,
+    turnover,
+)
 from halfstar.operators.joins import union_all
 from halfstar.operators.point_in_time import scores_as_of
 from halfstar.plans.upkeep import apply_once
@@ -29,7 +35,8 @@ class DailySummaries:
     """Who rated and what was rated on each day. Any range of days is answered from these alone."""
 
     def __init__(self, location: Location) -> None:
-        self.table = KeyedTable(location, SUMMARY_KEY, by_period(F.col("date"), PERIOD_DAYS))
+        periods = by_period(F.col("date"), PERIOD_DAYS, rows_per_task=BITMAPS_PER_TASK)
+        self.table = KeyedTable(location, SUMMARY_KEY, periods)
 
     def create(self, history: Callable[[], DataFrame]) -> None:
         """Summarise the usable ratings that ``history`` reads, unless an earlier run did."""

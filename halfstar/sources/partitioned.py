@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import union_all
-from halfstar.operators.partitioning import sized
+from halfstar.operators.partitioning import partitions_for, sized
 from halfstar.session import shuffle_partitions
 from halfstar.sources.files import Location
+from halfstar.sources.scratch import materialize, release
 from halfstar.sources.stored import WHOLE, Versions
 
 # Files lie in ``rows/write=<name>/part=<number>``.
@@ -31,10 +32,14 @@ SHUFFLE_PARTITIONS_PER_PART = 8
 
 
 class Partitioning(NamedTuple):
-    """A row lies in the partition ``number`` modulo ``count``, which the first write fixes."""
+    """A row lies in the partition ``number`` modulo ``count``, which the first write fixes.
+
+    Give ``rows_per_task`` for rows that are far larger in a writer's memory than compressed.
+    """
 
     number: Column
     count: int | None = None
+    rows_per_task: int | None = None
 
 
 def by_hash(*key: str, count: int | None = None) -> Partitioning:
@@ -42,9 +47,9 @@ def by_hash(*key: str, count: int | None = None) -> Partitioning:
     return Partitioning(F.xxhash64(*key), count)
 
 
-def by_period(date: Column, days: int = 1) -> Partitioning:
+def by_period(date: Column, days: int = 1, rows_per_task: int | None = None) -> Partitioning:
     """A partition for every so many days, so that late rows touch only their own period."""
-    return Partitioning(F.floor(F.unix_date(date) / days), MAX_PARTITIONS)
+    return Partitioning(F.floor(F.unix_date(date) / days), MAX_PARTITIONS, rows_per_task)
 
 
 class PartitionedTable:
@@ -101,9 +106,14 @@ class PartitionedTable:
         before = self.versions.newest().facts if self.exists() else self._blank()
         version, count = self.versions.begin(label), before["count"]
         placed = rows.withColumn(PART, self._part(count))
-        if count > 1:
-            placed = placed.hint("rebalance", PART)
-        placed.write.partitionBy(PART).parquet(f"{self.location.path}/rows/{WRITE}={version.name}")
+        if per_task := self._partitioning.rows_per_task:
+            placed = materialize(placed)
+            spread = F.xxhash64(*(name for name, kind in placed.dtypes if kind != "binary"))
+            dealt = placed.repartitionByRange(partitions_for(placed, per_task), PART, spread)
+        else:
+            dealt = placed.hint("rebalance", PART) if count > 1 else placed
+        dealt.write.partitionBy(PART).parquet(f"{self.location.path}/rows/{WRITE}={version.name}")
+        release(placed)
         new = self._folders(version)
         touched = set(map(basename, new))
         old = [name for name in before["folders"] if stays(basename(name) in touched)]
