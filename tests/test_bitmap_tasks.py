@@ -17,3 +17,12 @@ def test_one_period_is_written_by_many_tasks(spark, output, monkeypatch):
     sizes = [n for _, n in summaries.table.read().groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 2_001
     assert max(sizes) < 400
+
+
+def test_bitmaps_are_merged_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BITMAPS_PER_TASK", 200)
+    daily = bitmaps.daily_bitmaps(scattered_ratings(spark))
+    merged = bitmaps._merged(daily, "date", by_bucket=True)
+    sizes = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_001
+    assert max(sizes) < 400
