@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions import calendar
@@ -16,7 +16,6 @@ from halfstar.functions.penalties import shrink
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, is_usable
 from halfstar.operators.factors import BASELINE_STAGES, ITEM, USER
 from halfstar.operators.fitting import fit_effects
-from halfstar.operators.partitioning import sized
 from halfstar.operators.profiles import rating_totals, with_mean
 from halfstar.plans.loading import MOVIE_COLUMNS, choose_catalogue, set_aside
 from halfstar.session import concurrently
@@ -28,6 +27,9 @@ from halfstar.sources.scratch import output_folder
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.tables import read_table, usable_ratings
 
+# History rows have a null ``event_id``, which sorts below every event.
+PRECEDENCE = ("ts", "event_id", "rating")
+
 
 def upsert_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -56,24 +58,10 @@ def upsert_catalogue(
 def merge_ratings(current: KeyedTable, events: DataFrame) -> None:
     """Upsert usable feed events into a table of each user's current rating per item.
 
-    The later ``ts`` wins, then a feed event over the history, then the higher ``event_id``. Only
-    events that beat the stored row are written, so order and repetition don't matter.
+    The later ``ts`` wins, then a feed event over the history, then the higher ``event_id``, so
+    order and repetition don't matter. Only the partitions of the events' pairs are rewritten.
     """
-    newest = sized(_newest_per_pair(events))
-    stored = current.matching(newest).select(*PAIR, _precedence().alias("stored"))
-    winners = newest.join(stored, PAIR, "left").where(
-        F.isnull("stored") | (_precedence() > F.col("stored"))
-    )
-    current.upsert(winners.drop("stored"))
-
-
-def _precedence() -> Column:
-    """History rows have a null ``event_id``, which sorts below every event."""
-    return F.struct("ts", "event_id", "rating")
-
-
-def _newest_per_pair(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAIR).agg(F.max(_precedence()).alias("newest")).select(*PAIR, "newest.*")
+    current.keep_highest(events.select(*PAIR, *PRECEDENCE), PRECEDENCE)
 
 
 def merge_rating_feed(
@@ -87,7 +75,7 @@ def merge_rating_feed(
     quarantine = SnapshotTable(output / "quarantine" / "rating_feed")
     concurrently(
         spark,
-        lambda: current.read_or_build(lambda: _newest_per_pair(history)),
+        lambda: current.exists() or current.keep_highest(history, PRECEDENCE),
         lambda: quarantine.replace(feed.where(~is_usable())),
     )
     merge_ratings(current, feed.where(is_usable()))

@@ -7,6 +7,7 @@ one, and a replay is recognised by its label. Which partitions a scan opens is l
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from posixpath import basename
 from typing import NamedTuple
@@ -30,6 +31,9 @@ MAX_PARTITIONS = 4_096
 # By default, a table that is cut by hash has a partition for this many of the session's.
 SHUFFLE_PARTITIONS_PER_PART = 8
 
+# A merge cuts the partitions into so many pieces per task, which evens out the tasks.
+PIECES_PER_TASK = 4
+
 
 class Partitioning(NamedTuple):
     """A row lies in the partition ``number`` modulo ``count``, which the first write fixes.
@@ -101,12 +105,23 @@ class PartitionedTable:
         writes = (self.versions.at(number).folder for number in range(self.versions.count()))
         return [root / name for one in writes for name in self._folders(one) if name not in used]
 
-    def _write(self, rows: DataFrame, label: str, stays: Callable[[bool], bool]) -> None:
-        """Commit ``rows`` beside each old partition that ``stays``, given whether they touch it."""
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        stays: Callable[[bool], bool],
+        deal: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Commit ``rows`` beside each old partition that ``stays``, given whether they touch it.
+
+        ``deal`` replaces the shuffle that brings the rows of a partition together.
+        """
         before = self.versions.newest().facts if self.exists() else self._blank()
         version, count = self.versions.begin(label), before["count"]
         placed = rows.withColumn(PART, self._part(count))
-        if per_task := self._partitioning.rows_per_task:
+        if deal is not None:
+            dealt = deal(placed)
+        elif per_task := self._partitioning.rows_per_task:
             placed = materialize(placed)
             spread = F.xxhash64(*(name for name, kind in placed.dtypes if kind != "binary"))
             dealt = placed.repartitionByRange(partitions_for(placed, per_task), PART, spread)
@@ -181,6 +196,27 @@ class KeyedTable(PartitionedTable):
             rows = union_all([self.near(changes).join(changes, self.key, "anti"), changes])
         self._write(rows, label, stays=lambda touched: not touched)
 
+    def keep_highest(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Merge ``rows``, whose keys may repeat. A key keeps its highest row, stored or new.
+
+        ``order`` lists all other columns as they are compared. The one shuffle that brings the
+        rows to their partitions also brings those of a key together.
+        """
+        if self.exists():
+            rows = sized(rows)
+            rows = union_all([self.near(rows), rows])
+
+        def highest(placed: DataFrame) -> DataFrame:
+            tasks, parts = partitions_for(placed), placed.select(PART).distinct().count()
+            pieces = math.ceil(PIECES_PER_TASK * tasks / max(parts, 1))
+            cut = placed.withColumn("_piece", F.pmod(F.hash(*self.key), pieces))
+            grouped = cut.repartition(tasks, PART, "_piece").groupBy(PART, "_piece", *self.key)
+            best = grouped.agg(F.max(F.struct(*order)).alias("_best"))
+            return best.select(*self.key, "_best.*", PART)
+
+        label = f"upsert-{self.versions.count()}"
+        self._write(rows.select(*self.key, *order), label, lambda touched: not touched, highest)
+
     def add(self, amounts: DataFrame, label: str) -> None:
         """Add ``amounts``, one row per key, to the stored counts and sums, once per label."""
         self.upsert(self.totals_with(amounts), label)
