@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
@@ -25,6 +27,11 @@ SURELY_SMALL_BYTES = 4 * 1024 * 1024
 MAX_UNPACKED_BYTES = 64 * 1024 * 1024
 WORD_BYTES = 8
 
+# Among many lookups, a broadcast has room for every date or genre, but not for a large catalogue.
+# Tables are then measured from a smaller size on.
+MAX_REPEATED_ROWS = 50_000
+REPEATED_SIZE_DIVISOR = 16
+
 # A task that sorts or groups narrow rows gets about this many, and is not worth starting for fewer.
 ROWS_PER_TASK = 2_000_000
 MIN_ROWS_PER_TASK = 10_000
@@ -45,7 +52,8 @@ MANY_SPLITS_BYTES = 1024**3
 # Copies of one row are dealt to tasks in chunks of this many.
 COPIES_PER_TASK = 1_000_000
 
-_unpacked: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_unpacked: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
+_many_lookups: ContextVar[bool] = ContextVar("many_lookups", default=False)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -65,22 +73,43 @@ def looks_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
+@contextmanager
+def many_lookups() -> Iterator[None]:
+    """Broadcast only short tables in the joins that are planned inside the block.
+
+    Every action builds its own copy of a broadcast table on the driver. A job that joins the items
+    dozens of times, and several times at once, can't afford what a single join can.
+    """
+    token = _many_lookups.set(True)
+    try:
+        yield
+    finally:
+        _many_lookups.reset(token)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is small enough to broadcast, both as stored and once it is unpacked."""
     if not looks_small(table):
         return False
-    return _surely_small(table) or unpacked_bytes(table) <= MAX_UNPACKED_BYTES
+    if _surely_small(table):
+        return True
+    n_rows, n_bytes = unpacked_size(table)
+    if _many_lookups.get() and n_rows > MAX_REPEATED_ROWS:
+        return False
+    return n_bytes <= MAX_UNPACKED_BYTES
 
 
 def _surely_small(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= min(SURELY_SMALL_BYTES, broadcast_limit(table.sparkSession))
+    limit = SURELY_SMALL_BYTES // (REPEATED_SIZE_DIVISOR if _many_lookups.get() else 1)
+    return estimated_bytes(table) <= min(limit, broadcast_limit(table.sparkSession))
 
 
-def unpacked_bytes(table: DataFrame) -> int:
-    """About what the rows of ``table`` take in memory, measured in one pass over them."""
+def unpacked_size(table: DataFrame) -> tuple[int, int]:
+    """The number of rows of ``table`` and about the bytes that they take in memory, in one pass."""
     if table not in _unpacked:
         rows = table.select(F.struct("*").alias("row"))
-        _unpacked[table] = rows.agg(F.sum(_width(F.col("row"), table.schema))).first()[0] or 0
+        n_rows, n_bytes = rows.agg(F.count("*"), F.sum(_width(F.col("row"), table.schema))).first()
+        _unpacked[table] = n_rows, n_bytes or 0
     return _unpacked[table]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import ERROR_PLACES
 from halfstar.operators import profiles
 from halfstar.operators.joins import union_all
+from halfstar.operators.partitioning import many_lookups
 from halfstar.operators.splits import labelled
 from halfstar.plans.study import Settings, Study, archived_study
 from halfstar.session import concurrently
@@ -33,6 +34,7 @@ def study_report(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_report(archived_study(spark, data_dir, output_dir))
 
 
+@many_lookups()
 def write_report(study: Study) -> DataFrame:
     """Store the report's tables under ``report`` and return ``(metric, value)`` headlines.
 
