@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.literals import double
 from halfstar.operators.factors import Factor, HotLevels, with_levels
-from halfstar.operators.joins import lookup_all, union_all
-from halfstar.operators.passes import Passes
+from halfstar.operators.joins import union_all
+from halfstar.operators.passes import Passes, passes_over
 from halfstar.session import concurrently
 from halfstar.sources.scratch import materialize
 
 
-def effect_table(sums: DataFrame, factor: Factor, resid_sum: str, lam: float) -> DataFrame:
+def effect_table(
+    sums: DataFrame, factor: Factor, resid_sum: str, lam: float, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn a factor's row counts and residual sums into its table in an :class:`EffectModel`."""
     return sums.selectExpr(
+        *keep,
         factor.column,
         "n",
         f"{resid_sum} AS resid_sum",
@@ -39,9 +42,9 @@ def attach_effects(
 
     Give ``hot`` if the tables were fitted on these rows.
     """
-    by_level = Factor.lookup if hot is None else hot.lookup
-    lookups = [by_level(f, table, f"effect AS b_{f.name}") for f, table in tables.items()]
-    return lookup_all(with_levels(rows, tables), lookups)
+    passes = passes_over(with_levels(rows, tables), hot)
+    lookups = [passes.lookup(f, table, f"effect AS b_{f.name}") for f, table in tables.items()]
+    return passes.join(lookups)
 
 
 def effect_or_zero(factor: Factor) -> Column:

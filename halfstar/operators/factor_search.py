@@ -16,7 +16,7 @@ from halfstar.operators.factors import Factor, with_levels
 from halfstar.operators.fitting import fit_candidates
 from halfstar.operators.joins import Lookup, lookup_all
 from halfstar.operators.partitioning import fits_broadcast
-from halfstar.operators.passes import repeated_passes
+from halfstar.operators.passes import BLOCK, parts_in_blocks, repeated_passes
 from halfstar.operators.profiles import mean_rating
 from halfstar.sources.scratch import materialize
 
@@ -50,8 +50,15 @@ def select_forward(
     Returns each step's factor name and error, starting with 'mean', or nothing without test rows.
     A step fits all remaining factors in one pass over train and scores them in one over test.
     """
-    centred = F.col("rating") - F.lit(mean_rating(train))
-    train, test = (with_levels(r, factors).withColumn("residual", centred) for r in (train, test))
+    with parts_in_blocks(factors, train, test) as (_, train, test):
+        centred = F.col("rating") - F.lit(mean_rating(train))
+        train, test = (rows.withColumn("residual", centred) for rows in (train, test))
+        return _forward_steps(train, test, factors, lam, min_gain)
+
+
+def _forward_steps(
+    train: DataFrame, test: DataFrame, factors: Sequence[Factor], lam: float, min_gain: float
+) -> list[tuple[str, float]]:
     steps, remaining = [], list(factors)
     while remaining:
         candidates = fit_candidates(train, remaining, lam)
@@ -72,7 +79,7 @@ def _take_out(rows: DataFrame, factor: Factor, table: DataFrame) -> DataFrame:
     """Subtract a stage from ``residual``, storing the rows if that took a shuffle."""
     left = F.col("residual") - effect_or_zero(factor)
     result = attach_effects(rows, {factor: table}).withColumn("residual", left).select(rows.columns)
-    return result if fits_broadcast(table) else materialize(result)
+    return result if BLOCK in rows.columns or fits_broadcast(table) else materialize(result)
 
 
 def order_errors(

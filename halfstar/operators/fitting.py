@@ -20,6 +20,7 @@ from halfstar.operators.partitioning import (
     is_large,
     partitions_for,
 )
+from halfstar.operators.passes import block_columns, passes_over
 from halfstar.sources.scratch import materialize, materialize_buckets
 
 
@@ -229,5 +230,5 @@ def fit_candidates(
     residuals: DataFrame, factors: Sequence[Factor], lam: float = DEFAULT_PENALTY
 ) -> dict[Factor, DataFrame]:
     """The effect table that each factor would get as the next stage, from a ``residual`` column."""
-    sums = level_sums(residuals, {factor: ["residual"] for factor in factors})
-    return {factor: effect_table(table, factor, "sum_0", lam) for factor, table in sums.items()}
+    sums = passes_over(residuals).sums([], {factor: ["residual"] for factor in factors})
+    return {f: effect_table(t, f, "sum_0", lam, block_columns(t)) for f, t in sums.items()}

@@ -7,16 +7,33 @@ each block returns one sum for it. A hot item is thus no burden on any task.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.factors import USER, Factor, HotLevels, count_and_sums, level_sums
-from halfstar.operators.joins import Lookup, lookup_all
+from halfstar.operators.factors import (
+    USER,
+    Factor,
+    HotLevels,
+    count_and_sums,
+    level_sums,
+    with_levels,
+)
+from halfstar.operators.joins import Lookup, lookup_all, union_all
 from halfstar.operators.partitioning import is_large, partitions_for
-from halfstar.sources.scratch import freeing_shuffles, materialize, materialize_buckets, release
+from halfstar.session import holding_setting
+from halfstar.sources.scratch import (
+    deal_into_buckets,
+    freeing_shuffles,
+    materialize,
+    materialize_buckets,
+    release,
+)
 
 BLOCK = "_block"
 ROWS_PER_BLOCK = 4_000_000
@@ -27,16 +44,19 @@ LABELS_TRIED = 64
 # While this is on, Spark reshuffles tables that are partitioned by only a part of the join key.
 WHOLE_KEY_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
 
+_open_blocks: ContextVar[BlockedPasses | None] = ContextVar("open_blocks", default=None)
+
 
 class Passes:
-    """Passes over rows that are few enough for plain joins."""
+    """Passes with plain joins. Give ``hot`` if the tables to join were fitted on such rows."""
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows
+    def __init__(self, rows: DataFrame, hot: HotLevels | None = None) -> None:
+        self.rows, self.hot = rows, hot
 
     def lookup(self, factor: Factor, table: DataFrame, *expressions: str) -> Lookup:
         """A lookup for :meth:`join` of SQL expressions over a table with one row per level."""
-        return factor.lookup(table, *expressions)
+        by_level = Factor.lookup if self.hot is None else self.hot.lookup
+        return by_level(factor, table, *expressions)
 
     def join(self, lookups: Iterable[Lookup]) -> DataFrame:
         """The rows with the columns of the lookups."""
@@ -51,16 +71,16 @@ class Passes:
         return materialize(table)
 
     def sums(
-        self, lookups: Iterable[Lookup], values: Mapping[Factor, Sequence[str]]
+        self, lookups: Sequence[Lookup], values: Mapping[Factor, Sequence[str]]
     ) -> dict[Factor, DataFrame]:
         """The :func:`level_sums` of the joined rows."""
-        joined = self.join(lookups)
+        joined = self.join(lookups) if lookups else self.rows
         shuffled = {f: texts for f, texts in values.items() if BLOCK not in self.key(f)}
         sums = level_sums(joined, shuffled) if shuffled else {}
         for factor in values.keys() - shuffled.keys():
             grouped = joined.groupBy(*self.key(factor))
             sums[factor] = self.store(grouped.agg(*count_and_sums(values[factor])))
-        return sums
+        return {factor: sums[factor] for factor in values}
 
 
 class BlockedPasses(Passes):
@@ -73,10 +93,12 @@ class BlockedPasses(Passes):
         hot_users, self._count = hot.in_rows(USER, rows), partitions_for(rows, ROWS_PER_BLOCK)
         self._users_stay = not hot_users.digests
         self._routes: dict[Factor, DataFrame] = {}
+        self._routing = threading.Lock()
         piece = F.lit(0) if self._users_stay else hot_users.salt(rows)
         number = F.pmod(F.xxhash64(USER.column, piece), self._count).cast("int")
         placed = rows.withColumn(BLOCK, _labels(rows.sparkSession, self._count)[number])
-        super().__init__(self.store(placed.repartition(self._count, BLOCK)))
+        self._stored = deal_into_buckets(placed, BLOCK, self._count)
+        super().__init__(self._stored)
 
     def lookup(self, factor: Factor, table: DataFrame, *expressions: str) -> Lookup:
         if not factor.grows or factor.null_is_level:
@@ -107,13 +129,14 @@ class BlockedPasses(Passes):
 
     def close(self) -> None:
         """Free the blocks. Tables stored from them stay."""
-        release(self.rows, *self._routes.values())
+        release(self._stored, *self._routes.values())
 
     def _route(self, factor: Factor) -> DataFrame:
         """The blocks in which each level occurs."""
-        if factor not in self._routes:
-            met = self.rows.select(BLOCK, factor.column).distinct().groupBy(factor.column)
-            self._routes[factor] = materialize(met.agg(F.collect_list(BLOCK).alias("_blocks")))
+        with self._routing:
+            if factor not in self._routes:
+                met = self._stored.select(BLOCK, factor.column).distinct().groupBy(factor.column)
+                self._routes[factor] = materialize(met.agg(F.collect_list(BLOCK).alias("_blocks")))
         return self._routes[factor]
 
 
@@ -124,16 +147,49 @@ def repeated_passes(rows: DataFrame, hot: HotLevels | None = None) -> Iterator[P
     if USER.column not in rows.columns or not is_large(rows):
         yield Passes(rows)
         return
-    with freeing_shuffles(spark):
-        passes, before = BlockedPasses(rows, hot), spark.conf.get(WHOLE_KEY_SETTING)
-        spark.conf.set(WHOLE_KEY_SETTING, "false")
+    with freeing_shuffles(spark), holding_setting(spark, WHOLE_KEY_SETTING, "false"):
+        passes = BlockedPasses(rows, hot)
+        token = _open_blocks.set(passes)
         try:
             yield passes
         finally:
-            spark.conf.set(WHOLE_KEY_SETTING, before)
+            _open_blocks.reset(token)
             passes.close()
 
 
+@contextmanager
+def parts_in_blocks(factors: Iterable[Factor], *parts: DataFrame) -> Iterator[list[DataFrame]]:
+    """The ratings and levels of all ``parts`` together and then of each, for repeated passes.
+
+    Fitting on them and scoring them moves no rating, and sends no item's effect to the driver.
+    Results must be stored by the end of the block.
+    """
+    factors = list(factors)
+    columns = dict.fromkeys(["rating", *(factor.column for factor in factors)])
+    numbered = (
+        with_levels(part, factors).select(*columns, F.lit(number).alias("_part"))
+        for number, part in enumerate(parts)
+    )
+    with repeated_passes(union_all(numbered)) as passes:
+        each = (passes.rows.where(F.col("_part") == number) for number in range(len(parts)))
+        yield [rows.drop("_part") for rows in (passes.rows, *each)]
+
+
+def passes_over(rows: DataFrame, hot: HotLevels | None = None) -> Passes:
+    """Passes that use the blocks of the enclosing :func:`repeated_passes` for rows from them."""
+    blocks = _open_blocks.get()
+    if blocks is None or BLOCK not in rows.columns:
+        return Passes(rows, hot)
+    view = copy(blocks)
+    view.rows, view.hot = rows, hot
+    return view
+
+
+def block_columns(rows: DataFrame) -> list[str]:
+    """What a selection from ``rows`` has to keep for them to stay in their blocks, if any."""
+    return [BLOCK] if BLOCK in rows.columns else []
+
+
 def _labels(spark: SparkSession, count: int) -> Column:
     """An array with a label for each block, such that no two blocks share a bucket."""
     tried = spark.range(LABELS_TRIED * count).selectExpr("int(id) AS label")

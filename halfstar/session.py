@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -13,6 +15,9 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_settings_lock = threading.Lock()
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,6 +34,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def holding_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the block. Of blocks that overlap, the last to end restores it."""
+    with _settings_lock:
+        earlier = _earlier_values.setdefault((spark, name), [])
+        earlier.append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, earlier.pop())
+            if not earlier:
+                del _earlier_values[spark, name]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors needn't have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -16,10 +16,16 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from halfstar.session import holding_setting
 from halfstar.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# A task writes to at most so many buckets at once, and buffers a row group of this size for each.
+MAX_OPEN_BUCKETS = 128
+DEALT_ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
@@ -62,12 +68,8 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     Otherwise they stay until a garbage collection, and a job of many steps needs the disk space of
     all of them. Steps that store their result have no further use for those files.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with holding_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
@@ -104,9 +106,35 @@ def materialize_buckets(rows: DataFrame, column: str, count: int) -> DataFrame:
 
     Grouping or joining the result by that column doesn't shuffle it.
     """
-    spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
-    folder = scratch_folder(spark, "buckets")
-    writer = _writer(rows).bucketBy(count, column)
+    return _save_buckets(rows.sparkSession, _writer(rows).bucketBy(count, column))
+
+
+def deal_into_buckets(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Like :func:`materialize_buckets`, for rows that may lie anywhere.
+
+    While the buckets are few, each task writes straight to all of them, which takes a fraction of
+    the space of a shuffle. The setting for that would upset writes that are under way in other
+    threads, so it is made in a session of its own.
+    """
+    if count > MAX_OPEN_BUCKETS:
+        return materialize_buckets(rows.repartition(count, column), column, count)
+    spark, view = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(OPEN_FILES_SETTING, str(count + 1))
+    rows.createGlobalTempView(view)
+    try:
+        writer = _writer(own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+        writer = writer.option("parquet.block.size", DEALT_ROW_GROUP_BYTES)
+        return _save_buckets(spark, writer.bucketBy(count, column))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _save_buckets(spark: SparkSession, writer: DataFrameWriter) -> DataFrame:
+    name, folder = f"halfstar_{uuid.uuid4().hex}", scratch_folder(spark, "buckets")
     writer.saveAsTable(name, "parquet", path=folder.qualified(), compression="zstd")
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # only the catalog entry, which the scan no longer needs

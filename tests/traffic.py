@@ -17,10 +17,11 @@ UNLOGGED_EVENTS = [
 
 @dataclass
 class Traffic:
-    """The bytes that all stages shuffled, and the most that one of them sent to the driver."""
+    """The bytes that all stages shuffled, and the most that one sent to the driver or shuffled."""
 
     shuffled: int = 0
     largest_result: int = 0
+    most_rows_shuffled: int = 0
 
 
 @contextmanager
@@ -37,6 +38,8 @@ def measured_traffic(spark, event_folder):
             if event["Event"] == "SparkListenerStageCompleted":
                 totals = {a.get("Name"): a["Value"] for a in event["Stage Info"]["Accumulables"]}
                 moved.shuffled += totals.get("internal.metrics.shuffle.write.bytesWritten", 0)
+                rows = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
+                moved.most_rows_shuffled = max(moved.most_rows_shuffled, rows)
                 sent = totals.get("internal.metrics.resultSize", 0)
                 moved.largest_result = max(moved.largest_result, sent)
     assert moved.largest_result, "the event log shows no stage"
