@@ -83,3 +83,7 @@ def test_the_last_of_overlapping_blocks_restores_a_setting(spark):
 
 def test_forward_selection_shuffles_no_ratings(check_job):
     check_job("forward_factor_selection")
+
+
+def test_similar_items_shuffles_ratings_only_in_packs(check_job):
+    check_job("similar_items")
