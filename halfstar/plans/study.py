@@ -19,6 +19,7 @@ from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.operators import tuning
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.joins import enrich, union_all
+from halfstar.operators.partitioning import many_lookups
 from halfstar.operators.profiles import mean_rating
 from halfstar.operators.sampling import HELD_SHARE, with_tickets
 from halfstar.operators.splits import (
@@ -132,7 +133,7 @@ class Study:
         """The four checked row sets, with title, genres and the UTC ``date`` of each rating."""
         tables = [rating_table(self.output / field.name) for field in fields(StudySplits)]
         if not all(table.exists() for table in tables):
-            with scratch_scope():
+            with scratch_scope(), many_lookups():
                 self._split(tables)
         return StudySplits(*(table.read() for table in tables))
 
@@ -158,7 +159,7 @@ class Study:
         )
         if lam is None:
             return None
-        with scratch_scope():
+        with scratch_scope(), many_lookups():
             fitted = final.fit(splits.dev, [lam], mu).at(lam)
             return store.save(fitted, settings=self.settings.as_json())
 
@@ -221,7 +222,7 @@ class Study:
         return enriched.withColumn("date", calendar.date(F.col("ts")))
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        with scratch_scope():
+        with scratch_scope(), many_lookups():
             return self._table(name).read_or_build(build)
 
     def _table(self, name: str) -> SnapshotTable:
