@@ -12,7 +12,6 @@ from halfstar.functions.literals import double, doubles
 from halfstar.functions.penalties import DEFAULT_PENALTY
 from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, HotLevels, count_and_sums, level_sums, with_levels
-from halfstar.operators.joins import lookup_all
 from halfstar.operators.partitioning import (
     HotKeys,
     fits_broadcast,
@@ -20,7 +19,7 @@ from halfstar.operators.partitioning import (
     is_large,
     partitions_for,
 )
-from halfstar.operators.passes import block_columns, passes_over
+from halfstar.operators.passes import BLOCK, block_columns, passes_over
 from halfstar.sources.scratch import materialize, materialize_buckets
 
 
@@ -53,25 +52,24 @@ class GridFit:
         Rows are repeated only after the joins, so an aggregation of them shuffles no copies. They
         are taken to be drawn from the same ratings as the fitted ones, and so to share hot levels.
         """
-        lookups, columns = [], {}
+        passes, lookups, columns = passes_over(with_levels(rows, self.sums), self.hot), [], {}
         for factor, table in self.sums.items():
             name, sums = factor.name, self._sums(factor)
             packed, own = f"array({', '.join(sums)})", f"sums_{name}[_penalty]"
             if len(sums) == 1:
                 packed, own = sums[0], f"sums_{name}"
             looked_up = f"n AS n_{name}", f"{packed} AS sums_{name}"
-            lookups.append(self.hot.lookup(factor, table, *looked_up))
+            lookups.append(passes.lookup(factor, table, *looked_up))
             columns[f"sum_{name}"] = F.expr(own)
             columns[f"b_{name}"] = F.expr(f"{own} / (n_{name} + lam)")
         grid = f"posexplode({doubles(self.penalties)}) AS (_penalty, lam)"
-        joined = lookup_all(with_levels(rows, self.sums), lookups)
-        return joined.selectExpr("*", grid).withColumns(columns)
+        return passes.join(lookups).selectExpr("*", grid).withColumns(columns)
 
     def subtract(
         self, rows: DataFrame, start: str, factors: Sequence[Factor]
     ) -> tuple[DataFrame, list[str]]:
         """Join stages to fitted rows. Also return, per penalty, SQL for ``start`` less effects."""
-        lookups, remainders = [], [start] * len(self.penalties)
+        passes, lookups, remainders = passes_over(rows, self.hot), [], [start] * len(self.penalties)
         for factor in factors:
             name, sums = factor.name, self._sums(factor)
             if len(sums) < len(self.penalties):
@@ -84,9 +82,9 @@ class GridFit:
                     f"{total} / (n + {double(lam)}) AS {effect}"
                     for total, lam, effect in zip(sums, self.penalties, effects)
                 ]
-            lookups.append(self.hot.lookup(factor, self.sums[factor], *columns))
+            lookups.append(passes.lookup(factor, self.sums[factor], *columns))
             remainders = [f"{left} - {effect}" for left, effect in zip(remainders, effects)]
-        return lookup_all(rows, lookups), remainders
+        return passes.join(lookups), remainders
 
     def with_stage(self, factor: Factor, sums: DataFrame) -> GridFit:
         """This fit with one more stage at its end."""
@@ -115,7 +113,7 @@ def fit_separately(
     """Fit each factor on the centred ratings alone, ignoring the others, in one pass."""
     if not factors or not penalties or min(penalties) < 0:
         raise ValueError("a fit needs at least one factor and one penalty, and none below 0")
-    totals = level_sums(rows, {factor: ["rating"] for factor in factors})
+    totals = passes_over(rows).sums([], {factor: ["rating"] for factor in factors})
     if mu is None:
         mu = totals[factors[0]].selectExpr("sum(sum_0) / sum(n)").first()[0]
     centred = F.expr(f"sum_0 - n * {double(mu)}")
@@ -154,11 +152,16 @@ def _add_stages(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> Gri
     afterwards, which needs only their own small tables.
     """
     joined, residuals = fit.subtract(rows, f"rating - {double(fit.mu)}", list(fit.sums))
+    key = passes_over(rows).key(factors[0])
+    if BLOCK in key and len(factors) == 1 and len(residuals) > 1:
+        # A user's sums outweigh the ratings, so they are made in the block wherever needed.
+        return fit.with_stage(factors[0], joined.groupBy(*key).agg(*count_and_sums(residuals)))
     if factors[0].grows and len(residuals) > 1 and has_many_splits(rows):
         # Summing before the shuffle would save no rows, but widen each by a sum per penalty.
         (hot,) = HotKeys.in_rows(rows, [[factors[0].column]])
         joined = hot.bring_together(joined)
-    return _with_shared(fit, rows, level_sums(joined, {factor: residuals for factor in factors}))
+    shared = passes_over(joined).sums([], {factor: residuals for factor in factors})
+    return _with_shared(fit, rows, shared)
 
 
 def _pays_to_gather(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) -> bool:
@@ -166,7 +169,7 @@ def _pays_to_gather(fit: GridFit, rows: DataFrame, factors: Sequence[Factor]) ->
     first, *later = factors
     if any(factor.grows for factor in later) or not (later or len(fit.penalties) > 1):
         return False
-    if not is_large(rows):
+    if BLOCK in rows.columns or not is_large(rows):
         return False
     for factor, sums in fit.sums.items():
         fit.hot.of(factor, sums)

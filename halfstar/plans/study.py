@@ -20,6 +20,7 @@ from halfstar.operators import tuning
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.joins import enrich, union_all
 from halfstar.operators.partitioning import many_lookups
+from halfstar.operators.passes import parts_in_blocks
 from halfstar.operators.profiles import mean_rating
 from halfstar.operators.sampling import HELD_SHARE, with_tickets
 from halfstar.operators.splits import (
@@ -38,7 +39,7 @@ from halfstar.sources.audit import Tally
 from halfstar.sources.files import Location
 from halfstar.sources.models import ModelStore
 from halfstar.sources.origin import hold_to_origin
-from halfstar.sources.scratch import output_folder, scratch_scope
+from halfstar.sources.scratch import materialize, output_folder, scratch_scope
 from halfstar.sources.stored import SnapshotTable
 from halfstar.sources.text import good_and_rejected, judge_ratings
 
@@ -142,7 +143,10 @@ class Study:
         """The test error of the nine models: six penalty curves and three unpenalized rows."""
 
         def sweep() -> DataFrame:
-            return tuning.sweep(self.splits.train, self.splits.test, self.settings.models)
+            splits, models = self.splits, self.settings.models
+            factors = (factor for model in models for factor in model.factors)
+            with parts_in_blocks(factors, splits.train, splits.test) as (_, train, test):
+                return materialize(tuning.sweep(train, test, models))
 
         return self._stage("curves", sweep)
 
@@ -159,8 +163,8 @@ class Study:
         )
         if lam is None:
             return None
-        with scratch_scope(), many_lookups():
-            fitted = final.fit(splits.dev, [lam], mu).at(lam)
+        with scratch_scope(), many_lookups(), parts_in_blocks(final.factors, splits.dev) as parts:
+            fitted = final.fit(parts[0], [lam], mu).at(lam)
             return store.save(fitted, settings=self.settings.as_json())
 
     @cached_property

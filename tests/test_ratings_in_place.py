@@ -87,3 +87,7 @@ def test_forward_selection_shuffles_no_ratings(check_job):
 
 def test_similar_items_shuffles_ratings_only_in_packs(check_job):
     check_job("similar_items")
+
+
+def test_the_fits_of_a_configured_study_shuffle_no_ratings(check_job):
+    check_job("configured_study")
