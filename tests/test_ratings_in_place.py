@@ -91,3 +91,7 @@ def test_similar_items_shuffles_ratings_only_in_packs(check_job):
 
 def test_the_fits_of_a_configured_study_shuffle_no_ratings(check_job):
     check_job("configured_study")
+
+
+def test_a_joint_fit_shuffles_no_ratings(check_job):
+    check_job("joint_ridge_effects")
