@@ -50,6 +50,15 @@ class StudySplits:
     test: DataFrame
 
 
+@dataclass(frozen=True)
+class DrawnSplits(StudySplits):
+    """Splits that still have the ``dropped`` rows of dev, which are in neither train nor test."""
+
+    __slots__ = ("dropped",)  # so that ``vars`` lists just the four row sets
+
+    dropped: DataFrame
+
+
 @dataclass(frozen=True)
 class SplitRule:
     """How a table is drawn from, and which keys of a held row the fitted side must have too."""
@@ -112,10 +121,10 @@ def nested_splits(
 
 def study_splits(
     rows: DataFrame, holdout_seed: int = HOLDOUT_SEED, tuning_seed: int = TUNING_SEED
-) -> StudySplits:
+) -> DrawnSplits:
     """The four row sets of the study. Columns beyond the four rating columns are carried along."""
     outer, inner = nested_splits(rows, holdout_seed, tuning_seed)
-    return StudySplits(outer.fit, outer.held, inner.fit, inner.held)
+    return DrawnSplits(outer.fit, outer.held, inner.fit, inner.held, inner.unseen)
 
 
 def labelled(**parts: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -16,7 +17,8 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import ALL_STAGES, FINAL_STAGES, HOUR, ITEM, USER, Factor
 from halfstar.operators.fitting import GridFit, fit_effects, fit_grid, fit_separately
 from halfstar.operators.joins import union_all
-from halfstar.operators.splits import StudySplits
+from halfstar.operators.passes import parts_in_blocks
+from halfstar.operators.splits import DrawnSplits, StudySplits
 from halfstar.session import concurrently
 from halfstar.sources.tables import summary_table
 
@@ -205,6 +207,18 @@ def tune(train: DataFrame, test: DataFrame, models: Sequence[ModelSpec]) -> dict
     }
 
 
+@contextmanager
+def dev_in_blocks(splits: StudySplits, factors: Sequence[Factor]) -> Iterator[StudySplits]:
+    """The splits with dev, train and test as :func:`parts_in_blocks` gives them.
+
+    Tuning and refitting share one copy of the rows, if those that the split dropped are known.
+    """
+    drawn = isinstance(splits, DrawnSplits)
+    parts = splits.train, splits.test, splits.dropped if drawn else splits.dev
+    with parts_in_blocks(factors, *parts) as (whole, train, test, last):
+        yield StudySplits(whole if drawn else last, splits.validation, train, test)
+
+
 def tune_final(splits: StudySplits) -> EffectModel | None:
     """The four-effect model on train under its best penalty; None without test rows."""
     return tune(splits.train, splits.test, [FINAL_MODEL]).get(FINAL_MODEL.name)

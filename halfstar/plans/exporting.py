@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.literals import double
 from halfstar.operators import tuning
 from halfstar.operators.evaluation import validation_summary
-from halfstar.operators.factors import FINAL_STAGES, ITEM
+from halfstar.operators.factors import ALL_STAGES, FINAL_STAGES, ITEM
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import enrich, union_all
 from halfstar.operators.profiles import mean_rating
@@ -59,7 +59,8 @@ def export_study_results(
     export = Export(output_folder(spark, output_dir) / "results")
     with scratch_scope():
         splits = read_splits(spark, data_dir, genres=True)
-        export.replace(result_tables(splits, read_table(spark, data_dir, "movies")))
+        with tuning.dev_in_blocks(splits, ALL_STAGES) as placed:
+            export.replace(result_tables(placed, read_table(spark, data_dir, "movies")))
     sections = [
         rows.withColumns({"format": F.lit(file_format), "section": F.lit(section)})
         for file_format in TEXT_FORMATS

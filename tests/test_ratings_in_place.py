@@ -95,3 +95,7 @@ def test_the_fits_of_a_configured_study_shuffle_no_ratings(check_job):
 
 def test_a_joint_fit_shuffles_no_ratings(check_job):
     check_job("joint_ridge_effects")
+
+
+def test_the_export_shuffles_no_ratings(check_job):
+    check_job("export_study_results")
