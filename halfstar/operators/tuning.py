@@ -231,5 +231,6 @@ def refit(tuned: EffectModel, rows: DataFrame) -> EffectModel:
 
 def final_model(splits: StudySplits) -> EffectModel | None:
     """The four-effect model, tuned on train and test and refitted on all of dev."""
-    tuned = tune_final(splits)
-    return None if tuned is None else refit(tuned, splits.dev)
+    with dev_in_blocks(splits, FINAL_STAGES) as placed:
+        tuned = tune_final(placed)
+        return None if tuned is None else refit(tuned, placed.dev)

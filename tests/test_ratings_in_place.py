@@ -99,3 +99,25 @@ def test_a_joint_fit_shuffles_no_ratings(check_job):
 
 def test_the_export_shuffles_no_ratings(check_job):
     check_job("export_study_results")
+
+
+def test_validating_the_final_model_shuffles_no_ratings(check_job):
+    check_job("validate_final_model")
+
+
+def test_a_hot_user_in_blocks_changes_no_effect_of_the_final_model(spark, session):
+    def effects(session):
+        columns = (
+            "if(id % 3 = 0, -1, id DIV 40) AS user_id",
+            f"pmod(xxhash64(id), {ITEMS}) AS item_id",
+            "pmod(hash(id), 9) / 2 + 1 AS rating",
+            f"pmod(xxhash64(id, 1), {30 * DAY}) AS ts",
+            "nullif(string(id % 4), '0') AS genres",
+            "id % 10 AS part",
+        )
+        dev = scratch.materialize(session.range(ROWS).selectExpr(*columns))
+        model = final_model(StudySplits(dev, dev, dev.where("part > 1"), dev.where("part = 0")))
+        assert list(model.tables) == list(FINAL_STAGES)
+        return model.to_frame().toArrow()
+
+    assert_same_tables(effects(session), effects(spark))
