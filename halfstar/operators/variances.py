@@ -20,9 +20,8 @@ from halfstar.errors import NotSettledError
 from halfstar.functions.literals import double
 from halfstar.operators.effects import EffectModel, effect_table
 from halfstar.operators.factors import Factor, HotLevels, with_levels
-from halfstar.operators.joins import lookup_all
+from halfstar.operators.passes import block_columns, passes_over
 from halfstar.operators.profiles import mean_rating
-from halfstar.sources.scratch import materialize
 
 LOWEST_PENALTY, HIGHEST_PENALTY = 0.01, 100_000.0
 
@@ -137,40 +136,44 @@ def fit_with_estimated_penalties(rows: DataFrame, factors: Sequence[Factor]) ->
     """Fit ``factors`` in order, each under the likeliest penalty for what the earlier ones leave.
 
     Once only factors of few levels remain, the rows are merged into their combinations, so that
-    the item and user effects needn't be joined again.
+    the item and user effects needn't be joined again. Rows in blocks are cheaper to join anew.
     """
     mu, stages, hot = mean_rating(rows), {}, HotLevels()
     if mu is None:
         return EstimatedFit(None, {})
     residual, remaining = f"(rating - {double(mu)})", list(factors)
     start = "1L AS n", f"{residual} AS resid_sum", f"{residual} * {residual} AS squares"
-    cells = with_levels(rows, factors).selectExpr(*(f.column for f in factors), *start)
+    block = block_columns(rows)
+    cells = with_levels(rows, factors).selectExpr(*block, *(f.column for f in factors), *start)
     while remaining:
         factor = remaining.pop(0)
         stages[factor] = _estimated_stage(_totals(cells, [factor]), factor)
         if remaining:
-            effects = hot.lookup(factor, stages[factor].table, "effect")
-            cells = lookup_all(cells, [effects]).selectExpr(
+            passes = passes_over(cells, hot)
+            cells = passes.join([passes.lookup(factor, stages[factor].table, "effect")]).selectExpr(
+                *block,
                 *(f.column for f in remaining),
                 "n",
                 "resid_sum - n * effect AS resid_sum",
                 "squares - effect * (2 * resid_sum - n * effect) AS squares",
             )
-        if len(remaining) > 1 and not any(f.grows for f in remaining):
+        if not block and len(remaining) > 1 and not any(f.grows for f in remaining):
             cells = _totals(cells, remaining)
     return EstimatedFit(mu, stages)
 
 
 def _totals(cells: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n", "resid_sum", "squares"))
-    return materialize(cells.groupBy(*(factor.column for factor in factors)).agg(*sums))
+    passes = passes_over(cells)
+    key = [column for factor in factors for column in passes.key(factor)]
+    return passes.store(cells.groupBy(*key).agg(*sums))
 
 
 def _estimated_stage(sums: DataFrame, factor: Factor) -> EstimatedStage:
     likelihood = Likelihood.of(sums)
     lam = float(likelihood.likeliest_penalty())
     noise = float(likelihood.noise_variance(lam))
-    effects = effect_table(sums, factor, "resid_sum", lam)
+    effects = effect_table(sums, factor, "resid_sum", lam, block_columns(sums))
     std_error = F.sqrt(noise / (F.col("n") + lam))
     share = float(likelihood.fitted_levels(lam) / likelihood.n_rows)
     return EstimatedStage(lam, noise, share, effects.withColumn("std_error", std_error))

@@ -10,7 +10,7 @@ from halfstar.functions.metrics import for_ranking, rmse
 from halfstar.operators.intervals import predict_with_intervals
 from halfstar.operators.joins import enrich, union_all
 from halfstar.operators.leave_one_out import leave_one_out_curves, predict_left_out
-from halfstar.operators.tuning import FINAL_MODEL, SINGLE_EFFECT_MODELS, sweep
+from halfstar.operators.tuning import FINAL_MODEL, dev_in_blocks, SINGLE_EFFECT_MODELS, sweep
 from halfstar.operators.variances import fit_with_estimated_penalties
 from halfstar.plans.inputs import ratings_with_genres, read_splits
 from halfstar.session import concurrently
@@ -35,11 +35,13 @@ def estimate_penalties(
     splits = read_splits(spark, data_dir, genres=True)
     if splits.test.isEmpty():
         return summary_table(spark, [], ESTIMATES_SCHEMA)
-    fit, (grid_error,) = concurrently(
-        spark,
-        lambda: fit_with_estimated_penalties(splits.train, FINAL_MODEL.factors),
-        lambda: sweep(splits.train, splits.test, [FINAL_MODEL]).agg(F.min("rmse")).first(),
-    )
+    with dev_in_blocks(splits, FINAL_MODEL.factors) as placed:
+        fit, (grid_error,) = concurrently(
+            spark,
+            lambda: fit_with_estimated_penalties(placed.train, FINAL_MODEL.factors),
+            lambda: sweep(placed.train, placed.test, [FINAL_MODEL]).agg(F.min("rmse")).first(),
+        )
+        (error,) = fit.model.predict(placed.test).agg(rmse(F.expr("rating - pred"))).first()
     levels = union_all(
         stage.table.selectExpr(
             f"'{factor.name}' AS factor",
@@ -52,11 +54,7 @@ def estimate_penalties(
         )
         for factor, stage in fit.stages.items()
     )
-    stored, (error,) = concurrently(
-        spark,
-        lambda: SnapshotTable(output_folder(spark, output_dir) / "effects").replace(levels),
-        lambda: fit.model.predict(splits.test).agg(rmse(F.expr("rating - pred"))).first(),
-    )
+    stored = SnapshotTable(output_folder(spark, output_dir) / "effects").replace(levels)
     return stored.groupBy("factor").agg(
         F.count("*").alias("n_levels"),
         F.max("lam").alias("lam"),

@@ -105,6 +105,10 @@ def test_validating_the_final_model_shuffles_no_ratings(check_job):
     check_job("validate_final_model")
 
 
+def test_estimating_penalties_shuffles_no_ratings(check_job):
+    check_job("estimate_penalties")
+
+
 def test_a_hot_user_in_blocks_changes_no_effect_of_the_final_model(spark, session):
     def effects(session):
         columns = (
