@@ -89,13 +89,18 @@ def mark_unseen(
     """Add ``new_<column>`` for each column: whether its value is absent from ``known``.
 
     The columns are checked one by one, so their values need not occur together. Null is always
-    absent, unless it is a value.
+    absent, unless it is a value. Only the absent values are joined to ``rows``. They are usually
+    few enough to broadcast when the known ones aren't.
     """
-    lookups = []
+    lookups, flags = [], {}
     for name in columns:
-        seen = sized(known.select(name).distinct()).withColumn(f"new_{name}", F.lit(False))
-        lookups.append(Lookup(seen, [name], null_is_value))
-    return lookup_all(rows, lookups).fillna(True, [f"new_{name}" for name in columns])
+        flag = f"new_{name}"
+        sides = (known, False), (rows, True)
+        values = union_all(side.select(name, F.lit(new).alias(flag)) for side, new in sides)
+        absent = values.groupBy(name).agg(F.bool_and(flag).alias(flag)).where(F.col(flag))
+        lookups.append(Lookup(sized(absent), [name], null_is_value))
+        flags[flag] = F.coalesce(flag, F.isnull(name) & F.lit(not null_is_value))
+    return lookup_all(rows, lookups).withColumns(flags)
 
 
 def any_unseen(columns: Sequence[str]) -> Column:
