@@ -193,7 +193,8 @@ class KeyedTable(PartitionedTable):
             return
         if self.exists():
             changes = sized(rows)
-            rows = union_all([self.near(changes).join(changes, self.key, "anti"), changes])
+            kept = self._spread(self.near(changes)).join(changes, self.key, "anti")
+            rows = union_all([kept, changes])
         self._write(rows, label, stays=lambda touched: not touched)
 
     def keep_highest(self, rows: DataFrame, order: Sequence[str]) -> None:
@@ -226,7 +227,8 @@ class KeyedTable(PartitionedTable):
 
         A column that the table doesn't have yet is null.
         """
-        found = self.near(rows).join(rows.select(*self.key).distinct(), self.key, "left_semi")
+        stored = self._spread(self.near(rows))
+        found = stored.join(rows.select(*self.key).distinct(), self.key, "left_semi")
         return union_all([found, rows.limit(0)]).select(*rows.columns)
 
     def totals_with(self, amounts: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
@@ -237,4 +239,10 @@ class KeyedTable(PartitionedTable):
         amounts = sized(amounts)  # a few keys are then broadcast, and the table isn't shuffled
         values = [name for name in amounts.columns if name not in self.key]
         totals = [merges.get(name, F.sum)(name).alias(name) for name in values]
-        return self.matching(amounts).unionByName(amounts).groupBy(*self.key).agg(*totals)
+        both = self._spread(self.matching(amounts).unionByName(amounts))
+        return both.groupBy(*self.key).agg(*totals)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join or grouping by key, keep a task within the table's ``rows_per_task``."""
+        per_task = self._partitioning.rows_per_task
+        return rows.repartition(partitions_for(rows, per_task), *self.key) if per_task else rows

@@ -26,3 +26,14 @@ def test_bitmaps_are_merged_by_many_tasks(spark, monkeypatch):
     sizes = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2_001
     assert max(sizes) < 400
+
+
+def test_a_delivery_is_merged_with_stored_bitmaps_by_many_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr(timelines, "BITMAPS_PER_TASK", 200)
+    summaries = timelines.DailySummaries(output)
+    summaries.create(lambda: scattered_ratings(spark))
+    delivered = bitmaps.daily_bitmaps(scattered_ratings(spark))
+    merged = summaries.table.totals_with(delivered, bitmap=F.bitmap_or_agg)
+    sizes = [n for _, n in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_001
+    assert max(sizes) < 200
