@@ -87,7 +87,7 @@ class SplitRule:
         """Only the drawn rows are joined and stored; the others remain a filter on the input."""
         flagged = stratified_draw(rows, seed, share, self.columns).drop("stratum")
         undrawn, chosen = (flagged.where(side).drop("held") for side in ("NOT held", "held"))
-        drawn = materialize(mark_unseen(chosen, undrawn, keys, self.null_is_key))
+        drawn = materialize(mark_unseen(chosen, undrawn, keys, self.null_is_key), "zstd")
         is_unseen = any_unseen(keys)
         held = drawn.where(~is_unseen).select(*undrawn.columns)
         return Split(undrawn, held, drawn.where(is_unseen))

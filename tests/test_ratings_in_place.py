@@ -125,3 +125,7 @@ def test_a_hot_user_in_blocks_changes_no_effect_of_the_final_model(spark, sessio
         return model.to_frame().toArrow()
 
     assert_same_tables(effects(session), effects(spark))
+
+
+def test_training_the_final_model_shuffles_no_ratings(check_job):
+    check_job("train_final_model")
