@@ -11,6 +11,7 @@ from halfstar.operators.effects import EffectModel
 from halfstar.operators.factors import BASELINE_STAGES, DATE, FINAL_STAGES, GENRES
 from halfstar.operators.fitting import extend_fit, fit_effects
 from halfstar.operators.joins import enrich, lookup, union_all
+from halfstar.operators.passes import parts_in_blocks
 from halfstar.plans.inputs import ratings_with_genres
 from halfstar.plans.loading import choose_catalogue
 from halfstar.session import concurrently
@@ -125,11 +126,12 @@ def retrain_and_promote(
     history = ratings_with_genres(spark, data_dir)
     earlier, trial = _earlier_and_trial_events(spark, data_dir)
     current, candidate = ModelStore(output / "current"), ModelStore(output / "candidate")
-    models = concurrently(
-        spark,
-        lambda: current.save(fit_effects(history, FINAL_STAGES)),
-        lambda: candidate.save(fit_effects(history.unionByName(earlier), FINAL_STAGES)),
-    )
+    with parts_in_blocks(FINAL_STAGES, history, earlier) as (everything, history, _):
+        models = concurrently(
+            spark,
+            lambda: current.save(fit_effects(history, FINAL_STAGES)),
+            lambda: candidate.save(fit_effects(everything, FINAL_STAGES)),
+        )
     if not Versions(output / "in_service").count():
         _put_into_service(output, "current")
 

@@ -129,3 +129,7 @@ def test_a_hot_user_in_blocks_changes_no_effect_of_the_final_model(spark, sessio
 
 def test_training_the_final_model_shuffles_no_ratings(check_job):
     check_job("train_final_model")
+
+
+def test_retraining_shuffles_no_ratings(check_job):
+    check_job("retrain_and_promote")
